@@ -1,0 +1,108 @@
+"""Extending the dimensions from extracts ahead of a load, to see what it would add.
+
+The jobs read the warehouse in `data_dir` and store their changes in a working copy of it in
+`copy_dir`; pass the same folder to change the warehouse itself. Extracts come from `input_dir`,
+or from the table extract_lines. Only files that would load count, and known rows never change.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from settlebook import defaults
+from settlebook.operators import dimensions, validation
+from settlebook.operators.validation import ExpectedHeader
+from settlebook.plans.loading.batch import extend_dimension
+from settlebook.sources.scratch import materialize
+from settlebook.sources.store import TableStore
+from settlebook.sources.tables import Tables, copy_warehouse, read_lines
+
+
+def _sightings(
+    spark: SparkSession, source_dir: str, fields: list[str], expected: ExpectedHeader
+) -> DataFrame:
+    lines = read_lines(spark, source_dir)
+    return validation.sightings(lines, validation.accepted_files(lines, expected), fields)
+
+
+def _extended(warehouse: TableStore, name: str, candidates: DataFrame) -> DataFrame:
+    """Extend a dimension and return all its stored rows, with is_new telling the added ones."""
+    known = warehouse.read(name).selectExpr("*", "FALSE AS is_new")
+    added = extend_dimension(warehouse, name, candidates).selectExpr("*", "TRUE AS is_new")
+    return known.unionByName(added)
+
+
+def upsert_dim_date(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    input_dir: str | None = None,
+    copy_dir: str | None = None,
+    layout_version: str = defaults.LAYOUT_VERSION,
+    recipient: str = defaults.RECIPIENT,
+) -> DataFrame:
+    """Add the transaction dates of new extracts to the date dimension."""
+    expected = ExpectedHeader(layout_version, recipient)
+    seen = _sightings(spark, input_dir or data_dir, ["txn_date"], expected)
+    warehouse = copy_warehouse(spark, data_dir, copy_dir)
+    dates = _extended(warehouse, "dim_date", dimensions.date_rows(seen))
+    warehouse.publish()
+    return dates
+
+
+def upsert_dim_store(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    input_dir: str | None = None,
+    copy_dir: str | None = None,
+    layout_version: str = defaults.LAYOUT_VERSION,
+    recipient: str = defaults.RECIPIENT,
+) -> DataFrame:
+    """Add the stores first seen in new extracts to the store dimension."""
+    expected = ExpectedHeader(layout_version, recipient)
+    seen = _sightings(spark, input_dir or data_dir, dimensions.STORE_FIELDS, expected)
+    warehouse = copy_warehouse(spark, data_dir, copy_dir)
+    stores = _extended(warehouse, "dim_store", dimensions.store_rows(seen))
+    warehouse.publish()
+    return stores
+
+
+def upsert_product_and_payment_dims(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    input_dir: str | None = None,
+    copy_dir: str | None = None,
+    layout_version: str = defaults.LAYOUT_VERSION,
+    recipient: str = defaults.RECIPIENT,
+) -> DataFrame:
+    """Add the product and brand labels of new extracts to their dimensions."""
+    expected = ExpectedHeader(layout_version, recipient)
+    labels = ["product", "brand", "txn_type"]
+    seen = _sightings(spark, input_dir or data_dir, labels, expected)
+    seen = materialize(seen.select(*labels).distinct())
+    warehouse = copy_warehouse(spark, data_dir, copy_dir)
+    products = _extended(warehouse, "dim_product", dimensions.product_rows(seen))
+    payments = _extended(warehouse, "dim_payment", dimensions.payment_rows(seen))
+    warehouse.publish()
+    return (
+        products.selectExpr("'product'", "*")
+        .union(payments.selectExpr("'payment'", "*"))
+        .toDF("dimension", "label", "attribute", "is_new")
+    )
+
+
+def store_attribute_conflicts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    input_dir: str | None = None,
+    layout_version: str = defaults.LAYOUT_VERSION,
+    recipient: str = defaults.RECIPIENT,
+) -> DataFrame:
+    """Stores whose codes or payee differ between extracts or from the dimension.
+
+    A load keeps the first variant that it sees, so these need a person to decide.
+    """
+    expected = ExpectedHeader(layout_version, recipient)
+    seen = _sightings(spark, input_dir or data_dir, dimensions.STORE_FIELDS, expected)
+    return dimensions.store_conflicts(seen, Tables(spark, data_dir)["dim_store"])
