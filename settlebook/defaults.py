@@ -10,6 +10,9 @@ RECIPIENT = "000084620"
 CLOSING_DATE = date(2024, 12, 31)
 CLOSING_MONTH = CLOSING_DATE.replace(day=1)
 
+# Where the bands of sale amounts begin, in whole currency units. The first band begins at 0.
+TICKET_BOUNDS = (20, 50, 100, 200, 500, 1_000)
+
 # The rate card under negotiation: percent of gross by product and installment kind.
 PROPOSED_RATE_CARD = {
     "Visa Débito": {"a_vista": 0.95},

@@ -1,5 +1 @@
-"""Shared vocabulary and column expressions.
-
-Helpers here return Spark SQL text. Text composes into the wide, generated projections of the
-extract reader without one call to the JVM for every node of the expression.
-"""
+"""The business vocabulary and the column expressions that all operators share."""

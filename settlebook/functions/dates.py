@@ -1,6 +1,11 @@
 """Expressions over dates and times. None of them depends on the session's time zone."""
 
-from settlebook.functions.text import matches
+from datetime import date, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from settlebook.functions.text import cut, matches
 
 _MONTH_AND_DAY = (
     "(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31"
@@ -14,30 +19,33 @@ REAL_DATE = f"(?:(?!0000)[0-9]{{4}}(?:{_MONTH_AND_DAY})|(?:{_LEAP_YEAR})0229)"
 # A time of day as HHMMSS. The acquirer writes 000000 when it does not know the time.
 _KNOWN_TIME = "(?!000000)(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]"
 
-EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-SECONDS_PER_DAY = 86_400
+_EPOCH = date(1970, 1, 1)
+_SECONDS_PER_DAY = 86_400
 
 
-def compact_date(text: str) -> str:
-    """The date of yyyymmdd text that has already been checked."""
-    parts = f"substring({text}, 1, 4), substring({text}, 5, 2), substring({text}, 7, 2)"
-    return f"try_cast(concat_ws('-', {parts}) AS DATE)"
+def wall_clock(moment: date | datetime) -> Column:
+    """A timestamp literal without time zone. A date stands for the start of its day."""
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
-def try_compact_date(text: str) -> str:
+def compact_date(text: Column) -> Column:
     """The date of yyyymmdd text, or null unless it is eight digits forming a real date."""
-    return f"IF({matches(text, REAL_DATE)}, {compact_date(text)}, NULL)"
+    dashed = F.concat_ws("-", cut(text, 0, 4), cut(text, 4, 6), cut(text, 6, 8))
+    return F.when(matches(text, REAL_DATE), dashed.try_cast("date"))
 
 
-def epoch_second(day: str, time: str) -> str:
+def epoch_second(day: Column | str, time: Column | str) -> Column:
     """Seconds from 1970 to `day` at the HHMMSS `time`; null for an unknown or impossible time."""
-    hours, minutes, seconds = (f"try_cast(substring({time}, {at}, 2) AS INT)" for at in (1, 3, 5))
-    midnight = f"CAST(unix_date({day}) AS BIGINT) * {SECONDS_PER_DAY}"
-    moment = f"{midnight} + {hours} * 3600 + {minutes} * 60 + {seconds}"
-    return f"IF({matches(time, _KNOWN_TIME)}, {moment}, NULL)"
+    hours, minutes, seconds = (cut(time, at, at + 2).try_cast("int") for at in (0, 2, 4))
+    midnight = F.unix_date(day).cast("bigint") * _SECONDS_PER_DAY
+    return F.when(matches(time, _KNOWN_TIME), midnight + hours * 3600 + minutes * 60 + seconds)
+
+
+def epoch_microsecond(moment: Column | str) -> Column:
+    """Microseconds from 1970 to a timestamp without time zone."""
+    return F.timestamp_diff("MICROSECOND", wall_clock(_EPOCH), moment)
 
 
-def from_epoch_second(second: str) -> str:
-    """The wall-clock timestamp `second` seconds after the start of 1970."""
-    days, rest = f"{second} DIV {SECONDS_PER_DAY}", f"{second} % {SECONDS_PER_DAY}"
-    return f"{EPOCH} + make_dt_interval(CAST({days} AS INT), 0, 0, {rest})"
+def from_epoch_second(second: Column | str) -> Column:
+    """The timestamp without time zone that lies `second` seconds after the start of 1970."""
+    return F.timestamp_add("SECOND", second, wall_clock(_EPOCH))

@@ -1,53 +1,52 @@
 """Expressions over money. Amounts stay decimal; only ratios become floating point."""
 
-from settlebook.functions.text import matches
+from decimal import Decimal
 
-AMOUNT = "DECIMAL(15,2)"
-TOTAL = "DECIMAL(25,2)"
-RATE = "DECIMAL(9,4)"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+AMOUNT = "decimal(15,2)"
+TOTAL = "decimal(25,2)"
+RATE = "decimal(9,4)"
 # Holds any total times any rate, without rounding.
-EXACT_FEE = "DECIMAL(35,8)"
+EXACT_FEE = "decimal(35,8)"
 
-# The two ways in which an extract spells an amount.
-IN_CENTS = "[0-9]+"
-WITH_POINT = r"[0-9]+\.[0-9]*|\.[0-9]+"
 
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
 
-def from_cents(text: str) -> str:
-    """The amount of up to 15 digits that count cents."""
-    return f"CAST(CAST(try_cast({text} AS BIGINT) AS DECIMAL(15,0)) * 0.01 AS {AMOUNT})"
 
+def as_total(amount: Column | str) -> Column:
+    """`amount` in the type of all money totals, with 0 for null."""
+    return F.coalesce(amount, F.lit(0)).cast(TOTAL)
 
-def parse_money(text: str, known_in_cents: str = "FALSE") -> str:
-    """The amount that `text` spells, rounded half up to cents, or null if it spells none.
 
-    `known_in_cents` is a condition under which the text need not be examined.
-    """
-    return (
-        f"CASE WHEN {known_in_cents} OR {matches(text, IN_CENTS)} THEN {from_cents(text)} "
-        f"WHEN {matches(text, WITH_POINT)} THEN try_cast({text} AS {AMOUNT}) END"
-    )
+def total(amount: Column | str) -> Column:
+    """Aggregate: the sum of `amount`, 0 if there is nothing to add."""
+    return as_total(F.sum(amount))
 
 
-def as_total(amount: str) -> str:
-    """`amount` in the type of all money totals, with 0 for null."""
-    return f"CAST(coalesce({amount}, 0) AS {TOTAL})"
+def to_cents(amount: Column | str) -> Column:
+    """`amount` as a whole number of cents."""
+    return (_column(amount) * 100).cast("bigint")
 
 
-def total(amount: str) -> str:
-    """Aggregate: the sum of `amount`, 0 if there is nothing to add."""
-    return as_total(f"sum({amount})")
+def from_cents(cents: Column | str) -> Column:
+    """A whole number of cents in the type of money totals."""
+    return (_column(cents) * F.lit(Decimal("0.01"))).cast(TOTAL)
 
 
-def percent(part: str, whole: str) -> str:
-    """100 * part / whole, null when `whole` is 0.
+def percent(part: Column | str, whole: Column | str) -> Column:
+    """100 * part / whole for two amounts, null when `whole` is 0.
 
     Both are first made whole numbers, which a double holds exactly, so equal ratios of
     different amounts come out equal and ties can be broken by name.
     """
-    return f"try_divide(CAST(({part}) * 10000 AS DOUBLE), CAST(({whole}) * 100 AS DOUBLE))"
+    return F.try_divide(
+        (_column(part) * 10_000).cast("double"), (_column(whole) * 100).cast("double")
+    )
 
 
-def fee_at_rate(gross: str, rate: str) -> str:
+def fee_at_rate(gross: Column | str, rate: Column | str) -> Column:
     """The exact, unrounded fee on `gross` at a percent `rate`."""
-    return f"CAST(CAST({gross} AS {TOTAL}) * {rate} * 0.01 AS {EXACT_FEE})"
+    return (_column(gross).cast(TOTAL) * _column(rate) * F.lit(Decimal("0.01"))).cast(EXACT_FEE)

@@ -32,35 +32,78 @@ SALE = [
 # One payment that the acquirer owes: an installment, or the whole of a single-payment sale.
 RECEIVABLE = ["store_id", "txn_nsu", "txn_date", "installment_no"]
 BANK_ACCOUNT = ["bank", "branch", "account"]
+# What a rate is agreed for.
+PRICE_KEY = ["store_id", "product", "installment_kind"]
 
 # Among entries or attempts that describe the same thing, the greatest of these is the latest.
 ENTRY_ORDER = ["loaded_at", "entry_id"]
 ATTEMPT_ORDER = ["processed_at", "file_id"]
 
-FEE = "(gross_amt - net_amt)"
-TXN_MONTH = "trunc(txn_date, 'month')"
-INSTALLMENT_KIND = f"IF(installment_total > 1, '{INSTALLMENTS}', '{SINGLE_PAYMENT}')"
-DUE_AMOUNT = "IF(installment_total > 1, inst_net_amt, net_amt)"
-IS_FORECAST = f"(entry_type = '{FORECAST}')"
-IS_EARLY = f"(entry_type = '{EARLY_SETTLEMENT}')"
-IS_CREDIT = "endswith(product, 'Crédito')"
-IS_DEBIT = "endswith(product, 'Débito')"
 
+def fee() -> Column:
+    """What the acquirer keeps of a sale."""
+    return F.col("gross_amt") - F.col("net_amt")
 
-def latest(order: list[str], *values: str, where: str | None = None) -> str:
+
+def txn_month() -> Column:
+    """The first day of the month of the sale."""
+    return F.trunc("txn_date", "month")
+
+
+def has_installments() -> Column:
+    """Whether a sale is paid in parts. A single payment is written as 0 of 0 or as 1 of 1."""
+    return F.col("installment_total") > 1
+
+
+def installment_kind() -> Column:
+    """The label by which rate cards tell single payments from installment sales."""
+    return F.when(has_installments(), INSTALLMENTS).otherwise(SINGLE_PAYMENT)
+
+
+def due_amount() -> Column:
+    """What the acquirer owes for the receivable that an entry is about."""
+    return F.when(has_installments(), F.col("inst_net_amt")).otherwise(F.col("net_amt"))
+
+
+def is_forecast() -> Column:
+    """Whether an entry announces a payment rather than reports one."""
+    return F.col("entry_type") == FORECAST
+
+
+def is_early() -> Column:
+    """Whether an entry reports a payment that was advanced for a charge."""
+    return F.col("entry_type") == EARLY_SETTLEMENT
+
+
+def paid_amount() -> Column:
+    """What a settlement really paid: the due amount, less the charge if it came early."""
+    return F.when(is_early(), F.col("prepay_net_amt")).otherwise(due_amount())
+
+
+def is_credit() -> Column:
+    """Whether the product is a credit card."""
+    return F.col("product").endswith("Crédito")
+
+
+def is_debit() -> Column:
+    """Whether the product is a debit card."""
+    return F.col("product").endswith("Débito")
+
+
+def has_status(*statuses: str) -> Column:
+    """Whether a load attempt has one of `statuses`."""
+    return F.col("status").isin(*statuses)
+
+
+def latest(order: list[str], *values: Column | str, where: Column | None = None) -> Column:
     """Aggregate: a struct of `order` and `values` from the last row that meets `where`.
 
     Unlike a ranking window it combines on the map side, so a hot key costs nothing extra.
     """
-    newest = f"max(struct({', '.join([*order, *values])}))"
-    return f"{newest} FILTER (WHERE {where})" if where else newest
+    row = F.struct(*order, *values)
+    return F.max(row if where is None else F.when(where, row))
 
 
 def nsu_first(key: list[str]) -> list[str]:
     """`key` in the order to group by. Spark sorts fastest when the first column varies most."""
     return sorted(key, key=lambda column: column != "txn_nsu")
-
-
-def named(**expressions: str) -> list[Column]:
-    """One column for each keyword, computed by its SQL expression."""
-    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]

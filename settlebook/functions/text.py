@@ -1,10 +1,13 @@
 """Expressions over text."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Every character of Latin-1 that counts as white space.
 WHITE_SPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0"
 
 
-def quote(text: str) -> str:
+def sql_literal(text: str) -> str:
     """`text` as a SQL string literal, with all but plain printable characters escaped."""
     escaped = (
         char if char.isprintable() and char not in "'\\${}" else f"\\U{ord(char):08x}"
@@ -13,22 +16,26 @@ def quote(text: str) -> str:
     return f"'{''.join(escaped)}'"
 
 
-def matches(text: str, pattern: str) -> str:
-    """Whether the whole of `text` matches a regular expression, line breaks included."""
-    anchored = rf"(?s)\A(?:{pattern})\z"
-    return f"({text} RLIKE {quote(anchored)})"
+def anchored(pattern: str) -> str:
+    """A regular expression that must match a whole text, line breaks included."""
+    return rf"(?s)\A(?:{pattern})\z"
+
+
+def matches(text: Column | str, pattern: str) -> Column:
+    """Whether the whole of `text` matches a regular expression."""
+    return F.regexp_like(text, F.lit(anchored(pattern)))
 
 
-def cut(text: str, start: int, end: int) -> str:
+def cut(text: Column | str, start: int, end: int) -> Column:
     """The slice [start, end) counted from 0; shorter or empty past the end of `text`."""
-    return f"substring({text}, {start + 1}, {end - start})"
+    return F.substring(text, start + 1, end - start)
 
 
-def strip(text: str) -> str:
+def strip(text: Column | str) -> Column:
     """`text` without white space of any kind at either end."""
-    return f"btrim({text}, {quote(WHITE_SPACE)})"
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def is_tax_id(text: str) -> str:
+def is_tax_id(text: Column | str) -> Column:
     """Whether `text` has the form of a company tax id (CNPJ): exactly 14 ASCII digits."""
     return matches(text, "[0-9]{14}")

@@ -4,29 +4,31 @@ What is normal is learnt with medians and quartiles, which the anomalies themsel
 A score is a deviation in units of the normal spread; its sign gives the direction.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from settlebook.functions.money import percent
-from settlebook.functions.terms import FEE, named
+from settlebook.functions.terms import PRICE_KEY, fee, txn_month
 from settlebook.operators.joins import lookup
-from settlebook.operators.sales import distinct_sales
-from settlebook.operators.store_rates import PRICE_KEY
+from settlebook.operators.sales import positive_sales
 from settlebook.sources.scratch import materialize
 
 # The fewest sales from which a normal rate is learnt.
 MIN_SALES = 5
-# Rates drift by about this many percent points without anything being wrong.
-_MIN_RATE_SPREAD = 0.05
+# Rates drift by about this share of the gross amount without anything being wrong.
+_MIN_RATE_SPREAD = 0.0005
+# Fees are rounded to cents, so they may be off by this much on top.
+_HALF_CENT = 0.005
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
 # No single sale adds more than this to the score of its day.
 _MAX_SALE_WEIGHT = 2
 
-_QUARTERS = "array(0.25, 0.5, 0.75)"
+_QUARTERS = [0.25, 0.5, 0.75]
+_QUARTILE_ACCURACY = 1_000
 
 
-def _spread(quartiles: str, at_least: float) -> str:
-    return f"greatest(({quartiles}[2] - {quartiles}[0]) / {_QUARTILE_RANGE}, {at_least})"
+def _spread(quartiles: Column, at_least: float) -> Column:
+    return F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE, F.lit(at_least))
 
 
 def unusual_fees(entries: DataFrame, threshold: float) -> DataFrame:
@@ -37,90 +39,104 @@ def unusual_fees(entries: DataFrame, threshold: float) -> DataFrame:
     - day_sales: a day's number of sales, possibly 0, against the store's month and the weekday
     """
     sales = materialize(
-        distinct_sales(entries.where("gross_amt > 0")).selectExpr(
-            *PRICE_KEY, "txn_nsu", "txn_date", "gross_amt", f"{FEE} AS fee"
+        positive_sales(entries).select(
+            *PRICE_KEY,
+            "txn_nsu",
+            "txn_date",
+            F.trunc("txn_date", "quarter").alias("quarter"),
+            F.col("gross_amt").cast("double").alias("gross"),
+            fee().cast("double").alias("observed"),
         )
     )
     scored = _score_sales(sales)
-    sale_fees = scored.selectExpr(
-        "'sale_fee' AS alert",
-        *("store_id", "txn_date", "product", "installment_kind", "txn_nsu"),
-        *("observed", "expected", "score"),
+    sale = ["store_id", "txn_date", "product", "installment_kind", "txn_nsu"]
+    sale_fees = scored.select(
+        F.lit("sale_fee").alias("alert"), *sale, "observed", "expected", "score"
     )
-    weight = f"least(greatest(score, -{_MAX_SALE_WEIGHT}), {_MAX_SALE_WEIGHT})"
+    weight = F.signum("score") * F.least(F.abs("score"), F.lit(_MAX_SALE_WEIGHT))
     day_fees = scored.groupBy("store_id", "txn_date").agg(
-        *named(
-            alert="'day_fees'",
-            observed="sum(observed)",
-            expected="sum(expected)",
-            score=f"sum({weight}) / sqrt(count(*))",
-        )
+        F.lit("day_fees").alias("alert"),
+        F.round(F.sum("observed"), 2).alias("observed"),
+        F.sum("expected").alias("expected"),
+        (F.sum(weight) / F.sqrt(F.count("*"))).alias("score"),
     )
     return (
         sale_fees.unionByName(day_fees, allowMissingColumns=True)
         .unionByName(_score_days(sales), allowMissingColumns=True)
-        .where(f"abs(score) >= {float(threshold)}")
+        .where(F.abs("score") >= threshold)
     )
 
 
-def _score_sales(sales: DataFrame) -> DataFrame:
-    """Rates get renegotiated, so the normal one is the quarter's own if it has enough sales."""
-    rated = sales.selectExpr("*", "trunc(txn_date, 'quarter') AS quarter")
-    # The window has one row per quarter, and one for all time.
-    all_time = f"max(IF(quarter IS NULL, rates, NULL)) OVER (PARTITION BY {', '.join(PRICE_KEY)})"
-    quartiles = f"percentile_approx({percent('fee', 'gross_amt')}, {_QUARTERS}, 1000)"
-    normal = materialize(
-        rated.selectExpr(*sales.columns, "explode(array(quarter, NULL)) AS quarter")
+def _normal_rates(sales: DataFrame) -> DataFrame:
+    """The normal rate and its spread per store, product, installment kind and quarter.
+
+    Rates get renegotiated, so they are the quarter's own if it has enough sales, and otherwise
+    those of all time.
+    """
+    rate = F.col("observed") / F.col("gross")
+    quartiles = F.percentile_approx(rate, _QUARTERS, _QUARTILE_ACCURACY)
+    # The window has one row per quarter, and one with a null quarter for all time.
+    all_time = F.max(F.when(F.isnull("quarter"), F.col("rates")))
+    rates = F.col("rates")
+    return (
+        sales.withColumn("quarter", F.explode(F.array("quarter", F.lit(None))))
         .groupBy(*PRICE_KEY, "quarter")
-        .agg(*named(rates=f"IF(count(*) >= {MIN_SALES}, {quartiles}, NULL)"))
-        .selectExpr(*PRICE_KEY, "quarter", f"coalesce(rates, {all_time}) AS rates")
+        .agg(F.when(F.count("*") >= MIN_SALES, quartiles).alias("rates"))
+        .withColumn("rates", F.coalesce(rates, all_time.over(Window.partitionBy(*PRICE_KEY))))
         .dropna()
-        .selectExpr(
-            *PRICE_KEY, "quarter", "rates[1] AS rate", f"{_spread('rates', _MIN_RATE_SPREAD)} AS spread"
-        )
+        .withColumns({"rate": rates[1], "spread": _spread(rates, _MIN_RATE_SPREAD)})
+        .drop("rates")
     )
-    # Half a cent is allowed on top, since fees are rounded.
-    return (
-        lookup(rated, normal, [*PRICE_KEY, "quarter"], spread_by=["txn_nsu"])
-        .selectExpr("*", "CAST(fee AS DOUBLE) AS observed", "gross_amt * rate / 100 AS expected")
-        .selectExpr("*", "(observed - expected) / (gross_amt * spread / 100 + 0.005) AS score")
+
+
+def _score_sales(sales: DataFrame) -> DataFrame:
+    normal = materialize(_normal_rates(sales))
+    expected = F.col("gross") * F.col("rate")
+    tolerance = F.col("gross") * F.col("spread") + _HALF_CENT
+    rated = lookup(sales, normal, [*PRICE_KEY, "quarter"], spread_by=["txn_nsu", "gross"])
+    return rated.withColumns(
+        {"expected": expected, "score": (F.col("observed") - expected) / tolerance}
     )
 
 
-def _score_days(sales: DataFrame) -> DataFrame:
-    """A store's sales of a month are spread over its days by the weekly rhythm of all stores."""
-    days = materialize(sales.groupBy("store_id", "txn_date").agg(*named(sales="count(*)")))
-    rhythm = days.groupBy(*named(weekday="weekday(txn_date)")).agg(*named(weight="sum(sales)"))
-    # All windows have at most one row per day.
-    store, month = "(PARTITION BY store_id)", "(PARTITION BY store_id, month)"
-    calendar = (
-        days.groupBy("store_id", *named(month="trunc(txn_date, 'month')"))
-        .agg(*named(first_day="min(txn_date)", last_day="max(txn_date)"))
-        .selectExpr(
+def _trading_days(days: DataFrame) -> DataFrame:
+    """Every day of the months in which a store sold, from its first sale to its last."""
+    store = Window.partitionBy("store_id")
+    return (
+        days.groupBy("store_id", txn_month().alias("month"))
+        .agg(F.min("txn_date").alias("first_day"), F.max("txn_date").alias("last_day"))
+        .select(
             "store_id",
-            "month",
-            f"greatest(month, min(first_day) OVER {store}) AS first_day",
-            f"least(last_day(month), max(last_day) OVER {store}) AS last_day",
+            F.greatest("month", F.min("first_day").over(store)).alias("first_day"),
+            F.least(F.last_day("month"), F.max("last_day").over(store)).alias("last_day"),
         )
-        .selectExpr("store_id", "month", "explode(sequence(first_day, last_day)) AS txn_date")
-        .selectExpr("*", "weekday(txn_date) AS weekday")
+        .select("store_id", F.explode(F.sequence("first_day", "last_day")).alias("txn_date"))
     )
+
+
+def _score_days(sales: DataFrame) -> DataFrame:
+    """A store's sales of a month are spread over its days by the weekly rhythm of all stores."""
+    days = materialize(sales.groupBy("store_id", "txn_date").agg(F.count("*").alias("sales")))
+    weekday = F.weekday("txn_date").alias("weekday")
+    seven_weights = days.groupBy(weekday).agg(F.sum("sales").alias("weight"))
+    # The windows have at most one row per day.
+    store, month = Window.partitionBy("store_id"), Window.partitionBy("store_id", txn_month())
+    expected = F.col("weight") / F.sum("weight").over(month) * F.sum("sales").over(month)
     # Square roots give counts the same spread whatever their size (Anscombe, 1948).
-    residual = "2 * (sqrt(observed + 0.375) - sqrt(expected + 0.375))"
+    residual = 2 * (F.sqrt(F.col("observed") + 0.375) - F.sqrt(F.col("expected") + 0.375))
     return (
-        calendar.join(rhythm, "weekday")
+        _trading_days(days)
+        .select("*", weekday)
+        .join(F.broadcast(seven_weights), "weekday")
         .join(days, ["store_id", "txn_date"], "left")
-        .selectExpr(
+        .select(
+            F.lit("day_sales").alias("alert"),
             "store_id",
             "txn_date",
-            "CAST(coalesce(sales, 0) AS DOUBLE) AS observed",
-            f"weight / sum(weight) OVER {month} * sum(sales) OVER {month} AS expected",
-        )
-        .selectExpr("*", f"{residual} AS residual")
-        .selectExpr("*", f"percentile(residual, {_QUARTERS}) OVER {store} AS residuals")
-        .selectExpr(
-            "'day_sales' AS alert",
-            *("store_id", "txn_date", "observed", "expected"),
-            f"residual / {_spread('residuals', 1)} AS score",
+            F.coalesce("sales", F.lit(0)).cast("double").alias("observed"),
+            expected.alias("expected"),
         )
+        .withColumn("residuals", F.percentile(residual, _QUARTERS).over(store))
+        .withColumn("score", residual / _spread(F.col("residuals"), 1.0))
+        .drop("residuals")
     )

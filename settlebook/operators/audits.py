@@ -5,243 +5,189 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from settlebook.functions.money import TOTAL, total
 from settlebook.functions.terms import (
-    DUE_AMOUNT,
     FAILED,
     INTERRUPTED,
-    IS_EARLY,
     LOADED,
     RECEIVABLE,
-    named,
+    due_amount,
+    fee,
+    has_installments,
+    has_status,
+    is_early,
 )
 from settlebook.functions.text import is_tax_id
 from settlebook.operators.joins import lookup
 from settlebook.sources.schemas import (
     ARCHIVE_PATH_LIMIT,
+    ENTRIES,
     ENTRY_TEXT_LIMITS,
+    FILE_LOG,
     SCHEMAS,
     WAREHOUSE_TABLES,
 )
 
-Tables = Mapping[str, DataFrame]
-
-# Per table: the name of each check and the condition under which a row violates it.
-CHECKS = {
-    "file_log": {
-        "log_status": f"status NOT IN {LOADED, FAILED, INTERRUPTED}",
-        "log_path_length": f"length(archive_path) > {ARCHIVE_PATH_LIMIT}",
-    },
-    "dim_date": {"date_month": "cal_month NOT BETWEEN 1 AND 12", "date_year": "cal_year < 2000"},
-    "dim_store": {
-        "tax_id_length": "length(pay_tax_id) != 14",
-        "tax_id_digits": f"NOT {is_tax_id('pay_tax_id')}",
-    },
-    "settlement_entries": {
-        "entry_gross": "gross_amt < 0",
-        "entry_net": "net_amt < 0",
-        "entry_text_length": " OR ".join(
-            f"length({column}) > {limit}" for column, limit in ENTRY_TEXT_LIMITS.items()
-        ),
-    },
-}
+Warehouse = Mapping[str, DataFrame]
 
 # The columns of an entry that refer to the key of another table.
 FOREIGN_KEYS = {
     "store_id": "dim_store",
     "product": "dim_product",
     "brand": "dim_payment",
-    "file_id": "file_log",
-}
-
-# Per check of an entry's amounts: when it applies, and the difference that should be 0.
-AMOUNT_CHECKS = {
-    "sale_net": ("TRUE", "gross_amt - discount_amt - net_amt"),
-    "installment_net": ("installment_total > 1", "inst_gross_amt - inst_discount_amt - inst_net_amt"),
-    "fee_components": (
-        "interchange_fee_amt != 0 OR admin_fee_amt != 0",
-        "discount_amt - interchange_fee_amt - admin_fee_amt",
-    ),
-    "early_net": (IS_EARLY, f"{DUE_AMOUNT} - prepay_fee_amt - prepay_net_amt"),
+    "file_id": FILE_LOG,
 }
 
 
-def _union(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all `frames`, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)
 
 
-def _as_number(column: str, kind: str) -> str:
-    """A whole number for each distinct value of a column that is not text; faster than a cast."""
-    if kind == "DATE":
-        return f"unix_date({column})"
-    if kind == "TIMESTAMP_NTZ":
-        return f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {column})"
-    return f"CAST({column} * 100 AS BIGINT)" if kind.startswith("DECIMAL") else column
-
-
-def profile_columns(tables: Tables) -> DataFrame:
-    """Rows, nulls, exact distinct values and the longest text of every warehouse column.
-
-    All cells are turned into rows of (column, value) and counted in one aggregation, which
-    reads each table once and combines repeated values before the shuffle.
-    """
-    columns = [(table, column) for table in WAREHOUSE_TABLES for column in SCHEMAS[table].columns]
-
-    def cells(table: str) -> DataFrame:
-        values = (
-            f"{columns.index((table, column))}, "
-            + (
-                f"{column}, CAST(NULL AS BIGINT)"
-                if kind == "STRING"
-                else f"CAST(NULL AS STRING), CAST({_as_number(column, kind)} AS BIGINT)"
-            )
-            for column, kind in SCHEMAS[table].types.items()
-        )
-        count = len(SCHEMAS[table].types)
-        return tables[table].selectExpr(
-            f"stack({count}, {', '.join(values)}) AS (column_no, text, number)"
-        )
-
-    is_null = "text IS NULL AND number IS NULL"
-    figures = (
-        _union(map(cells, WAREHOUSE_TABLES))
-        .groupBy("column_no", "text", "number")
-        .count()
-        .groupBy("column_no")
-        .agg(
-            *named(
-                row_count="sum(count)",
-                null_count=f"sum(count) FILTER (WHERE {is_null})",
-                distinct_count=f"count_if(NOT ({is_null}))",
-                max_length="max(length(text))",
-            )
-        )
-    )
-    names = figures.sparkSession.sql(
-        f"VALUES {', '.join(str((no, *names)) for no, names in enumerate(columns))}"
-        " AS names(column_no, table_name, column_name)"
-    )
-    counts = ("row_count", "null_count", "distinct_count")
-    return names.join(figures, "column_no", "left").selectExpr(
-        "table_name",
-        "column_name",
-        *(f"coalesce({count}, 0) AS {count}" for count in counts),
-        "max_length",
-    )
-
-
-def forbidden_nulls(profile: DataFrame) -> DataFrame:
-    """The rows of a profile that show nulls in a column which the schema requires."""
-    optional = [(table, column) for table in WAREHOUSE_TABLES for column in SCHEMAS[table].optional]
-    exempt = " OR ".join(f"table_name = '{table}' AND column_name = '{name}'" for table, name in optional)
-    return profile.where(f"null_count > 0 AND NOT ({exempt})")
+def _checks() -> dict[str, dict[str, Column]]:
+    """Per table: the name of each check and the condition under which a row violates it."""
+    too_long = (F.length(column) > limit for column, limit in ENTRY_TEXT_LIMITS.items())
+    return {
+        FILE_LOG: {
+            "log_status": ~has_status(LOADED, FAILED, INTERRUPTED),
+            "log_path_length": F.length("archive_path") > ARCHIVE_PATH_LIMIT,
+        },
+        "dim_date": {
+            "date_month": ~F.col("cal_month").between(1, 12),
+            "date_year": F.col("cal_year") < 2000,
+        },
+        "dim_store": {
+            "tax_id_length": F.length("pay_tax_id") != 14,
+            "tax_id_digits": ~is_tax_id("pay_tax_id"),
+        },
+        ENTRIES: {
+            "entry_gross": F.col("gross_amt") < 0,
+            "entry_net": F.col("net_amt") < 0,
+            "entry_text_length": reduce(or_, too_long),
+        },
+    }
 
 
-def check_violations(tables: Tables) -> DataFrame:
+def check_violations(tables: Warehouse) -> DataFrame:
     """The key, as text, of each row that violates a check, once for every such check."""
-
-    def violations(table: str, checks: dict[str, str]) -> DataFrame:
-        failed = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in checks.items())
-        return (
-            tables[table]
-            .where(" OR ".join(checks.values()))
-            .selectExpr(
-                f"explode(array({failed})) AS check_name",
-                f"'{table}' AS table_name",
-                f"CAST({SCHEMAS[table].key} AS STRING) AS row_key",
-            )
-            .where("check_name IS NOT NULL")
+    return union_all(
+        tables[table]
+        .where(reduce(or_, checks.values()))
+        .select(
+            F.lit(table).alias("table_name"),
+            F.col(SCHEMAS[table].key).cast("string").alias("row_key"),
+            *(is_violated.alias(name) for name, is_violated in checks.items()),
         )
-
-    return _union(violations(table, checks) for table, checks in CHECKS.items())
+        .unpivot(["table_name", "row_key"], list(checks), "check_name", "is_violated")
+        .where(F.col("is_violated"))
+        .select("check_name", "table_name", "row_key")
+        for table, checks in _checks().items()
+    )
 
 
-def check_summary(tables: Tables, violations: DataFrame) -> DataFrame:
+def check_summary(tables: Warehouse, violations: DataFrame) -> DataFrame:
     """One row for every check, violated or not."""
-    checks = _union(
+    checks = union_all(
         tables[table]
-        .agg(*named(rows_checked="count(*)"))
-        .selectExpr(f"explode(array{tuple(names)}) AS check_name", "rows_checked")
-        for table, names in CHECKS.items()
-    )
-    return checks.join(violations.groupBy("check_name").count(), "check_name", "left").selectExpr(
-        "check_name", "rows_checked", "coalesce(count, 0) AS violations"
+        .agg(F.count("*").alias("rows_checked"))
+        .select(F.explode(F.lit(list(names))).alias("check_name"), "rows_checked")
+        for table, names in _checks().items()
     )
+    counts = violations.groupBy("check_name").agg(F.count("*").alias("violations"))
+    return checks.join(counts, "check_name", "left").fillna(0)
 
 
-def broken_references(tables: Tables) -> DataFrame:
+def broken_references(tables: Warehouse) -> DataFrame:
     """Each value that entries refer to but its table lacks, with the entries and money at stake."""
-    references = ", ".join(f"'{key}', CAST({key} AS STRING)" for key in FOREIGN_KEYS)
+    reference = ["key_column", "missing_value"]
     used = (
-        tables["settlement_entries"]
-        .selectExpr(
-            f"stack({len(FOREIGN_KEYS)}, {references}) AS (key_column, missing_value)", "gross_amt"
-        )
-        .groupBy("key_column", "missing_value")
-        .agg(*named(entries="count(*)", gross_total=total("gross_amt")))
+        tables[ENTRIES]
+        .select("gross_amt", *(F.col(key).cast("string") for key in FOREIGN_KEYS))
+        .unpivot("gross_amt", list(FOREIGN_KEYS), *reference)
+        .groupBy(*reference)
+        .agg(F.count("*").alias("entries"), total("gross_amt").alias("gross_total"))
     )
-    known = _union(
-        tables[table].selectExpr(f"'{key}' AS key_column", f"CAST({key} AS STRING) AS missing_value")
+    known = union_all(
+        tables[table].select(F.lit(key), F.col(key).cast("string")).toDF(*reference)
         for key, table in FOREIGN_KEYS.items()
     )
-    return used.join(known, ["key_column", "missing_value"], "left_anti")
+    return used.join(known, reference, "left_anti")
 
 
-def key_uniqueness(tables: Tables) -> DataFrame:
+def key_uniqueness(tables: Warehouse) -> DataFrame:
     """How often each key that should be unique repeats.
 
     Besides every table's own key, a file should be loaded once and a receivable should have
     one entry of each type.
     """
-    keys = {SCHEMAS[table].key: (tables[table], [SCHEMAS[table].key]) for table in WAREHOUSE_TABLES}
-    keys["loaded_file_name"] = (tables["file_log"].where(f"status = '{LOADED}'"), ["file_name"])
-    keys["entry_business_key"] = (tables["settlement_entries"], [*RECEIVABLE, "entry_type"])
-    figures = named(
-        row_count="coalesce(sum(count), 0)",
-        distinct_keys="count(*)",
-        repeated_keys="count_if(count > 1)",
-    )
-    return _union(
-        rows.groupBy(*key).count().agg(*figures).selectExpr(f"'{name}' AS key_name", "*")
-        for name, (rows, key) in keys.items()
-    ).selectExpr("*", "row_count - distinct_keys AS surplus_rows")
+    own_keys = {table: SCHEMAS[table].key for table in WAREHOUSE_TABLES}
+    keys = {key: tables[table].select(key) for table, key in own_keys.items()}
+    keys["loaded_file_name"] = tables[FILE_LOG].where(has_status(LOADED)).select("file_name")
+    keys["entry_business_key"] = tables[ENTRIES].select(*RECEIVABLE, "entry_type")
+    figures = [
+        F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
+        F.count("*").alias("distinct_keys"),
+        F.count_if(F.col("count") > 1).alias("repeated_keys"),
+    ]
+    return union_all(
+        values.groupBy(values.columns).count().agg(F.lit(name).alias("key_name"), *figures)
+        for name, values in keys.items()
+    ).withColumn("surplus_rows", F.col("row_count") - F.col("distinct_keys"))
 
 
 def amount_differences(entries: DataFrame) -> DataFrame:
     """One row for each entry and each way in which its amounts do not add up."""
-    differences = ", ".join(
-        f"'{name}', IF({applies}, CAST({difference} AS {TOTAL}), NULL)"
-        for name, (applies, difference) in AMOUNT_CHECKS.items()
-    )
+    discount = F.col("discount_amt")
+    interchange, admin = F.col("interchange_fee_amt"), F.col("admin_fee_amt")
+    installment_fee = F.col("inst_gross_amt") - F.col("inst_net_amt")
+    advanced = F.col("prepay_fee_amt") + F.col("prepay_net_amt")
+    is_itemised = (interchange != 0) | (admin != 0)
+    # Each difference should be 0, and is null where its check does not apply.
+    differences = {
+        "sale_net": fee() - discount,
+        "installment_net": F.when(has_installments(), installment_fee - F.col("inst_discount_amt")),
+        "fee_components": F.when(is_itemised, discount - interchange - admin),
+        "early_net": F.when(is_early(), due_amount() - advanced),
+    }
+    ids = ["entry_id", "file_id"]
     return (
-        entries.selectExpr(
-            "entry_id",
-            "file_id",
-            f"stack({len(AMOUNT_CHECKS)}, {differences}) AS (check_name, difference)",
-        )
-        .where("difference != 0")
-        .select("entry_id", "check_name", "file_id", "difference")
+        entries.select(*ids, *(difference.alias(name) for name, difference in differences.items()))
+        .unpivot(ids, list(differences), "check_name", "difference")
+        .where(F.col("difference") != 0)
+        .select("entry_id", "check_name", "file_id", F.col("difference").cast(TOTAL))
     )
 
 
-def star_entries(tables: Tables) -> DataFrame:
+def star_entries(tables: Warehouse) -> DataFrame:
     """Every entry with the attributes of its dimensions and its file; null where one is unknown."""
-    attributes = {
-        "txn_date": tables["dim_date"].selectExpr("cal_date AS txn_date", "weekday"),
+    dimensions = {
+        "txn_date": tables["dim_date"].select(F.col("cal_date").alias("txn_date"), "weekday"),
         "product": tables["dim_product"],
         "brand": tables["dim_payment"],
         "store_id": tables["dim_store"].select("store_id", "pay_tax_id"),
-        "file_id": tables["file_log"].selectExpr("file_id", "file_name", "status AS file_status"),
+        "file_id": tables[FILE_LOG].select("file_id", "file_name", "status"),
     }
-    entries = tables["settlement_entries"]
-    joined = entries
-    for key, table in attributes.items():
+    joined = entries = tables[ENTRIES]
+    for key, table in dimensions.items():
         joined = lookup(joined, table, [key], "left", spread_by=["entry_id"], key_source=entries)
     return joined.select(
-        *("entry_id", "txn_date", "weekday", "entry_type", "store_id", "pay_tax_id"),
-        *("product", "description", "brand", "payment_kind", "file_name", "file_status"),
-        *("gross_amt", "net_amt"),
+        "entry_id",
+        "txn_date",
+        "weekday",
+        "entry_type",
+        "store_id",
+        "pay_tax_id",
+        "product",
+        "description",
+        "brand",
+        "payment_kind",
+        "file_name",
+        F.col("status").alias("file_status"),
+        "gross_amt",
+        "net_amt",
     )

@@ -3,20 +3,14 @@
 The acquirer pays all settlements of one account and day together. That sum is a *payout*.
 """
 
-from pyspark.sql import DataFrame
-
-from settlebook.functions.money import as_total, total
-from settlebook.functions.terms import (
-    BANK_ACCOUNT,
-    DUE_AMOUNT,
-    ENTRY_ORDER,
-    IS_EARLY,
-    IS_FORECAST,
-    RECEIVABLE,
-    latest,
-    named,
-    nsu_first,
-)
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from settlebook.functions.money import TOTAL, from_cents, to_cents, total
+from settlebook.functions.terms import BANK_ACCOUNT, RECEIVABLE, is_forecast, paid_amount
+from settlebook.operators.joins import lookup
+from settlebook.operators.ordering import BLOCK, in_blocks, with_running_total
+from settlebook.operators.receivables import latest_entries
 from settlebook.sources.scratch import materialize
 
 _PAYOUT = [*BANK_ACCOUNT, "pay_date"]
@@ -25,14 +19,13 @@ _STATEMENT_DAY = [*BANK_ACCOUNT, "credit_date"]
 
 def paid_settlements(entries: DataFrame) -> DataFrame:
     """The account, pay_date and amount of each receivable's latest settlement, if it names one."""
-    paid = f"IF({IS_EARLY}, prepay_net_amt, {DUE_AMOUNT}) AS amount"
-    return (
-        entries.where(f"NOT {IS_FORECAST}")
-        .groupBy(*nsu_first(RECEIVABLE))
-        .agg(*named(paid=latest(ENTRY_ORDER, *BANK_ACCOUNT, "entry_date AS pay_date", paid)))
-        .select(*RECEIVABLE, *(f"paid.{column}" for column in [*_PAYOUT, "amount"]))
-        .dropna(subset=BANK_ACCOUNT)
+    settlements = latest_entries(
+        entries.where(~is_forecast()),
+        *BANK_ACCOUNT,
+        F.col("entry_date").alias("pay_date"),
+        paid_amount().alias("amount"),
     )
+    return settlements.dropna(subset=BANK_ACCOUNT).select(*RECEIVABLE, *_PAYOUT, "amount")
 
 
 def _distinct_credits(bank_credits: DataFrame) -> DataFrame:
@@ -42,18 +35,18 @@ def _distinct_credits(bank_credits: DataFrame) -> DataFrame:
 
 def daily_balances(entries: DataFrame, bank_credits: DataFrame) -> DataFrame:
     """Settled and credited money per account and day, and their difference so far."""
-    settled = paid_settlements(entries).selectExpr(*_PAYOUT, "amount AS settled")
-    credited = _distinct_credits(bank_credits).selectExpr(
-        *BANK_ACCOUNT, "credit_date AS pay_date", "amount AS credited"
+    settled = paid_settlements(entries).select(*_PAYOUT, F.col("amount").alias("settled"))
+    credited = _distinct_credits(bank_credits).select(
+        *BANK_ACCOUNT, F.col("credit_date").alias("pay_date"), F.col("amount").alias("credited")
     )
     # The window has one row per day.
-    so_far = f"sum(difference) OVER (PARTITION BY {', '.join(BANK_ACCOUNT)} ORDER BY pay_date)"
+    so_far = Window.partitionBy(*BANK_ACCOUNT).orderBy("pay_date")
     return (
         settled.unionByName(credited, allowMissingColumns=True)
         .groupBy(*_PAYOUT)
-        .agg(*named(settled_amt=total("settled"), credited_amt=total("credited")))
-        .selectExpr("*", f"{as_total('credited_amt - settled_amt')} AS difference")
-        .selectExpr("*", f"{as_total(so_far)} AS running_difference")
+        .agg(total("settled").alias("settled_amt"), total("credited").alias("credited_amt"))
+        .withColumn("difference", (F.col("credited_amt") - F.col("settled_amt")).cast(TOTAL))
+        .withColumn("running_difference", F.sum("difference").over(so_far).cast(TOTAL))
     )
 
 
@@ -68,121 +61,187 @@ def explain_credits(entries: DataFrame, bank_credits: DataFrame, max_days_late:
     - short, over: the day's remaining credits are less or more than the payout
     - shortfall, unpaid: (part of) a settlement that no credit covers
     - excess, unexplained: (part of) a credit that pays no settlement
+    - offset: a refund (a settlement of no or negative amount), or what it was netted against
     """
-    settlements = materialize(paid_settlements(entries))
-    payouts = materialize(settlements.groupBy(*_PAYOUT).agg(*named(payout_amt="sum(amount)")))
-    credits = _assign_credits(payouts, _distinct_credits(bank_credits), max_days_late)
-    no_payout = credits.where("pay_date IS NULL").selectExpr(
-        "credit_id", *_STATEMENT_DAY, "'unexplained' AS explanation", "amount"
+    cents = F.col("cents")
+    settlements = materialize(_in_cents(paid_settlements(entries)))
+    payouts = materialize(
+        settlements.groupBy(*_PAYOUT).agg(
+            F.sum(cents).alias("owed"), F.sum(F.greatest(-cents, F.lit(0))).alias("refunded")
+        )
     )
+    credits = _in_cents(_distinct_credits(bank_credits))
+    credits = materialize(_assign_whole_payouts(credits, payouts, max_days_late))
+    credits = materialize(_assign_by_day(credits, payouts, max_days_late))
+
+    assigned = credits.where(F.isnotnull("pay_date"))
+    shared_out = _share_out(settlements.where(cents > 0), assigned, payouts)
+    refunds = settlements.where(cents <= 0).withColumn("explanation", F.lit("offset"))
+    unassigned = credits.where(F.isnull("pay_date")).withColumn("explanation", F.lit("unexplained"))
     return (
-        _allocate(settlements, credits.where("pay_date IS NOT NULL"))
-        .unionByName(no_payout, allowMissingColumns=True)
-        .selectExpr(
+        shared_out.unionByName(refunds, allowMissingColumns=True)
+        .unionByName(unassigned, allowMissingColumns=True)
+        .select(
             *BANK_ACCOUNT,
-            *("credit_id", "credit_date", *RECEIVABLE, "pay_date", "explanation"),
-            "datediff(credit_date, pay_date) AS days_late",
-            f"{as_total('amount')} AS amount",
+            "credit_id",
+            "credit_date",
+            *RECEIVABLE,
+            "pay_date",
+            "explanation",
+            F.datediff("credit_date", "pay_date").alias("days_late"),
+            from_cents(cents).alias("amount"),
         )
     )
 
 
-def _pair_equal_amounts(payouts: DataFrame, offers: DataFrame, max_days_late: int) -> DataFrame:
-    """Pair payouts one to one with offers of the same account and amount, closest days first.
+def _in_cents(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("cents", F.coalesce(to_cents("amount"), F.lit(0))).drop("amount")
 
-    An offer is identified by its account, credit_date and amount.
-    """
-    offer = [*_STATEMENT_DAY, "amount"]
+
+def _possible_days(payouts: DataFrame, max_days_late: int) -> DataFrame:
+    """Each payout of a positive amount, once for every credit_date on which it may arrive."""
+    days = F.sequence("pay_date", F.date_add("pay_date", max_days_late))
+    return payouts.where(F.col("owed") > 0).withColumn("credit_date", F.explode(days))
+
+
+def _one_to_one(candidates: DataFrame, partner: list[str], doubt: Column) -> DataFrame:
+    """Each payout picks its least doubtful `partner`, which keeps its least doubtful payout."""
+    own = [column for column in partner if column not in BANK_ACCOUNT]
     return (
-        payouts.selectExpr(
-            *_PAYOUT,
-            "payout_amt AS amount",
-            f"explode(sequence(pay_date, date_add(pay_date, {int(max_days_late)}))) AS credit_date",
-        )
-        .join(offers, offer, "left_semi")
-        .groupBy(*_PAYOUT, "amount")
-        .agg(*named(credit_date="min(credit_date)"))
-        .groupBy(*offer)
-        .agg(*named(pay_date="max(pay_date)"))
+        candidates.groupBy(*_PAYOUT)
+        .agg(F.min(F.struct(doubt.alias("doubt"), *own)).alias("pick"))
+        .select(*_PAYOUT, "pick.*")
+        .groupBy(*partner)
+        .agg(F.min_by("pay_date", "doubt").alias("pay_date"))
     )
 
 
-def _assign_credits(payouts: DataFrame, credits: DataFrame, max_days_late: int) -> DataFrame:
-    """Give each credit the pay_date of the payout it belongs to, or null; surest evidence first."""
-    columns = [*credits.columns, "pay_date"]
-    offer = [*_STATEMENT_DAY, "amount"]
-
-    # One credit that equals a payout. Of equal credits on one day, the first is taken.
-    offers = credits.groupBy(*offer).agg(*named(credit_id="min(credit_id)"))
-    whole = materialize(
-        _pair_equal_amounts(payouts, offers, max_days_late).join(offers, offer).select(*columns)
+def _assign_whole_payouts(credits: DataFrame, payouts: DataFrame, max_days_late: int) -> DataFrame:
+    """Add pay_date to the credits that equal a payout, closest days first; null to the others."""
+    offers = credits.groupBy(*_STATEMENT_DAY, F.col("cents").alias("owed")).agg(
+        F.min("credit_id").alias("credit_id")
     )
-    open_payouts = materialize(payouts.join(whole, _PAYOUT, "left_anti"))
-    open_credits = materialize(credits.join(whole, "credit_id", "left_anti"))
+    candidates = _possible_days(payouts, max_days_late).join(offers, [*_STATEMENT_DAY, "owed"])
+    pairs = _one_to_one(candidates, ["credit_id"], F.datediff("credit_date", "pay_date"))
+    return credits.join(pairs, "credit_id", "left")
 
-    # The other credits of a day go together: to a payout that equals their sum, or else to
-    # the payout of that very day if it is still open.
-    days = open_credits.where("amount > 0").groupBy(*_STATEMENT_DAY).agg(*named(amount="sum(amount)"))
-    summed = materialize(_pair_equal_amounts(open_payouts, days, max_days_late).drop("amount"))
-    same_day = (
-        open_payouts.join(summed, _PAYOUT, "left_anti")
-        .selectExpr(*_PAYOUT, "pay_date AS credit_date")
-        .join(summed, _STATEMENT_DAY, "left_anti")
+
+def _assign_by_day(credits: DataFrame, payouts: DataFrame, max_days_late: int) -> DataFrame:
+    """Assign the other positive credits of a day together.
+
+    They go to an open payout that equals their sum, or else to the open payout of that very day.
+    """
+    is_open = F.isnull("pay_date") & (F.col("cents") > 0)
+    days = credits.where(is_open).groupBy(*_STATEMENT_DAY).agg(F.sum("cents").alias("credited"))
+    open_payouts = payouts.join(credits.select(*_PAYOUT), _PAYOUT, "left_anti")
+    differs, days_late = F.col("credited") != F.col("owed"), F.datediff("credit_date", "pay_date")
+    candidates = (
+        _possible_days(open_payouts, max_days_late)
+        .join(days, _STATEMENT_DAY)
+        .where(~differs | (days_late == 0))
     )
-    parts = open_credits.join(summed.unionByName(same_day), _STATEMENT_DAY, "left").selectExpr(
-        *credits.columns, "IF(amount > 0, pay_date, NULL) AS pay_date"
+    pairs = _one_to_one(candidates, _STATEMENT_DAY, F.struct(differs, days_late))
+    pairs = materialize(pairs.withColumnRenamed("pay_date", "days_payout"))
+    return (
+        lookup(credits, pairs, _STATEMENT_DAY, "left", spread_by=["credit_id"])
+        .withColumn("pay_date", F.when(is_open, F.col("days_payout")).otherwise(F.col("pay_date")))
+        .drop("days_payout")
     )
-    return whole.unionByName(parts)
 
 
-def _allocate(settlements: DataFrame, credits: DataFrame) -> DataFrame:
-    """Share out each payout's credits over its settlements, without pairing all with all.
+def _lay_out(settlements: DataFrame, credits: DataFrame, payouts: DataFrame) -> DataFrame:
+    """Lay each payout's settlements end to end along a line of money, and likewise its credits.
 
-    Settlements are laid end to end along a line of money, and so are credits. Each stretch
-    between two neighbouring ends then belongs to one settlement and one credit, or to just one
-    of them where the other side has run out. Refunds (settlements of no or negative amount)
-    are netted against the first credit.
+    Fillers make the two lines equally long: netted refunds and any shortfall on the paying side,
+    any excess on the other. Every piece gets its `end`, and its payout's gap, parts and length.
     """
-    payout = f"PARTITION BY {', '.join(_PAYOUT)}"
-    so_far = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-    # A settlement that equals the shortfall is the likely missing one, so it is served last.
-    queue = f"({payout} ORDER BY amount = gap, credit, settlement {so_far})"
-    downwards = f"({payout} ORDER BY line_end DESC, credit, settlement"
-    is_refund = "(credit IS NULL AND amount <= 0)"
-    explanation = """CASE
-        WHEN settlement IS NULL THEN 'excess'
-        WHEN credit IS NULL THEN IF(parts = 0, 'unpaid', 'shortfall')
-        WHEN gap != 0 THEN IF(gap > 0, 'short', 'over')
-        WHEN parts > 1 THEN 'split'
-        ELSE IF(credit.credit_date > pay_date, 'late', 'on_time') END"""
-    return (
-        settlements.selectExpr(*_PAYOUT, "amount", f"struct({', '.join(RECEIVABLE)}) AS settlement")
-        .unionByName(
-            credits.selectExpr(*_PAYOUT, "amount", "struct(credit_id, credit_date) AS credit"),
-            allowMissingColumns=True,
-        )
-        .selectExpr(
-            "*",
-            f"{is_refund} AS is_refund",
-            f"sum(IF(credit IS NULL, amount, -amount)) OVER ({payout}) AS gap",
-            f"sum(IF({is_refund}, -amount, 0)) OVER ({payout}) AS refunds",
-            f"count(credit) OVER ({payout}) AS parts",
-            f"min(credit) OVER ({payout}) AS first_credit",
-        )
-        .selectExpr(
-            "*",
-            f"""CASE
-                WHEN is_refund THEN 0
-                WHEN credit IS NULL THEN sum(IF(credit IS NULL, greatest(amount, 0), 0)) OVER {queue}
-                ELSE refunds + sum(IF(credit IS NULL, 0, amount)) OVER {queue} END AS line_end""",
-        )
-        .selectExpr(
+    gap, cents = F.col("gap"), F.col("cents")
+    received = credits.groupBy(*_PAYOUT).agg(
+        F.sum(cents).alias("credited"), F.count("*").alias("parts")
+    )
+    balances = materialize(
+        payouts.join(received, _PAYOUT, "left")
+        .fillna(0, ["credited", "parts"])
+        .select(
             *_PAYOUT,
-            *("gap", "parts", "is_refund"),
-            f"IF(is_refund, first_credit, last(credit, TRUE) OVER {downwards} {so_far})) AS credit",
-            f"last(settlement, TRUE) OVER {downwards} {so_far}) AS settlement",
-            f"IF(is_refund, amount, line_end - lead(line_end, 1, 0) OVER {downwards})) AS amount",
+            "parts",
+            "refunded",
+            (F.col("owed") - F.col("credited")).alias("gap"),
+            (F.greatest("owed", "credited") + F.col("refunded")).alias("length"),
         )
-        .where("is_refund OR amount != 0")
-        .selectExpr(*_PAYOUT, "credit.*", "settlement.*", f"{explanation} AS explanation", "amount")
+    )
+    filler_sizes = F.create_map(
+        F.lit("offset"), "refunded", F.lit("shortfall"), gap, F.lit("excess"), -gap
+    )
+    fillers = (
+        balances.select("*", F.explode(filler_sizes).alias("filler", "cents"))
+        .where(cents > 0)
+        .withColumn("is_paying", F.col("filler") != "excess")
+    )
+    pieces = settlements.unionByName(credits, allowMissingColumns=True)
+    # A settlement that equals the shortfall is the likely missing one, so it is served last.
+    is_likely_missing = ~F.col("is_paying") & (cents == gap)
+    pieces = (
+        lookup(pieces, balances, _PAYOUT, spread_by=["credit_id", *RECEIVABLE])
+        .withColumn("is_paying", F.isnotnull("credit_id"))
+        .unionByName(fillers, allowMissingColumns=True)
+        .withColumn("goes_last", F.isnotnull("filler") | is_likely_missing)
+    )
+    line, order = [*_PAYOUT, "is_paying"], ["goes_last", "filler", "credit_id", *RECEIVABLE]
+    laid_out = with_running_total(in_blocks(pieces, line, order), line, order, cents, "end")
+    return materialize(laid_out.drop(BLOCK, "goes_last", "refunded"))
+
+
+def _share_out(settlements: DataFrame, credits: DataFrame, payouts: DataFrame) -> DataFrame:
+    """Share out each payout's credits over its settlements, by where they overlap on the line.
+
+    The line is cut into one stretch per credit and only pieces that touch the same stretch are
+    compared, so a settlement meets a few credits however many its payout has.
+    """
+    stretch_length = F.floor(F.col("length") / F.greatest("parts", F.lit(1))) + 1
+
+    def stretch_at(position: Column) -> Column:
+        return F.floor(position / stretch_length)
+
+    touched = F.sequence(stretch_at(F.col("start")), stretch_at(F.col("end") - 1))
+    pieces = (
+        _lay_out(settlements, credits, payouts)
+        .withColumn("start", F.col("end") - F.col("cents"))
+        .withColumn("stretch", F.explode(touched))
+    )
+    key = [*_PAYOUT, "stretch"]
+    paying = pieces.where(F.col("is_paying")).select(
+        *key,
+        "credit_id",
+        "credit_date",
+        *(F.col(column).alias(f"paying_{column}") for column in ("filler", "start", "end")),
+    )
+    owed = pieces.where(~F.col("is_paying")).drop("credit_id", "credit_date")
+    start, end = F.greatest("start", "paying_start"), F.least("end", "paying_end")
+    overlaps = lookup(
+        owed,
+        paying,
+        key,
+        spread_by=["start"],
+        condition=(start < end) & (stretch_at(start) == F.col("stretch")),
+    )
+
+    gap, parts = F.col("gap"), F.col("parts")
+    filler = F.coalesce("filler", "paying_filler")
+    explanation = (
+        F.when((filler == "shortfall") & (parts == 0), "unpaid")
+        .when(filler.isNotNull(), filler)
+        .when(gap > 0, "short")
+        .when(gap < 0, "over")
+        .when(parts > 1, "split")
+        .when(F.col("credit_date") > F.col("pay_date"), "late")
+        .otherwise("on_time")
+    )
+    return overlaps.where(F.isnull("filler") | F.isnull("paying_filler")).select(
+        *_PAYOUT,
+        "credit_id",
+        "credit_date",
+        *RECEIVABLE,
+        explanation.alias("explanation"),
+        (end - start).alias("cents"),
     )

@@ -1,51 +1,69 @@
 """The control table (one row per load attempt) and the inventory of files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from settlebook.functions.dates import REAL_DATE, compact_date
-from settlebook.functions.money import as_total
-from settlebook.functions.terms import ATTEMPT_ORDER, FAILED, LOADED, latest, named
-from settlebook.functions.text import matches, quote
+from settlebook.functions.money import total
+from settlebook.functions.terms import ATTEMPT_ORDER, FAILED, LOADED, has_status, latest
+from settlebook.functions.text import matches
 from settlebook.operators.joins import lookup
 from settlebook.sources.extract_files import ARCHIVE, LANDING
 
-PROCESS, OUT_OF_SYNC, LOST = "process", "out_of_sync", "lost"
+PROCESS, OUT_OF_SYNC, LOST, NOTHING = "process", "out_of_sync", "lost", "none"
 
 # A name is taken for an extract if it has this word. A regular one adds feed, date and sequence.
-_IS_EXTRACT = "contains(file_name, 'EXTRATO')"
-_REGULAR_NAME = f"EXTRATO_[A-Za-z]+_([0-9]+)_({REAL_DATE})_([0-9]{{5}})"
-_IS_REGULAR = matches("file_name", _REGULAR_NAME)
+_EXTRACT_WORD = "EXTRATO"
+_REGULAR_NAME = f"{_EXTRACT_WORD}_[A-Za-z]+_([0-9]+)_({REAL_DATE})_([0-9]{{5}})"
+_FEED, _NAME_DATE, _SEQUENCE = 1, 2, 3
 
 
-def _name_part(group: int) -> str:
-    return f"IF({_IS_REGULAR}, regexp_extract(file_name, {quote(_REGULAR_NAME)}, {group}), NULL)"
+def _is_extract() -> Column:
+    return F.col("file_name").contains(_EXTRACT_WORD)
 
 
-_FEED = _name_part(1)
-_SEQUENCE_NO = f"CAST({_name_part(3)} AS INT)"
+def _is_regular() -> Column:
+    return matches("file_name", _REGULAR_NAME)
+
+
+def _name_part(group: int) -> Column:
+    return F.when(_is_regular(), F.regexp_extract("file_name", _REGULAR_NAME, group))
+
+
+def name_date() -> Column:
+    """The date in a regular file name; null for any other name."""
+    return compact_date(_name_part(_NAME_DATE))
 
 
 def current_status(file_log: DataFrame) -> DataFrame:
     """The latest attempt of every file name, and how many attempts there were."""
     return (
         file_log.groupBy("file_name")
-        .agg(*named(last=latest(ATTEMPT_ORDER, "status", "error_text"), attempts="count(*)"))
-        .selectExpr(
+        .agg(
+            latest(ATTEMPT_ORDER, "status", "error_text").alias("last"),
+            F.count("*").alias("attempts"),
+        )
+        .select(
             "file_name",
             "last.file_id",
             "last.status",
             "last.error_text",
             "last.processed_at",
             "attempts",
-            f"last.status = '{LOADED}' AS is_loaded",
         )
+        .withColumn("is_loaded", has_status(LOADED))
     )
 
 
 def names_with_status(file_log: DataFrame, *statuses: str) -> DataFrame:
     """The file names whose latest attempt has one of `statuses`."""
-    wanted = ", ".join(map(quote, statuses))
-    return current_status(file_log).where(f"status IN ({wanted})").select("file_name")
+    return current_status(file_log).where(has_status(*statuses)).select("file_name")
+
+
+def attempts_of(file_log: DataFrame, files: DataFrame) -> DataFrame:
+    """All attempts to load the named `files`."""
+    names = files.select("file_name")
+    return lookup(file_log, names, ["file_name"], "left_semi", spread_by=["file_id"])
 
 
 def reconcile_inventory(listing: DataFrame, file_log: DataFrame) -> DataFrame:
@@ -55,100 +73,100 @@ def reconcile_inventory(listing: DataFrame, file_log: DataFrame) -> DataFrame:
     the landing area. A loaded file that the archive lacks is out of sync, or lost if it is
     nowhere at all.
     """
-    decision = f"""CASE
-        WHEN NOT (in_landing OR in_archive) THEN IF(status = '{LOADED}', '{LOST}', 'none')
-        WHEN status IS NULL OR status = '{FAILED}' THEN '{PROCESS}'
-        WHEN status = '{LOADED}' THEN IF(in_archive, 'none', '{OUT_OF_SYNC}')
-        ELSE IF(in_landing, '{PROCESS}', 'none') END"""
+    in_landing, in_archive = F.col("in_landing"), F.col("in_archive")
+    decision = (
+        F.when(~in_landing & ~in_archive, F.when(has_status(LOADED), LOST).otherwise(NOTHING))
+        .when(F.isnull("status") | has_status(FAILED), PROCESS)
+        .when(has_status(LOADED), F.when(in_archive, NOTHING).otherwise(OUT_OF_SYNC))
+        .when(in_landing, PROCESS)
+        .otherwise(NOTHING)
+    )
+    files = listing.where(~F.col("is_folder")).select("file_name", "place")
+    attempts = file_log.select("file_name", *ATTEMPT_ORDER, "status")
     return (
-        listing.where("NOT is_folder")
-        .select("file_name", "place")
-        .unionByName(
-            file_log.select("file_name", *ATTEMPT_ORDER, "status"), allowMissingColumns=True
-        )
-        .where(_IS_EXTRACT)
+        files.unionByName(attempts, allowMissingColumns=True)
+        .where(_is_extract())
         .groupBy("file_name")
         .agg(
-            *named(
-                in_landing=f"bool_or(place <=> '{LANDING}')",
-                in_archive=f"bool_or(place <=> '{ARCHIVE}')",
-                status=f"({latest(ATTEMPT_ORDER, 'status', where='status IS NOT NULL')}).status",
-            )
+            F.bool_or(F.col("place").eqNullSafe(LANDING)).alias("in_landing"),
+            F.bool_or(F.col("place").eqNullSafe(ARCHIVE)).alias("in_archive"),
+            latest(ATTEMPT_ORDER, "status", where=F.isnotnull("status"))["status"].alias("status"),
         )
-        .selectExpr("*", f"{decision} AS decision")
+        .withColumn("decision", decision)
     )
 
 
 def inventory_counts(decisions: DataFrame) -> DataFrame:
     """One row that sums up the result of `reconcile_inventory`."""
+    decision = F.col("decision")
     return decisions.agg(
-        *named(
-            files_seen="count_if(in_landing OR in_archive)",
-            to_process=f"count_if(decision = '{PROCESS}')",
-            out_of_sync=f"count_if(decision = '{OUT_OF_SYNC}')",
-            lost=f"count_if(decision = '{LOST}')",
-        )
+        F.count_if(F.col("in_landing") | F.col("in_archive")).alias("files_seen"),
+        F.count_if(decision == PROCESS).alias("to_process"),
+        F.count_if(decision == OUT_OF_SYNC).alias("out_of_sync"),
+        F.count_if(decision == LOST).alias("lost"),
     )
 
 
 def archive_inventory(listing: DataFrame) -> DataFrame:
     """The files in the archive, with what their names say about them."""
-    name_class = f"CASE WHEN {_IS_REGULAR} THEN 'regular' WHEN {_IS_EXTRACT} THEN 'irregular'"
-    return listing.where(f"place = '{ARCHIVE}' AND NOT is_folder").selectExpr(
+    name_class = F.when(_is_regular(), "regular").when(_is_extract(), "irregular")
+    return listing.where((F.col("place") == ARCHIVE) & ~F.col("is_folder")).select(
         "file_name",
-        f"{name_class} ELSE 'other' END AS name_class",
-        f"{_FEED} AS feed",
-        f"{compact_date(_name_part(2))} AS name_date",
-        f"{_SEQUENCE_NO} AS sequence_no",
+        name_class.otherwise("other").alias("name_class"),
+        _name_part(_FEED).alias("feed"),
+        name_date().alias("name_date"),
+        _name_part(_SEQUENCE).cast("int").alias("sequence_no"),
         "size_bytes",
-        "size_bytes = 0 AS is_empty",
+        (F.col("size_bytes") == 0).alias("is_empty"),
     )
 
 
 def sequence_gaps(listing: DataFrame, file_log: DataFrame) -> DataFrame:
     """Each run of numbers that a feed skipped between two files that did arrive."""
     # Sequence numbers have five digits, which bounds the window of even the busiest feed.
+    previous = F.lag("sequence_no").over(Window.partitionBy("feed").orderBy("sequence_no"))
+    following = F.col("sequence_no")
     return (
-        listing.where("NOT is_folder")
+        listing.where(~F.col("is_folder"))
         .select("file_name")
         .union(file_log.select("file_name"))
-        .where(_IS_REGULAR)
-        .selectExpr(f"{_FEED} AS feed", f"{_SEQUENCE_NO} AS sequence_no")
+        .where(_is_regular())
+        .select(
+            _name_part(_FEED).alias("feed"), _name_part(_SEQUENCE).cast("int").alias("sequence_no")
+        )
         .distinct()
-        .selectExpr(
+        .select(
             "feed",
-            "lag(sequence_no) OVER (PARTITION BY feed ORDER BY sequence_no) + 1 AS first_missing",
-            "sequence_no - 1 AS last_missing",
+            (previous + 1).alias("first_missing"),
+            (following - 1).alias("last_missing"),
+            (following - previous - 1).alias("missing_files"),
         )
-        .where("first_missing <= last_missing")
-        .selectExpr("*", "last_missing - first_missing + 1 AS missing_files")
+        .where(F.col("missing_files") > 0)
     )
 
 
 def load_quality(file_log: DataFrame) -> DataFrame:
     """Per day with attempts: counts, the failure rate of the week to it, and the top error."""
-    attempts = file_log.selectExpr("CAST(processed_at AS DATE) AS load_date", "*")
+    attempts = file_log.withColumn("load_date", F.col("processed_at").cast("date"))
     # The window has one row per calendar day.
-    week = "(ORDER BY unix_date(load_date) RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)"
+    week = Window.orderBy(F.unix_date("load_date")).rangeBetween(-6, 0)
     days = (
         attempts.groupBy("load_date")
         .agg(
-            *named(
-                attempts="count(*)",
-                files="count(DISTINCT file_name)",
-                loaded=f"count_if(status = '{LOADED}')",
-                failed=f"count_if(status = '{FAILED}')",
-            )
+            F.count("*").alias("attempts"),
+            F.count_distinct("file_name").alias("files"),
+            F.count_if(has_status(LOADED)).alias("loaded"),
+            F.count_if(has_status(FAILED)).alias("failed"),
         )
-        .selectExpr("*", f"sum(failed) OVER {week} / sum(attempts) OVER {week} AS failure_rate_7d")
+        .withColumn("failure_rate_7d", F.sum("failed").over(week) / F.sum("attempts").over(week))
     )
     top_errors = (
-        attempts.selectExpr("load_date", "explode(split(error_text, '\\n')) AS message")
-        .where("message != ''")
+        attempts.select("load_date", F.explode(F.split("error_text", "\n")).alias("message"))
+        .where(F.col("message") != "")
         .groupBy("load_date", "message")
         .count()
         .groupBy("load_date")
-        .agg(*named(top_error="min(struct(-count, message)).message"))
+        .agg(F.min_by("message", F.struct(-F.col("count"), "message")).alias("top_error"))
     )
     return days.join(top_errors, "load_date", "left")
 
@@ -157,30 +175,52 @@ def with_file_names(entries: DataFrame, file_log: DataFrame) -> DataFrame:
     """Put file_name before the columns of each entry; null if its control row is lost."""
     names = file_log.select("file_id", "file_name")
     named_entries = lookup(entries, names, ["file_id"], "left", spread_by=["entry_id"])
-    return named_entries.select("file_name", *entries.columns)
+    return named_entries.selectExpr("file_name", *entries.columns)
+
+
+def _totals_by_attempt(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("file_id").agg(
+        F.count("*").alias("entries"),
+        total("gross_amt").alias("gross_total"),
+        total("net_amt").alias("net_total"),
+        F.min("txn_date").alias("first_txn_date"),
+        F.max("txn_date").alias("last_txn_date"),
+    )
 
 
 def stored_files(entries: DataFrame, file_log: DataFrame) -> DataFrame:
     """Each file's status, with the totals and dates of the entries that its latest attempt left."""
-    totals = entries.groupBy("file_id").agg(
-        *named(
-            entries="count(*)",
-            gross_total="sum(gross_amt)",
-            net_total="sum(net_amt)",
-            first_txn_date="min(txn_date)",
-            last_txn_date="max(txn_date)",
-        )
-    )
     return (
         current_status(file_log)
-        .join(totals, "file_id", "left")
-        .selectExpr(
+        .select("file_id", "file_name", "status")
+        .join(_totals_by_attempt(entries), "file_id", "left")
+        .drop("file_id")
+        .fillna(0)
+    )
+
+
+def stray_entries(entries: DataFrame, file_log: DataFrame) -> DataFrame:
+    """The attempts whose entries are stored although no current, successful load stands for them.
+
+    The problem is `unlogged` if the control table lacks the attempt, `unfinished` if it did not
+    succeed, and `superseded` if the same file was loaded again later.
+    """
+    last_loads = (
+        file_log.where(has_status(LOADED))
+        .groupBy("file_name")
+        .agg(latest(ATTEMPT_ORDER)["file_id"].alias("file_id"))
+    )
+    problem = F.when(F.isnull("status"), "unlogged").when(has_status(LOADED), "superseded")
+    return (
+        _totals_by_attempt(entries)
+        .join(last_loads.select("file_id", F.lit(True).alias("is_current")), "file_id", "left")
+        .where(F.isnull("is_current"))
+        .join(file_log, "file_id", "left")
+        .select(
+            "file_id",
             "file_name",
-            "status",
-            "coalesce(entries, 0) AS entries",
-            f"{as_total('gross_total')} AS gross_total",
-            f"{as_total('net_total')} AS net_total",
-            "first_txn_date",
-            "last_txn_date",
+            problem.otherwise("unfinished").alias("problem"),
+            "entries",
+            "gross_total",
         )
     )

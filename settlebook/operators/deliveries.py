@@ -1,58 +1,128 @@
-"""Checks that an extract arrived complete and only once, whatever its verdict."""
+"""Checks that an extract arrived complete, in order and only once, whatever its verdict."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from settlebook.functions.money import TOTAL, as_total, from_cents, parse_money
-from settlebook.functions.terms import named
+from settlebook.functions.money import as_total, from_cents, total
 from settlebook.functions.text import cut, matches
-from settlebook.operators.records import IS_CV, LINE_KEY, field_value, sum_over_details
+from settlebook.operators.fields import parse_fields
+from settlebook.operators.joins import lookup
+from settlebook.operators.ordering import BLOCK, with_running_total
+from settlebook.operators.records import LINE_KEY, is_record, sum_over_details
 from settlebook.sources import layout
 from settlebook.sources.scratch import materialize
 
-# A detail up to its record number, which changes when it is sent again in another file.
-_CONTENT = cut("line", 0, layout.FIELDS["record_seq"].start)
+_DETAIL_SEQ_START = layout.FIELDS["record_seq"].start
+# Where each kind of record states its own number within the file, in six digits.
+_RECORD_NUMBERS = {
+    layout.DETAIL: (_DETAIL_SEQ_START, _DETAIL_SEQ_START + 6),
+    layout.HEADER: layout.HEADER_FIELDS["header_seq"],
+    layout.LOT_HEADER: layout.LOT_HEADER_FIELDS["lot_seq"],
+    layout.LOT_TRAILER: layout.LOT_TRAILER_FIELDS["lot_seq"],
+    layout.TRAILER: layout.TRAILER_FIELDS["trailer_seq"],
+}
+_LINES_PER_BLOCK = 50_000
 _HASH_WORDS = 4
 
 
-def _stated(record_code: str, span: tuple[int, int]) -> str:
-    """A number in a trailer of the given kind, if digits fill its whole width."""
-    text, width = cut("line", *span), span[1] - span[0]
-    usable = f"startswith(line, '{record_code}') AND {matches(text, f'[0-9]{{{width}}}')}"
-    return f"IF({usable}, try_cast({text} AS BIGINT), NULL)"
+def _stated(code: str, span: tuple[int, int]) -> Column:
+    """A number in a record of the given kind, if digits fill its whole width."""
+    start, end = span
+    text = cut("line", start, end)
+    is_usable = is_record(code) & matches(text, f"[0-9]{{{end - start}}}")
+    return F.when(is_usable, text.try_cast("bigint"))
 
 
-def control_figures(lines: DataFrame) -> DataFrame:
-    """What each line adds to its file's actual and stated counts and totals."""
+def _control_figures(lines: DataFrame) -> DataFrame:
+    """What each line adds to the actual and to the stated counts and totals."""
     lot = layout.LOT_TRAILER_FIELDS
-    return lines.selectExpr(
-        "*", f"IF({IS_CV}, {field_value(layout.FIELDS['gross_amt'])}, NULL) AS gross_text"
-    ).selectExpr(
-        *LINE_KEY,
-        f"CAST({IS_CV} AS INT) AS is_cv",
-        f"{parse_money('gross_text')} AS gross_amt",
-        f"{_stated(layout.TRAILER, layout.TRAILER_FIELDS['total_records'])} AS stated_lines",
-        f"{_stated(layout.LOT_TRAILER, lot['lot_details'])} AS stated_details",
-        f"{from_cents(_stated(layout.LOT_TRAILER, lot['lot_gross']))} AS stated_gross",
+    figures = lines.withColumns(
+        {
+            "is_cv": is_record(layout.DETAIL).cast("int"),
+            "ends_lot": is_record(layout.LOT_TRAILER).cast("int"),
+            "stated_lines": _stated(layout.TRAILER, layout.TRAILER_FIELDS["total_records"]),
+            "stated_details": _stated(layout.LOT_TRAILER, lot["lot_details"]),
+            "stated_gross": from_cents(_stated(layout.LOT_TRAILER, lot["lot_gross"])),
+        }
     )
+    return parse_fields(figures, ["gross_amt"]).withColumn(
+        "gross_amt", F.when(F.col("is_cv") == 1, F.col("gross_amt"))
+    )
+
+
+def _stated_lot_totals() -> tuple[Column, Column]:
+    gross = F.sum("stated_gross")
+    return (
+        F.sum("stated_details").alias("stated_details"),
+        F.when(gross.isNotNull(), as_total(gross)).alias("stated_gross"),
+    )
+
+
+def _lots_agree() -> Column:
+    same_count = F.equal_null("details", "stated_details")
+    return same_count & F.equal_null("gross_total", "stated_gross")
 
 
 def control_totals(lines: DataFrame) -> DataFrame:
     """Each file's lines, details and gross total beside what its trailers state."""
-    agrees = "line_count = stated_lines AND details = stated_details AND gross_total = stated_gross"
+    stated_details, stated_gross = _stated_lot_totals()
+    return (
+        _control_figures(lines)
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.max_by("stated_lines", "line_no").alias("stated_lines"),
+            sum_over_details("is_cv").alias("details"),
+            stated_details,
+            as_total(sum_over_details("gross_amt")).alias("gross_total"),
+            stated_gross,
+        )
+        .withColumn("is_balanced", F.equal_null("line_count", "stated_lines") & _lots_agree())
+    )
+
+
+def lot_totals(lines: DataFrame) -> DataFrame:
+    """The CV lines of each lot beside what its own trailer states.
+
+    A lot runs up to and including its trailer. CV lines after the last trailer of a file form
+    one more lot, for which nothing is stated.
+    """
+    figures = _control_figures(
+        lines.where(is_record(layout.DETAIL) | is_record(layout.LOT_TRAILER))
+    ).withColumn(BLOCK, F.floor(F.col("line_no") / _LINES_PER_BLOCK))
+    counted = with_running_total(figures, ["file_name"], ["line_no"], "ends_lot", "lots_ended")
+    lot_no = (F.col("lots_ended") - F.col("ends_lot") + 1).cast("int")
+    stated_details, stated_gross = _stated_lot_totals()
+    return (
+        counted.groupBy("file_name", lot_no.alias("lot_no"))
+        .agg(
+            F.max("line_no").alias("last_line_no"),
+            F.sum("is_cv").alias("details"),
+            stated_details,
+            total("gross_amt").alias("gross_total"),
+            stated_gross,
+        )
+        .withColumn("is_balanced", _lots_agree())
+    )
+
+
+def misnumbered_files(lines: DataFrame) -> DataFrame:
+    """The files in which a line's own record number is not its position, with the first such line.
+
+    That line is where records were lost, repeated or swapped. A line of unknown kind, or with
+    an unreadable number, counts as misnumbered too.
+    """
+    record_no = F.coalesce(*(_stated(code, span) for code, span in _RECORD_NUMBERS.items()))
     return (
-        control_figures(lines)
+        lines.select(*LINE_KEY, record_no.alias("record_no"))
+        .where(~F.equal_null("record_no", "line_no"))
         .groupBy("file_name")
         .agg(
-            *named(
-                line_count="count(*)",
-                stated_lines="max_by(stated_lines, line_no)",
-                details=sum_over_details("is_cv"),
-                stated_details="sum(stated_details)",
-                gross_total=as_total(sum_over_details("gross_amt")),
-                stated_gross=f"CAST(sum(stated_gross) AS {TOTAL})",
-            )
+            F.count("*").alias("misnumbered_lines"),
+            F.count_if(F.isnull("record_no")).alias("unreadable_lines"),
+            F.min("line_no").alias("first_line_no"),
+            F.min_by("record_no", "line_no").alias("first_record_no"),
         )
-        .selectExpr("*", f"coalesce({agrees}, FALSE) AS is_balanced")
     )
 
 
@@ -61,24 +131,26 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
 
     Files are compared by a fingerprint: the sums of 128 bits of each detail's SHA-256, taken as
     four words. Sums ignore order but count repeats, and need no file to be gathered anywhere.
+    A detail counts up to its record number, which changes when it is sent in another file.
     """
+    digest = F.when(is_record(layout.DETAIL), F.sha2(cut("line", 0, _DETAIL_SEQ_START), 256))
     words = {
-        f"word_{at}": f"CAST(conv(substring(digest, {8 * at + 1}, 8), 16, 10) AS BIGINT)"
+        f"word_{at}": F.conv(cut("digest", 8 * at, 8 * at + 8), 16, 10).cast("bigint")
         for at in range(_HASH_WORDS)
     }
     fingerprint = ["details", *words]
     files = materialize(
-        lines.selectExpr(*LINE_KEY, f"IF({IS_CV}, sha2({_CONTENT}, 256), NULL) AS digest")
-        .select(*LINE_KEY, *named(details="CAST(digest IS NOT NULL AS INT)", **words))
+        lines.select(*LINE_KEY, digest.alias("digest"))
+        .withColumns({"details": F.isnotnull("digest").cast("int"), **words})
         .groupBy("file_name")
-        .agg(*named(**{column: sum_over_details(column) for column in fingerprint}))
-        .where("details > 0")
+        .agg(*(sum_over_details(column).alias(column) for column in fingerprint))
+        .where(F.col("details") > 0)
     )
     repeated = (
         files.groupBy(*fingerprint)
-        .agg(*named(original_name="min(file_name)", copies="count(*)"))
-        .where("copies > 1")
+        .agg(F.min("file_name").alias("original_name"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
     )
-    return files.join(repeated, fingerprint).select(
+    return lookup(files, repeated, fingerprint, spread_by=["file_name"]).select(
         "file_name", "original_name", "copies", "details"
     )

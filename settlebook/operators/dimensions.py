@@ -1,46 +1,45 @@
 """Rows for the four dimensions, taken from valid details in warehouse form."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from settlebook.functions.terms import named
+from settlebook.operators.joins import lookup
 from settlebook.sources.scratch import materialize
 
-STORE_FIELDS = ["store_id", "sale_merchant", "pay_merchant", "pay_tax_id"]
+STORE_ATTRIBUTES = ["sale_merchant", "pay_merchant", "pay_tax_id"]
+STORE_FIELDS = ["store_id", *STORE_ATTRIBUTES]
 
 
 def date_rows(details: DataFrame) -> DataFrame:
     """One row per transaction date, with its calendar attributes."""
-    return (
-        details.select("txn_date")
-        .distinct()
-        .selectExpr(
-            "txn_date AS cal_date",
-            "date_format(txn_date, 'EEEE') AS weekday",
-            "month(txn_date) AS cal_month",
-            "year(txn_date) AS cal_year",
-        )
+    days = details.select(F.col("txn_date").alias("cal_date")).distinct()
+    return days.withColumns(
+        {
+            "weekday": F.date_format("cal_date", "EEEE"),
+            "cal_month": F.month("cal_date"),
+            "cal_year": F.year("cal_date"),
+        }
     )
 
 
 def store_rows(details: DataFrame) -> DataFrame:
     """One row per store. Where details disagree, the earliest issued one decides."""
-    key, *attributes = STORE_FIELDS
-    first = f"min(struct(generated_on, file_name, line_no, {', '.join(attributes)}))"
+    issued = F.struct("generated_on", "file_name", "line_no")
     return (
-        details.groupBy(key)
-        .agg(*named(first=first))
-        .select(key, *(f"first.{attribute}" for attribute in attributes))
+        details.groupBy("store_id")
+        .agg(F.min_by(F.struct(*STORE_ATTRIBUTES), issued).alias("first"))
+        .select("store_id", "first.*")
     )
 
 
 def product_rows(details: DataFrame) -> DataFrame:
     """One row per product. The extracts describe a product by nothing but its label."""
-    return details.select("product").distinct().selectExpr("product", "product AS description")
+    return details.select("product").distinct().withColumn("description", F.col("product"))
 
 
 def payment_rows(details: DataFrame) -> DataFrame:
     """One row per card brand, with its transaction type."""
-    return details.groupBy("brand").agg(*named(payment_kind="min(txn_type)"))
+    return details.groupBy("brand").agg(F.min("txn_type").alias("payment_kind"))
 
 
 def missing_rows(candidates: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -48,26 +47,22 @@ def missing_rows(candidates: DataFrame, dimension: DataFrame) -> DataFrame:
     return candidates.join(dimension, dimension.columns[0], "left_anti")
 
 
-def store_conflicts(sightings: DataFrame, dim_store: DataFrame) -> DataFrame:
+def store_conflicts(combinations: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Every variant of the codes and tax id of each store that has more than one.
 
-    Variants come from the dimension and from `sightings` of the store fields in extracts.
+    Variants come from the dimension and from the `combinations` of store fields in extracts.
     """
+    in_extracts = combinations.withColumn("in_dimension", F.lit(False))
+    in_dimension = dim_store.withColumns({"in_dimension": F.lit(True), "details": F.lit(0)})
     variants = materialize(
-        sightings.selectExpr(*STORE_FIELDS, "FALSE AS in_dimension", "details", "generated_on")
-        .unionByName(
-            dim_store.selectExpr(*STORE_FIELDS, "TRUE AS in_dimension", "0L AS details"),
-            allowMissingColumns=True,
-        )
+        in_extracts.unionByName(in_dimension, allowMissingColumns=True)
         .groupBy(*STORE_FIELDS)
         .agg(
-            *named(
-                in_dimension="bool_or(in_dimension)",
-                details="sum(details)",
-                first_seen="min(generated_on)",
-                last_seen="max(generated_on)",
-            )
+            F.bool_or("in_dimension").alias("in_dimension"),
+            F.sum("details").alias("details"),
+            F.min("generated_on").alias("first_seen"),
+            F.max("generated_on").alias("last_seen"),
         )
     )
-    conflicting = variants.groupBy("store_id").count().where("count > 1")
-    return variants.join(conflicting, "store_id", "left_semi")
+    conflicting = variants.groupBy("store_id").count().where(F.col("count") > 1)
+    return lookup(variants, conflicting, ["store_id"], "left_semi", spread_by=STORE_ATTRIBUTES)

@@ -2,11 +2,12 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from settlebook.functions.money import percent
-from settlebook.functions.terms import FEE, SALE, TXN_MONTH, named
-from settlebook.operators.sales import distinct_sales
+from settlebook.functions.terms import SALE, fee, txn_month
+from settlebook.operators.sales import distinct_sales, positive_sales
 
 # 2 ^ 13 HyperLogLog buckets give a standard error of 1.2 %; small sets are counted almost exactly.
 _CARD_SKETCH_BITS = 13
@@ -20,36 +21,33 @@ def distinct_cards(entries: DataFrame) -> DataFrame:
     The overall figure merges the monthly sketches, so a returning card counts once.
     """
     # Card numbers are hashed first because the sketch would skip an empty one.
-    sketch = f"hll_sketch_agg(xxhash64(card_no), {_CARD_SKETCH_BITS})"
+    sketch = F.hll_sketch_agg(F.xxhash64("card_no"), _CARD_SKETCH_BITS)
     return (
-        entries.groupBy("store_id", *named(month=TXN_MONTH))
-        .agg(*named(cards=sketch))
-        .selectExpr("store_id", "explode(array(month, NULL)) AS txn_month", "cards")
+        entries.groupBy("store_id", txn_month().alias("month"))
+        .agg(sketch.alias("cards"))
+        .withColumn("txn_month", F.explode(F.array("month", F.lit(None))))
         .groupBy("store_id", "txn_month")
-        .agg(*named(approx_cards="hll_sketch_estimate(hll_union_agg(cards))"))
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("cards")).alias("approx_cards"))
     )
 
 
 def ticket_quantiles(entries: DataFrame) -> DataFrame:
     """Estimated quantiles of amount and fee percentage over the sales of positive amount."""
-    measures = {
-        "gross": ("CAST(gross_amt AS DOUBLE)", (50, 90, 99)),
-        "rate": (percent(FEE, "gross_amt"), (50, 99)),
-    }
-    sketches = {
-        name: f"percentile_approx({value}, array{tuple(p / 100 for p in points)}, {_QUANTILE_ACCURACY})"
-        for name, (value, points) in measures.items()
-    }
-    quantiles = (
-        f"{name}[{at}] AS {name}_p{point}"
-        for name, (_, points) in measures.items()
-        for at, point in enumerate(points)
+    gross = F.percentile_approx(
+        F.col("gross_amt").cast("double"), [0.5, 0.9, 0.99], _QUANTILE_ACCURACY
     )
+    rate = F.percentile_approx(percent(fee(), "gross_amt"), [0.5, 0.99], _QUANTILE_ACCURACY)
     return (
-        distinct_sales(entries.where("gross_amt > 0"))
+        positive_sales(entries)
         .groupBy("product", "installment_kind")
-        .agg(*named(sales="count(*)", **sketches))
-        .selectExpr("product", "installment_kind", "sales", *quantiles)
+        .agg(
+            F.count("*").alias("sales"),
+            gross[0].alias("gross_p50"),
+            gross[1].alias("gross_p90"),
+            gross[2].alias("gross_p99"),
+            rate[0].alias("rate_p50"),
+            rate[1].alias("rate_p99"),
+        )
     )
 
 
@@ -60,18 +58,13 @@ def busiest_stores(entries: DataFrame, min_share: float) -> DataFrame:
     off by less than a tenth of `min_share`: no store that reaches the share is missed, and none
     with less than 0.65 of it is reported.
     """
-    cut_off = 0.75 * min_share
     most_reported, tracked = math.ceil(2 / min_share), math.ceil(40 / min_share)
+    sketch = F.call_function("approx_top_k", "store_id", F.lit(most_reported), F.lit(tracked))
     return (
-        entries.groupBy(*named(txn_month=TXN_MONTH))
-        .agg(
-            *named(
-                month_entries="count(*)",
-                stores=f"approx_top_k(store_id, {most_reported}, {tracked})",
-            )
-        )
-        .selectExpr("txn_month", "inline(stores) AS (store_id, approx_entries)", "month_entries")
-        .where(f"approx_entries >= {cut_off} * month_entries")
+        entries.groupBy(txn_month().alias("txn_month"))
+        .agg(F.count("*").alias("month_entries"), sketch.alias("top"))
+        .select("txn_month", F.inline("top").alias("store_id", "approx_entries"), "month_entries")
+        .where(F.col("approx_entries") >= 0.75 * min_share * F.col("month_entries"))
     )
 
 
@@ -82,17 +75,12 @@ def stratified_sample(entries: DataFrame, per_stratum: int, seed: int) -> DataFr
     Spark applies the rank limit in every task before it shuffles.
     """
     stratum = ["txn_month", "product"]
-    sale = ", ".join(SALE)
-    draw = f"(PARTITION BY {', '.join(stratum)} ORDER BY xxhash64({int(seed)}, {sale}), {sale})"
+    draw = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), *SALE), *SALE)
     sales = distinct_sales(entries)
+    weight = F.col("stratum_sales") / F.least("stratum_sales", F.lit(per_stratum))
     return (
-        sales.selectExpr("*", f"row_number() OVER {draw} AS draw_no")
-        .where(f"draw_no <= {int(per_stratum)}")
-        .join(sales.groupBy(*stratum).agg(*named(stratum_sales="count(*)")), stratum)
-        .selectExpr(
-            *SALE,
-            "txn_month",
-            "stratum_sales",
-            f"stratum_sales / least(stratum_sales, {int(per_stratum)}) AS weight",
-        )
+        sales.withColumn("draw_no", F.row_number().over(draw))
+        .where(F.col("draw_no") <= per_stratum)
+        .join(sales.groupBy(*stratum).agg(F.count("*").alias("stratum_sales")), stratum)
+        .select(*SALE, "txn_month", "stratum_sales", weight.alias("weight"))
     )

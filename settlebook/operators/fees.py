@@ -4,39 +4,53 @@ A sale's amounts repeat on each of its entries, so every report first reduces en
 distinct transactions and then sums. Dimensions are joined to the sums, never to the entries.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from settlebook.functions.money import as_total, percent, total
+from settlebook.functions.money import TOTAL, as_total, percent, total
 from settlebook.functions.terms import (
     ENTRY_ORDER,
-    FEE,
-    IS_CREDIT,
-    IS_DEBIT,
-    IS_EARLY,
-    TXN_MONTH,
+    fee,
+    is_credit,
+    is_debit,
+    is_early,
     latest,
-    named,
+    txn_month,
+)
+from settlebook.operators.sales import (
+    distinct_sales,
+    fee_totals,
+    mdr_percent,
+    positive_sales,
+    summed_totals,
 )
-from settlebook.operators.sales import MDR_PERCENT, distinct_sales, fee_totals
 
 # What counts as one transaction. The product report does not tell stores or days apart; the
 # reports over time add the date and the installments; the brand report adds the payment form.
 PRODUCT_TRANSACTION = ["txn_nsu", "gross_amt", "net_amt", "product"]
 DATED_TRANSACTION = [*PRODUCT_TRANSACTION, "txn_date", "installment_total"]
 BRAND_TRANSACTION = [
-    *("txn_nsu", "store_id", "txn_date", "brand", "product_kind", "capture_mode"),
-    *("installment_total", "gross_amt", "net_amt"),
+    "txn_nsu",
+    "store_id",
+    "txn_date",
+    "brand",
+    "product_kind",
+    "capture_mode",
+    "installment_total",
+    "gross_amt",
+    "net_amt",
 ]
 
 
 def in_month(entries: DataFrame, month: date) -> DataFrame:
     """The entries of sales made in the month that starts on `month`; none if none starts then."""
-    first = f"DATE '{month}'"
-    return entries.where(
-        f"day({first}) = 1 AND txn_date >= {first} AND txn_date < add_months({first}, 1)"
-    )
+    if month.day != 1:
+        return entries.where(F.lit(False))
+    # A range on the bare column lets Parquet skip other months unread.
+    return entries.where(F.col("txn_date").between(month, F.last_day(F.lit(month))))
 
 
 def by_product(entries: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -45,14 +59,14 @@ def by_product(entries: DataFrame, dim_product: DataFrame) -> DataFrame:
     return (
         fee_totals(transactions, "product", count_as="transactions")
         .join(dim_product, "product")
-        .selectExpr(
+        .select(
             "product",
             "description",
             "transactions",
             "gross_total",
-            f"{as_total('gross_total - fee_total')} AS net_total",
+            as_total(F.col("gross_total") - F.col("fee_total")).alias("net_total"),
             "fee_total",
-            MDR_PERCENT,
+            mdr_percent(),
         )
     )
 
@@ -60,127 +74,161 @@ def by_product(entries: DataFrame, dim_product: DataFrame) -> DataFrame:
 def dated_totals(entries: DataFrame, dim_product: DataFrame, *keys: str) -> DataFrame:
     """Transactions, gross_total and fee_total of known products, by `keys` that include product."""
     totals = fee_totals(distinct_sales(entries, DATED_TRANSACTION), *keys, count_as="transactions")
-    return totals.join(dim_product, "product", "left_semi").select(*totals.columns)
+    return totals.join(dim_product, "product").select(*totals.columns)
 
 
 def recent(entries: DataFrame, dim_product: DataFrame, as_of: date, days: int) -> DataFrame:
     """MDR per product and installment kind from `days` before `as_of` through that day."""
-    period = entries.where(f"txn_date BETWEEN DATE '{as_of - timedelta(days)}' AND DATE '{as_of}'")
+    period = entries.where(F.col("txn_date").between(as_of - timedelta(days), as_of))
     totals = dated_totals(period, dim_product, "product", "installment_kind")
-    return totals.selectExpr("*", MDR_PERCENT)
+    return totals.select("*", mdr_percent())
 
 
 def by_brand_and_payment_form(entries: DataFrame, dim_payment: DataFrame) -> DataFrame:
     """MDR of each known brand by product kind, capture mode and installment kind."""
     form = ["product_kind", "capture_mode", "installment_kind"]
+    figures = ["transactions", "gross_total", "fee_total", mdr_percent()]
     transactions = distinct_sales(entries, BRAND_TRANSACTION)
     return (
         fee_totals(transactions, "brand", *form, count_as="transactions")
         .join(dim_payment, "brand")
-        .selectExpr(
-            "brand", "payment_kind", *form, "transactions", "gross_total", "fee_total", MDR_PERCENT
-        )
+        .select("brand", "payment_kind", *form, *figures)
     )
 
 
 def by_store(entries: DataFrame, dim_store: DataFrame) -> DataFrame:
     """MDR per store and month, with the store's payee if it is known."""
+    figures = ["sales", "gross_total", "fee_total", mdr_percent()]
     return (
         fee_totals(distinct_sales(entries), "store_id", "txn_month")
         .join(dim_store, "store_id", "left")
-        .selectExpr(
-            *("store_id", "txn_month", "pay_merchant", "pay_tax_id"),
-            *("sales", "gross_total", "fee_total", MDR_PERCENT),
-        )
+        .select("store_id", "txn_month", "pay_merchant", "pay_tax_id", *figures)
     )
 
 
 def by_calendar(entries: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Volume and MDR by the year, month and weekday that the date dimension gives each sale."""
+    gross_per_day = F.col("gross_total").cast("double") / F.col("trading_days")
     return (
-        fee_totals(distinct_sales(entries), "txn_date")
-        .join(dim_date.withColumnRenamed("cal_date", "txn_date"), "txn_date")
+        fee_totals(distinct_sales(entries), F.col("txn_date").alias("cal_date"))
+        .join(dim_date, "cal_date")
         .groupBy("cal_year", "cal_month", "weekday")
-        .agg(
-            *named(
-                trading_days="count(*)",
-                sales="sum(sales)",
-                gross_total=total("gross_total"),
-                fee_total=total("fee_total"),
-            )
-        )
-        .selectExpr("*", MDR_PERCENT, "CAST(gross_total AS DOUBLE) / trading_days AS gross_per_day")
+        .agg(F.count("*").alias("trading_days"), *summed_totals())
+        .select("*", mdr_percent(), gross_per_day.alias("gross_per_day"))
     )
 
 
+def by_ticket_band(entries: DataFrame, bounds: Sequence[int]) -> DataFrame:
+    """MDR per product and size of sale. A band runs from band_from to below the next bound.
+
+    Fixed charges and minimum fees show as a higher rate in the low bands.
+    """
+    band_from = F.lit(0)
+    for bound in sorted(bounds):
+        band_from = F.when(F.col("gross_amt") >= bound, bound).otherwise(band_from)
+    totals = fee_totals(positive_sales(entries), "product", band_from.alias("band_from"))
+    return totals.select("*", mdr_percent())
+
+
 def shares(products: DataFrame) -> DataFrame:
     """Each product's share, and its family's, of the fees and volume in a `by_product` report."""
-    family = f"CASE WHEN {IS_CREDIT} THEN 'credit' WHEN {IS_DEBIT} THEN 'debit' ELSE 'other' END"
+    family = F.when(is_credit(), "credit").when(is_debit(), "debit").otherwise("other")
     # These windows hold one row per product of the dimension.
-    all_fees = "sum(fee_total) OVER ()"
-    family_fees = "sum(fee_total) OVER (PARTITION BY family)"
-    return products.selectExpr("*", f"{family} AS family").selectExpr(
+    all_fees = F.sum("fee_total").over(Window.partitionBy())
+    all_volume = F.sum("gross_total").over(Window.partitionBy())
+    family_fees = F.sum("fee_total").over(Window.partitionBy("family"))
+    return products.withColumn("family", family).select(
         "product",
         "family",
         "fee_total",
-        f"{percent('fee_total', all_fees)} AS fee_share",
-        f"{percent(family_fees, all_fees)} AS family_fee_share",
-        f"{percent('gross_total', 'sum(gross_total) OVER ()')} AS volume_share",
+        percent("fee_total", all_fees).alias("fee_share"),
+        percent(family_fees, all_fees).alias("family_fee_share"),
+        percent("gross_total", all_volume).alias("volume_share"),
     )
 
 
 def most_expensive(products: DataFrame, count: int) -> DataFrame:
     """The `count` products of a `by_product` report with the highest MDR, ranked from 1."""
+    rank = F.row_number().over(Window.orderBy(F.desc("mdr_percent"), "product"))
     return (
-        products.where("gross_total != 0")
-        .selectExpr(
-            "row_number() OVER (ORDER BY mdr_percent DESC, product) AS rate_rank",
-            *("product", "gross_total", "fee_total", "mdr_percent"),
-        )
-        .where(f"rate_rank <= {int(count)}")
+        products.where(F.col("gross_total") != 0)
+        .select(rank.alias("rate_rank"), "product", "gross_total", "fee_total", "mdr_percent")
+        .where(F.col("rate_rank") <= count)
     )
 
 
-def months_back(column: str, months: int, partition: str = "product") -> str:
+def _months_back(column: str, months: int, series: list[str]) -> Column:
     """`column` exactly `months` calendar months earlier; null if that month has no row."""
-    return (
-        f"max({column}) OVER (PARTITION BY {partition}"
-        " ORDER BY year(txn_month) * 12 + month(txn_month)"
-        f" RANGE BETWEEN {months} PRECEDING AND {months} PRECEDING)"
-    )
+    month_no = F.year("txn_month") * 12 + F.month("txn_month")
+    that_month = Window.partitionBy(*series).orderBy(month_no).rangeBetween(-months, -months)
+    return F.max(column).over(that_month)
 
 
 def monthly_evolution(entries: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Each product's monthly MDR beside that of a month and a year earlier."""
-    year_so_far = "sum(fee_total) OVER (PARTITION BY product, year(txn_month) ORDER BY txn_month)"
+    series = ["product"]
+    year_so_far = Window.partitionBy(*series, F.year("txn_month")).orderBy("txn_month")
+    fee_change = F.col("fee_total") - _months_back("fee_total", 1, series)
     return (
-        dated_totals(entries, dim_product, "product", "txn_month")
-        .selectExpr("*", MDR_PERCENT)
-        .selectExpr(
-            "*",
-            f"{months_back('mdr_percent', 1)} AS previous_month_percent",
-            f"{months_back('mdr_percent', 12)} AS previous_year_percent",
-            f"CAST(fee_total - {months_back('fee_total', 1)} AS DECIMAL(25,2)) AS fee_change",
-            f"{as_total(year_so_far)} AS fee_year_to_date",
+        dated_totals(entries, dim_product, *series, "txn_month")
+        .select("*", mdr_percent())
+        .withColumns(
+            {
+                "previous_month_percent": _months_back("mdr_percent", 1, series),
+                "previous_year_percent": _months_back("mdr_percent", 12, series),
+                "fee_change": fee_change.cast(TOTAL),
+                "fee_year_to_date": F.sum("fee_total").over(year_so_far).cast(TOTAL),
+            }
         )
     )
 
 
+def change_drivers(entries: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Why each month's fees differ from those of the month before, as three effects that add up.
+
+    volume_effect is the change in volume at last month's overall rate. rate_effect is what each
+    product and installment kind cost beyond its own rate of last month. mix_effect is the rest:
+    sales moving between cheap and dear products, or to ones that were not sold last month.
+    """
+    series = ["product", "installment_kind"]
+    gross, fees = F.col("gross_total").cast("double"), F.col("fee_total").cast("double")
+
+    def at_last_rate(rate_of: list[str]) -> Column:
+        last_fees, last_gross = (
+            _months_back(column, 1, rate_of).cast("double")
+            for column in ("fee_total", "gross_total")
+        )
+        return gross * F.try_divide(last_fees, last_gross)
+
+    # All windows have one row per month.
+    months = (
+        dated_totals(entries, dim_product, *series, "txn_month")
+        .withColumn("rate_effect", F.coalesce(fees - at_last_rate(series), F.lit(0.0)))
+        .groupBy("txn_month")
+        .agg(*summed_totals("transactions"), F.sum("rate_effect").alias("rate_effect"))
+        .withColumns(
+            {"previous_fee": _months_back("fee_total", 1, []), "at_last_rate": at_last_rate([])}
+        )
+    )
+    return months.dropna(subset="at_last_rate").select(
+        "txn_month",
+        "fee_total",
+        (F.col("fee_total") - F.col("previous_fee")).cast(TOTAL).alias("fee_change"),
+        (F.col("at_last_rate") - F.col("previous_fee")).alias("volume_effect"),
+        (fees - F.col("at_last_rate") - F.col("rate_effect")).alias("mix_effect"),
+        "rate_effect",
+    )
+
+
 def rollup(entries: DataFrame, dim_product: DataFrame) -> DataFrame:
     """MDR by month, product and installment kind (depth 3), with subtotals up to depth 0."""
     levels = ["txn_month", "product", "installment_kind"]
+    depth = len(levels) - F.bit_count(F.grouping_id())
     return (
         dated_totals(entries, dim_product, *levels)
         .rollup(*levels)
-        .agg(
-            *named(
-                depth=f"{len(levels)} - bit_count(grouping_id())",
-                transactions="sum(transactions)",
-                gross_total=total("gross_total"),
-                fee_total=total("fee_total"),
-            )
-        )
-        .selectExpr("depth", *levels, "transactions", "gross_total", "fee_total", MDR_PERCENT)
+        .agg(depth.alias("depth"), *summed_totals("transactions"))
+        .select("depth", *levels, "transactions", "gross_total", "fee_total", mdr_percent())
     )
 
 
@@ -193,31 +241,29 @@ def all_in_cost(entries: DataFrame) -> DataFrame:
     transaction = ["txn_nsu", "store_id", "txn_date"]
     amounts = ["product", "gross_amt", "net_amt", "interchange_fee_amt", "admin_fee_amt"]
     early_fees = (
-        entries.where(IS_EARLY)
+        entries.where(is_early())
         .groupBy(*transaction, "installment_no")
-        .agg(*named(early=latest(ENTRY_ORDER, "prepay_fee_amt")))
+        .agg(latest(ENTRY_ORDER, "prepay_fee_amt").alias("early"))
         .groupBy(*transaction)
-        .agg(*named(early_fee="sum(early.prepay_fee_amt)"))
+        .agg(F.sum("early.prepay_fee_amt").alias("early_fee"))
     )
+    unitemised = fee() - F.col("interchange_fee_amt") - F.col("admin_fee_amt")
+    all_fees = F.col("fee_total") + F.col("early_fee_total")
     return (
         entries.groupBy(*transaction)
-        .agg(*named(sale=latest(ENTRY_ORDER, *amounts)))
+        .agg(latest(ENTRY_ORDER, *amounts).alias("sale"))
         .join(early_fees, transaction, "left")
-        .selectExpr(f"{TXN_MONTH} AS txn_month", "sale.*", "early_fee")
+        .select(txn_month().alias("txn_month"), "sale.*", "early_fee")
         .groupBy("txn_month", "product")
         .agg(
-            *named(
-                gross_total=total("gross_amt"),
-                fee_total=total(FEE),
-                interchange_total=total("interchange_fee_amt"),
-                admin_total=total("admin_fee_amt"),
-                unitemised_total=total(f"{FEE} - interchange_fee_amt - admin_fee_amt"),
-                early_fee_total=total("early_fee"),
-            )
-        )
-        .selectExpr(
-            "*", f"{percent('fee_total + early_fee_total', 'gross_total')} AS all_in_percent"
+            total("gross_amt").alias("gross_total"),
+            total(fee()).alias("fee_total"),
+            total("interchange_fee_amt").alias("interchange_total"),
+            total("admin_fee_amt").alias("admin_total"),
+            total(unitemised).alias("unitemised_total"),
+            total("early_fee").alias("early_fee_total"),
         )
+        .withColumn("all_in_percent", percent(all_fees, "gross_total"))
     )
 
 
@@ -228,12 +274,10 @@ def monthly_report(entries: DataFrame) -> DataFrame:
 
 def restatements(report: DataFrame, previous: DataFrame) -> DataFrame:
     """A `monthly_report`, with each row marked as new, restated or unchanged since `previous`."""
-    figures = "struct(sales, gross_total, fee_total)"
-    before = previous.selectExpr("txn_month", "product", f"{figures} AS before")
-    state = f"""CASE
-        WHEN before IS NULL THEN 'new'
-        WHEN before = {figures} THEN 'unchanged'
-        ELSE 'restated' END"""
-    return report.join(before, ["txn_month", "product"], "left").selectExpr(
-        *report.columns, "before.fee_total AS previous_fee", f"{state} AS refresh_state"
+    key, figures = ["txn_month", "product"], F.struct("sales", "gross_total", "fee_total")
+    state = F.when(F.isnull("before"), "new").when(F.col("before") == figures, "unchanged")
+    return report.join(previous.select(*key, figures.alias("before")), key, "left").select(
+        *report.columns,
+        F.col("before.fee_total").alias("previous_fee"),
+        state.otherwise("restated").alias("refresh_state"),
     )

@@ -8,16 +8,16 @@ come from numbers of sales, which a few very large sales cannot distort.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from settlebook.functions.money import as_total
-from settlebook.functions.terms import named
+from settlebook.functions.money import as_total, total
 from settlebook.operators.sales import distinct_sales, fee_totals
 from settlebook.sources.scratch import materialize
 
 # Thirteen whole weeks, so that the recent level favours no weekday.
 LEVEL_DAYS = 91
-# Fifty-two whole weeks: the same weekday a year earlier.
+# Fifty-two whole weeks.
 _YEAR_DAYS = 364
 # A factor that rests on few sales is pulled towards 1, as if by this many ordinary sales.
 _PRIOR_SALES = 20
@@ -31,67 +31,62 @@ def daily_fee_forecast(entries: DataFrame, last_known: date, last_forecast: date
     if last_forecast <= last_known:
         raise ValueError("the forecast must end after the last known day")
     daily = materialize(fee_totals(distinct_sales(entries), "product", "txn_date"))
-    history = daily.where(f"txn_date <= DATE '{last_known}'")
-    is_recent = f"txn_date > DATE '{last_known - timedelta(LEVEL_DAYS)}'"
-    horizon = f"sequence(DATE '{last_known + timedelta(1)}', DATE '{last_forecast}')"
+    history = daily.where(F.col("txn_date") <= last_known)
+    is_recent = F.col("txn_date") > last_known - timedelta(LEVEL_DAYS)
+    baseline = total(F.when(is_recent, F.col("fee_total"))).cast("double") / LEVEL_DAYS
+    horizon = F.sequence(F.lit(last_known + timedelta(1)), F.lit(last_forecast))
+    level = F.greatest("baseline_fee", F.lit(0.0))
     return (
         history.groupBy("product")
-        .agg(*named(recent_fees=f"sum(IF({is_recent}, fee_total, 0))"))
-        .selectExpr(
-            "product",
-            f"explode({horizon}) AS txn_date",
-            f"CAST(recent_fees AS DOUBLE) / {LEVEL_DAYS} AS baseline_fee",
-        )
-        .selectExpr("*", "weekday(txn_date) AS weekday", "month(txn_date) AS month")
+        .agg(baseline.alias("baseline_fee"))
+        .withColumn("txn_date", F.explode(horizon))
+        .withColumns({"weekday": F.weekday("txn_date"), "month": F.month("txn_date")})
         .join(_weekday_factors(history, last_known), "weekday", "left")
         .join(_month_factors(history, last_known), "month", "left")
+        .fillna(1.0, ["weekday_factor", "month_factor"])
         .join(daily, ["product", "txn_date"], "left")
-        .selectExpr(
+        .select(
             "product",
             "txn_date",
-            "greatest(baseline_fee, 0) * coalesce(weekday_factor, 1) * coalesce(month_factor, 1)"
-            " AS predicted_fee",
-            f"{as_total('fee_total')} AS actual_fee",
+            (level * F.col("weekday_factor") * F.col("month_factor")).alias("predicted_fee"),
+            as_total("fee_total").alias("actual_fee"),
             "baseline_fee",
         )
     )
 
 
+def _factor(ordinary_sales: Column) -> Column:
+    return (F.col("sales") + _PRIOR_SALES) / (ordinary_sales + _PRIOR_SALES)
+
+
 def _weekday_factors(history: DataFrame, last_known: date) -> DataFrame:
-    """Sales on each weekday of the past year, against the mean weekday."""
+    """Sales on each weekday of the past year, also one without any, against the mean weekday."""
+    weekday, sales = F.weekday("txn_date"), F.col("sales")
+    week = F.array(*(F.sum(F.when(weekday == day, sales).otherwise(0)) for day in range(7)))
     return (
-        history.where(f"txn_date > DATE '{last_known - timedelta(_YEAR_DAYS)}'")
-        .agg(*named(sales=f"array({', '.join(map(_weekday_sales, range(7)))})", total="sum(sales)"))
-        .selectExpr("posexplode(sales) AS (weekday, sales)", "total")
-        .selectExpr("weekday", f"(sales + {_PRIOR_SALES}) / (total / 7 + {_PRIOR_SALES}) AS weekday_factor")
+        history.where(F.col("txn_date") > last_known - timedelta(_YEAR_DAYS))
+        .agg(week.alias("week"), (F.sum(sales) / 7).alias("mean"))
+        .select(F.posexplode("week").alias("weekday", "sales"), "mean")
+        .select("weekday", _factor(F.col("mean")).alias("weekday_factor"))
     )
 
 
-def _weekday_sales(weekday: int) -> str:
-    return f"sum(IF(weekday(txn_date) = {weekday}, sales, 0))"
-
-
 def _month_factors(history: DataFrame, last_known: date) -> DataFrame:
     """Sales in each of the twelve months after last year's recent period, against that period.
 
     There are none unless the history reaches back to the first week of that period.
     """
-    year_ago = f"add_months(DATE '{last_known}', -12)"
-    period_start = f"date_sub({year_ago}, {LEVEL_DAYS})"
-    # The windows have one row for each month and one for the period.
-    period_sales = "max(IF(month IS NULL, sales, NULL)) OVER ()"
+    day = F.col("txn_date")
+    year_ago = F.add_months(F.lit(last_known), -12)
+    period_start = F.date_sub(year_ago, LEVEL_DAYS)
+    # The window has one row for each month, and one with a null month for the period.
+    all_rows = Window.partitionBy()
+    period_sales = F.max(F.when(F.isnull("month"), F.col("sales"))).over(all_rows)
+    ordinary_sales = F.day(F.last_day("first_day")) * period_sales / LEVEL_DAYS
+    has_history = F.min("first_day").over(all_rows) <= F.date_add(period_start, 7)
     return (
-        history.where(f"txn_date > {period_start}")
-        .groupBy(*named(month=f"IF(txn_date > {year_ago}, month(txn_date), NULL)"))
-        .agg(*named(sales="sum(sales)", first_day="min(txn_date)"))
-        .selectExpr(
-            "month",
-            "sales",
-            f"day(last_day(first_day)) * {period_sales} / {LEVEL_DAYS} AS ordinary_sales",
-            f"min(first_day) OVER () <= date_add({period_start}, 7) AS has_history",
-        )
-        .where("month IS NOT NULL AND has_history")
-        .selectExpr(
-            "month", f"(sales + {_PRIOR_SALES}) / (ordinary_sales + {_PRIOR_SALES}) AS month_factor"
-        )
+        history.where(day > period_start)
+        .groupBy(F.when(day > year_ago, F.month(day)).alias("month"))
+        .agg(F.sum("sales").alias("sales"), F.min(day).alias("first_day"))
+        .select("month", F.when(has_history, _factor(ordinary_sales)).alias("month_factor"))
     )

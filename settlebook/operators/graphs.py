@@ -1,15 +1,15 @@
 """Graph walks of any length, in a number of passes that grows only with its logarithm.
 
 Each pass is written to the shared folder, so plans stay short and a lost executor costs at most
-the pass that is running. Joins on a hub with very many neighbours are split by adaptive
-execution, since each of them feeds a write or a new shuffle directly.
+the pass that is running. All joins are lookups, which split a hub with very many neighbours.
 """
 
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from settlebook.functions.terms import named
+from settlebook.operators.joins import fits_broadcast, lookup
 from settlebook.sources.scratch import materialize, scratch_tables
 
 
@@ -18,63 +18,72 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
     neighbour, itself included, with the lowest hash. That shrinks any graph by a constant
-    factor in expectation, and a star to a single node.
+    factor in expectation. A node whose only edge leads to itself gets no row.
     """
     with scratch_tables(edges.sparkSession) as keep:
         merges = []
         for seed in count():
-            edges = keep(
-                edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-            )
+            edges = keep(_without_loops_and_repeats(edges))
             if edges.isEmpty():
                 break
-            merge = (
-                edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-                .groupBy("node")
-                .agg(*named(component=f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour"))
-            )
+            merge = keep(_lowest_neighbours(edges, seed))
+            edges = _merged(_merged(edges, "a", merge), "b", merge)
             merges.append(merge)
-            edges = (
-                edges.join(merge.toDF("a", "new_a"), "a")
-                .join(merge.toDF("b", "new_b"), "b")
-                .selectExpr("new_a AS a", "new_b AS b")
-            )
 
-        components = edges.selectExpr("a AS node", "b AS component")
-        for merge in reversed(merges):
-            components = merge.join(
-                components.toDF("component", "merged_into"), "component", "left"
-            ).selectExpr("node", "coalesce(merged_into, component) AS component")
+        components = merges[0] if merges else edges.toDF("node", "component")
+        for merge in merges[1:]:
+            components = _merged(components, "component", merge)
+            if not fits_broadcast(merge):
+                components = keep(components)
         return materialize(components)
 
 
+def _without_loops_and_repeats(edges: DataFrame) -> DataFrame:
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
+
+
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    ranked = (
+        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
+        for end in ("a", "b")
+    )
+    return (
+        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("lowest"))
+        .groupBy("node")
+        .agg(F.min("lowest")["name"].alias("component"))
+    )
+
+
+def _merged(pairs: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+    """`pairs` with each node in `column` replaced by the one it merges into, if there is one."""
+    joined = lookup(pairs, merge.toDF(column, "into"), [column], "left", spread_by=pairs.columns)
+    return joined.withColumn(column, F.coalesce("into", column)).select(*pairs.columns)
+
+
 def follow_chains(steps: DataFrame) -> DataFrame:
     """Where each `node` ends up by going to its `successor` until a node has none.
 
     Returns node, last and hops; the last two are null if the walk never ends. Every pass doubles
     the distance covered. If a pass brings no walk to its end, all that are left run in circles.
     """
+    has_ended = F.col("has_ended")
     with scratch_tables(steps.sparkSession) as keep:
         walks = keep(
-            steps.selectExpr(
+            steps.select(
                 "node",
-                "coalesce(successor, node) AS last",
-                "CAST(successor IS NOT NULL AS BIGINT) AS hops",
-                "successor IS NULL AS has_ended",
+                F.coalesce("successor", "node").alias("last"),
+                F.isnotnull("successor").cast("bigint").alias("hops"),
+                F.isnull("successor").alias("has_ended"),
             )
         )
-        before, under_way = None, walks.where("NOT has_ended").count()
+        before, under_way = None, walks.where(~has_ended).count()
         while under_way not in (0, before):
             onward = walks.toDF("last", "further", "more_hops", "ends")
-            walks = keep(
-                walks.where("NOT has_ended")
-                .join(onward, "last")
-                .selectExpr("node", "further AS last", "hops + more_hops AS hops", "ends AS has_ended")
-                .unionByName(walks.where("has_ended"))
+            longer = lookup(walks.where(~has_ended), onward, ["last"], spread_by=["node"]).select(
+                "node", "further", F.col("hops") + F.col("more_hops"), "ends"
             )
-            before, under_way = under_way, walks.where("NOT has_ended").count()
-        return materialize(
-            walks.selectExpr(
-                "node", "IF(has_ended, last, NULL) AS last", "IF(has_ended, hops, NULL) AS hops"
-            )
-        )
+            walks = keep(walks.where(has_ended).union(longer))
+            before, under_way = under_way, walks.where(~has_ended).count()
+        ends = (F.when(has_ended, F.col(column)).alias(column) for column in ("last", "hops"))
+        return materialize(walks.select("node", *ends))

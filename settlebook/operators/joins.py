@@ -1,10 +1,10 @@
 """A join of many rows to a lookup table that holds up when a few keys own most of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with more rows than this is spread over several tasks.
-ROWS_PER_TASK = 2_000_000
+ROWS_PER_TASK = 500_000
 # The busiest keys are broadcast, so their number is fixed. Any others are joined unsplit.
 MAX_HOT_KEYS = 10_000
 
@@ -22,9 +22,8 @@ def lookup(
     how: str = "inner",
     *,
     spread_by: list[str],
-    condition: str | None = None,
+    condition: Column | None = None,
     key_source: DataFrame | None = None,
-    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Join `rows` to `table`, which has only a few rows for any value of `keys`.
 
@@ -36,29 +35,37 @@ def lookup(
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, condition)
 
+    # Going by a hash of the keys also spreads a hot key that has a null in it.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     hot_keys = F.broadcast(
         (rows if key_source is None else key_source)
-        .groupBy(*keys)
-        .agg(F.expr(f"CAST(ceil(count(*) / {rows_per_task}) AS INT) AS _slices"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"), *keys)
+        .groupBy(key_hash.alias("_key"))
+        .agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_slices"))
+        .where(F.col("_slices") > 1)
+        .orderBy(F.desc("_slices"), "_key")
         .limit(MAX_HOT_KEYS)
     )
-    row_slice = f"CAST(pmod(xxhash64({', '.join(spread_by)}), coalesce(_slices, 1)) AS INT)"
-    every_slice = "explode(sequence(0, coalesce(_slices, 1) - 1))"
-    sliced_rows, sliced_table = (
-        side.join(hot_keys, keys, "left").withColumn("_slice", F.expr(slice_no)).drop("_slices")
-        for side, slice_no in ((rows, row_slice), (table, every_slice))
-    )
+    slices = F.coalesce("_slices", F.lit(1))
+
+    def sliced(side: DataFrame, slice_no: Column) -> DataFrame:
+        return (
+            side.withColumn("_key", key_hash)
+            .join(hot_keys, "_key", "left")
+            .withColumn("_slice", slice_no)
+            .drop("_key", "_slices")
+        )
+
+    sliced_rows = sliced(rows, F.pmod(F.xxhash64(*spread_by), slices))
+    sliced_table = sliced(table, F.explode(F.sequence(F.lit(0), slices - 1)))
     return _join(sliced_rows, sliced_table, [*keys, "_slice"], how, condition).drop("_slice")
 
 
 def _join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, condition: str | None
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, condition: Column | None
 ) -> DataFrame:
     if condition is None:
         return rows.join(table, keys, how)
     table_keys = {key: f"_table_{key}" for key in keys}
-    equal = [f"{key} = {table_key}" for key, table_key in table_keys.items()]
-    on = F.expr(" AND ".join([*equal, f"({condition})"]))
-    return rows.join(table.withColumnsRenamed(table_keys), on, how).drop(*table_keys.values())
+    equal_keys = [F.col(key) == F.col(table_key) for key, table_key in table_keys.items()]
+    joined = rows.join(table.withColumnsRenamed(table_keys), [*equal_keys, condition], how)
+    return joined.drop(*table_keys.values())

@@ -6,33 +6,22 @@ coefficient each; every store instead gets an offset from how its own record dep
 model, shrunk towards 0 when that record is short.
 """
 
+import math
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.functions.terms import (
-    ENTRY_ORDER,
-    NORMAL_SETTLEMENT,
-    RECEIVABLE,
-    latest,
-    named,
-    nsu_first,
-)
+from settlebook.functions.terms import ENTRY_ORDER, NORMAL_SETTLEMENT, RECEIVABLE, has_installments
 from settlebook.operators.joins import lookup
+from settlebook.operators.receivables import latest_entries
 from settlebook.sources.scratch import materialize
 
-TRAITS = {
-    "brand": "brand",
-    "product": "product",
-    "capture_mode": "capture_mode",
-    "is_installment": "installment_total > 1",
-    "amount_band": "floor(log2(greatest(gross_amt, 1)) / 2)",
-    "due_weekday": "weekday(due_date)",
-}
+TRAITS = ["brand", "product", "capture_mode", "has_installments", "amount_band", "due_weekday"]
+
 _HASHED_FEATURES = 4_096
 _REGULARISATION = 1e-3
 # One over the variance that store offsets are expected to have, in log-odds.
@@ -41,54 +30,61 @@ _STORE_SHRINKAGE = 2.0
 
 def late_probabilities(entries: DataFrame, first_scored: date, last_scored: date) -> DataFrame:
     """Score the normally settled receivables due in a period, learning from those due before."""
-    traits = [f"CAST({trait} AS STRING) AS {name}" for name, trait in TRAITS.items()]
-    facts = latest(ENTRY_ORDER, "due_date", "entry_date > due_date AS was_late", *traits)
-    receivables = materialize(
-        entries.where(f"entry_type = '{NORMAL_SETTLEMENT}'")
-        .groupBy(*nsu_first(RECEIVABLE))
-        .agg(*named(entry=facts))
-        .select(*RECEIVABLE, "entry.*")
-        .drop(*ENTRY_ORDER)
-        .where(f"due_date <= DATE '{last_scored}'")
-    )
-    past = receivables.where(f"due_date < DATE '{first_scored}'")
-    scored = receivables.where(f"due_date >= DATE '{first_scored}'")
+    due_date = F.col("due_date")
+    receivables = materialize(_described(entries).where(due_date <= last_scored))
+    past = receivables.where(due_date < first_scored)
+    scored = receivables.where(due_date >= first_scored)
     trait_odds = materialize(_fit_traits(past, receivables.select(*TRAITS).distinct()))
 
     def with_odds(rows: DataFrame) -> DataFrame:
-        return lookup(rows, trait_odds, list(TRAITS), spread_by=RECEIVABLE)
-
-    # One Newton step for the store's own intercept, under a normal prior.
-    surprise, information = "sum(CAST(was_late AS INT) - chance)", "sum(chance * (1 - chance))"
-    store_offsets = materialize(
-        with_odds(past)
-        .selectExpr("*", f"{_probability('log_odds')} AS chance")
-        .groupBy("store_id")
-        .agg(*named(store_offset=f"{surprise} / ({information} + {_STORE_SHRINKAGE})"))
-    )
+        return lookup(rows, trait_odds, TRAITS, spread_by=RECEIVABLE)
+
+    offsets = materialize(_store_offsets(with_odds(past)))
+    log_odds = F.col("log_odds") + F.coalesce("store_offset", F.lit(0.0))
     return lookup(
-        with_odds(scored), store_offsets, ["store_id"], "left", spread_by=RECEIVABLE, key_source=scored
-    ).selectExpr(
-        *RECEIVABLE,
-        "was_late",
-        f"{_probability('log_odds + coalesce(store_offset, 0)')} AS late_probability",
-    )
+        with_odds(scored), offsets, ["store_id"], "left", spread_by=RECEIVABLE, key_source=scored
+    ).select(*RECEIVABLE, "was_late", _probability(log_odds).alias("late_probability"))
 
 
-def _probability(log_odds: str) -> str:
-    return f"1 / (1 + exp(-({log_odds})))"
+def _described(entries: DataFrame) -> DataFrame:
+    """Each normally settled receivable with its due date, its traits and whether it was late."""
+    return latest_entries(
+        entries.where(F.col("entry_type") == NORMAL_SETTLEMENT),
+        "due_date",
+        (F.col("entry_date") > F.col("due_date")).alias("was_late"),
+        "brand",
+        "product",
+        "capture_mode",
+        has_installments().alias("has_installments"),
+        F.floor(F.log(4.0, F.greatest("gross_amt", F.lit(1)))).alias("amount_band"),
+        F.weekday("due_date").alias("due_weekday"),
+    ).drop(*ENTRY_ORDER)
+
+
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _store_offsets(past_with_odds: DataFrame) -> DataFrame:
+    """One Newton step for each store's own intercept, under a normal prior."""
+    chance = _probability(F.col("log_odds"))
+    surprise = F.sum(F.col("was_late").cast("int") - chance)
+    information = F.sum(chance * (1 - chance)) + _STORE_SHRINKAGE
+    return past_with_odds.groupBy("store_id").agg((surprise / information).alias("store_offset"))
 
 
 def _fit_traits(past: DataFrame, combinations: DataFrame) -> DataFrame:
     """The log_odds of lateness for each of the `combinations` of traits."""
-    counts = materialize(past.groupBy(*TRAITS, *named(label="CAST(was_late AS DOUBLE)")).count())
-    late, on_time = counts.agg(
-        *named(late="sum(IF(label = 1, count, 0))", on_time="sum(IF(label = 0, count, 0))")
-    ).first()
-    if not (late and on_time):
+    label = F.col("was_late").cast("double").alias("label")
+    counts = materialize(past.groupBy(*TRAITS, label).count())
+    by_outcome = dict(counts.groupBy("label").sum("count").take(2))
+    if len(by_outcome) < 2:
         # With one outcome or none there is nothing to tell receivables apart by.
-        return combinations.withColumn("log_odds", F.log(F.lit(((late or 0) + 1) / ((on_time or 0) + 1))))
-    hasher = FeatureHasher(inputCols=list(TRAITS), outputCol="features", numFeatures=_HASHED_FEATURES)
+        odds = (by_outcome.get(1.0, 0) + 1) / (by_outcome.get(0.0, 0) + 1)
+        return combinations.withColumn("log_odds", F.lit(math.log(odds)))
+    hasher = FeatureHasher(
+        inputCols=TRAITS, categoricalCols=TRAITS, outputCol="features", numFeatures=_HASHED_FEATURES
+    )
     model = LogisticRegression(
         weightCol="count", regParam=_REGULARISATION, standardization=False, maxIter=50, tol=1e-4
     ).fit(hasher.transform(counts))

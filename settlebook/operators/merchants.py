@@ -1,9 +1,9 @@
 """How stores hang together through their merchant codes and payees."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from settlebook.functions.money import total
-from settlebook.functions.terms import named
 from settlebook.functions.text import is_tax_id
 from settlebook.operators.graphs import connected_components, follow_chains
 from settlebook.operators.joins import lookup
@@ -14,39 +14,37 @@ from settlebook.sources.scratch import materialize
 def _store_links(dim_store: DataFrame) -> DataFrame:
     """Edges from each store to the first store with the same valid tax id or merchant code.
 
-    That connects the same stores as an edge for every pair would, with one edge per store.
+    That connects the same stores as an edge for every pair would, with three edges per store.
     """
-    tie = ["kind", "value"]
-    ties = dim_store.selectExpr(
-        "store_id",
-        f"stack(3, 'tax id', IF({is_tax_id('pay_tax_id')}, pay_tax_id, ''),"
-        " 'code', sale_merchant, 'code', pay_merchant) AS (kind, value)",
-    ).where("value != ''")
+    tax_id = F.when(is_tax_id("pay_tax_id"), F.concat(F.lit("tax id "), "pay_tax_id"))
+    codes = (
+        F.when(F.col(code) != "", F.concat(F.lit("code "), code))
+        for code in ("sale_merchant", "pay_merchant")
+    )
+    ties = dim_store.select("store_id", F.explode(F.array(tax_id, *codes)).alias("tie")).dropna()
     hubs = (
-        ties.groupBy(*tie)
-        .agg(*named(hub="min(store_id)", is_shared="min(store_id) < max(store_id)"))
-        .where("is_shared")
+        ties.groupBy("tie")
+        .agg(F.min("store_id").alias("hub"), F.max("store_id").alias("last_store"))
+        .where(F.col("hub") < F.col("last_store"))
     )
-    return lookup(ties, hubs, tie, spread_by=["store_id"]).selectExpr("store_id AS a", "hub AS b")
+    links = lookup(ties, hubs, ["tie"], spread_by=["store_id"])
+    return links.select(F.col("store_id").alias("a"), F.col("hub").alias("b"))
 
 
 def store_groups(dim_store: DataFrame, entries: DataFrame) -> DataFrame:
     """Each store with its group of linked stores, named after the first, and their joint sales."""
     components = connected_components(_store_links(dim_store)).withColumnRenamed("node", "store_id")
     members = materialize(
-        dim_store.join(components, "store_id", "left")
+        dim_store.select("store_id")
+        .join(components, "store_id", "left")
         .join(fee_totals(distinct_sales(entries), "store_id"), "store_id", "left")
-        .selectExpr(
-            "store_id", "coalesce(component, store_id) AS component", "gross_total", "fee_total"
-        )
+        .withColumn("component", F.coalesce("component", "store_id"))
     )
     groups = members.groupBy("component").agg(
-        *named(
-            group_id="min(store_id)",
-            group_stores="count(*)",
-            group_gross=total("gross_total"),
-            group_fee=total("fee_total"),
-        )
+        F.min("store_id").alias("group_id"),
+        F.count("*").alias("group_stores"),
+        total("gross_total").alias("group_gross"),
+        total("fee_total").alias("group_fee"),
     )
     stores = members.select("store_id", "component")
     return lookup(stores, groups, ["component"], spread_by=["store_id"]).drop("component")
@@ -58,18 +56,20 @@ def paying_stores(dim_store: DataFrame) -> DataFrame:
     A chain is resolved if that store is paid itself, has an unknown_payee if it passes its
     money to a code that no store has, and is a cycle if it never ends.
     """
-    owners = dim_store.groupBy(*named(pay_merchant="sale_merchant")).agg(
-        *named(payee="min(store_id)")
+    is_paid_itself = F.col("pay_merchant") == F.col("sale_merchant")
+    owners = dim_store.groupBy(F.col("sale_merchant").alias("pay_merchant")).agg(
+        F.min("store_id").alias("payee")
     )
-    steps = lookup(dim_store, owners, ["pay_merchant"], "left", spread_by=["store_id"]).selectExpr(
-        "store_id AS node", "IF(pay_merchant = sale_merchant, NULL, payee) AS successor"
+    steps = lookup(dim_store, owners, ["pay_merchant"], "left", spread_by=["store_id"]).select(
+        F.col("store_id").alias("node"), F.when(~is_paid_itself, F.col("payee")).alias("successor")
     )
-    ends = dim_store.selectExpr(
-        "store_id AS last", "IF(pay_merchant = sale_merchant, 'resolved', 'unknown_payee') AS ending"
+    endings = dim_store.select(
+        F.col("store_id").alias("last"),
+        F.when(is_paid_itself, "resolved").otherwise("unknown_payee").alias("ending"),
     )
-    return lookup(follow_chains(steps), ends, ["last"], "left", spread_by=["node"]).selectExpr(
-        "node AS store_id",
-        "coalesce(ending, 'cycle') AS chain_state",
-        "last AS final_store_id",
-        "CAST(hops AS INT) AS hops",
+    return lookup(follow_chains(steps), endings, ["last"], "left", spread_by=["node"]).select(
+        F.col("node").alias("store_id"),
+        F.coalesce("ending", F.lit("cycle")).alias("chain_state"),
+        F.col("last").alias("final_store_id"),
+        F.col("hops").cast("int"),
     )

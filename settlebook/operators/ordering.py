@@ -1,37 +1,49 @@
-"""Order-dependent figures over groups that are too large for one task."""
+"""Order-dependent figures over groups that are too large for one task.
 
-from pyspark.sql import DataFrame, Window
+A group is cut into consecutive blocks. Each block is worked through by a task of its own, and
+only the totals of the blocks are brought together.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from settlebook.functions.terms import named
 from settlebook.sources.scratch import materialize
 
+BLOCK = "_block"
+
+
+def in_blocks(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """Add the column BLOCK, which numbers evenly filled ranges of the sort order.
+
+    The ranges come from a sample, so the result is stored to keep them the same on every read.
+    """
+    ranged = rows.repartitionByRange(*group, *order)
+    return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
+
 
-def running_totals(
-    rows: DataFrame, group: list[str], block: str, order: list[str], **values: str
+def with_running_total(
+    rows: DataFrame, group: list[str], order: list[str], value: Column | str, name: str
 ) -> DataFrame:
-    """Add one column per keyword: its expression summed up to and including each row.
+    """Add the column `name`: `value` summed over the group up to and including each row.
 
-    Within a `group`, rows are ordered by the column `block` and then by `order`. Each block is
-    summed by a task of its own and shifted by the totals of the blocks before it. `rows` is
-    read twice, so it should be a table or cheap to compute.
+    `rows` has a column BLOCK that never falls along `order`. It is read twice.
     """
-    blocks = [*group, block]
-    earlier_blocks = Window.partitionBy(*group).orderBy(block)
-    shifts = (
-        rows.groupBy(*blocks)
-        .agg(*named(**{name: f"sum({value})" for name, value in values.items()}))
-        .select(
-            *blocks,
-            *((F.sum(name).over(earlier_blocks) - F.col(name)).alias(f"_{name}") for name in values),
-        )
+    block = [*group, BLOCK]
+    earlier_blocks = (
+        Window.partitionBy(*group).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     )
-    so_far = Window.partitionBy(*blocks).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    carried = (
+        rows.groupBy(*block)
+        .agg(F.sum(value).alias("_carried"))
+        .withColumn("_carried", F.sum("_carried").over(earlier_blocks))
+        .dropna(subset="_carried")
+    )
+    so_far = Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        rows.withColumns({name: F.sum(F.expr(value)).over(so_far) for name, value in values.items()})
-        .join(shifts, blocks)
-        .withColumns({name: F.expr(f"{name} + _{name}") for name in values})
-        .drop(*(f"_{name}" for name in values))
+        rows.withColumn(name, F.sum(value).over(so_far))
+        .join(carried, block, "left")
+        .withColumn(name, F.col(name) + F.coalesce("_carried", F.lit(0)))
+        .drop("_carried")
     )
 
 
@@ -40,19 +52,18 @@ def with_exact_median(
 ) -> DataFrame:
     """Add `median`, the exact median of `value` in the row's group, and `group_size`.
 
-    Spark's own median gathers a group in one task. Here the rows are cut into ranges of the
-    sort order, which `tie_break` keeps even when many values are equal, and ranked across them.
+    Spark's own median gathers a group in one task. Here the rows are ranked across blocks,
+    which `tie_break` keeps even when many values are equal.
     """
     order = [value, *tie_break]
-    ranged = materialize(
-        rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
-    )
-    sizes = ranged.groupBy(*group).agg(F.expr("count(*) AS group_size"))
+    blocks = in_blocks(rows, group, order)
+    sizes = blocks.groupBy(*group).agg(F.count("*").alias("group_size"))
+    is_middle = F.abs(2 * F.col("position") - F.col("group_size") - 1) <= 1
     medians = (
-        running_totals(ranged, group, "_range", order, position="1")
+        with_running_total(blocks, group, order, F.lit(1), "position")
         .join(sizes, group)
-        .where("position IN ((group_size + 1) DIV 2, group_size DIV 2 + 1)")
+        .where(is_middle)
         .groupBy(*group, "group_size")
         .agg(F.avg(value).alias("median"))
     )
-    return ranged.drop("_range").join(medians, group)
+    return blocks.drop(BLOCK).join(medians, group)

@@ -1,52 +1,52 @@
 """The stores' own till receipts against the acquirer's records of the same sales."""
 
-from pyspark.sql import DataFrame
+from string import ascii_lowercase, ascii_uppercase
 
-from settlebook.functions.dates import EPOCH, epoch_second, from_epoch_second
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from settlebook.functions.dates import epoch_microsecond, epoch_second, from_epoch_second
 from settlebook.functions.money import TOTAL
-from settlebook.functions.terms import named
+from settlebook.operators.joins import lookup
 
-_MOMENT = epoch_second("txn_date", "txn_time")
-_MICROS = 1_000_000
+_MICROS_PER_SECOND = 1_000_000
 # Searches in time are cut into slots, so that a busy store and price never fill one task.
 _SLOT_SECONDS = 3_600
 
-# An authorisation code without spaces, leading zeros and ASCII case; null if nothing is left.
-_LETTERS = "abcdefghijklmnopqrstuvwxyz"
-_CODE = (
-    "nullif(trim(LEADING '0' FROM"
-    f" translate(auth_code, '{_LETTERS} ', '{_LETTERS.upper()}')), '')"
-)
+_PRICE = ["store_id", "amount"]
+
 
+def _plain_code() -> Column:
+    """An authorisation code without spaces, leading zeros and ASCII case; null if none is left."""
+    folded = F.translate("auth_code", f"{ascii_lowercase} ", ascii_uppercase)
+    return F.regexp_substr(folded, F.lit("(?s)[^0].*"))
 
-def _slots(first_second: str, last_second: str) -> str:
-    """Generator: the slots that a span of seconds touches."""
-    first, last = (f"floor(({second}) / {_SLOT_SECONDS})" for second in (first_second, last_second))
-    return f"explode(sequence({first}, {last}))"
+
+def _slot(second: Column) -> Column:
+    return F.floor(second / _SLOT_SECONDS)
 
 
 def reconcile_by_nsu(receipts: DataFrame, entries: DataFrame) -> DataFrame:
     """Receipts and charges side by side, per store and transaction number."""
     key = ["store_id", "txn_nsu"]
-    till = receipts.where("txn_nsu IS NOT NULL").select(*key, "receipt_id", "amount").distinct()
+    till = receipts.where(F.isnotnull("txn_nsu")).select(*key, "receipt_id", "amount").distinct()
     acquirer = entries.select(*key, "txn_date", "gross_amt").distinct()
-    state = """CASE
-        WHEN charges = 0 THEN 'till_only'
-        WHEN receipts = 0 THEN 'acquirer_only'
-        WHEN till_amt = acquirer_amt THEN 'matched'
-        ELSE 'amount_differs' END"""
+    state = (
+        F.when(F.col("charges") == 0, "till_only")
+        .when(F.col("receipts") == 0, "acquirer_only")
+        .when(F.col("till_amt") == F.col("acquirer_amt"), "matched")
+        .otherwise("amount_differs")
+    )
     return (
         till.unionByName(acquirer, allowMissingColumns=True)
         .groupBy(*key)
         .agg(
-            *named(
-                receipts="count(receipt_id)",
-                charges="count(gross_amt)",
-                till_amt=f"CAST(sum(amount) AS {TOTAL})",
-                acquirer_amt=f"CAST(sum(gross_amt) AS {TOTAL})",
-            )
+            F.count("receipt_id").alias("receipts"),
+            F.count("gross_amt").alias("charges"),
+            F.sum("amount").cast(TOTAL).alias("till_amt"),
+            F.sum("gross_amt").cast(TOTAL).alias("acquirer_amt"),
         )
-        .selectExpr("*", f"{state} AS match_state")
+        .withColumn("match_state", state)
     )
 
 
@@ -56,70 +56,67 @@ def match_without_nsu(receipts: DataFrame, entries: DataFrame, max_seconds: int)
     The same authorisation code decides, and failing that the nearest time within `max_seconds`.
     Ties go to the lowest NSU.
     """
+    micros = F.col("micros")
+    second = (micros - F.pmod(micros, F.lit(_MICROS_PER_SECOND))) / _MICROS_PER_SECOND
     unnumbered = (
-        receipts.where("txn_nsu IS NULL")
-        .selectExpr(
-            "receipt_id",
-            "store_id",
-            "amount",
-            f"{_CODE} AS code",
-            f"timestampdiff(MICROSECOND, {EPOCH}, sold_at) AS micros",
-        )
+        receipts.where(F.isnull("txn_nsu"))
+        .select("receipt_id", *_PRICE, "auth_code", epoch_microsecond("sold_at").alias("micros"))
         .distinct()
+        .withColumns({"code": _plain_code(), "second": F.round(second).cast("bigint")})
     )
-    charges = entries.selectExpr(
-        "store_id", "gross_amt AS amount", "txn_nsu", f"{_CODE} AS code", f"{_MOMENT} AS second"
+    charges = entries.select(
+        "store_id",
+        F.col("gross_amt").alias("amount"),
+        "txn_nsu",
+        _plain_code().alias("code"),
+        epoch_second("txn_date", "txn_time").alias("second"),
     )
-    by_code = charges.groupBy("store_id", "amount", "code").agg(*named(code_nsu="min(txn_nsu)"))
-    return (
-        unnumbered.join(by_code, ["store_id", "amount", "code"], "left")
-        .join(_nearest_charges(unnumbered, charges, max_seconds), "receipt_id", "left")
-        .selectExpr(
-            "receipt_id",
-            "store_id",
-            "CASE WHEN code_nsu IS NOT NULL THEN 'auth_code'"
-            " WHEN time_nsu IS NOT NULL THEN 'time' ELSE 'none' END AS matched_by",
-            "coalesce(code_nsu, time_nsu) AS matched_nsu",
+    by_code = charges.groupBy(*_PRICE, "code").agg(F.min("txn_nsu").alias("code_nsu"))
+    by_time = _neighbouring_charges(unnumbered, charges, max_seconds)
+
+    matched = unnumbered
+    for table, key in ((by_code, "code"), (by_time, "second")):
+        matched = lookup(
+            matched, table, [*_PRICE, key], "left", spread_by=["receipt_id"], key_source=unnumbered
         )
+
+    def if_near(charge: Column) -> Column:
+        distance = F.abs(charge["second"] * _MICROS_PER_SECOND - micros)
+        candidate = F.struct(distance.alias("distance"), charge["txn_nsu"].alias("txn_nsu"))
+        return F.when(distance <= max_seconds * _MICROS_PER_SECOND, candidate)
+
+    time_nsu = F.least(if_near(F.col("before")), if_near(F.col("after")))["txn_nsu"]
+    matched_by = F.when(F.isnotnull("code_nsu"), "auth_code").when(time_nsu.isNotNull(), "time")
+    return matched.select(
+        "receipt_id",
+        "store_id",
+        matched_by.otherwise("none").alias("matched_by"),
+        F.coalesce("code_nsu", time_nsu).alias("matched_nsu"),
     )
 
 
-def _nearest_charges(receipts: DataFrame, charges: DataFrame, max_seconds: int) -> DataFrame:
-    """Receipts and charges are sorted into one timeline, where the nearest charge is a neighbour.
+def _neighbouring_charges(receipts: DataFrame, charges: DataFrame, max_seconds: int) -> DataFrame:
+    """For each store, amount and second with a receipt: the last charge up to it, and the next.
 
-    A charge near the edge of its slot also goes into the next one, so no match is cut off.
+    Both kinds of moment are sorted into one timeline, which has at most one row per second of a
+    slot. A charge near the edge of its slot also goes into the next, so no match is cut off.
     """
-    key = ["store_id", "amount"]
-    charge_points = (
-        charges.groupBy("second", *key)
-        .agg(*named(txn_nsu="min(txn_nsu)"))
-        .where("second IS NOT NULL")
-        .selectExpr(
-            *key,
-            f"{_slots(f'second - {max_seconds}', f'second + {max_seconds}')} AS slot",
-            f"second * {_MICROS} AS micros",
-            f"struct(second * {_MICROS} AS micros, txn_nsu) AS charge",
-        )
-    )
-    receipt_points = receipts.where("amount IS NOT NULL AND micros IS NOT NULL").selectExpr(
-        *key, f"floor(micros / {_SLOT_SECONDS * _MICROS}) AS slot", "micros", "receipt_id"
-    )
-    timeline = "(PARTITION BY slot, store_id, amount ORDER BY micros)"
-    before, after = (
-        f"IF(abs({side}.micros - micros) <= {max_seconds * _MICROS},"
-        f" struct(abs({side}.micros - micros) AS distance, {side}.txn_nsu), NULL)"
-        for side in ("before", "after")
+    second, reach = F.col("second"), max_seconds + 1
+    moments = (
+        receipts.select(*_PRICE, "second", F.lit(True).alias("has_receipt"))
+        .unionByName(charges.select(*_PRICE, "second", "txn_nsu"), allowMissingColumns=True)
+        .groupBy("second", *_PRICE)
+        .agg(F.min("txn_nsu").alias("txn_nsu"), F.bool_or("has_receipt").alias("has_receipt"))
+        .withColumn("slot", F.explode(F.sequence(_slot(second - reach), _slot(second + reach))))
+        .withColumn("charge", F.when(F.isnotnull("txn_nsu"), F.struct("second", "txn_nsu")))
     )
+    timeline = Window.partitionBy("slot", *_PRICE).orderBy("second")
+    before = F.coalesce("charge", F.expr("lag(charge) IGNORE NULLS").over(timeline))
+    after = F.expr("lead(charge) IGNORE NULLS").over(timeline)
     return (
-        receipt_points.unionByName(charge_points, allowMissingColumns=True)
-        .selectExpr(
-            "receipt_id",
-            "micros",
-            f"lag(charge) IGNORE NULLS OVER {timeline} AS before",
-            f"lead(charge) IGNORE NULLS OVER {timeline} AS after",
-        )
-        .where("receipt_id IS NOT NULL")
-        .selectExpr("receipt_id", f"least({before}, {after}).txn_nsu AS time_nsu")
+        moments.withColumns({"before": before, "after": after})
+        .where(F.col("has_receipt") & (F.col("slot") == _slot(second)))
+        .select(*_PRICE, "second", "before", "after")
     )
 
 
@@ -128,24 +125,24 @@ def double_charges(entries: DataFrame, max_seconds: int) -> DataFrame:
 
     A charge also goes into the slots within its reach, but only as a possible predecessor.
     """
-    key = ["store_id", "card_no", "gross_amt"]
-    timeline = f"(PARTITION BY slot, {', '.join(key)} ORDER BY second, txn_nsu)"
+    key, second = ["store_id", "card_no", "gross_amt"], F.col("second")
+    timeline = Window.partitionBy("slot", *key).orderBy("second", "txn_nsu")
     return (
-        entries.where("gross_amt > 0")
+        entries.where(F.col("gross_amt") > 0)
         .groupBy(*key, "txn_nsu")
-        .agg(*named(second=f"min({_MOMENT})"))
-        .where("second IS NOT NULL")
-        .selectExpr("*", f"{_slots('second', f'second + {max_seconds}')} AS slot")
-        .selectExpr(
-            "*",
-            f"lag(txn_nsu) OVER {timeline} AS previous_nsu",
-            f"second - lag(second) OVER {timeline} AS seconds_apart",
+        .agg(F.min(epoch_second("txn_date", "txn_time")).alias("second"))
+        .withColumn("slot", F.explode(F.sequence(_slot(second), _slot(second + max_seconds))))
+        .withColumns(
+            {
+                "previous_nsu": F.lag("txn_nsu").over(timeline),
+                "seconds_apart": second - F.lag(second).over(timeline),
+            }
         )
-        .where(f"seconds_apart <= {max_seconds} AND slot = floor(second / {_SLOT_SECONDS})")
-        .selectExpr(
+        .where((F.col("seconds_apart") <= max_seconds) & (F.col("slot") == _slot(second)))
+        .select(
             *key,
             "txn_nsu",
-            f"{from_epoch_second('second')} AS charged_at",
+            from_epoch_second(second).alias("charged_at"),
             "previous_nsu",
             "seconds_apart",
         )

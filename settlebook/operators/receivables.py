@@ -6,139 +6,209 @@ other figures, and then the latest counts. Both sides are found in one aggregati
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from settlebook.functions.money import as_total, total
+from settlebook.functions.money import TOTAL, total
 from settlebook.functions.terms import (
-    DUE_AMOUNT,
     ENTRY_ORDER,
-    IS_EARLY,
-    IS_FORECAST,
     RECEIVABLE,
+    due_amount,
+    has_installments,
+    installment_kind,
+    is_early,
+    is_forecast,
     latest,
-    named,
     nsu_first,
+    paid_amount,
 )
 
 ALERT_STATES = ("overdue", "late", "amount_differs")
 
-_DUE = f"{DUE_AMOUNT} AS amount"
 _NEWTON_STEPS = 100
+_NEWTON_TOLERANCE = 1e-15
 
 
-def _per_receivable(entries: DataFrame, **aggregates: str) -> DataFrame:
-    return entries.groupBy(*nsu_first(RECEIVABLE)).agg(*named(**aggregates))
+def _per_receivable(entries: DataFrame, *aggregates: Column) -> DataFrame:
+    return entries.groupBy(*nsu_first(RECEIVABLE)).agg(*aggregates)
+
+
+def latest_entries(entries: DataFrame, *values: Column | str) -> DataFrame:
+    """Each receivable among `entries`, with the order columns and `values` of its latest one."""
+    newest = latest(ENTRY_ORDER, *values).alias("entry")
+    return _per_receivable(entries, newest).select(*RECEIVABLE, "entry.*")
 
 
 def forecast_and_settlement(entries: DataFrame) -> DataFrame:
     """The day and amount of each receivable's forecast and settlement. Works on streams too."""
+    figures = ["entry_date", due_amount().alias("amount")]
     return _per_receivable(
         entries,
-        forecast=latest(ENTRY_ORDER, "entry_date", _DUE, where=IS_FORECAST),
-        settlement=latest(ENTRY_ORDER, "entry_date", _DUE, where=f"NOT {IS_FORECAST}"),
-    ).selectExpr(
+        latest(ENTRY_ORDER, *figures, where=is_forecast()).alias("forecast"),
+        latest(ENTRY_ORDER, *figures, where=~is_forecast()).alias("settlement"),
+    ).select(
         *RECEIVABLE,
-        "forecast.entry_date AS expected_date",
-        "forecast.amount AS expected_amt",
-        "settlement.entry_date AS settled_date",
-        "settlement.amount AS settled_amt",
+        F.col("forecast.entry_date").alias("expected_date"),
+        F.col("forecast.amount").alias("expected_amt"),
+        F.col("settlement.entry_date").alias("settled_date"),
+        F.col("settlement.amount").alias("settled_amt"),
     )
 
 
+def _amounts_differ() -> Column:
+    return F.col("settled_amt") != F.col("expected_amt")
+
+
 def match_states(entries: DataFrame, as_of: date) -> DataFrame:
     """Each receivable's forecast and settlement, and how they compare."""
-    state = f"""CASE
-        WHEN expected_date IS NULL THEN 'unforecast'
-        WHEN settled_date IS NULL THEN IF(expected_date < DATE '{as_of}', 'overdue', 'open')
-        WHEN settled_amt != expected_amt THEN 'amount_differs'
-        WHEN settled_date > expected_date THEN 'late'
-        WHEN settled_date < expected_date THEN 'early'
-        ELSE 'on_time' END"""
-    return forecast_and_settlement(entries).selectExpr("*", f"{state} AS match_state")
+    expected, settled = F.col("expected_date"), F.col("settled_date")
+    state = (
+        F.when(expected.isNull(), "unforecast")
+        .when(settled.isNull(), F.when(expected < as_of, "overdue").otherwise("open"))
+        .when(_amounts_differ(), "amount_differs")
+        .when(settled > expected, "late")
+        .when(settled < expected, "early")
+        .otherwise("on_time")
+    )
+    return forecast_and_settlement(entries).withColumn("match_state", state)
 
 
 def settlement_alerts(sides: DataFrame) -> DataFrame:
     """The rows of `forecast_and_settlement` that were settled late or with another amount."""
-    return (
-        sides.selectExpr(
-            *RECEIVABLE,
-            "expected_amt",
-            "settled_amt",
-            "datediff(settled_date, expected_date) AS days_late",
-            "IF(settled_amt != expected_amt, 'amount', 'late') AS alert",
-        )
-    ).where("settled_amt != expected_amt OR days_late > 0")
+    days_late = F.datediff("settled_date", "expected_date")
+    return sides.where(_amounts_differ() | (days_late > 0)).select(
+        *RECEIVABLE,
+        "expected_amt",
+        "settled_amt",
+        days_late.alias("days_late"),
+        F.when(_amounts_differ(), "amount").otherwise("late").alias("alert"),
+    )
 
 
 def _unsettled(entries: DataFrame) -> DataFrame:
     """The latest forecast of each receivable that has nothing but forecasts among `entries`."""
-    return (
-        _per_receivable(
-            entries,
-            forecast=latest(ENTRY_ORDER, "entry_date", "due_date", _DUE, where=IS_FORECAST),
-            is_open=f"bool_and({IS_FORECAST})",
-        )
-        .where("is_open")
-        .select("store_id", "forecast.*")
+    figures = ["entry_date", "due_date", due_amount().alias("amount")]
+    receivables = _per_receivable(
+        entries,
+        latest(ENTRY_ORDER, *figures, where=is_forecast()).alias("forecast"),
+        F.bool_and(is_forecast()).alias("is_open"),
     )
+    return receivables.where(F.col("is_open")).select("store_id", "forecast.*")
 
 
 def aging(entries: DataFrame, as_of: date) -> DataFrame:
     """Per store: the money not settled by `as_of`, by how many days it was then past due."""
-    age = f"datediff(DATE '{as_of}', due_date)"
-    bucket = f"""CASE
-        WHEN {age} <= 0 THEN 'not_due'
-        WHEN {age} <= 30 THEN '1_30'
-        WHEN {age} <= 60 THEN '31_60'
-        WHEN {age} <= 90 THEN '61_90'
-        ELSE 'over_90' END"""
+    age = F.datediff(F.lit(as_of), "due_date")
+    bucket = (
+        F.when(age <= 0, "not_due")
+        .when(age <= 30, "1_30")
+        .when(age <= 60, "31_60")
+        .when(age <= 90, "61_90")
+        .otherwise("over_90")
+    )
     return (
-        _unsettled(entries.where(f"{IS_FORECAST} OR entry_date <= DATE '{as_of}'"))
-        .groupBy("store_id", *named(age_bucket=bucket))
-        .agg(*named(receivables="count(*)", open_amt=total("amount"), oldest_due_date="min(due_date)"))
+        _unsettled(entries.where(is_forecast() | (F.col("entry_date") <= as_of)))
+        .groupBy("store_id", bucket.alias("age_bucket"))
+        .agg(
+            F.count("*").alias("receivables"),
+            total("amount").alias("open_amt"),
+            F.min("due_date").alias("oldest_due_date"),
+        )
     )
 
 
 def cash_calendar(entries: DataFrame, as_of: date) -> DataFrame:
     """Per store and day after `as_of`: the money that is forecast and not yet settled."""
     # The window has one row per day.
-    so_far = "sum(expected_amt) OVER (PARTITION BY store_id ORDER BY pay_date)"
+    so_far = Window.partitionBy("store_id").orderBy("pay_date")
     return (
         _unsettled(entries)
-        .where(f"entry_date > DATE '{as_of}'")
-        .groupBy("store_id", *named(pay_date="entry_date"))
-        .agg(*named(receivables="count(*)", expected_amt=total("amount")))
-        .selectExpr("*", f"{as_total(so_far)} AS cumulative_amt")
+        .where(F.col("entry_date") > as_of)
+        .groupBy("store_id", F.col("entry_date").alias("pay_date"))
+        .agg(F.count("*").alias("receivables"), total("amount").alias("expected_amt"))
+        .withColumn("cumulative_amt", F.sum("expected_amt").over(so_far).cast(TOTAL))
+    )
+
+
+def days_to_cash(entries: DataFrame) -> DataFrame:
+    """Per product and installment kind: how long settled money took from the sale to the payment.
+
+    Days are weighted by the amount paid. agreed_days runs to the original due date instead, so
+    the two differ by what early settlement gained and late settlement lost.
+    """
+    paid = latest_entries(
+        entries.where(~is_forecast()),
+        "product",
+        installment_kind().alias("installment_kind"),
+        "entry_date",
+        "due_date",
+        paid_amount().alias("amount"),
+    ).where(F.col("amount") > 0)
+
+    def mean_days_until(day: str) -> Column:
+        weighted = F.sum(F.col("amount") * F.datediff(day, "txn_date"))
+        return weighted.cast("double") / F.sum("amount").cast("double")
+
+    return paid.groupBy("product", "installment_kind").agg(
+        F.count("*").alias("receivables"),
+        total("amount").alias("paid_amt"),
+        mean_days_until("due_date").alias("agreed_days"),
+        mean_days_until("entry_date").alias("actual_days"),
+    )
+
+
+def revised_entries(entries: DataFrame) -> DataFrame:
+    """The forecasts and settlements whose latest version has another day or amount than the first.
+
+    The acquirer sends corrections without saying what they correct.
+    """
+    version = F.struct(*ENTRY_ORDER, "entry_date", due_amount().alias("amount"))
+    side = F.when(is_forecast(), "forecast").otherwise("settlement")
+    amount_change = F.col("newest.amount") - F.col("oldest.amount")
+    days_moved = F.datediff("newest.entry_date", "oldest.entry_date")
+    return (
+        entries.groupBy(*nsu_first(RECEIVABLE), side.alias("side"))
+        .agg(
+            F.count("*").alias("versions"),
+            F.min(version).alias("oldest"),
+            F.max(version).alias("newest"),
+        )
+        .where((amount_change != 0) | (days_moved != 0))
+        .select(
+            *RECEIVABLE,
+            "side",
+            "versions",
+            amount_change.cast(TOTAL).alias("amount_change"),
+            days_moved.alias("days_moved"),
+            F.col("newest.loaded_at").alias("revised_at"),
+        )
     )
 
 
 def faulty_plans(entries: DataFrame) -> DataFrame:
     """The installment sales that lack an installment, or whose installments do not add up."""
-    plan = ["store_id", "txn_nsu", "txn_date"]
-    installments = _per_receivable(
-        entries.where("installment_total > 1"),
-        entry=latest(ENTRY_ORDER, "installment_total", "gross_amt", "inst_gross_amt"),
-    )
+    plan, terms = ["store_id", "txn_nsu", "txn_date"], ["installment_total", "gross_amt"]
+    all_numbers = F.sequence(F.lit(1), "newest.installment_total")
+    is_incomplete = F.size("missing_installments") > 0
     # Installment numbers have two digits, which bounds the list.
     return (
-        installments.groupBy(*nsu_first(plan))
+        latest_entries(entries.where(has_installments()), *terms, "inst_gross_amt")
+        .groupBy(*nsu_first(plan))
         .agg(
-            *named(
-                newest="max(entry)",
-                installments_seen="count(*)",
-                installments_gross=total("entry.inst_gross_amt"),
-                numbers="collect_list(installment_no)",
-            )
+            latest(ENTRY_ORDER, *terms).alias("newest"),
+            F.count("*").alias("installments_seen"),
+            total("inst_gross_amt").alias("installments_gross"),
+            F.collect_list("installment_no").alias("numbers"),
         )
-        .selectExpr(
+        .select(
             *plan,
             "newest.installment_total",
             "newest.gross_amt",
             "installments_seen",
             "installments_gross",
-            "array_except(sequence(1, newest.installment_total), numbers) AS missing_installments",
+            F.array_except(all_numbers, "numbers").alias("missing_installments"),
         )
-        .where("size(missing_installments) > 0 OR installments_gross != gross_amt")
+        .where(is_incomplete | (F.col("installments_gross") != F.col("gross_amt")))
     )
 
 
@@ -149,53 +219,61 @@ def early_settlement_rates(entries: DataFrame) -> DataFrame:
     worth what was received. Receivables are first summed by days early, so each row has a short
     list of `flows` to solve.
     """
-    advances = (
-        _per_receivable(
-            entries.where(IS_EARLY),
-            entry=latest(ENTRY_ORDER, "entry_date", "due_date", "prepay_net_amt", "prepay_fee_amt"),
-        )
-        .select("store_id", "entry.*")
-        .where("prepay_net_amt > 0 AND prepay_fee_amt >= 0 AND due_date > entry_date")
+    received, charge = F.col("prepay_net_amt"), F.col("prepay_fee_amt")
+    advances = latest_entries(
+        entries.where(is_early()),
+        F.trunc("entry_date", "month").alias("pay_month"),
+        F.datediff("due_date", "entry_date").alias("days"),
+        received,
+        charge,
+    ).where((received > 0) & (charge >= 0) & (F.col("days") > 0))
+    flow = F.struct(
+        (F.col("received") + F.col("charged")).cast("double").alias("due"),
+        (F.col("days") / 30).alias("months"),
     )
-    flow = "struct(CAST(received + fee AS DOUBLE) AS due, days / 30 AS months)"
+    rate = F.expm1(_log_growth(F.col("flows"), F.col("received_amt").cast("double")))
     return (
-        advances.groupBy(
-            "store_id",
-            *named(pay_month="trunc(entry_date, 'month')", days="datediff(due_date, entry_date)"),
+        advances.groupBy("store_id", "pay_month", "days")
+        .agg(
+            F.count("*").alias("receivables"),
+            F.sum(received).alias("received"),
+            F.sum(charge).alias("charged"),
         )
-        .agg(*named(count="count(*)", received="sum(prepay_net_amt)", fee="sum(prepay_fee_amt)"))
         .groupBy("store_id", "pay_month")
         .agg(
-            *named(
-                receivables="sum(count)",
-                received_amt=total("received"),
-                early_fee=total("fee"),
-                flows=f"sort_array(collect_list({flow}))",
-            )
-        )
-        .selectExpr(
-            *("store_id", "pay_month", "receivables", "received_amt", "early_fee"),
-            f"IF(early_fee = 0, 0D, 100 * expm1({_log_growth()})) AS monthly_percent",
+            F.sum("receivables").alias("receivables"),
+            total("received").alias("received_amt"),
+            total("charged").alias("early_fee"),
+            F.sort_array(F.collect_list(flow)).alias("flows"),
         )
+        .withColumn("monthly_percent", F.when(F.col("early_fee") == 0, 0.0).otherwise(100 * rate))
+        .drop("flows")
     )
 
 
-def _log_growth() -> str:
-    """x = ln(1 + r) at which the present value of `flows` is `received_amt`, by Newton's method.
+def _log_growth(flows: Column, price: Column) -> Column:
+    """x = ln(1 + r) at which the present value of `flows` is `price`, by Newton's method.
 
     The logarithm of the present value is convex and falls with x, so steps from 0 rise steadily
     to the root and never pass it.
     """
-    worth = "flow.due * exp(-state.x * flow.months)"
-    step = f"""aggregate(
-        flows,
-        struct(0D AS value, 0D AS weighted),
-        (sums, flow) -> struct(
-            sums.value + {worth} AS value, sums.weighted + {worth} * flow.months AS weighted),
-        sums -> ln(sums.value / CAST(received_amt AS DOUBLE)) * sums.value / sums.weighted)"""
-    return f"""aggregate(
-        sequence(1, {_NEWTON_STEPS}),
-        struct(0D AS x, -1D AS before),
-        (state, step_no) -> IF(
-            state.x - state.before < 1e-15, state, struct(state.x + {step} AS x, state.x AS before)),
-        state -> state.x)"""
+
+    def step_from(x: Column) -> Column:
+        def worth(flow: Column) -> Column:
+            return flow["due"] * F.exp(-x * flow["months"])
+
+        zero = F.lit(0.0)
+        value = F.aggregate(flows, zero, lambda so_far, flow: so_far + worth(flow))
+        fall = F.aggregate(flows, zero, lambda so_far, flow: so_far + worth(flow) * flow["months"])
+        return F.log(value / price) * value / fall
+
+    def guess(x: Column, before: Column) -> Column:
+        return F.struct(x.alias("x"), before.alias("before"))
+
+    def improve(last: Column, _: Column) -> Column:
+        x = last["x"]
+        has_converged = x - last["before"] < _NEWTON_TOLERANCE
+        return F.when(has_converged, last).otherwise(guess(x + step_from(x), x))
+
+    steps = F.sequence(F.lit(1), F.lit(_NEWTON_STEPS))
+    return F.aggregate(steps, guess(F.lit(0.0), F.lit(-1.0)), improve)["x"]

@@ -6,98 +6,32 @@ and the trailer its last, so a CV line in either place is not a detail.
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from settlebook.functions.dates import compact_date, try_compact_date
-from settlebook.functions.money import parse_money
-from settlebook.functions.terms import named
-from settlebook.functions.text import cut, matches, quote, strip
+from settlebook.functions.dates import compact_date
+from settlebook.functions.text import cut, strip
+from settlebook.operators.fields import parse_fields
 from settlebook.sources import layout
-from settlebook.sources.layout import DETAIL_FIELDS, FIELDS, Field
 from settlebook.sources.scratch import materialize
 
 LINE_KEY = ["file_name", "line_no"]
-IS_CV = f"startswith(line, '{layout.DETAIL}')"
-IS_USUAL = matches("line", layout.USUAL_DETAIL)
 
 
-def field_value(field: Field) -> str:
-    """The text of a field of any `line`: sliced, trimmed and, if so marked, zero-filled."""
-    return _filled(field, strip(cut("line", field.start, field.end)))
+def is_record(code: str) -> Column:
+    """Whether a line starts with the code of a kind of record."""
+    return F.col("line").startswith(code)
 
 
-def _filled(field: Field, text: str) -> str:
-    return f"lpad({text}, {field.width}, '0')" if field.zero_filled else text
-
-
-def _quick_value(field: Field) -> str:
-    """The same as `field_value`, by way of `usual_bytes` where the line has them.
-
-    Slicing text means counting characters from the start of the line again for every field,
-    which is ten times slower than slicing bytes.
-    """
-    piece = cut("usual_bytes", field.start, field.end)
-    quick = f"trim(CAST({piece} AS STRING))" if field.rule else strip(f"decode({piece}, 'ISO-8859-1')")
-    return _filled(field, f"coalesce({quick}, {strip(cut('line', field.start, field.end))})")
-
-
-def parse_fields(lines: DataFrame, names: Iterable[str] = FIELDS) -> DataFrame:
-    """Replace `line` by the named fields. Amounts become numbers, or null; the rest is text."""
-    fields = [FIELDS[name] for name in names]
-    kept = [column for column in lines.columns if column != "line"]
-    texts = lines.selectExpr(
-        "*", f"IF({IS_USUAL}, encode(line, 'ISO-8859-1'), NULL) AS usual_bytes"
-    ).selectExpr(
-        *kept,
-        "usual_bytes IS NOT NULL AS is_usual",
-        *(f"{_quick_value(field)} AS {field.name}" for field in fields),
-    )
-    return texts.selectExpr(
-        *kept,
-        *(
-            f"{parse_money(field.name, 'is_usual')} AS {field.name}"
-            if field.kind == "money"
-            else field.name
-            for field in fields
-        ),
-    )
-
-
-def to_warehouse_form(details: DataFrame) -> DataFrame:
-    """Type the parsed fields of valid details and put labels in place of codes."""
-    return details.selectExpr(
-        *(
-            f"{_typed(FIELDS[column])} AS {column}" if column in FIELDS else column
-            for column in details.columns
-        )
-    )
-
-
-def _typed(field: Field) -> str:
-    if field.labels:
-        arms = (f"WHEN {quote(code)} THEN {quote(label)}" for code, label in field.labels.items())
-        return f"CASE {field.name} {' '.join(arms)} END"
-    if field.kind == "date":
-        return compact_date(field.name)
-    if field.kind in ("int", "bigint"):
-        return f"try_cast({field.name} AS {field.kind})"
-    if field.name == "origin_nsu":
-        return f"lpad({field.name}, {field.width}, '0')"
-    return field.name
-
-
-def edge_lines(lines: DataFrame) -> DataFrame:
-    """The keys of the first and the last line of every file. Reads no text."""
-    return (
+def without_edges(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Those of a few `rows` about `lines` that are not about a file's first or last line."""
+    edges = (
         lines.groupBy("file_name")
-        .agg(*named(edges="array(min(line_no), max(line_no))"))
-        .selectExpr("file_name", "explode(edges) AS line_no")
+        .agg(F.array(F.min("line_no"), F.max("line_no")).alias("edges"))
+        .select("file_name", F.explode("edges").alias("line_no"), F.lit(True).alias("is_edge"))
     )
-
-
-def details_where(lines: DataFrame, condition: str) -> DataFrame:
-    """The detail lines that meet a condition which few lines meet; only those are shuffled."""
-    return lines.where(f"{IS_CV} AND ({condition})").join(edge_lines(lines), LINE_KEY, "left_anti")
+    # Spark would move an anti join ahead of the work that makes the rows, and shuffle their text.
+    return rows.join(edges, LINE_KEY, "left").where(F.isnull("is_edge")).drop("is_edge")
 
 
 def detail_lines(lines: DataFrame) -> DataFrame:
@@ -106,47 +40,52 @@ def detail_lines(lines: DataFrame) -> DataFrame:
     Only malformed files start or end with a CV line. These exceptions are worked out first,
     so that Spark can see how few they are and drop them without shuffling the text.
     """
-    exceptions = (
-        lines.selectExpr(*LINE_KEY, f"IF({IS_CV}, line_no, NULL) AS cv_line_no")
+    is_cv = is_record(layout.DETAIL)
+    edges = F.array(F.min_by("cv_line_no", "line_no"), F.max_by("cv_line_no", "line_no"))
+    exceptions = materialize(
+        lines.select(*LINE_KEY, F.when(is_cv, F.col("line_no")).alias("cv_line_no"))
         .groupBy("file_name")
-        .agg(*named(edges="array(min_by(cv_line_no, line_no), max_by(cv_line_no, line_no))"))
-        .selectExpr("file_name", "explode(array_compact(edges)) AS line_no")
+        .agg(F.array_compact(edges).alias("edges"))
+        .select("file_name", F.explode("edges").alias("line_no"))
     )
-    return lines.where(IS_CV).join(materialize(exceptions), LINE_KEY, "left_anti")
+    return lines.where(is_cv).join(exceptions, LINE_KEY, "left_anti")
 
 
 def parse_details(lines: DataFrame) -> DataFrame:
     """Every detail with all its fields, before any validation."""
-    return parse_fields(detail_lines(lines), [field.name for field in DETAIL_FIELDS])
+    return parse_fields(detail_lines(lines))
 
 
 def first_details(lines: DataFrame, count: int, names: Iterable[str]) -> DataFrame:
     """The named fields of the first `count` details of each file, numbered by detail_no."""
-    in_line_order = "row_number() OVER (PARTITION BY file_name ORDER BY line_no)"
+    rank = F.row_number().over(Window.partitionBy("file_name").orderBy("line_no"))
     # Spark applies a rank limit before the shuffle too. One spare covers a CV line in first place.
     leading = (
-        lines.where(IS_CV)
-        .selectExpr("*", f"{in_line_order} AS cv_no")
-        .where(f"cv_no <= {count + 1}")
-        .join(edge_lines(lines), LINE_KEY, "left_anti")
-        .selectExpr("file_name", f"{in_line_order} AS detail_no", "line_no", "line")
-        .where(f"detail_no <= {count}")
+        lines.where(is_record(layout.DETAIL))
+        .withColumn("cv_no", rank)
+        .where(F.col("cv_no") <= count + 1)
     )
-    return parse_fields(leading, names)
+    details = (
+        without_edges(leading, lines)
+        .select("file_name", rank.alias("detail_no"), "line_no", "line")
+        .where(F.col("detail_no") <= count)
+    )
+    return parse_fields(details, names)
 
 
-def sum_over_details(column: str) -> str:
+def sum_over_details(column: str) -> Column:
     """Aggregate over a file's lines: the sum of `column`, set on CV lines, over its details.
 
     Taking the first and the last line back out saves a join to find out which they are.
     """
-    first, last = (f"coalesce({end}({column}, line_no), 0)" for end in ("min_by", "max_by"))
-    return f"coalesce(sum({column}), 0) - {first} - IF(count(*) > 1, {last}, 0)"
+    value = F.coalesce(column, F.lit(0))
+    last = F.when(F.count("*") > 1, F.max_by(value, "line_no")).otherwise(0)
+    return F.sum(value) - F.min_by(value, "line_no") - last
 
 
-def _record(code: str, fields: dict[str, tuple[int, int]]) -> str:
-    width = max(end for _, end in fields.values())
-    return f"IF(startswith(line, '{code}'), {cut('line', 0, width)}, NULL)"
+def _record(code: str, fields: dict[str, tuple[int, int]]) -> Column:
+    """The part of a line that holds `fields`, if the line is a record of their kind."""
+    return F.when(is_record(code), cut("line", 0, max(end for _, end in fields.values())))
 
 
 def summarize_files(lines: DataFrame) -> DataFrame:
@@ -156,32 +95,25 @@ def summarize_files(lines: DataFrame) -> DataFrame:
     where the record is missing.
     """
     header = {name: cut("header", *span) for name, span in layout.HEADER_FIELDS.items()}
-    header["generated_on"] = try_compact_date(header["generated_on"])
+    header["generated_on"] = compact_date(header["generated_on"])
     header["acquirer"] = strip(header["acquirer"])
     trailer = {name: cut("trailer", *span) for name, span in layout.TRAILER_FIELDS.items()}
+    found = {"has_header": F.isnotnull("header"), "has_trailer": F.isnotnull("trailer")}
     return (
-        lines.selectExpr(
+        lines.select(
             *LINE_KEY,
-            f"{_record(layout.HEADER, layout.HEADER_FIELDS)} AS header",
-            f"{_record(layout.TRAILER, layout.TRAILER_FIELDS)} AS trailer",
-            f"CAST({IS_CV} AS INT) AS is_cv",
+            _record(layout.HEADER, layout.HEADER_FIELDS).alias("header"),
+            _record(layout.TRAILER, layout.TRAILER_FIELDS).alias("trailer"),
+            is_record(layout.DETAIL).cast("int").alias("is_cv"),
         )
         .groupBy("file_name")
         .agg(
-            *named(
-                header="min_by(header, line_no)",
-                trailer="max_by(trailer, line_no)",
-                line_count="count(*)",
-                last_line_no="max(line_no)",
-                details=sum_over_details("is_cv"),
-            )
-        )
-        .select(
-            "file_name",
-            *named(has_header="header IS NOT NULL", has_trailer="trailer IS NOT NULL"),
-            *named(**header, **trailer),
-            "line_count",
-            "last_line_no",
-            "details",
+            F.min_by("header", "line_no").alias("header"),
+            F.max_by("trailer", "line_no").alias("trailer"),
+            F.count("*").alias("line_count"),
+            F.max("line_no").alias("last_line_no"),
+            sum_over_details("is_cv").alias("details"),
         )
+        .withColumns({**found, **header, **trailer})
+        .drop("header", "trailer")
     )

@@ -1,36 +1,66 @@
 """From entries to the sales behind them, and the totals that every fee report shares."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from settlebook.functions.money import TOTAL, percent, total
-from settlebook.functions.terms import FEE, INSTALLMENT_KIND, SALE, TXN_MONTH, named
+from settlebook.functions.terms import SALE, fee, installment_kind, txn_month
 
-SALE_FEE = f"CAST({FEE} AS {TOTAL}) AS fee"
-MDR_PERCENT = f"{percent('fee_total', 'gross_total')} AS mdr_percent"
 
-_DERIVED = {
-    "txn_date": f"{TXN_MONTH} AS txn_month",
-    "installment_total": f"{INSTALLMENT_KIND} AS installment_kind",
-}
+def sale_fee() -> Column:
+    """The column `fee` of a sale."""
+    return fee().cast(TOTAL).alias("fee")
+
+
+def mdr_percent() -> Column:
+    """The column `mdr_percent` of a row of `fee_totals`; null when nothing was sold on balance."""
+    return percent("fee_total", "gross_total").alias("mdr_percent")
 
 
 def distinct_sales(entries: DataFrame, identity: list[str] = SALE) -> DataFrame:
     """One row per distinct `identity`, with txn_month and installment_kind where it gives them."""
-    derived = [expression for source, expression in _DERIVED.items() if source in identity]
-    return entries.select(*identity).distinct().selectExpr("*", *derived)
+    derived = []
+    if "txn_date" in identity:
+        derived.append(txn_month().alias("txn_month"))
+    if "installment_total" in identity:
+        derived.append(installment_kind().alias("installment_kind"))
+    return entries.select(*identity).distinct().select("*", *derived)
+
+
+def positive_sales(entries: DataFrame) -> DataFrame:
+    """The `distinct_sales` of an amount above 0, for which a fee has a meaningful rate."""
+    return distinct_sales(entries.where(F.col("gross_amt") > 0))
 
 
 def fee_totals(sales: DataFrame, *keys: str | Column, count_as: str = "sales") -> DataFrame:
     """Per `keys`: the number of sales, gross_total and fee_total."""
     return sales.groupBy(*keys).agg(
-        *named(**{count_as: "count(*)"}, gross_total=total("gross_amt"), fee_total=total(FEE))
+        F.count("*").alias(count_as),
+        total("gross_amt").alias("gross_total"),
+        total(fee()).alias("fee_total"),
     )
 
 
+def summed_totals(count: str = "sales") -> list[Column]:
+    """Aggregates that add rows of `fee_totals` up to a coarser grain."""
+    return [
+        F.sum(count).alias(count),
+        total("gross_total").alias("gross_total"),
+        total("fee_total").alias("fee_total"),
+    ]
+
+
 def sales_table(entries: DataFrame) -> DataFrame:
     """One row per sale, with its fee and how many entries since when it stands for."""
     return (
         entries.groupBy(*SALE)
-        .agg(*named(entries="count(*)", first_loaded_at="min(loaded_at)"))
-        .selectExpr(*SALE, SALE_FEE, *_DERIVED.values(), "entries", "first_loaded_at")
+        .agg(F.count("*").alias("entries"), F.min("loaded_at").alias("first_loaded_at"))
+        .select(
+            *SALE,
+            sale_fee(),
+            txn_month().alias("txn_month"),
+            installment_kind().alias("installment_kind"),
+            "entries",
+            "first_loaded_at",
+        )
     )

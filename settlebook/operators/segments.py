@@ -5,18 +5,15 @@ fixed size, a grid of store counts, and only the best is then run to convergence
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from settlebook.functions.terms import IS_DEBIT, named
+from settlebook.functions.terms import has_installments, is_debit
 from settlebook.operators.sales import distinct_sales
 from settlebook.sources.scratch import materialize
 
 LARGE_SALE = 200
-SHARES = {
-    "debit_share": IS_DEBIT,
-    "installment_share": "installment_total > 1",
-    "large_share": f"gross_amt >= {LARGE_SALE}",
-}
+SHARES = ["debit_share", "installment_share", "large_share"]
 
 # Steps per axis of the grid, which so has at most 33 ^ 3 cells however many stores there are.
 _GRID_STEPS = 32
@@ -28,12 +25,13 @@ _TOLERANCE = 1e-3
 
 def payment_mix(entries: DataFrame, min_sales: int) -> DataFrame:
     """Per store with at least `min_sales`: the shares of debit, installment and large sales."""
-    shares = {name: f"count_if({condition}) / count(*)" for name, condition in SHARES.items()}
+    kinds = [is_debit(), has_installments(), F.col("gross_amt") >= LARGE_SALE]
+    shares = ((F.count_if(kind) / F.count("*")).alias(name) for name, kind in zip(SHARES, kinds))
     return (
         distinct_sales(entries)
         .groupBy("store_id")
-        .agg(*named(sales="count(*)", **shares))
-        .where(f"sales >= {int(min_sales)}")
+        .agg(F.count("*").alias("sales"), *shares)
+        .where(F.col("sales") >= min_sales)
     )
 
 
@@ -42,7 +40,7 @@ def with_segments(mix: DataFrame, count: int, seed: int = 0) -> DataFrame:
     mix = materialize(mix)
     cells = _grid(mix)
     if not len(cells):
-        return mix.selectExpr("*", "0 AS segment")
+        return mix.withColumn("segment", F.lit(0))
     random = np.random.default_rng(seed)
     starts = (_cluster_cells(cells[:, 1:], cells[:, 0], count, random) for _ in range(_STARTS))
     _, means = min(starts, key=lambda start: start[0])
@@ -52,23 +50,19 @@ def with_segments(mix: DataFrame, count: int, seed: int = 0) -> DataFrame:
         if moved.shape == means.shape and np.abs(moved - means).max() < _TOLERANCE:
             break
         means = moved
-    return mix.selectExpr("*", f"{_nearest(means)}.segment AS segment")
+    return mix.withColumn("segment", _nearest(means)["segment"])
 
 
 def _grid(mix: DataFrame) -> np.ndarray:
     """One row per occupied cell of a grid over the range of the shares: stores, then their mean."""
-    ranges = mix.selectExpr(*(f"array(min({name}), max({name}))" for name in SHARES)).first()
+    ranges = mix.select(*(F.array(F.min(name), F.max(name)) for name in SHARES)).first()
     if ranges[0][0] is None:
         return np.empty((0, 1 + len(SHARES)))
-    steps = {
-        f"{name}_step": f"floor(({name} - {low!r}D) * {_GRID_STEPS / (high - low or 1)!r}D)"
+    steps = [
+        F.floor((F.col(name) - low) * (_GRID_STEPS / (high - low or 1)))
         for name, (low, high) in zip(SHARES, ranges)
-    }
-    cells = (
-        mix.groupBy(*named(**steps))
-        .agg(*named(stores="count(*)", **{name: f"avg({name})" for name in SHARES}))
-        .collect()
-    )
+    ]
+    cells = mix.groupBy(*steps).agg(F.count("*"), *map(F.avg, SHARES)).collect()
     return np.array([cell[len(steps) :] for cell in sorted(cells)])
 
 
@@ -93,27 +87,25 @@ def _cluster_cells(
     return weights @ distances(means).min(axis=1), np.array(sorted(means.tolist()))
 
 
-def _nearest(means: np.ndarray) -> str:
+def _nearest(means: np.ndarray) -> Column:
     """A struct of the squared distance to the nearest of `means`, and its number."""
-    options = (
-        f"struct({' + '.join(f'pow({name} - {at!r}D, 2)' for name, at in zip(SHARES, mean))}"
-        f" AS distance, {segment} AS segment)"
-        for segment, mean in enumerate(means.tolist())
-    )
-    return f"array_min(array({', '.join(options)}))"
+    options = []
+    for segment, mean in enumerate(means.tolist()):
+        distance = sum((F.col(name) - at) ** 2 for name, at in zip(SHARES, mean))
+        options.append(F.struct(distance.alias("distance"), F.lit(segment).alias("segment")))
+    return F.array_min(F.array(*options))
 
 
 def _next_means(mix: DataFrame, means: np.ndarray, count: int) -> np.ndarray:
     """One pass over all stores. If a segment is empty, the worst-placed store founds a new one."""
+    point = F.array(*SHARES)
     segments = (
-        mix.selectExpr(*SHARES, f"{_nearest(means)} AS nearest")
+        mix.withColumn("nearest", _nearest(means))
         .groupBy("nearest.segment")
         .agg(
-            *named(
-                mean=f"array({', '.join(f'avg({name})' for name in SHARES)})",
-                farthest=f"max(struct(nearest.distance, array({', '.join(SHARES)}) AS point))",
-                is_mixed=" OR ".join(f"min({name}) < max({name})" for name in SHARES),
-            )
+            F.array(*map(F.avg, SHARES)).alias("mean"),
+            F.max(F.struct("nearest.distance", point.alias("point"))).alias("farthest"),
+            (F.min(point) < F.max(point)).alias("is_mixed"),
         )
         .collect()
     )

@@ -8,26 +8,21 @@ and installment kind, the fee actually paid stays.
 from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from settlebook.functions.money import EXACT_FEE, RATE, fee_at_rate, total
-from settlebook.functions.terms import INSTALLMENTS, SINGLE_PAYMENT, named
-from settlebook.functions.text import quote
+from settlebook.functions.money import EXACT_FEE, RATE, fee_at_rate, percent, total
+from settlebook.functions.terms import INSTALLMENTS, PRICE_KEY, SINGLE_PAYMENT
 from settlebook.operators.fees import dated_totals
+from settlebook.operators.joins import lookup
 from settlebook.operators.sales import distinct_sales, fee_totals
 
 # Product, then installment kind, then the percent rate: bare, or under the key below.
 RateCard = Mapping[str, Mapping[str, object]]
 RATE_KEY = "mdr_percentual"
 
-_KINDS = (SINGLE_PAYMENT, INSTALLMENTS)
-_PROPOSED_FEE = f"CAST(coalesce({fee_at_rate('gross_total', 'rate')}, fee_total) AS {EXACT_FEE})"
-_DIFFERENCE = f"CAST(proposed_fee - current_fee AS {EXACT_FEE}) AS difference"
-
-
-def _exact_sum(fee: str, over: str = "") -> str:
-    return f"CAST(sum({fee}) {over} AS {EXACT_FEE})"
+_KINDS = [SINGLE_PAYMENT, INSTALLMENTS]
+_BASIS_POINT = Decimal("0.01")
 
 
 def flatten_rate_card(card: RateCard) -> dict[tuple[str, str], Decimal]:
@@ -38,10 +33,11 @@ def flatten_rate_card(card: RateCard) -> dict[tuple[str, str], Decimal]:
             number = given.get(RATE_KEY) if isinstance(given, Mapping) else given
             if isinstance(number, bool) or not isinstance(number, int | float | Decimal):
                 raise ValueError(f"the rate of {product}, {kind} is not a number: {given!r}")
-            rate = Decimal(str(number))
+            # Ten places leave behind the noise of a computed float, such as 1.74 - 0.1.
+            rate = Decimal(f"{number:.10f}")
             if not rate.is_finite() or abs(rate) >= 100_000 or rate != round(rate, 4):
                 raise ValueError(f"the rate of {product}, {kind} does not fit {RATE}: {number}")
-            rates[product, kind] = rate
+            rates[product, kind] = round(rate, 4)
     return rates
 
 
@@ -51,173 +47,207 @@ def _labelled(level: object, what: str) -> Mapping:
     return level
 
 
+def _card_rate(card: RateCard) -> Column:
+    """The rate that `card` names for a row's product and installment kind, if any."""
+    row_product, row_kind = F.col("product"), F.col("installment_kind")
+    offers = (
+        F.when((row_product == product) & (row_kind == kind), rate)
+        for (product, kind), rate in flatten_rate_card(card).items()
+    )
+    return F.coalesce(*offers, F.lit(None)).cast(RATE)
+
+
+def _with_fees(rated_totals: DataFrame) -> DataFrame:
+    """Add volume, current_fee, proposed_fee and their difference to fee totals with a `rate`."""
+    proposed = F.coalesce(fee_at_rate("gross_total", "rate"), "fee_total").cast(EXACT_FEE)
+    return rated_totals.withColumns(
+        {
+            "volume": F.col("gross_total"),
+            "current_fee": F.col("fee_total"),
+            "proposed_fee": proposed,
+            "difference": (proposed - F.col("fee_total")).cast(EXACT_FEE),
+        }
+    ).drop("gross_total", "fee_total")
+
+
+def _exact_sum(column: Column | str) -> Column:
+    return F.sum(column).cast(EXACT_FEE)
+
+
+def _summed_fees() -> list[Column]:
+    return [
+        total("current_fee").alias("current_fee"),
+        _exact_sum("proposed_fee").alias("proposed_fee"),
+        _exact_sum("difference").alias("difference"),
+    ]
+
+
 def _monthly_totals(entries: DataFrame, dim_product: DataFrame) -> DataFrame:
     return dated_totals(entries, dim_product, "txn_month", "product", "installment_kind")
 
 
 def reprice(entries: DataFrame, dim_product: DataFrame, card: RateCard) -> DataFrame:
     """Current and proposed fees by month, product and installment kind."""
-    arms = [
-        f"WHEN product = {quote(product)} AND installment_kind = {quote(kind)} THEN {rate:f}"
-        for (product, kind), rate in flatten_rate_card(card).items()
-    ]
-    card_rate = f"CASE {' '.join(arms)} END" if arms else "NULL"
-    return (
-        _monthly_totals(entries, dim_product)
-        .selectExpr("*", f"CAST({card_rate} AS {RATE}) AS rate")
-        .selectExpr(
-            *("txn_month", "product", "installment_kind", "transactions"),
-            "gross_total AS volume",
-            "fee_total AS current_fee",
-            f"{_PROPOSED_FEE} AS proposed_fee",
-        )
-        .selectExpr("*", _DIFFERENCE)
-    )
+    totals = _monthly_totals(entries, dim_product)
+    return _with_fees(totals.withColumn("rate", _card_rate(card))).drop("rate")
 
 
 def total_impact(repriced: DataFrame) -> DataFrame:
     """One row with the sum of all differences, null if there were no transactions."""
-    return repriced.agg(*named(total_impact=_exact_sum("difference")))
+    return repriced.agg(_exact_sum("difference").alias("total_impact"))
 
 
 def by_month(repriced: DataFrame) -> DataFrame:
     """The monthly series of a `reprice` result, with the total impact on every row."""
     # The window has one row per month.
+    impact = F.sum("difference").over(Window.partitionBy())
     return (
         repriced.groupBy("txn_month")
-        .agg(
-            *named(
-                volume=total("volume"),
-                current_fee=total("current_fee"),
-                proposed_fee=_exact_sum("proposed_fee"),
-                difference=_exact_sum("difference"),
-            )
-        )
-        .selectExpr("*", f"{_exact_sum('difference', 'OVER ()')} AS total_impact")
+        .agg(total("volume").alias("volume"), *_summed_fees())
+        .withColumn("total_impact", impact.cast(EXACT_FEE))
+    )
+
+
+def sensitivity(entries: DataFrame, dim_product: DataFrame, card: RateCard) -> DataFrame:
+    """Per product and installment kind: what the offered rate costs, and the room to bargain.
+
+    At break_even_percent the fees would stay as they are. fee_per_basis_point is what each
+    hundredth of a percent point on the rate is worth.
+    """
+    totals = dated_totals(entries, dim_product, "product", "installment_kind")
+    return _with_fees(totals.withColumn("rate", _card_rate(card))).select(
+        "product",
+        "installment_kind",
+        "volume",
+        F.col("rate").alias("proposed_rate"),
+        percent("current_fee", "volume").alias("break_even_percent"),
+        "difference",
+        fee_at_rate("volume", F.lit(_BASIS_POINT)).alias("fee_per_basis_point"),
     )
 
 
 def _scenario_keys(scenarios: DataFrame) -> DataFrame:
-    """One row per scenario, product and kind, with what `_SCENARIO_FAULTS` needs."""
+    """One row per scenario, product and kind, with what `_scenario_faults` needs."""
     return (
         scenarios.groupBy("scenario", "product", "installment_kind")
-        .agg(*named(key_rows="count(*)", null_rates="count_if(rate IS NULL)", rate="max(rate)"))
-        .selectExpr("*", "product IS NOT NULL AND installment_kind IS NOT NULL AS has_key")
+        .agg(
+            F.count("*").alias("key_rows"),
+            F.count_if(F.isnull("rate")).alias("null_rates"),
+            F.max("rate").alias("rate"),
+        )
+        .withColumn("has_key", F.isnotnull("product") & F.isnotnull("installment_kind"))
     )
 
 
-_SCENARIO_FAULTS = {
-    "incomplete_rows": "sum(IF(has_key, null_rates, key_rows))",
-    "repeated_keys": "count_if(has_key AND key_rows > 1)",
-}
-_IS_VALID = "incomplete_rows = 0 AND repeated_keys = 0"
+def _scenario_faults() -> list[Column]:
+    has_key, key_rows = F.col("has_key"), F.col("key_rows")
+    return [
+        F.sum(F.when(has_key, F.col("null_rates")).otherwise(key_rows)).alias("incomplete_rows"),
+        F.count_if(has_key & (key_rows > 1)).alias("repeated_keys"),
+    ]
+
+
+def _is_valid() -> Column:
+    return (F.col("incomplete_rows") == 0) & (F.col("repeated_keys") == 0)
 
 
 def review_scenarios(scenarios: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """The faults of each scenario. Nulls and repeated keys make it invalid; unknown labels don't."""
-    is_matched = f"is_known IS NOT NULL AND installment_kind IN {_KINDS}"
+    """The faults of each scenario. Nulls and repeated keys make it invalid, unknown labels not."""
+    is_matched = F.isnotnull("is_known") & F.col("installment_kind").isin(_KINDS)
+    unmatched_rows = F.when(F.col("has_key") & ~is_matched, F.col("key_rows")).otherwise(0)
     return (
         _scenario_keys(scenarios)
-        .join(dim_product.selectExpr("product", "TRUE AS is_known"), "product", "left")
+        .join(dim_product.select("product", F.lit(True).alias("is_known")), "product", "left")
         .groupBy("scenario")
         .agg(
-            *named(
-                rate_rows="sum(key_rows)",
-                **_SCENARIO_FAULTS,
-                unmatched_rows=f"sum(IF(has_key AND NOT ({is_matched}), key_rows, 0))",
-            )
+            F.sum("key_rows").alias("rate_rows"),
+            *_scenario_faults(),
+            F.sum(unmatched_rows).alias("unmatched_rows"),
         )
-        .selectExpr("*", f"{_IS_VALID} AS is_valid")
+        .withColumn("is_valid", _is_valid())
     )
 
 
-def _under_each_scenario(totals: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """Rows of `totals`, by product and installment kind, priced under every valid scenario."""
-    # Every valid scenario gets a price list for each kind, even an empty one.
-    price_lists = (
+def _price_lists(scenarios: DataFrame) -> DataFrame:
+    """For each valid scenario and each installment kind: a map, maybe empty, of product to rate."""
+    offer = F.struct("installment_kind", "product", "rate")
+    offers = F.filter("card", lambda item: item.installment_kind == F.col("installment_kind"))
+    return (
         _scenario_keys(scenarios)
         .groupBy("scenario")
-        .agg(*named(**_SCENARIO_FAULTS, card="collect_list(struct(installment_kind, product, rate))"))
-        .where(_IS_VALID)
-        .selectExpr("scenario", "card", f"explode(array{_KINDS}) AS installment_kind")
-        .selectExpr(
+        .agg(*_scenario_faults(), F.collect_list(offer).alias("card"))
+        .where(_is_valid())
+        .select("scenario", "card", F.explode(F.lit(_KINDS)).alias("installment_kind"))
+        .select(
             "scenario",
             "installment_kind",
-            "filter(card, offer -> offer.installment_kind = installment_kind) AS offers",
+            F.map_from_arrays(offers["product"], offers["rate"]).alias("rates"),
         )
-        .selectExpr("*", "map_from_arrays(offers.product, offers.rate) AS rates")
-    )
-    return (
-        totals.join(price_lists, "installment_kind")
-        .withColumn("rate", F.expr("try_element_at(rates, product)"))
-        .selectExpr("scenario", *totals.columns, "rate", f"{_PROPOSED_FEE} AS proposed_fee")
     )
 
 
-def scenarios_by_month(entries: DataFrame, dim_product: DataFrame, scenarios: DataFrame) -> DataFrame:
+def _under_each_scenario(totals: DataFrame, scenarios: DataFrame, spread_by: str) -> DataFrame:
+    """Fee totals by product and installment kind, priced under every valid scenario."""
+    offered = lookup(totals, _price_lists(scenarios), ["installment_kind"], spread_by=[spread_by])
+    return _with_fees(offered.withColumn("rate", F.try_element_at("rates", "product")))
+
+
+def scenarios_by_month(
+    entries: DataFrame, dim_product: DataFrame, scenarios: DataFrame
+) -> DataFrame:
     """Current and proposed fees of every valid scenario, month by month."""
     return (
-        _under_each_scenario(_monthly_totals(entries, dim_product), scenarios)
+        _under_each_scenario(_monthly_totals(entries, dim_product), scenarios, "txn_month")
         .groupBy("scenario", "txn_month")
         .agg(
-            *named(
-                volume=total("gross_total"),
-                repriced_volume=total("IF(rate IS NULL, 0, gross_total)"),
-                current_fee=total("fee_total"),
-                proposed_fee=_exact_sum("proposed_fee"),
-            )
+            total("volume").alias("volume"),
+            total(F.when(F.isnotnull("rate"), F.col("volume"))).alias("repriced_volume"),
+            *_summed_fees(),
         )
-        .selectExpr("*", _DIFFERENCE)
     )
 
 
 def rank_scenarios(entries: DataFrame, dim_product: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Valid scenarios from cheapest to dearest, with their dearest month and main product."""
-    is_month = "product IS NULL"
+    months_and_products = [["scenario", "txn_month"], ["scenario", "product"]]
     impacts = (
-        _under_each_scenario(_monthly_totals(entries, dim_product), scenarios)
-        .groupingSets(
-            [["scenario", "txn_month"], ["scenario", "product"]], "scenario", "txn_month", "product"
-        )
-        .agg(*named(impact=_exact_sum("proposed_fee - fee_total")))
+        _under_each_scenario(_monthly_totals(entries, dim_product), scenarios, "txn_month")
+        .groupingSets(months_and_products, "scenario", "txn_month", "product")
+        .agg(_exact_sum("difference").alias("impact"))
     )
+    impact, is_month = F.col("impact"), F.isnull("product")
+    dearest_first = F.when(is_month, F.struct(-impact, "txn_month"))
+    most_affected_first = F.when(~is_month, F.struct(-F.abs(impact), "product"))
+    all_months = _exact_sum(F.when(is_month, impact))
     # The ranking window has one row per scenario.
     return (
         impacts.groupBy("scenario")
         .agg(
-            *named(
-                total_impact=_exact_sum(f"IF({is_month}, impact, 0)"),
-                months=f"count_if({is_month})",
-                peak=f"min(struct(-impact, txn_month)) FILTER (WHERE {is_month})",
-                top=f"min(struct(-abs(impact), product)) FILTER (WHERE NOT {is_month})",
-            )
-        )
-        .selectExpr(
-            "scenario",
-            "total_impact",
-            "CAST(total_impact AS DOUBLE) / months AS monthly_average",
-            "peak.txn_month AS peak_month",
-            "top.product AS top_product",
-            "rank() OVER (ORDER BY total_impact) AS cost_rank",
+            all_months.alias("total_impact"),
+            (all_months.cast("double") / F.count_if(is_month)).alias("monthly_average"),
+            F.min_by("txn_month", dearest_first).alias("peak_month"),
+            F.min_by("product", most_affected_first).alias("top_product"),
         )
+        .withColumn("cost_rank", F.rank().over(Window.orderBy("total_impact")))
     )
 
 
 def best_scenarios(entries: DataFrame, scenarios: DataFrame) -> DataFrame:
     """For each store, the valid scenario under which its own sales would have cost least."""
-    totals = fee_totals(distinct_sales(entries), "store_id", "product", "installment_kind")
     # Partitioning by store before the rows multiply keeps them out of every later shuffle.
+    totals = fee_totals(distinct_sales(entries), *PRICE_KEY).repartition("store_id")
+    outcome = F.struct("proposed_fee", "scenario", "current_fee", "difference")
     return (
-        _under_each_scenario(totals.repartition("store_id"), scenarios)
+        _under_each_scenario(totals, scenarios, "store_id")
         .groupBy("store_id", "scenario")
-        .agg(*named(current_fee=total("fee_total"), proposed_fee=_exact_sum("proposed_fee")))
+        .agg(*_summed_fees())
         .groupBy("store_id")
-        .agg(*named(best="min(struct(proposed_fee, scenario, current_fee))"))
-        .selectExpr(
+        .agg(F.min(outcome).alias("best"))
+        .select(
             "store_id",
-            "best.scenario AS best_scenario",
+            F.col("best.scenario").alias("best_scenario"),
             "best.current_fee",
             "best.proposed_fee",
-            f"CAST(best.current_fee - best.proposed_fee AS {EXACT_FEE}) AS saving",
+            (-F.col("best.difference")).alias("saving"),
         )
     )

@@ -1,58 +1,63 @@
 """The rates that stores really pay, against their contracts and against each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from settlebook.functions.money import TOTAL, fee_at_rate, total
-from settlebook.functions.terms import FEE, INSTALLMENT_KIND, SALE, named
+from settlebook.functions.terms import PRICE_KEY, SALE, fee, installment_kind
 from settlebook.operators.joins import lookup
 from settlebook.operators.ordering import with_exact_median
-from settlebook.operators.sales import MDR_PERCENT, SALE_FEE, distinct_sales, fee_totals
-
-# What a rate is agreed for.
-PRICE_KEY = ["store_id", "product", "installment_kind"]
+from settlebook.operators.sales import (
+    distinct_sales,
+    fee_totals,
+    mdr_percent,
+    positive_sales,
+    sale_fee,
+)
 
 
 def contract_periods(contract_rates: DataFrame) -> DataFrame:
     """Each agreed rate with the day before which it holds, valid_until; null while it is current.
 
-    Of several rates from the same day the one entered last counts, so the window that finds the
-    next rate has at most one row per day.
+    Of several rates from the same day the one entered last counts, so a store, product and
+    installment kind have at most one period per day, however often a rate was corrected.
     """
-    next_start = f"lead(valid_from) OVER (PARTITION BY {', '.join(PRICE_KEY)} ORDER BY valid_from)"
+    next_start = F.lead("valid_from").over(Window.partitionBy(*PRICE_KEY).orderBy("valid_from"))
     return (
-        contract_rates.where("rate IS NOT NULL")
+        contract_rates.dropna(subset="rate")
         .groupBy(*PRICE_KEY, "valid_from")
-        .agg(*named(agreed_rate="max_by(rate, rate_id)"))
-        .selectExpr("*", f"{next_start} AS valid_until")
+        .agg(F.max_by("rate", "rate_id").alias("agreed_rate"))
+        .withColumn("valid_until", next_start)
     )
 
 
 def priced_sales(entries: DataFrame, contract_rates: DataFrame) -> DataFrame:
     """Each sale with the rate agreed for its day and the excess of its fee; null without a rate."""
-    agreed_fee = f"round({fee_at_rate('gross_amt', 'agreed_rate')}, 2)"
-    return lookup(
+    day, valid_until = F.col("txn_date"), F.col("valid_until")
+    priced = lookup(
         distinct_sales(entries),
         contract_periods(contract_rates),
         PRICE_KEY,
         "left",
         spread_by=["txn_nsu", "txn_date", "gross_amt"],
-        condition="txn_date >= valid_from AND (valid_until IS NULL OR txn_date < valid_until)",
-        key_source=entries.selectExpr("*", f"{INSTALLMENT_KIND} AS installment_kind"),
-    ).selectExpr(
-        *SALE, "txn_month", SALE_FEE, "agreed_rate", f"CAST({FEE} - {agreed_fee} AS {TOTAL}) AS excess"
+        condition=(day >= F.col("valid_from")) & (valid_until.isNull() | (day < valid_until)),
+        key_source=entries.withColumn("installment_kind", installment_kind()),
+    )
+    excess = fee() - F.round(fee_at_rate("gross_amt", "agreed_rate"), 2)
+    return priced.select(
+        *SALE, "txn_month", sale_fee(), "agreed_rate", excess.cast(TOTAL).alias("excess")
     )
 
 
 def overcharge_summary(priced: DataFrame) -> DataFrame:
     """Per store and month: how many `priced_sales` were charged more or less than agreed."""
+    excess = F.col("excess")
     return priced.groupBy("store_id", "txn_month").agg(
-        *named(
-            sales="count(*)",
-            unpriced_sales="count_if(agreed_rate IS NULL)",
-            overcharged_sales="count_if(excess > 0)",
-            overcharged_amt=total("greatest(excess, 0)"),
-            undercharged_amt=total("least(excess, 0)"),
-        )
+        F.count("*").alias("sales"),
+        F.count_if(F.isnull("agreed_rate")).alias("unpriced_sales"),
+        F.count_if(excess > 0).alias("overcharged_sales"),
+        total(F.when(excess > 0, excess)).alias("overcharged_amt"),
+        total(F.when(excess < 0, excess)).alias("undercharged_amt"),
     )
 
 
@@ -60,15 +65,15 @@ def peer_benchmark(entries: DataFrame) -> DataFrame:
     """Each store's effective rate beside the median of all stores that sell the same thing."""
     rates = (
         fee_totals(distinct_sales(entries), *PRICE_KEY)
-        .where("gross_total > 0")
-        .selectExpr(*PRICE_KEY, "gross_total", "fee_total", MDR_PERCENT)
+        .where(F.col("gross_total") > 0)
+        .select(*PRICE_KEY, "gross_total", "fee_total", mdr_percent())
     )
-    compared = with_exact_median(rates, ["product", "installment_kind"], "mdr_percent", ["store_id"])
-    return compared.selectExpr(
+    peers = ["product", "installment_kind"]
+    return with_exact_median(rates, peers, "mdr_percent", ["store_id"]).select(
         *rates.columns,
-        "group_size AS peers",
-        "median AS median_percent",
-        "CAST(gross_total AS DOUBLE) * median / 100 AS fee_at_median",
+        F.col("group_size").alias("peers"),
+        F.col("median").alias("median_percent"),
+        (F.col("gross_total").cast("double") * F.col("median") / 100).alias("fee_at_median"),
     )
 
 
@@ -78,20 +83,16 @@ def fitted_schedules(entries: DataFrame, min_sales: int) -> DataFrame:
     rate_percent is 100 * b and fee_at_100 the fee of a sale of 100, so the fixed charge a is
     their difference. A line needs `min_sales` sales of at least two different positive amounts.
     """
-    point = f"CAST({FEE} AS DOUBLE), CAST(gross_amt AS DOUBLE)"
+    point = fee().cast("double"), F.col("gross_amt").cast("double")
     return (
-        distinct_sales(entries.where("gross_amt > 0"))
+        positive_sales(entries)
         .groupBy(*PRICE_KEY)
         .agg(
-            *named(
-                sales="count(*)",
-                varies="min(gross_amt) < max(gross_amt)",
-                slope=f"regr_slope({point})",
-                intercept=f"regr_intercept({point})",
-            )
-        )
-        .where(f"sales >= {int(min_sales)} AND varies")
-        .selectExpr(
-            *PRICE_KEY, "sales", "100 * slope AS rate_percent", "intercept + 100 * slope AS fee_at_100"
+            F.count("*").alias("sales"),
+            (100 * F.regr_slope(*point)).alias("rate_percent"),
+            (F.regr_intercept(*point) + 100 * F.regr_slope(*point)).alias("fee_at_100"),
+            (F.min("gross_amt") < F.max("gross_amt")).alias("amounts_vary"),
         )
+        .where((F.col("sales") >= min_sales) & F.col("amounts_vary"))
+        .drop("amounts_vary")
     )

@@ -7,17 +7,18 @@ tried one by one only on the rest.
 
 from dataclasses import dataclass
 from itertools import dropwhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from settlebook import defaults
 from settlebook.functions.money import AMOUNT
-from settlebook.functions.terms import named
-from settlebook.functions.text import matches, quote, strip
-from settlebook.operators import records
+from settlebook.functions.text import matches, sql_literal
+from settlebook.operators import fields, records
 from settlebook.operators.joins import lookup
-from settlebook.operators.records import IS_CV, IS_USUAL, LINE_KEY
-from settlebook.sources.layout import CHECKED_FIELDS, DETAIL_FIELDS, FIELDS, UNUSED_TXN_TYPES
+from settlebook.operators.records import LINE_KEY, is_record
+from settlebook.sources import layout
 
 OK = "ok"
 NO_HEADER = "no_header"
@@ -27,86 +28,67 @@ CODE_FIELDS = ("entry_type", "product_kind", "capture_mode", "brand", "product",
 
 @dataclass(frozen=True)
 class ExpectedHeader:
-    """What the header of a file must state."""
+    """What the header of a file must state for the file to be ours to load."""
 
     layout_version: str = defaults.LAYOUT_VERSION
     recipient: str = defaults.RECIPIENT
 
 
+OUR_HEADER = ExpectedHeader()
+
+
 def require_layout(parsed: DataFrame) -> DataFrame:
     """Return `parsed` if its fields are those of the layout, in order; raise ValueError if not.
 
     Whatever comes before the first field, such as file_name and line_no, is not looked at.
     """
     declared = [
-        (field.name, AMOUNT.lower() if field.kind == "money" else "string") for field in DETAIL_FIELDS
+        (field.name, AMOUNT if field.kind == "money" else "string")
+        for field in layout.DETAIL_FIELDS
     ]
-    found = list(dropwhile(lambda column: column[0] not in FIELDS, parsed.dtypes))
+    found = list(dropwhile(lambda column: column[0] not in layout.FIELDS, parsed.dtypes))
     if found != declared:
         difference = sorted(set(found) ^ set(declared)) or "their order"
         raise ValueError(f"the columns of the parsed details differ from the layout: {difference}")
     return parsed
 
 
-def _faults() -> str:
-    """The (field_name, value) of every rule that `line` breaks, in order of field name.
-
-    The layout goes in as an array to loop over, which keeps the expression small. One branch per
-    field would cost Spark more time to optimise and compile than most batches take to check.
-    """
-    patterns = list(dict.fromkeys(field.rule.pattern for field in CHECKED_FIELDS))
-    checks = ", ".join(
-        f"('{field.name}' AS name, {field.start + 1} AS start, {field.width} AS width,"
-        f" {field.zero_filled} AS is_filled, {patterns.index(field.rule.pattern)} AS rule)"
-        for field in sorted(CHECKED_FIELDS, key=lambda field: field.name)
-    )
-    text = strip("substring(line, field.start, field.width)")
-    value = f"IF(field.is_filled, lpad({text}, field.width, '0'), {text})"
-    is_valid = " ".join(
-        f"WHEN {rule} THEN {matches('read.value', pattern)}" for rule, pattern in enumerate(patterns)
-    )
-    return f"""filter(
-        transform(array({checks}), field -> (field.name AS field_name, field.rule, {value} AS value)),
-        read -> NOT CASE read.rule {is_valid} END)"""
-
-
 def _each_fault(lines: DataFrame) -> DataFrame:
-    """One row for each rule that a detail breaks, numbered from 0 and with all its `faults`."""
+    """One row for each rule that a CV line breaks, numbered from 0 and with all its `faults`."""
+    unusual = lines.where(is_record(layout.DETAIL) & ~matches("line", layout.USUAL_DETAIL))
     # An outer explode keeps Spark from computing the faults a second time in an inferred filter.
     return (
-        records.details_where(lines, f"NOT {IS_USUAL}")
-        .selectExpr(*LINE_KEY, "line", f"{_faults()} AS faults")
-        .selectExpr("*", "posexplode_outer(faults) AS (fault_no, fault)")
-        .where("fault_no IS NOT NULL")
-        .select("*", "fault.field_name", "fault.value")
+        fields.with_faults(unusual)
+        .select("*", F.posexplode_outer("faults").alias("fault_no", "fault"))
+        .where(F.isnotnull("fault_no"))
+        .select(*LINE_KEY, "line", "faults", "fault_no", "fault.field_name", "fault.value")
     )
 
 
 def bad_records(lines: DataFrame) -> DataFrame:
     """Each detail that breaks a rule, with its raw text and the names of the broken fields."""
-    return (
+    bad_lines = (
         _each_fault(lines)
-        .where("fault_no = 0")
-        .selectExpr(
+        .where(F.col("fault_no") == 0)
+        .select(
             *LINE_KEY,
-            "array_join(faults.field_name, ',') AS bad_fields",
-            "size(faults) AS bad_field_count",
+            F.array_join("faults.field_name", ",").alias("bad_fields"),
+            F.size("faults").alias("bad_field_count"),
             "line",
         )
     )
+    return records.without_edges(bad_lines, lines)
 
 
 def _faults_by_field(lines: DataFrame) -> DataFrame:
     return (
-        _each_fault(lines)
+        records.without_edges(_each_fault(lines), lines)
         .groupBy("file_name", "field_name")
         .agg(
-            *named(
-                bad_details="count(*)",
-                first_line_no="min(line_no)",
-                first_value="min_by(value, line_no)",
-                first_faults="count_if(fault_no = 0)",
-            )
+            F.count("*").alias("bad_details"),
+            F.min("line_no").alias("first_line_no"),
+            F.min_by("value", "line_no").alias("first_value"),
+            F.count_if(F.col("fault_no") == 0).alias("first_faults"),
         )
     )
 
@@ -118,88 +100,124 @@ def field_violations(lines: DataFrame) -> DataFrame:
 
 def invalid_codes(lines: DataFrame) -> DataFrame:
     """Per file, coded field and value outside its list: the lines on which it occurs."""
-    unused = ", ".join(map(quote, UNUSED_TXN_TYPES))
+    field_name, value = F.col("field_name"), F.col("value")
+    is_unused = (field_name == "txn_type") & value.isin(*layout.UNUSED_TXN_TYPES)
+    problem = F.when(is_unused, "unused").otherwise("unknown")
     return (
-        _each_fault(lines)
-        .where(f"field_name IN {CODE_FIELDS}")
-        .groupBy(
-            "file_name",
-            "field_name",
-            *named(
-                bad_value="value",
-                problem=f"IF(field_name = 'txn_type' AND value IN ({unused}), 'unused', 'unknown')",
-            ),
+        records.without_edges(_each_fault(lines).where(field_name.isin(*CODE_FIELDS)), lines)
+        .groupBy("file_name", "field_name", value.alias("bad_value"), problem.alias("problem"))
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.sort_array(F.collect_list("line_no")).alias("line_nos"),
         )
-        .agg(*named(occurrences="count(*)", line_nos="sort_array(collect_list(line_no))"))
     )
 
 
-def screen_files(lines: DataFrame, expected: ExpectedHeader = ExpectedHeader()) -> DataFrame:
-    """The summary of each file with its verdict and everything that is wrong with it.
+class _FileCheck(NamedTuple):
+    verdict: str
+    fails: Column
+    message: str
 
-    The verdict is the first that applies of no_header, no_trailer, bad_header, no_details,
-    bad_fields and ok. bad_fields is an array of names; error_text has one message per line.
-    """
-    demands = ", ".join(f"'{field.name}', {quote(field.rule.description)}" for field in CHECKED_FIELDS)
-    message = (
-        "format_string('%s: must be %s; broken by %d details, first on line %d with \"%s\"',"
-        f" field_name, map({demands})[field_name], bad_details, first_line_no, first_value)"
-    )
-    faults = (
-        _faults_by_field(lines)
-        .groupBy("file_name")
-        .agg(
-            *named(
-                bad_details="sum(first_faults)",
-                bad_fields="sort_array(collect_list(field_name))",
-                field_messages=f"array_join(sort_array(collect_list({message})), '\\n')",
-            )
-        )
-    )
-    # The verdicts before bad_fields in order of precedence: condition and message.
-    problems = [
-        (NO_HEADER, "NOT has_header", "the first line is not a header"),
-        ("no_trailer", "NOT has_trailer", "the last line is not a trailer"),
-        (
+
+def _file_checks(expected: ExpectedHeader) -> list[_FileCheck]:
+    """The checks on the summary of a file, in the order in which they decide its verdict."""
+    return [
+        _FileCheck(NO_HEADER, ~F.col("has_header"), "the first line is not a header"),
+        _FileCheck("no_trailer", ~F.col("has_trailer"), "the last line is not a trailer"),
+        _FileCheck(
             "bad_header",
-            f"layout_version != {quote(expected.layout_version)}",
+            F.col("layout_version") != expected.layout_version,
             f"the layout version is not {expected.layout_version}",
         ),
-        (
+        _FileCheck(
             "bad_header",
-            f"recipient != {quote(expected.recipient)}",
+            F.col("recipient") != expected.recipient,
             f"the recipient is not {expected.recipient}",
         ),
-        ("bad_header", "has_header AND generated_on IS NULL", "the header has no real date"),
-        ("no_details", "details = 0", "the file has no details"),
+        _FileCheck(
+            "bad_header",
+            F.col("has_header") & F.isnull("generated_on"),
+            "the header has no real date",
+        ),
+        _FileCheck("no_details", F.col("details") == 0, "the file has no details"),
     ]
-    verdicts = " ".join(f"WHEN {test} THEN '{verdict}'" for verdict, test, _ in problems)
-    messages = ", ".join(
-        f"IF({test}, {quote(f'{verdict}: {text}')}, NULL)" for verdict, test, text in problems
+
+
+def _first_failure(checks: list[_FileCheck]) -> Column:
+    return F.coalesce(*(F.when(check.fails, check.verdict) for check in checks))
+
+
+def _faults_by_file(lines: DataFrame) -> DataFrame:
+    """Per file with bad details: their number, and the name and a message for each field."""
+    demands = ", ".join(
+        f"'{field.name}', {sql_literal(field.rule.description)}" for field in layout.CHECKED_FIELDS
     )
-    summaries = records.summarize_files(lines)
-    return summaries.join(faults, "file_name", "left").selectExpr(
-        *summaries.columns,
-        f"CASE {verdicts} WHEN bad_details > 0 THEN 'bad_fields' ELSE '{OK}' END AS verdict",
-        "coalesce(bad_details, 0) AS bad_details",
-        "bad_fields",
-        f"nullif(concat_ws('\\n', {messages}, field_messages), '') AS error_text",
+    message = F.format_string(
+        '%s: must be %s; broken by %d details, first on line %d with "%s"',
+        "field_name",
+        F.expr(f"map({demands})[field_name]"),
+        "bad_details",
+        "first_line_no",
+        "first_value",
+    )
+    # The lists have at most one item for each field of the layout.
+    return (
+        _faults_by_field(lines)
+        .groupBy("file_name")
+        .agg(
+            F.sum("first_faults").alias("bad_details"),
+            F.sort_array(F.collect_list("field_name")).alias("bad_fields"),
+            F.sort_array(F.collect_list(message)).alias("field_messages"),
+        )
     )
 
 
-def accepted_files(lines: DataFrame, expected: ExpectedHeader = ExpectedHeader()) -> DataFrame:
-    """The name and header date of every file whose verdict is ok."""
-    screened = screen_files(lines, expected)
-    return screened.where(f"verdict = '{OK}'").select("file_name", "generated_on")
+def screen_files(lines: DataFrame, expected: ExpectedHeader = OUR_HEADER) -> DataFrame:
+    """The summary of each file with its verdict and everything that is wrong with it.
 
+    The verdict is the first that applies of no_header, no_trailer, bad_header, no_details,
+    bad_fields and ok. bad_fields is an array of names; error_text has one message per line.
+    """
+    checks = _file_checks(expected)
+    by_fields = F.when(F.isnull("bad_fields"), OK).otherwise("bad_fields")
+    messages = [F.when(check.fails, f"{check.verdict}: {check.message}") for check in checks]
+    return (
+        records.summarize_files(lines)
+        .join(_faults_by_file(lines), "file_name", "left")
+        .withColumns(
+            {
+                "verdict": F.coalesce(_first_failure(checks), by_fields),
+                "bad_details": F.coalesce("bad_details", F.lit(0)),
+                "error_text": F.nullif(F.concat_ws("\n", *messages, "field_messages"), F.lit("")),
+            }
+        )
+        .drop("field_messages")
+    )
 
-def typed_details(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The details of the accepted `files` in warehouse form, with the columns of `files`.
 
-    An accepted file has a header and a trailer, so all of its CV lines are details.
+def accepted_files(lines: DataFrame, expected: ExpectedHeader = OUR_HEADER) -> DataFrame:
+    """The name and header date of every file whose verdict is ok.
+
+    Such a file has a header and a trailer, so all of its CV lines are details.
     """
-    accepted = lookup(lines.where(IS_CV), files, ["file_name"], spread_by=["line_no"])
-    return records.to_warehouse_form(require_layout(records.parse_fields(accepted)))
+    with_bad_lines = _each_fault(lines).select("file_name").distinct()
+    return (
+        records.summarize_files(lines)
+        .where(_first_failure(_file_checks(expected)).isNull())
+        .join(with_bad_lines.withColumn("is_bad", F.lit(True)), "file_name", "left")
+        .where(F.isnull("is_bad"))
+        .select("file_name", "generated_on")
+    )
+
+
+def _typed(details: DataFrame) -> DataFrame:
+    return fields.to_warehouse_form(require_layout(fields.parse_fields(details)))
+
+
+def typed_details(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The details of the accepted `files` in warehouse form, with the columns of `files`."""
+    details = lines.where(is_record(layout.DETAIL))
+    return _typed(lookup(details, files, ["file_name"], spread_by=["line_no"], key_source=lines))
 
 
 def clean_details(lines: DataFrame, violations: DataFrame) -> DataFrame:
@@ -212,19 +230,18 @@ def clean_details(lines: DataFrame, violations: DataFrame) -> DataFrame:
         spread_by=["line_no"],
         key_source=lines,
     )
-    return records.to_warehouse_form(require_layout(records.parse_fields(clean)))
+    return _typed(clean)
 
 
-def sightings(lines: DataFrame, files: DataFrame, names: list[str]) -> DataFrame:
+def field_combinations(lines: DataFrame, files: DataFrame, names: list[str]) -> DataFrame:
     """Each combination of the named fields in each of the accepted `files`, in warehouse form.
 
     Comes with the columns of `files`, its number of `details` and the line_no of the first.
     Lines are combined before they meet `files`, so the text is never shuffled.
     """
-    texts = {name: records.field_value(FIELDS[name]) for name in names}
     combinations = (
-        lines.where(IS_CV)
-        .groupBy("file_name", *named(**texts))
-        .agg(*named(details="count(*)", line_no="min(line_no)"))
+        fields.parse_fields(lines.where(is_record(layout.DETAIL)), names)
+        .groupBy("file_name", *names)
+        .agg(F.count("*").alias("details"), F.min("line_no").alias("line_no"))
     )
-    return records.to_warehouse_form(combinations.join(files, "file_name"))
+    return fields.to_warehouse_form(combinations.join(files, "file_name"))

@@ -1,59 +1,21 @@
 """Audits of the warehouse, and its export for reporting tools."""
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
-
-from settlebook.operators import audits
-from settlebook.sources.scratch import materialize, write_output
-from settlebook.sources.tables import Tables
-
-log = logging.getLogger(__name__)
-
-
-def profile_warehouse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, nulls, distinct values and text lengths of every column of the star schema.
-
-    A warning is logged for each required column that has nulls.
-    """
-    profile = materialize(audits.profile_columns(Tables(spark, data_dir)))
-    # There is at most one row for each column of the schema.
-    for column in audits.forbidden_nulls(profile).collect():
-        log.warning(
-            "%s.%s is required but has %d nulls",
-            column.table_name,
-            column.column_name,
-            column.null_count,
-        )
-    return profile
-
-
-def audit_check_constraints(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
-) -> DataFrame:
-    """How many rows violate each value and length check. Their keys are written as `violations`."""
-    tables = Tables(spark, data_dir)
-    violations = write_output(audits.check_violations(tables), output_dir, "violations")
-    return audits.check_summary(tables, violations)
-
-
-def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stores, products, brands and files that entries refer to but the warehouse lacks."""
-    return audits.broken_references(Tables(spark, data_dir))
-
-
-def audit_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether keys are unique, and how many files and entries were loaded more than once."""
-    return audits.key_uniqueness(Tables(spark, data_dir))
-
-
-def entry_amount_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entries whose gross, fee and net amounts do not add up, with the difference."""
-    return audits.amount_differences(Tables(spark, data_dir)["settlement_entries"])
-
-
-def export_star_entries(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
-) -> DataFrame:
-    """Every entry joined to its dimensions and source file, written as `star_entries`."""
-    return write_output(audits.star_entries(Tables(spark, data_dir)), output_dir, "star_entries")
+from settlebook.plans.audits.jobs import (
+    audit_check_constraints,
+    audit_duplicate_keys,
+    audit_foreign_keys,
+    audit_stray_entries,
+    entry_amount_check,
+    export_star_entries,
+    profile_warehouse_columns,
+)
+
+__all__ = [
+    "audit_check_constraints",
+    "audit_duplicate_keys",
+    "audit_foreign_keys",
+    "audit_stray_entries",
+    "entry_amount_check",
+    "export_star_entries",
+    "profile_warehouse_columns",
+]

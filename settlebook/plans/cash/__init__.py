@@ -1,104 +1,31 @@
-"""Following the money: from till to acquirer, from forecast to settlement, and into the bank."""
-
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
-
-from settlebook import defaults
-from settlebook.operators import bank, receipts, receivables
-from settlebook.sources.scratch import materialize, write_output
-from settlebook.sources.tables import Tables
-
-ENTRIES = "settlement_entries"
-
-
-def _with_alerts(result: DataFrame, condition: str, output_dir: str | None, name: str) -> DataFrame:
-    """Compute `result` once, write the rows that need attention, and return all of it."""
-    result = materialize(result)
-    write_output(result.where(condition), output_dir, name)
-    return result
-
-
-def forecast_vs_settlement(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    as_of: date = defaults.CLOSING_DATE,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """What the acquirer said it would pay for each receivable, against what it settled.
-
-    Overdue, late and differing receivables are written as `settlement_alerts`.
-    """
-    states = receivables.match_states(Tables(spark, data_dir)[ENTRIES], as_of)
-    is_alert = f"match_state IN {receivables.ALERT_STATES}"
-    return _with_alerts(states, is_alert, output_dir, "settlement_alerts")
-
-
-def receivables_aging(
-    spark: SparkSession, data_dir: str, *, as_of: date = defaults.CLOSING_DATE
-) -> DataFrame:
-    """The money that the acquirer still owes each store, by how long it is overdue."""
-    return receivables.aging(Tables(spark, data_dir)[ENTRIES], as_of)
-
-
-def expected_cash_calendar(
-    spark: SparkSession, data_dir: str, *, as_of: date = defaults.CLOSING_DATE
-) -> DataFrame:
-    """The money that each store can still expect, day by day and cumulated."""
-    return receivables.cash_calendar(Tables(spark, data_dir)[ENTRIES], as_of)
-
-
-def installment_plan_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Installment sales with missing installments, or whose installments do not add up."""
-    return receivables.faulty_plans(Tables(spark, data_dir)[ENTRIES])
-
-
-def early_settlement_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The effective monthly interest that each store pays for being settled early."""
-    return receivables.early_settlement_rates(Tables(spark, data_dir)[ENTRIES])
-
-
-def reconcile_receipts(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
-) -> DataFrame:
-    """The stores' own card sales against the acquirer's, by transaction number.
-
-    Whatever does not match is written as `receipt_discrepancies`.
-    """
-    tables = Tables(spark, data_dir)
-    compared = receipts.reconcile_by_nsu(tables["till_receipts"], tables[ENTRIES])
-    return _with_alerts(compared, "match_state != 'matched'", output_dir, "receipt_discrepancies")
-
-
-def match_receipts_without_nsu(
-    spark: SparkSession, data_dir: str, *, max_seconds: int = 300
-) -> DataFrame:
-    """Link receipts that lack a transaction number to the acquirer's records, by code or time."""
-    tables = Tables(spark, data_dir)
-    return receipts.match_without_nsu(tables["till_receipts"], tables[ENTRIES], max_seconds)
-
-
-def possible_double_charges(
-    spark: SparkSession, data_dir: str, *, max_seconds: int = 300
-) -> DataFrame:
-    """Cards that one store charged the same amount twice within minutes."""
-    return receipts.double_charges(Tables(spark, data_dir)[ENTRIES], max_seconds)
-
-
-def reconcile_bank_credits(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
-) -> DataFrame:
-    """What was settled against what reached each bank account, day by day.
-
-    The days on which the two differ are written as `bank_alerts`.
-    """
-    tables = Tables(spark, data_dir)
-    balances = bank.daily_balances(tables[ENTRIES], tables["bank_credits"])
-    return _with_alerts(balances, "difference != 0", output_dir, "bank_alerts")
-
-
-def explain_bank_credits(spark: SparkSession, data_dir: str, *, max_days_late: int = 5) -> DataFrame:
-    """Which settlements each bank credit paid, even if split, short or late, and what is left."""
-    tables = Tables(spark, data_dir)
-    return bank.explain_credits(tables[ENTRIES], tables["bank_credits"], max_days_late)
+"""Receivables, and their reconciliation with tills and bank statements."""
+
+from settlebook.plans.cash.jobs import (
+    days_to_cash,
+    early_settlement_rate,
+    expected_cash_calendar,
+    explain_bank_credits,
+    forecast_vs_settlement,
+    installment_plan_check,
+    match_receipts_without_nsu,
+    possible_double_charges,
+    receivables_aging,
+    reconcile_bank_credits,
+    reconcile_receipts,
+    revised_receivables,
+)
+
+__all__ = [
+    "days_to_cash",
+    "early_settlement_rate",
+    "expected_cash_calendar",
+    "explain_bank_credits",
+    "forecast_vs_settlement",
+    "installment_plan_check",
+    "match_receipts_without_nsu",
+    "possible_double_charges",
+    "receivables_aging",
+    "reconcile_bank_credits",
+    "reconcile_receipts",
+    "revised_receivables",
+]

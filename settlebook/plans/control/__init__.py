@@ -1,78 +1,19 @@
-"""Which files exist, which are loaded, and how the loads are going.
-
-Jobs that take `archive_dir` list that folder, and otherwise read the table file_listing.
-"""
-
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
-
-from settlebook.operators import control
-from settlebook.sources.extract_files import list_places
-from settlebook.sources.scratch import materialize, write_output
-from settlebook.sources.tables import Tables
-
-log = logging.getLogger(__name__)
-
-
-def _listing(
-    spark: SparkSession, data_dir: str, archive_dir: str | None, landing_dir: str | None = None
-) -> DataFrame:
-    if archive_dir is None:
-        return Tables(spark, data_dir)["file_listing"]
-    return list_places(spark, archive_dir, landing_dir)
-
-
-def report_inventory(listing: DataFrame, file_log: DataFrame, output_dir: str | None) -> DataFrame:
-    """Decide on every extract, log the counts, and write loaded files that the archive lacks."""
-    decisions = materialize(control.reconcile_inventory(listing, file_log))
-    counts = control.inventory_counts(decisions).first()
-    log.info("%d extracts seen, %d to process, %d out of sync, %d lost", *counts)
-    missing = decisions.where(f"decision IN {control.OUT_OF_SYNC, control.LOST}")
-    write_output(missing, output_dir, "out_of_sync")
-    return decisions
-
-
-def reconcile_file_inventory(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    archive_dir: str | None = None,
-    landing_dir: str | None = None,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Compare landing area, archive and control table, to decide which extracts to process.
-
-    If the landing area cannot be listed, the job goes on with the archive alone.
-    """
-    listing = _listing(spark, data_dir, archive_dir, landing_dir)
-    return report_inventory(listing, Tables(spark, data_dir)["file_log"], output_dir)
-
-
-def current_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status and error of every file's latest attempt, and whether it is loaded."""
-    return control.current_status(Tables(spark, data_dir)["file_log"])
-
-
-def archive_file_inventory(
-    spark: SparkSession, data_dir: str, *, archive_dir: str | None = None
-) -> DataFrame:
-    """The files in the archive, checked against the naming pattern of extracts."""
-    return control.archive_inventory(_listing(spark, data_dir, archive_dir))
-
-
-def missing_file_sequences(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    archive_dir: str | None = None,
-    landing_dir: str | None = None,
-) -> DataFrame:
-    """Extracts that never arrived, found from the gaps in each feed's numbering."""
-    listing = _listing(spark, data_dir, archive_dir, landing_dir)
-    return control.sequence_gaps(listing, Tables(spark, data_dir)["file_log"])
-
-
-def load_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily health of the loads: attempts, failures, the week's failure rate and the top error."""
-    return control.load_quality(Tables(spark, data_dir)["file_log"])
+"""The inventory of extract files and the health of their loads."""
+
+from settlebook.plans.control.jobs import (
+    archive_file_inventory,
+    current_file_status,
+    load_quality_monitor,
+    missing_file_sequences,
+    reconcile_file_inventory,
+    stored_file_totals,
+)
+
+__all__ = [
+    "archive_file_inventory",
+    "current_file_status",
+    "load_quality_monitor",
+    "missing_file_sequences",
+    "reconcile_file_inventory",
+    "stored_file_totals",
+]

@@ -1,25 +1,28 @@
-"""The DuckDB SQL that states what each job returns, for tests to compare the jobs with.
+"""The DuckDB SQL that states what a job returns, for tests to compare the job with.
 
 Each statement lies beside its job as `<job>.sql` and expects the tables as views of their
-names. It may name the relations that terms.sql defines, such as `sales` or `details`.
+names. It may name the relations that terms.sql defines, such as `sales` or `verdicts`.
 """
 
+import inspect
 import re
+from collections.abc import Callable
 from pathlib import Path
 
-PLANS = Path(__file__).parent
-_TERMS = PLANS / "terms.sql"
+_TERMS = Path(__file__).with_name("terms.sql")
 
 
-def statements(root: Path = PLANS) -> dict[str, str]:
-    """The complete statement of every job that has one in a sub-folder of `root`, by job name."""
-    return {path.stem: _with_terms(path.read_text("utf-8")) for path in sorted(root.glob("*/*.sql"))}
+def statement_file(job: Callable) -> Path:
+    """Where the statement of a job lies, if it has one."""
+    return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
 
 
-def _with_terms(statement: str) -> str:
-    """Put the terms that a statement needs, directly or through other terms, in front of it."""
+def statement_of(job: Callable) -> str:
+    """The statement of a job, preceded by the terms that it needs directly or through others."""
+    statement = statement_file(job).read_text("utf-8")
+    _heading, *terms = _TERMS.read_text("utf-8").strip().split("\n\n")
     needed: list[str] = []
-    for term in reversed(_TERMS.read_text("utf-8").strip().split("\n\n")[1:]):
+    for term in reversed(terms):
         name = re.search(r"^(\w+) AS \(", term, re.MULTILINE)[1]
         if re.search(rf"\b(FROM|JOIN) {name}\b", "\n".join([statement, *needed])):
             needed.insert(0, term)

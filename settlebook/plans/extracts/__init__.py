@@ -1,82 +1,29 @@
-"""Looking into extract files without loading them.
-
-`source_dir` is a folder of raw extract files, or a data folder with the table extract_lines.
-"""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from settlebook import defaults
-from settlebook.operators import deliveries, records, validation
-from settlebook.operators.validation import ExpectedHeader
-from settlebook.sources.scratch import materialize, write_output
-from settlebook.sources.tables import read_lines
-
-
-def read_extract_details(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every detail of every file, cut into its 49 fields before any validation."""
-    return records.parse_details(read_lines(spark, source_dir))
-
-
-def read_extract_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The header and trailer of each file in one row, with its numbers of lines and details."""
-    return records.summarize_files(read_lines(spark, source_dir)).select(
-        *("file_name", "layout_version", "generated_on", "generated_time", "movement_id"),
-        *("acquirer", "sender", "recipient", "processing_type", "total_records"),
-        *("line_count", "details"),
-    )
-
-
-def preview_extract_details(spark: SparkSession, source_dir: str, *, count: int = 5) -> DataFrame:
-    """The main fields of the first few details of each file, for a quick look."""
-    fields = ["store_id", "txn_nsu", "txn_date", "product", "gross_amt"]
-    return records.first_details(read_lines(spark, source_dir), count, fields)
-
-
-def check_extract_files(
-    spark: SparkSession,
-    source_dir: str,
-    *,
-    layout_version: str = defaults.LAYOUT_VERSION,
-    recipient: str = defaults.RECIPIENT,
-) -> DataFrame:
-    """The verdict that a load would give each file, and the fields that are to blame."""
-    expected = ExpectedHeader(layout_version, recipient)
-    return validation.screen_files(read_lines(spark, source_dir), expected).selectExpr(
-        "file_name", "verdict", "details", "bad_details", "array_join(bad_fields, '\\n') AS bad_fields"
-    )
-
-
-def validate_extract_fields(
-    spark: SparkSession, source_dir: str, *, output_dir: str | None = None
-) -> DataFrame:
-    """Every field rule that each file breaks, how often, and where first.
-
-    The typed details of the files that break none are written as `clean_details`.
-    """
-    lines = read_lines(spark, source_dir)
-    violations = materialize(validation.field_violations(lines))
-    write_output(validation.clean_details(lines, violations), output_dir, "clean_details")
-    return violations
-
-
-def invalid_code_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The unknown codes in each file with their line numbers, to take up with the acquirer."""
-    return validation.invalid_codes(read_lines(spark, source_dir))
-
-
-def quarantine_bad_records(
-    spark: SparkSession, source_dir: str, *, output_dir: str | None = None
-) -> DataFrame:
-    """The details that break a rule, written with their reasons as `quarantine` for repair."""
-    bad_records = validation.bad_records(read_lines(spark, source_dir))
-    return write_output(bad_records, output_dir, "quarantine")
-
-
-def reconcile_control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whether each file holds the lines, details and money that its trailers announce."""
-    return deliveries.control_totals(read_lines(spark, source_dir))
-
-
-def duplicate_extract_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Extracts that were delivered again under another name, and would be loaded twice."""
-    return deliveries.duplicate_files(read_lines(spark, source_dir))
+"""Reading and checking extract files without loading them."""
+
+from settlebook.plans.extracts.jobs import (
+    check_extract_files,
+    check_record_numbers,
+    duplicate_extract_files,
+    invalid_code_report,
+    preview_extract_details,
+    quarantine_bad_records,
+    read_extract_details,
+    read_extract_summaries,
+    reconcile_control_totals,
+    reconcile_lot_totals,
+    validate_extract_fields,
+)
+
+__all__ = [
+    "check_extract_files",
+    "check_record_numbers",
+    "duplicate_extract_files",
+    "invalid_code_report",
+    "preview_extract_details",
+    "quarantine_bad_records",
+    "read_extract_details",
+    "read_extract_summaries",
+    "reconcile_control_totals",
+    "reconcile_lot_totals",
+    "validate_extract_fields",
+]

@@ -1,86 +1,43 @@
-"""What accepting cards costs: reports on the merchant discount rate (MDR)."""
-
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from settlebook import defaults
-from settlebook.operators import fees
-from settlebook.sources.tables import Tables
-
-ENTRIES = "settlement_entries"
-
-
-def _dearest_first(products: DataFrame) -> DataFrame:
-    return products.orderBy(F.desc("fee_total"), "product")
-
-
-def mdr_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main report: the acquirer's fee per card product, in money and percent."""
-    tables = Tables(spark, data_dir)
-    return _dearest_first(fees.by_product(tables[ENTRIES], tables["dim_product"]))
-
-
-def mdr_by_product_for_month(
-    spark: SparkSession, data_dir: str, *, month: date = defaults.CLOSING_MONTH
-) -> DataFrame:
-    """The fee per card product for the sales of one month, given by its first day."""
-    tables = Tables(spark, data_dir)
-    entries = fees.in_month(tables[ENTRIES], month)
-    return _dearest_first(fees.by_product(entries, tables["dim_product"]))
-
-
-def mdr_last_30_days(
-    spark: SparkSession, data_dir: str, *, as_of: date = defaults.CLOSING_DATE
-) -> DataFrame:
-    """The current fee level per product and installment kind: from 30 days before `as_of` on."""
-    tables = Tables(spark, data_dir)
-    return fees.recent(tables[ENTRIES], tables["dim_product"], as_of, days=30)
-
-
-def mdr_by_brand_and_payment_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the fee varies by brand, credit or debit, capture mode and installments."""
-    tables = Tables(spark, data_dir)
-    return fees.by_brand_and_payment_form(tables[ENTRIES], tables["dim_payment"])
-
-
-def mdr_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly fee statement of every store, with its payee."""
-    tables = Tables(spark, data_dir)
-    return fees.by_store(tables[ENTRIES], tables["dim_store"])
-
-
-def mdr_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seasonality of volume and fees, by year, month and weekday."""
-    tables = Tables(spark, data_dir)
-    return fees.by_calendar(tables[ENTRIES], tables["dim_date"])
-
-
-def mdr_share_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each product, and of credit and debit, in all fees: where negotiation pays."""
-    tables = Tables(spark, data_dir)
-    return fees.shares(fees.by_product(tables[ENTRIES], tables["dim_product"]))
-
-
-def top_products_by_mdr(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
-    """The products with the highest fee percentage."""
-    tables = Tables(spark, data_dir)
-    return fees.most_expensive(fees.by_product(tables[ENTRIES], tables["dim_product"]), count)
-
-
-def mdr_monthly_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's fee over time, against the month before and the year before."""
-    tables = Tables(spark, data_dir)
-    return fees.monthly_evolution(tables[ENTRIES], tables["dim_product"])
-
-
-def mdr_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fees for drill-down: overall, by month, by product within it and by installment kind."""
-    tables = Tables(spark, data_dir)
-    return fees.rollup(tables[ENTRIES], tables["dim_product"])
-
-
-def all_in_cost_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full cost per month and product: interchange, administration, rest and early payment."""
-    return fees.all_in_cost(Tables(spark, data_dir)[ENTRIES])
+"""Reports on the merchant discount rate (MDR), and the tables kept for them."""
+
+from settlebook.plans.fees.jobs import (
+    all_in_cost_breakdown,
+    fee_change_drivers,
+    mdr_by_brand_and_payment_form,
+    mdr_by_calendar,
+    mdr_by_day,
+    mdr_by_product,
+    mdr_by_product_for_month,
+    mdr_by_store,
+    mdr_by_ticket_band,
+    mdr_last_30_days,
+    mdr_monthly_evolution,
+    mdr_rollup,
+    mdr_share_by_product,
+    top_products_by_mdr,
+)
+from settlebook.plans.fees.stored import (
+    build_monthly_sales_table,
+    read_monthly_sales,
+    refresh_monthly_mdr,
+)
+
+__all__ = [
+    "all_in_cost_breakdown",
+    "build_monthly_sales_table",
+    "fee_change_drivers",
+    "mdr_by_brand_and_payment_form",
+    "mdr_by_calendar",
+    "mdr_by_day",
+    "mdr_by_product",
+    "mdr_by_product_for_month",
+    "mdr_by_store",
+    "mdr_by_ticket_band",
+    "mdr_last_30_days",
+    "mdr_monthly_evolution",
+    "mdr_rollup",
+    "mdr_share_by_product",
+    "read_monthly_sales",
+    "refresh_monthly_mdr",
+    "top_products_by_mdr",
+]

@@ -1,19 +1,22 @@
 """Tables derived from the entries and kept in a store of their own, one folder per month."""
 
-from datetime import date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from settlebook import defaults
-from settlebook.functions.terms import TXN_MONTH, named
+from settlebook.functions.dates import wall_clock
+from settlebook.functions.terms import txn_month
 from settlebook.operators import fees, sales
+from settlebook.sources.schemas import ENTRIES
 from settlebook.sources.scratch import new_folder
-from settlebook.sources.store import TableStore
+from settlebook.sources.store import TableStore, gathered
 from settlebook.sources.tables import Tables
 
 SALES, MONTHLY_MDR = "sales", "monthly_mdr"
 
-_LOADED_THROUGH = "monthly_mdr_loaded_through"
+_REPORTED_MONTHS = "monthly_mdr_months"
 
 
 def build_monthly_sales_table(
@@ -21,9 +24,8 @@ def build_monthly_sales_table(
 ) -> DataFrame:
     """Collapse the entries into the table `sales`, one row per sale. A rerun replaces it."""
     store = TableStore(spark, store_dir or new_folder(spark, SALES))
-    rows = sales.sales_table(Tables(spark, data_dir)["settlement_entries"])
-    # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
-    store.replace(SALES, rows.hint("rebalance", "txn_month"), label="txn_month")
+    rows = sales.sales_table(Tables(spark, data_dir)[ENTRIES])
+    store.replace(SALES, gathered(rows, txn_month()), label=txn_month())
     store.publish()
     return store.read(SALES)
 
@@ -45,43 +47,37 @@ def refresh_monthly_mdr(
     A store without the report first gets it as it stood before the day `first_cutoff`.
     """
     store = TableStore(spark, store_dir or new_folder(spark, MONTHLY_MDR))
-    entries = Tables(spark, data_dir)["settlement_entries"]
+    entries = Tables(spark, data_dir)[ENTRIES]
     if MONTHLY_MDR not in store:
-        start = datetime.combine(first_cutoff, time())
-        merge_new_entries(store, entries.where(f"loaded_at < TIMESTAMP_NTZ '{start}'"))
+        merge_changed_months(store, entries.where(F.col("loaded_at") < wall_clock(first_cutoff)))
     previous = store.read(MONTHLY_MDR)
-    merge_new_entries(store, entries)
+    merge_changed_months(store, entries)
     return fees.restatements(store.read(MONTHLY_MDR), previous)
 
 
-def merge_new_entries(store: TableStore, entries: DataFrame) -> None:
-    """Recompute the months of the report that have entries loaded since it was last published.
+def merge_changed_months(store: TableStore, entries: DataFrame) -> None:
+    """Recompute the months of the report that gained or lost entries since it was published.
 
     A late entry may repeat a sale that is already counted, so its month is built again from all
-    entries rather than added to. Other months are neither computed nor written. Withdrawing a
-    file leaves no new entry behind; build the report in a new store after that.
+    entries rather than added to. Other months are neither computed nor written.
     """
-    loaded_through = store.notes.get(_LOADED_THROUGH)
-    new_entries = entries
-    if loaded_through:
-        new_entries = entries.where(f"loaded_at > TIMESTAMP_NTZ '{loaded_through}'")
-    newest = {
-        row.month: row.newest
-        for row in new_entries.groupBy(*named(month=f"CAST({TXN_MONTH} AS STRING)"))
-        .agg(*named(newest="CAST(max(loaded_at) AS STRING)"))
-        .collect()
-    }
-    if not newest and MONTHLY_MDR in store:
+    before, now = store.notes.get(_REPORTED_MONTHS, {}), _month_stamps(entries)
+    changed = sorted(month for month in before | now if before.get(month) != now.get(month))
+    if not changed and MONTHLY_MDR in store:
         return
-    touched = entries.where(_in_months(newest))
-    store.replace(MONTHLY_MDR, fees.monthly_report(touched), label="txn_month", only=newest)
-    store.notes[_LOADED_THROUGH] = max(newest.values(), default=None)
+    if changed:
+        # The plain bound lets Parquet skip older data unread.
+        earliest = F.lit(changed[0]).cast("date")
+        entries = entries.where((F.col("txn_date") >= earliest) & txn_month().isin(changed))
+    report = fees.monthly_report(entries)
+    store.replace(MONTHLY_MDR, report, label=F.col("txn_month"), only=changed)
+    store.notes[_REPORTED_MONTHS] = now
     store.publish()
 
 
-def _in_months(months: dict[str, str]) -> str:
-    """A filter on the listed months. Its date range lets Parquet skip older data unread."""
-    if not months:
-        return "FALSE"
-    listed = ", ".join(f"DATE '{month}'" for month in months)
-    return f"txn_date >= DATE '{min(months)}' AND {TXN_MONTH} IN ({listed})"
+def _month_stamps(entries: DataFrame) -> dict[str, str]:
+    """For each month, its number of entries and their last load time. Reads just two columns."""
+    stamps = entries.groupBy(txn_month().alias("month")).agg(
+        F.concat_ws(" up to ", F.count("*"), F.max("loaded_at")).alias("stamp")
+    )
+    return dict(stamps.select(F.col("month").cast("string"), "stamp").collect())

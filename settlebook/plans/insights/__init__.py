@@ -1,61 +1,21 @@
 """Estimates, samples and models over the entries."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
-
-from settlebook.operators import anomalies, estimates, forecast, late_risk
-from settlebook.sources.tables import Tables
-
-
-def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir)["settlement_entries"]
-
-
-def approx_distinct_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different cards pay at each store, per month and over all time."""
-    return estimates.distinct_cards(_entries(spark, data_dir))
-
-
-def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of sale amounts and fee percentages per product and installment kind."""
-    return estimates.ticket_quantiles(_entries(spark, data_dir))
-
-
-def approx_busiest_stores(spark: SparkSession, data_dir: str, *, min_share: float = 0.01) -> DataFrame:
-    """Find the stores that account for a large share of each month's entries."""
-    return estimates.busiest_stores(_entries(spark, data_dir), min_share)
-
-
-def audit_sample(
-    spark: SparkSession, data_dir: str, *, per_stratum: int = 20, seed: int = 0
-) -> DataFrame:
-    """Draw a repeatable random sample of every month and product, to check fees by hand."""
-    return estimates.stratified_sample(_entries(spark, data_dir), per_stratum, seed)
-
-
-def forecast_daily_fees(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    last_known: date = date(2024, 10, 31),
-    last_forecast: date = date(2024, 12, 28),
-) -> DataFrame:
-    """Forecast each product's daily fees, by default through the year-end peak."""
-    return forecast.daily_fee_forecast(_entries(spark, data_dir), last_known, last_forecast)
-
-
-def late_settlement_risk(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    first_scored: date = date(2024, 7, 1),
-    last_scored: date = date(2024, 11, 30),
-) -> DataFrame:
-    """Learn which receivables the acquirer tends to pay late, and score those due later."""
-    return late_risk.late_probabilities(_entries(spark, data_dir), first_scored, last_scored)
-
-
-def unusual_fee_alerts(spark: SparkSession, data_dir: str, *, threshold: float = 3.5) -> DataFrame:
-    """Flag the sales and days that depart from each store's normal fees and volume."""
-    return anomalies.unusual_fees(_entries(spark, data_dir), threshold)
+from settlebook.plans.insights.jobs import (
+    approx_busiest_stores,
+    approx_distinct_cards,
+    approx_ticket_quantiles,
+    audit_sample,
+    forecast_daily_fees,
+    late_settlement_risk,
+    unusual_fee_alerts,
+)
+
+__all__ = [
+    "approx_busiest_stores",
+    "approx_distinct_cards",
+    "approx_ticket_quantiles",
+    "audit_sample",
+    "forecast_daily_fees",
+    "late_settlement_risk",
+    "unusual_fee_alerts",
+]

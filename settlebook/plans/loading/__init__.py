@@ -1,200 +1,33 @@
-"""Jobs that change the star schema: loading, reloading and withdrawing extract files.
-
-Every job publishes whole batches of files, so it can be stopped at any point and started again.
-Loading jobs return one row per file that they tried, with its status, its reason for failing,
-the entries and fees of earlier attempts that were removed, and the entries now stored.
-"""
-
-import logging
-from collections.abc import Collection, Iterator
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
-
-from settlebook import defaults
-from settlebook.functions.terms import FAILED, INTERRUPTED, LOADED, named
-from settlebook.functions.text import quote
-from settlebook.operators import control
-from settlebook.operators.validation import ExpectedHeader
-from settlebook.plans.control import report_inventory
-from settlebook.plans.loading.batch import (
-    ENTRIES,
-    FILE_LOG,
-    OUTCOME_SCHEMA,
-    Earlier,
-    load_batch,
-    remove_attempts,
-    remove_entries,
+"""Loading extract files into the star schema, and keeping it in order."""
+
+from settlebook.plans.loading.jobs import (
+    daily_run,
+    entries_by_file,
+    load_and_report,
+    load_folder,
+    reload_files,
+    resume_loads,
+    withdraw_files,
+)
+from settlebook.plans.loading.maintenance import (
+    compact_warehouse,
+    store_attribute_conflicts,
+    upsert_dim_date,
+    upsert_dim_store,
+    upsert_product_and_payment_dims,
 )
-from settlebook.sources.extract_files import list_folder, list_places, read_extract_lines
-from settlebook.sources.scratch import materialize, scratch_tables
-from settlebook.sources.store import TableStore, empty_table
-from settlebook.sources.tables import Tables, open_warehouse
-
-log = logging.getLogger(__name__)
-
-# Spark is told which files to open by name, so this bounds the names held outside executors.
-FILES_PER_BATCH = 50_000
-
-
-def load_folder(
-    spark: SparkSession,
-    input_dir: str,
-    warehouse_dir: str,
-    *,
-    layout_version: str = defaults.LAYOUT_VERSION,
-    recipient: str = defaults.RECIPIENT,
-    files_per_batch: int = FILES_PER_BATCH,
-) -> DataFrame:
-    """Load every file of a folder, whatever its name, that has not been loaded or rejected yet.
-
-    The warehouse is created if it does not exist. Running the job again changes nothing.
-    """
-    warehouse = open_warehouse(spark, warehouse_dir)
-    settled = control.names_with_status(warehouse.read(FILE_LOG), LOADED, FAILED)
-    files = list_folder(spark, input_dir).join(settled, "file_name", "left_anti")
-    expected = ExpectedHeader(layout_version, recipient)
-    return _load_named(warehouse, input_dir, files, expected, files_per_batch)
-
-
-def daily_run(
-    spark: SparkSession,
-    archive_dir: str,
-    warehouse_dir: str,
-    *,
-    landing_dir: str | None = None,
-    listing: DataFrame | None = None,
-    output_dir: str | None = None,
-    layout_version: str = defaults.LAYOUT_VERSION,
-    recipient: str = defaults.RECIPIENT,
-    files_per_batch: int = FILES_PER_BATCH,
-) -> DataFrame:
-    """Load the archive's new and failed extracts, and report loaded ones that it lacks.
-
-    The inventory comes from listing the folders, or from `listing` (rows of file_listing) where
-    the acquirer's outbox is listed by other means. An extract that has not reached the archive
-    yet gets the status `skipped`. Files missing from the archive are written as `out_of_sync`.
-    """
-    warehouse = open_warehouse(spark, warehouse_dir)
-    if listing is None:
-        listing = list_places(spark, archive_dir, landing_dir)
-    decisions = report_inventory(listing, warehouse.read(FILE_LOG), output_dir)
-    pending = decisions.where(f"decision = '{control.PROCESS}'")
-    expected = ExpectedHeader(layout_version, recipient)
-    tried = _load_named(warehouse, archive_dir, pending.where("in_archive"), expected, files_per_batch)
-    skipped = pending.where("NOT in_archive").selectExpr("file_name", "'skipped' AS status")
-    return tried.unionByName(skipped, allowMissingColumns=True).fillna(0)
-
-
-def reload_files(
-    spark: SparkSession,
-    input_dir: str,
-    warehouse_dir: str,
-    *,
-    layout_version: str = defaults.LAYOUT_VERSION,
-    recipient: str = defaults.RECIPIENT,
-    files_per_batch: int = FILES_PER_BATCH,
-) -> DataFrame:
-    """Replace loaded files by their re-issued versions in `input_dir`.
-
-    The old entries and control rows go even if the new version is rejected, since the acquirer
-    has disowned them. Files of the folder that are not loaded are left to the other jobs.
-    """
-    warehouse = open_warehouse(spark, warehouse_dir)
-    loaded = control.names_with_status(warehouse.read(FILE_LOG), LOADED)
-    files = list_folder(spark, input_dir).join(loaded, "file_name", "left_semi")
-    expected = ExpectedHeader(layout_version, recipient)
-    return _load_named(
-        warehouse, input_dir, files, expected, files_per_batch, Earlier.DROP_ENTRIES_AND_LOG
-    )
-
-
-def resume_loads(
-    spark: SparkSession,
-    input_dir: str,
-    warehouse_dir: str,
-    *,
-    layout_version: str = defaults.LAYOUT_VERSION,
-    recipient: str = defaults.RECIPIENT,
-    files_per_batch: int = FILES_PER_BATCH,
-) -> DataFrame:
-    """Clear what interrupted loads left behind, and load those files again from `input_dir`.
-
-    This library's own loads leave nothing behind; tables taken over from another loader may.
-    """
-    warehouse = open_warehouse(spark, warehouse_dir)
-    files = control.names_with_status(warehouse.read(FILE_LOG), INTERRUPTED)
-    expected = ExpectedHeader(layout_version, recipient)
-    return _load_named(warehouse, input_dir, files, expected, files_per_batch, Earlier.DROP_ENTRIES)
-
-
-def withdraw_files(
-    spark: SparkSession, warehouse_dir: str, file_names: Collection[str] | DataFrame
-) -> DataFrame:
-    """Remove the named files' entries and control rows together. An unknown name is no error.
-
-    Returns per name what was removed, and the rows that the two tables have left.
-    """
-    if not isinstance(file_names, DataFrame):
-        file_names = spark.createDataFrame([(name,) for name in file_names], "file_name STRING")
-    files = materialize(file_names.select("file_name").distinct())
-    warehouse = open_warehouse(spark, warehouse_dir)
-    attempts = warehouse.read(FILE_LOG).join(files, "file_name", "left_semi")
-    removed = remove_entries(warehouse, attempts, materialize)
-    remove_attempts(warehouse, files)
-    warehouse.publish()
-    return (
-        files.join(attempts.groupBy("file_name").count(), "file_name", "left")
-        .join(removed, "file_name", "left")
-        .select(
-            "file_name",
-            *named(
-                found="count IS NOT NULL",
-                attempts_deleted="coalesce(count, 0)",
-                entries_deleted="coalesce(entries_removed, 0)",
-                attempts_left=f"{warehouse.read(FILE_LOG).count()}L",
-                entries_left=f"{warehouse.read(ENTRIES).count()}L",
-            ),
-        )
-    )
-
-
-def entries_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored entries, each with the name of the file that it came from."""
-    tables = Tables(spark, data_dir)
-    return control.with_file_names(tables[ENTRIES], tables[FILE_LOG])
-
-
-def _load_named(
-    warehouse: TableStore,
-    folder: str,
-    files: DataFrame,
-    expected: ExpectedHeader,
-    files_per_batch: int,
-    earlier: Earlier = Earlier.REPLACE_IF_LOADED,
-) -> DataFrame:
-    """Load the named files of `folder` in name order, publishing after each batch."""
-    spark = warehouse.spark
-    outcomes = [empty_table(spark, OUTCOME_SCHEMA)]
-    files = materialize(files.select("file_name"))
-    for names in _name_batches(files, files_per_batch):
-        batch = files.where(f"file_name BETWEEN {quote(names[0])} AND {quote(names[-1])}")
-        with scratch_tables(spark) as keep:
-            lines = read_extract_lines(spark, folder, names, keep)
-            outcome = load_batch(
-                warehouse, batch, lines, folder=folder, expected=expected, keep=keep, earlier=earlier
-            )
-            outcomes.append(materialize(outcome))
-        warehouse.publish()
-    if not warehouse.version:
-        warehouse.publish()
-    return reduce(DataFrame.unionByName, outcomes)
-
 
-def _name_batches(files: DataFrame, size: int) -> Iterator[list[str]]:
-    remaining = files
-    while names := [row.file_name for row in remaining.orderBy("file_name").take(size)]:
-        yield names
-        if len(names) < size:
-            return
-        remaining = files.where(f"file_name > {quote(names[-1])}")
+__all__ = [
+    "compact_warehouse",
+    "daily_run",
+    "entries_by_file",
+    "load_and_report",
+    "load_folder",
+    "reload_files",
+    "resume_loads",
+    "store_attribute_conflicts",
+    "upsert_dim_date",
+    "upsert_dim_store",
+    "upsert_product_and_payment_dims",
+    "withdraw_files",
+]

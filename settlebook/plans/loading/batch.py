@@ -5,37 +5,37 @@ file's entries, its dimension rows and its control row appear together or not at
 """
 
 import logging
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from enum import Enum, auto
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from settlebook.functions.money import TOTAL, as_total, total
-from settlebook.functions.terms import FAILED, FEE, LOADED, named
-from settlebook.functions.text import quote
-from settlebook.operators import dimensions, validation
-from settlebook.operators.dimensions import STORE_FIELDS
-from settlebook.operators.joins import lookup
-from settlebook.operators.ordering import running_totals
+from settlebook.functions.dates import wall_clock
+from settlebook.functions.money import TOTAL
+from settlebook.functions.terms import FAILED, LOADED, has_status
+from settlebook.operators import control, dimensions, validation
+from settlebook.operators.sales import fee_totals
 from settlebook.operators.validation import NO_HEADER, OK, ExpectedHeader
+from settlebook.plans.loading import upkeep
 from settlebook.session import run_together
-from settlebook.sources.scratch import Keep
-from settlebook.sources.store import TableStore, distinct_labels
+from settlebook.sources.schemas import ENTRIES, FILE_LOG
+from settlebook.sources.scratch import Keep, materialize
+from settlebook.sources.store import Folders, TableStore
 
 log = logging.getLogger(__name__)
 
-ENTRIES, FILE_LOG = "settlement_entries", "file_log"
+# Bounds the file names held outside executors, and the work lost if a job is stopped.
+FILES_PER_BATCH = 50_000
 
 OUTCOME_SCHEMA = (
-    f"file_name STRING, status STRING, reason STRING, entries_removed BIGINT, fee_removed {TOTAL},"
-    f" entries BIGINT, gross_total {TOTAL}, fee_total {TOTAL}"
+    f"file_name string, status string, reason string, entries_removed bigint, fee_removed {TOTAL},"
+    f" entries bigint, gross_total {TOTAL}, fee_total {TOTAL}"
 )
 
-# Entries are kept in folders by ranges of file ids, so taking a file out rewrites one range.
-_FILE_RANGE = "file_id DIV 10000"
-# New ids are counted off in this many independent blocks of files.
-_ID_BLOCKS = 256
+_LAST_IDS = "last_ids"
 
 
 class Earlier(Enum):
@@ -46,179 +46,133 @@ class Earlier(Enum):
     DROP_ENTRIES_AND_LOG = auto()
 
 
-def load_batch(
-    warehouse: TableStore,
-    files: DataFrame,
-    lines: DataFrame,
-    *,
-    folder: str,
-    expected: ExpectedHeader,
-    keep: Keep,
-    earlier: Earlier = Earlier.REPLACE_IF_LOADED,
-) -> DataFrame:
-    """Validate the named `files`, load the sound ones and log them all.
-
-    A file that has no `lines` fails for want of a header. Returns one row per file in the form
-    of OUTCOME_SCHEMA, which can be read for as long as the tables of `keep` last.
-    """
-    history = warehouse.read(FILE_LOG).join(files, "file_name", "left_semi")
-    attempts = keep(_new_attempts(warehouse, files, lines, history, expected, keep))
-    accepted = attempts.where(f"status = '{LOADED}'")
-
-    if earlier is Earlier.REPLACE_IF_LOADED:
-        history = history.join(accepted, "file_name", "left_semi")
-    removed = remove_entries(warehouse, history, keep)
-    if earlier is Earlier.DROP_ENTRIES_AND_LOG:
-        remove_attempts(warehouse, files)
-
-    log_rows = attempts.selectExpr("*", f"{quote(f'{folder}/')} || file_name AS archive_path")
-    stores = validation.sightings(lines, accepted.select("file_name", "generated_on"), STORE_FIELDS)
-    entries, *_ = run_together(
-        warehouse.spark,
-        partial(_add_entries, warehouse, lines, accepted),
-        partial(warehouse.append, FILE_LOG, log_rows),
-        partial(extend_dimension, warehouse, "dim_store", dimensions.store_rows(stores)),
-        partial(_advance_ids, warehouse, attempts),
-    )
-    stored = entries.groupBy("file_id").agg(
-        *named(entries="count(*)", gross_total=total("gross_amt"), fee_total=total(FEE))
-    )
-    return (
-        attempts.join(removed, "file_name", "left")
-        .join(stored, "file_id", "left")
-        .selectExpr(
-            *("file_name", "status", "reason"),
-            "coalesce(entries_removed, 0) AS entries_removed",
-            f"{as_total('fee_removed')} AS fee_removed",
-            "coalesce(entries, 0) AS entries",
-            f"{as_total('gross_total')} AS gross_total",
-            f"{as_total('fee_total')} AS fee_total",
+@dataclass(frozen=True)
+class BatchLoader:
+    """Stages batches of files from `input_dir` in a warehouse."""
+
+    warehouse: TableStore
+    input_dir: str
+    expected: ExpectedHeader
+    earlier: Earlier = Earlier.REPLACE_IF_LOADED
+
+    def load(self, files: DataFrame, lines: DataFrame, keep: Keep = materialize) -> DataFrame:
+        """Validate the named `files`, load the sound ones and log them all.
+
+        A file that has no `lines` fails for want of a header. Returns one row per file in the
+        form of OUTCOME_SCHEMA, which can be read for as long as the tables of `keep` last.
+        """
+        history = control.attempts_of(self.warehouse.read(FILE_LOG), files)
+        attempts = keep(self._with_ids(self._new_attempts(files, lines, history)))
+        accepted = attempts.where(has_status(LOADED))
+        if self.earlier is Earlier.REPLACE_IF_LOADED:
+            history = control.attempts_of(self.warehouse.read(FILE_LOG), accepted)
+
+        # Each step changes tables of its own; the new entries join theirs once the old are out.
+        new_entries, removed, *_ = run_together(
+            self.warehouse.spark,
+            partial(self._write_entries, lines, accepted),
+            partial(upkeep.remove_entries, self.warehouse, history, keep),
+            partial(self._add_stores, lines, accepted),
+            partial(self._record, attempts),
         )
-    )
-
-
-def _new_attempts(
-    warehouse: TableStore,
-    files: DataFrame,
-    lines: DataFrame,
-    history: DataFrame,
-    expected: ExpectedHeader,
-    keep: Keep,
-) -> DataFrame:
-    """The control row of each file, plus its reason for failing and its range of entry ids."""
-    now = f"TIMESTAMP_NTZ '{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}'"
-    is_ok = f"verdict <=> '{OK}'"
-    no_lines = quote(f"{NO_HEADER}: the file is empty or missing")
-    screened = keep(
-        files.join(validation.screen_files(lines, expected), "file_name", "left")
-        .join(history.groupBy("file_name").agg(*named(before="max(processed_at)")), "file_name", "left")
-        .select(
-            "file_name",
-            *named(
-                generated_on=f"coalesce(generated_on, CAST({now} AS DATE))",
+        self.warehouse.attach(ENTRIES, new_entries)
+        upkeep.merge_crowded_tables(self.warehouse)
+
+        stored = self.warehouse.read_folders(ENTRIES, new_entries)
+        return (
+            attempts.select("file_id", "file_name", "status", "reason")
+            .join(removed, "file_name", "left")
+            .join(fee_totals(stored, "file_id", count_as="entries"), "file_id", "left")
+            .drop("file_id")
+            .fillna(0)
+        )
+
+    def _new_attempts(self, files: DataFrame, lines: DataFrame, history: DataFrame) -> DataFrame:
+        """The control row of each file, with its reason for failing and its need of entry ids."""
+        now = wall_clock(datetime.now(UTC))
+        verdict = F.coalesce("verdict", F.lit(NO_HEADER))
+        is_ok = verdict == OK
+        no_lines = F.when(F.isnull("verdict"), f"{NO_HEADER}: the file is empty or missing")
+        last_tries = history.groupBy("file_name").agg(F.max("processed_at").alias("last_try"))
+        return (
+            files.join(validation.screen_files(lines, self.expected), "file_name", "left")
+            .join(last_tries, "file_name", "left")
+            .select(
+                "file_name",
+                F.coalesce("generated_on", now.cast("date")).alias("generated_on"),
                 # The new attempt must be the latest even if another loader's clock ran ahead.
-                processed_at=f"greatest({now}, before)",
-                status=f"IF({is_ok}, '{LOADED}', '{FAILED}')",
-                reason=f"IF({is_ok}, NULL, coalesce(verdict, '{NO_HEADER}'))",
-                error_text=f"IF(verdict IS NULL, {no_lines}, error_text)",
-                entry_ids=f"IF({is_ok}, last_line_no, 0)",
-                block=f"pmod(xxhash64(file_name), {_ID_BLOCKS})",
-            ),
+                F.greatest(now, "last_try").alias("processed_at"),
+                F.when(is_ok, LOADED).otherwise(FAILED).alias("status"),
+                F.coalesce(no_lines, "error_text").alias("error_text"),
+                F.concat(F.lit(f"{self.input_dir}/"), "file_name").alias("archive_path"),
+                F.when(~is_ok, verdict).alias("reason"),
+                F.when(is_ok, F.col("last_line_no")).otherwise(0).alias("entry_ids"),
+            )
         )
-    )
-    last = _last_ids(warehouse)
-    counted = running_totals(screened, [], "block", ["file_name"], files="1", ids="entry_ids")
-    return counted.selectExpr(
-        *screened.drop("block").columns,
-        f"{last['file_id']} + files AS file_id",
-        f"{last['entry_id']} + ids - entry_ids AS entry_id_base",
-    )
-
-
-def _last_ids(warehouse: TableStore) -> dict[str, int]:
-    """The highest ids in use. Entries count too, as some may have lost their control row."""
-    if "last_ids" not in warehouse.notes:
-        used = warehouse.read(ENTRIES).select("file_id", "entry_id").unionByName(
-            warehouse.read(FILE_LOG).select("file_id"), allowMissingColumns=True
+
+    def _with_ids(self, attempts: DataFrame) -> DataFrame:
+        """Give each attempt its file_id, and the entry_id_base above which its entries count."""
+        last = self._last_ids()
+        # The window has one row for each file of the batch, whose size is bounded.
+        by_name = Window.orderBy("file_name")
+        ids_before = F.sum("entry_ids").over(by_name) - F.col("entry_ids")
+        return attempts.withColumns(
+            {
+                "file_id": F.count("*").over(by_name) + last["file_id"],
+                "entry_id_base": ids_before + last["entry_id"],
+            }
         )
-        highest = {column: f"greatest(max({column}), 0)" for column in used.columns}
-        warehouse.notes["last_ids"] = used.agg(*named(**highest)).first().asDict()
-    return warehouse.notes["last_ids"]
-
-
-def _advance_ids(warehouse: TableStore, attempts: DataFrame) -> None:
-    last = _last_ids(warehouse)
-    figures = attempts.agg(
-        *named(
-            file_id=f"greatest(max(file_id), {last['file_id']})",
-            entry_id=f"greatest(max(entry_id_base + entry_ids), {last['entry_id']})",
-            loaded=f"count_if(status = '{LOADED}')",
-            failed=f"count_if(status = '{FAILED}')",
+
+    def _last_ids(self) -> dict[str, int]:
+        """The highest ids in use. Entries count too, as some may have lost their control row."""
+        notes = self.warehouse.notes
+        if _LAST_IDS not in notes:
+            in_entries = self.warehouse.read(ENTRIES).select("file_id", "entry_id")
+            in_log = self.warehouse.read(FILE_LOG).select("file_id")
+            used = in_entries.unionByName(in_log, allowMissingColumns=True)
+            highest = (F.greatest(F.max(name), F.lit(0)).alias(name) for name in used.columns)
+            notes[_LAST_IDS] = used.agg(*highest).first().asDict()
+        return notes[_LAST_IDS]
+
+    def _record(self, attempts: DataFrame) -> None:
+        """Add the attempts to the control table, and move the id counters past them."""
+        if self.earlier is Earlier.DROP_ENTRIES_AND_LOG:
+            upkeep.remove_attempts(self.warehouse, attempts)
+        self.warehouse.append(FILE_LOG, attempts)
+        figures = attempts.agg(
+            F.max("file_id").alias("file_id"),
+            F.max(F.col("entry_id_base") + F.col("entry_ids")).alias("entry_id"),
+            F.count_if(has_status(LOADED)).alias("accepted"),
+            F.count_if(has_status(FAILED)).alias("rejected"),
+        ).first()
+        if figures.file_id is not None:
+            self._last_ids().update(file_id=figures.file_id, entry_id=figures.entry_id)
+        log.info("%d files accepted, %d rejected", figures.accepted, figures.rejected)
+
+    def _write_entries(self, lines: DataFrame, accepted: DataFrame) -> Folders:
+        """Write the entries of the accepted files, and add the dates and labels new in them.
+
+        An entry's id follows from its file and line, so a task that is run again repeats it.
+        """
+        files = accepted.select("file_name", "file_id", "entry_id_base", "processed_at")
+        rows = validation.typed_details(lines, files).select(
+            "*",
+            (F.col("entry_id_base") + F.col("line_no")).alias("entry_id"),
+            F.col("processed_at").alias("loaded_at"),
         )
-    ).first()
-    last.update(file_id=figures.file_id, entry_id=figures.entry_id)
-    log.info("%d files accepted, %d rejected", figures.loaded, figures.failed)
-
-
-def _add_entries(warehouse: TableStore, lines: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Write the entries of the accepted files, and the dates and labels that are new in them.
-
-    An entry's id follows from its file and line, so a task that is run again repeats it.
-    """
-    files = accepted.select("file_name", "file_id", "entry_id_base", "processed_at")
-    rows = validation.typed_details(lines, files).selectExpr(
-        "*", "entry_id_base + line_no AS entry_id", "processed_at AS loaded_at"
-    )
-    entries = warehouse.append(ENTRIES, rows, _FILE_RANGE)
-    run_together(
-        warehouse.spark,
-        partial(extend_dimension, warehouse, "dim_date", dimensions.date_rows(entries)),
-        partial(extend_dimension, warehouse, "dim_product", dimensions.product_rows(entries)),
-        partial(extend_dimension, warehouse, "dim_payment", dimensions.payment_rows(entries)),
-    )
-    return entries
-
-
-def extend_dimension(warehouse: TableStore, name: str, candidates: DataFrame) -> DataFrame:
-    """Add the candidates whose key is new, and return them. Known rows are never changed."""
-    added = warehouse.append(name, dimensions.missing_rows(candidates, warehouse.read(name)))
-    log.info("%d rows added to %s", added.count(), name)
-    return added
-
-
-def remove_entries(warehouse: TableStore, attempts: DataFrame, keep: Keep) -> DataFrame:
-    """Take out the entries that `attempts` wrote, rewriting only the folders that have any.
-
-    Returns entries_removed and fee_removed for each file name that lost entries.
-    """
-    attempts = attempts.select("file_id", "file_name")
-    ranges = distinct_labels(attempts, _FILE_RANGE)
-    doomed = (
-        warehouse.read(ENTRIES, ranges)
-        .groupBy("file_id")
-        .agg(*named(entries="count(*)", fee=f"sum({FEE})"))
-        .join(attempts, "file_id")
-    )
-    if ranges:
-        doomed = keep(doomed)
-        ranges = distinct_labels(doomed, _FILE_RANGE)
-    if ranges:
-        remaining = lookup(
-            warehouse.read(ENTRIES, ranges),
-            doomed.select("file_id"),
-            ["file_id"],
-            "left_anti",
-            spread_by=["entry_id"],
+        written = self.warehouse.write(ENTRIES, rows, upkeep.file_range())
+        entries = self.warehouse.read_folders(ENTRIES, written)
+        extend = partial(upkeep.extend_dimension, self.warehouse)
+        run_together(
+            self.warehouse.spark,
+            partial(extend, "dim_date", dimensions.date_rows(entries)),
+            partial(extend, "dim_product", dimensions.product_rows(entries)),
+            partial(extend, "dim_payment", dimensions.payment_rows(entries)),
         )
-        warehouse.replace(ENTRIES, remaining, _FILE_RANGE, only=ranges)
-    return doomed.groupBy("file_name").agg(
-        *named(entries_removed="sum(entries)", fee_removed=total("fee"))
-    )
-
-
-def remove_attempts(warehouse: TableStore, files: DataFrame) -> None:
-    """Take all attempts of the named files out of the control table."""
-    remaining = lookup(
-        warehouse.read(FILE_LOG), files, ["file_name"], "left_anti", spread_by=["file_id"]
-    )
-    warehouse.replace(FILE_LOG, remaining)
+        return written
+
+    def _add_stores(self, lines: DataFrame, accepted: DataFrame) -> None:
+        """Entries do not keep a store's merchant codes, so these come from the lines."""
+        files = accepted.select("file_name", "generated_on")
+        seen = validation.field_combinations(lines, files, dimensions.STORE_FIELDS)
+        upkeep.extend_dimension(self.warehouse, "dim_store", dimensions.store_rows(seen))

@@ -1,97 +1,27 @@
-"""Support for negotiation: what other rates would cost, and whether agreed ones are kept."""
-
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
-
-from settlebook import defaults
-from settlebook.operators import simulation, store_rates
-from settlebook.operators.simulation import RateCard
-from settlebook.sources.scratch import materialize, write_output
-from settlebook.sources.tables import Tables
-
-log = logging.getLogger(__name__)
-
-ENTRIES = "settlement_entries"
-
-
-def simulate_rate_change(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    rate_card: RateCard = defaults.PROPOSED_RATE_CARD,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Reprice past sales under a rate card, by month, product and installment kind.
-
-    The sum of all differences is written as `total_impact`. A malformed card is refused.
-    """
-    tables = Tables(spark, data_dir)
-    repriced = materialize(simulation.reprice(tables[ENTRIES], tables["dim_product"], rate_card))
-    impact = write_output(simulation.total_impact(repriced), output_dir, "total_impact")
-    log.info("total impact of the rate card: %s", impact.first().total_impact)
-    return repriced.orderBy("txn_month", "product", "installment_kind")
-
-
-def simulate_rate_change_monthly(
-    spark: SparkSession, data_dir: str, *, rate_card: RateCard = defaults.PROPOSED_RATE_CARD
-) -> DataFrame:
-    """Current against proposed fees as a monthly series for a chart, with the total impact."""
-    tables = Tables(spark, data_dir)
-    repriced = simulation.reprice(tables[ENTRIES], tables["dim_product"], rate_card)
-    return simulation.by_month(repriced).orderBy("txn_month")
-
-
-def validate_rate_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the proposed rate cards for gaps, repeats and unknown labels before simulating."""
-    tables = Tables(spark, data_dir)
-    return simulation.review_scenarios(tables["rate_scenarios"], tables["dim_product"])
-
-
-def simulate_all_scenarios(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
-) -> DataFrame:
-    """Reprice past sales under every valid rate card at once, month by month.
-
-    The invalid ones are written, with their faults, as `rejected_scenarios`.
-    """
-    tables = Tables(spark, data_dir)
-    scenarios, dim_product = tables["rate_scenarios"], tables["dim_product"]
-    rejected = simulation.review_scenarios(scenarios, dim_product).where("NOT is_valid")
-    write_output(rejected, output_dir, "rejected_scenarios")
-    return simulation.scenarios_by_month(tables[ENTRIES], dim_product, scenarios)
-
-
-def rank_rate_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the valid rate cards by total impact, with their worst month and main product."""
-    tables = Tables(spark, data_dir)
-    return simulation.rank_scenarios(tables[ENTRIES], tables["dim_product"], tables["rate_scenarios"])
-
-
-def best_scenario_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cheapest valid rate card for each store, given its own mix of sales."""
-    tables = Tables(spark, data_dir)
-    return simulation.best_scenarios(tables[ENTRIES], tables["rate_scenarios"])
-
-
-def negotiation_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's effective rate against the median store's, and its fee at that rate."""
-    return store_rates.peer_benchmark(Tables(spark, data_dir)[ENTRIES])
-
-
-def contract_rate_audit(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
-) -> DataFrame:
-    """Check every fee against the rate agreed for its day, and total by store and month.
-
-    The sales to claim money back for are written as `overcharged_sales`.
-    """
-    tables = Tables(spark, data_dir)
-    priced = materialize(store_rates.priced_sales(tables[ENTRIES], tables["contract_rates"]))
-    write_output(priced.where("excess > 0"), output_dir, "overcharged_sales")
-    return store_rates.overcharge_summary(priced)
-
-
-def fit_fee_schedule(spark: SparkSession, data_dir: str, *, min_sales: int = 10) -> DataFrame:
-    """Infer the percentage and fixed charge that each store really pays for each product."""
-    return store_rates.fitted_schedules(Tables(spark, data_dir)[ENTRIES], min_sales)
+"""Rate simulations and contract audits."""
+
+from settlebook.plans.pricing.jobs import (
+    best_scenario_per_store,
+    contract_rate_audit,
+    fit_fee_schedule,
+    negotiation_benchmark,
+    rank_rate_scenarios,
+    rate_card_sensitivity,
+    simulate_all_scenarios,
+    simulate_rate_change,
+    simulate_rate_change_monthly,
+    validate_rate_scenarios,
+)
+
+__all__ = [
+    "best_scenario_per_store",
+    "contract_rate_audit",
+    "fit_fee_schedule",
+    "negotiation_benchmark",
+    "rank_rate_scenarios",
+    "rate_card_sensitivity",
+    "simulate_all_scenarios",
+    "simulate_rate_change",
+    "simulate_rate_change_monthly",
+    "validate_rate_scenarios",
+]

@@ -1,25 +1,5 @@
-"""Stores that belong together, by ownership or by behaviour."""
+"""Groups and segments of stores."""
 
-from pyspark.sql import DataFrame, SparkSession
+from settlebook.plans.stores.jobs import merchant_groups, resolve_paying_store, store_segments
 
-from settlebook.operators import merchants, segments
-from settlebook.sources.tables import Tables
-
-
-def merchant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group stores tied by tax id or merchant codes, to negotiate on their joint volume."""
-    tables = Tables(spark, data_dir)
-    return merchants.store_groups(tables["dim_store"], tables["settlement_entries"])
-
-
-def resolve_paying_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each store's chain of payees to the store that finally receives its money."""
-    return merchants.paying_stores(Tables(spark, data_dir)["dim_store"])
-
-
-def store_segments(
-    spark: SparkSession, data_dir: str, *, count: int = 4, min_sales: int = 10
-) -> DataFrame:
-    """Segment stores by their payment mix, so that each segment can get a fitting rate card."""
-    mix = segments.payment_mix(Tables(spark, data_dir)["settlement_entries"], min_sales)
-    return segments.with_segments(mix, count)
+__all__ = ["merchant_groups", "resolve_paying_store", "store_segments"]

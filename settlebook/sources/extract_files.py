@@ -5,16 +5,16 @@ are passed over, sub-folders are not entered, and compressed files are unpacked
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from settlebook.functions.terms import named
-from settlebook.functions.text import quote
+from settlebook.functions.text import sql_literal
+from settlebook.session import session_settings
 from settlebook.sources.filesystem import Location
 from settlebook.sources.schemas import SCHEMAS
 from settlebook.sources.scratch import Keep, materialize
@@ -24,12 +24,21 @@ log = logging.getLogger(__name__)
 
 ARCHIVE, LANDING = "archive", "landing"
 
+# Spark shares files out to tasks as if opening one cost as much as reading 4 MB. Extracts are
+# mostly far smaller and their lines are dear, so that would leave a few tasks with all the work.
+SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "32k"}
+
 _UTF8_MARK = "\xef\xbb\xbf"
 
 
-def _decoded(name: str) -> str:
-    """Spark reports file names as they stand in a URI."""
-    return f"url_decode(replace({name}, '+', '%2B'))"
+def _decoded(column: str) -> str:
+    """SQL for the real name of a file. Spark reports names as they stand in a URI."""
+    return f"url_decode(replace({column}, '+', '%2B'))"
+
+
+def name_table(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    """A table with the one column file_name."""
+    return spark.createDataFrame(pa.table({"file_name": pa.array(list(names), pa.string())}))
 
 
 def list_folder(spark: SparkSession, folder: str, place: str = ARCHIVE) -> DataFrame:
@@ -37,21 +46,18 @@ def list_folder(spark: SparkSession, folder: str, place: str = ARCHIVE) -> DataF
     if not Location(spark, folder).exists():
         return empty_table(spark, SCHEMAS["file_listing"].ddl)
     files = spark.read.format("binaryFile").load(folder)
-    sizes = files.selectExpr("_metadata.file_name AS uri_name", "length", "modificationTime")
-    # A scan skips empty files, but the listing that Spark made for it has them.
-    uri_names = pa.array([uri.rpartition("/")[2] for uri in files.inputFiles()], pa.string())
-    return (
-        spark.createDataFrame(pa.table({"uri_name": uri_names}))
-        .join(sizes, "uri_name", "left")
-        .select(
-            named(
-                file_name=_decoded("uri_name"),
-                place=quote(place),
-                is_folder="FALSE",
-                size_bytes="coalesce(length, 0)",
-                modified_at="CAST(modificationTime AS TIMESTAMP_NTZ)",
-            )
-        )
+    # Grouping tells Spark that names are unique, so it skips the scan if only names are used.
+    sizes = files.groupBy("_metadata.file_name").agg(
+        F.max("length").alias("size_bytes"), F.max("modificationTime").alias("modified_at")
+    )
+    # A scan leaves out empty files, but the listing that Spark made for it has them.
+    names = name_table(spark, (uri.rpartition("/")[2] for uri in files.inputFiles()))
+    return names.join(sizes, "file_name", "left").select(
+        F.expr(_decoded("file_name")).alias("file_name"),
+        F.lit(place).alias("place"),
+        F.lit(False).alias("is_folder"),
+        F.coalesce("size_bytes", F.lit(0)).alias("size_bytes"),
+        F.col("modified_at").cast("timestamp_ntz"),
     )
 
 
@@ -65,18 +71,19 @@ def list_places(spark: SparkSession, archive_dir: str, landing_dir: str | None)
         return archive
     try:
         return archive.unionByName(list_folder(spark, landing_dir, LANDING))
-    except (Py4JJavaError, AnalysisException) as error:
+    except (Py4JJavaError, PySparkException) as error:
         log.warning("cannot list %s, going on with the archive alone: %s", landing_dir, error)
         return archive
 
 
 def _raw_lines(text: DataFrame) -> DataFrame:
     """Spark's text source hands over undecoded bytes, and splits large files across tasks."""
-    return text.selectExpr(
-        "_metadata.file_name AS uri_name",
-        "_metadata.file_size",
-        "_metadata.file_block_start AS split_start",
-        "decode(CAST(value AS BINARY), 'ISO-8859-1') AS line",
+    return text.select(
+        F.col("_metadata.file_name").alias("uri_name"),
+        F.col("_metadata.file_size"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        (F.octet_length("value") + 1).alias("line_size"),
+        F.decode(F.col("value").cast("binary"), "ISO-8859-1").alias("line"),
     )
 
 
@@ -94,44 +101,48 @@ def number_lines(raw: DataFrame, keep: Keep = materialize) -> DataFrame:
     intermediate table, which fixes the order for good, and a running count over the splits of
     a file then shifts these numbers into place.
     """
-    lines = keep(raw.withColumn("position", F.monotonically_increasing_id()))
-    splits = (
-        lines.groupBy("uri_name", "split_start")
+    with session_settings(raw.sparkSession, SCAN_SETTINGS):
+        lines = keep(raw.withColumn("position", F.monotonically_increasing_id()))
+
+    split = ["uri_name", "split_start"]
+    # The windows have one row for each split of a file.
+    file = Window.partitionBy("uri_name")
+    lines_before = F.sum("line_count").over(file.orderBy("split_start")) - F.col("line_count")
+    # The text source drops a leading UTF-8 mark, the sign of a file that is not Latin-1. Its three
+    # bytes show as unread, less one if the last line has no line feed.
+    unread_bytes = F.col("file_size") - F.sum("split_size").over(file)
+    splits = keep(
+        lines.groupBy(*split, "file_size")
         .agg(
-            *named(
-                first_position="min(position)",
-                line_count="count(*)",
-                bytes_read="sum(length(line) + 1)",
-                file_size="max(file_size)",
-            )
+            F.min("position").alias("first_position"),
+            F.count("*").alias("line_count"),
+            F.sum("line_size").alias("split_size"),
         )
-        .selectExpr(
-            "uri_name",
-            "split_start",
-            f"{_decoded('uri_name')} AS file_name",
-            "sum(line_count) OVER (PARTITION BY uri_name ORDER BY split_start)"
-            " - line_count - first_position + 1 AS shift",
-            # The text source drops a leading UTF-8 mark, the sign of a file that is not Latin-1.
-            "file_size - sum(bytes_read) OVER (PARTITION BY uri_name) IN (2, 3) AS had_mark",
+        .select(
+            *split,
+            F.expr(_decoded("uri_name")).alias("file_name"),
+            (lines_before - F.col("first_position") + 1).alias("shift"),
+            unread_bytes.isin(2, 3).alias("had_mark"),
         )
     )
-    return lines.join(keep(splits), ["uri_name", "split_start"]).selectExpr(
-        "file_name",
-        "CAST(position + shift AS INT) AS line_no",
-        f"IF(had_mark AND position + shift = 1, {quote(_UTF8_MARK)} || line, line) AS line",
+
+    line, line_no = F.col("line"), (F.col("position") + F.col("shift")).cast("int")
+    restored = F.when(F.col("had_mark") & (line_no == 1), F.concat(F.lit(_UTF8_MARK), line))
+    return lines.join(splits, split).select(
+        "file_name", line_no.alias("line_no"), restored.otherwise(line).alias("line")
     )
 
 
-def read_extract_lines(
-    spark: SparkSession,
-    folder: str,
-    names: Collection[str] | None = None,
-    keep: Keep = materialize,
-) -> DataFrame:
-    """The numbered lines of the Latin-1 files in `folder`. With `names`, no others are opened."""
-    if names is not None and not (names and Location(spark, folder).exists()):
-        return empty_table(spark, SCHEMAS["extract_lines"].ddl)
-    text = spark.read.text(folder, lineSep="\n")
-    if names is not None:
-        text = text.where(f"{_decoded('_metadata.file_name')} IN ({', '.join(map(quote, names))})")
-    return number_lines(_raw_lines(text), keep)
+class ExtractFolder:
+    """The Latin-1 files of a folder, which is listed once however often it is read."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._text = spark.read.text(folder, lineSep="\n")
+
+    def lines(self, names: Collection[str] | None = None, keep: Keep = materialize) -> DataFrame:
+        """The numbered lines of all files, or of the named ones; no others are opened then."""
+        text = self._text
+        if names is not None:
+            listed = ", ".join(map(sql_literal, names)) or "NULL"
+            text = text.where(f"{_decoded('_metadata.file_name')} IN ({listed})")
+        return number_lines(_raw_lines(text), keep)

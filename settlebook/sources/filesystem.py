@@ -9,7 +9,6 @@ class Location:
     """A file or folder, named by a path or URI."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -19,12 +18,15 @@ class Location:
         return self._fs.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
+        """Whether there is a file or a folder here."""
         return self._fs.exists(self._path)
 
     def child_names(self) -> list[str]:
+        """The names of the files and folders directly in this folder."""
         return sorted(child.getPath().getName() for child in self._fs.listStatus(self._path))
 
     def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -51,6 +53,7 @@ class OwnFolder(Location):
         super().__init__(spark, f"{parent}/{purpose}-{uuid4().hex}")
 
     def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
         self._fs.delete(self._path, True)
 
     def remove_at_exit(self) -> None:

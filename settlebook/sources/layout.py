@@ -9,12 +9,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from settlebook.functions.dates import REAL_DATE
-from settlebook.functions.money import IN_CENTS, WITH_POINT
 from settlebook.functions.terms import EARLY_SETTLEMENT, FORECAST, NORMAL_SETTLEMENT
 
 HEADER, LOT_HEADER, DETAIL, LOT_TRAILER, TRAILER = "A0", "L0", "CV", "L9", "A9"
 
-# Positions in the header, the lot trailer and the trailer.
+# Positions in the header, the lot header, the lot trailer and the trailer.
 HEADER_FIELDS = {
     "layout_version": (2, 8),
     "generated_on": (8, 16),
@@ -26,6 +25,7 @@ HEADER_FIELDS = {
     "processing_type": (71, 72),
     "header_seq": (72, 78),
 }
+LOT_HEADER_FIELDS = {"lot_date": (2, 10), "lot_type": (10, 12), "lot_seq": (12, 18)}
 LOT_TRAILER_FIELDS = {"lot_details": (2, 8), "lot_gross": (8, 22), "lot_seq": (22, 28)}
 TRAILER_FIELDS = {"total_records": (2, 8), "trailer_seq": (8, 14)}
 
@@ -55,6 +55,10 @@ TXN_TYPES = {"00": "Normal"}
 # Transaction types that the layout defines but that the merchant never uses.
 UNUSED_TXN_TYPES = ("01", "02", "03", "04")
 
+# The two ways in which an extract spells an amount.
+IN_CENTS = "[0-9]+"
+WITH_POINT = r"[0-9]+\.[0-9]*|\.[0-9]+"
+
 _DIGIT = "[0-9]"
 _VISIBLE = "[!-~]"
 
@@ -65,7 +69,7 @@ class Rule:
 
     `pattern` matches every valid value. `usual` lists the everyday ASCII spellings as
     (pattern, length) pairs, each of them valid; lines made only of those take a short cut
-    through the reader and the validator.
+    through the validator.
     """
 
     description: str
@@ -100,7 +104,10 @@ def _one_of(*codes: str) -> Rule:
     return Rule(description, "|".join(codes), tuple((code, len(code)) for code in codes))
 
 
-_MONEY = Rule("an unsigned amount", f"{IN_CENTS}|{WITH_POINT}", _runs(_DIGIT, 11))
+# Most amounts of a detail are zero, and literal text is the quickest to match.
+_MONEY = Rule(
+    "an unsigned amount", f"{IN_CENTS}|{WITH_POINT}", (("0" * 11, 11), *_runs(_DIGIT, 11))
+)
 _DATE = Rule("a real date yyyymmdd", REAL_DATE, ((REAL_DATE, 8),))
 _RECENT = f"(?![01]){REAL_DATE}"
 _RECENT_DATE = Rule("a real date yyyymmdd from 2000 on", _RECENT, ((_RECENT, 8),))
@@ -111,7 +118,8 @@ _STORE_ID = Rule("an id that ends in 14 digits", f".{_DIGIT}{{14}}", _runs(_DIGI
 class Field:
     """One field of a detail. Its value is its slice, trimmed and, if so marked, zero-filled.
 
-    `kind` is what the value becomes in the warehouse: text, money, date, int or bigint.
+    `kind` is what the value becomes in the warehouse: text, money, date, int, bigint, or filled
+    for text that gets its leading zeros only once it has passed its rule.
     """
 
     name: str
@@ -180,7 +188,7 @@ DETAIL_FIELDS = (
     Field("due_date", 337, 345, _DATE, "date"),
     Field("debit_balance_flag", 345, 346, _one_of("D", "")),
     Field("resend_flag", 346, 347, _one_of("R", "")),
-    Field("origin_nsu", 347, 353, _digits(6, shortest=1)),
+    Field("origin_nsu", 347, 353, _digits(6, shortest=1), "filled"),
     Field("reserved_tail", 353, 356),
     Field("recv_op_no", 356, 376, _length(20, 0)),
     Field("recv_op_seq", 376, 378, _length(2)),
@@ -197,11 +205,14 @@ def _usual_detail() -> str:
     *inner, last = CHECKED_FIELDS
     pieces, position = [], 0
     for field in inner:
-        spellings = (f"{text} {{{field.width - size}}}" for text, size in field.rule.usual)
-        pieces.append(rf"[\x00-\xff]{{{field.start - position}}}(?>{'|'.join(spellings)})")
+        if field.start > position:
+            unchecked = field.start - position
+            pieces.append(f"(?>{' ' * unchecked}|.{{{unchecked}}})")
+        spellings = (text + " " * (field.width - length) for text, length in field.rule.usual)
+        pieces.append(f"(?>{'|'.join(spellings)})")
         position = field.end
     endings = "|".join(text for text, _ in last.rule.usual)
-    return "".join(pieces).replace(r"[\x00-\xff]{0}", "").replace(" {0}", "") + f"(?:{endings})"
+    return f"{''.join(pieces)}(?:{endings})"
 
 
 USUAL_DETAIL = _usual_detail()

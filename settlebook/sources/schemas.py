@@ -4,6 +4,11 @@ from dataclasses import dataclass
 
 from settlebook.functions.money import AMOUNT, RATE
 
+ENTRIES = "settlement_entries"
+FILE_LOG = "file_log"
+DIMENSIONS = ("dim_date", "dim_store", "dim_product", "dim_payment")
+WAREHOUSE_TABLES = (ENTRIES, FILE_LOG, *DIMENSIONS)
+
 
 @dataclass(frozen=True)
 class Schema:
@@ -14,6 +19,7 @@ class Schema:
 
     @property
     def columns(self) -> list[str]:
+        """The column names in table order."""
         return list(self.types)
 
     @property
@@ -23,109 +29,150 @@ class Schema:
 
     @property
     def ddl(self) -> str:
+        """The schema in the form that Spark's readers take."""
         return ", ".join(f"{name} {kind}" for name, kind in self.types.items())
 
 
-def _all(kind: str, *names: str) -> dict[str, str]:
-    return dict.fromkeys(names, kind)
-
-
 SCHEMAS = {
-    "settlement_entries": Schema(
+    ENTRIES: Schema(
         {
-            **_all("BIGINT", "entry_id", "file_id"),
-            "store_id": "STRING",
-            "txn_nsu": "BIGINT",
-            "txn_date": "DATE",
-            **_all("STRING", "txn_time", "entry_type"),
-            "entry_date": "DATE",
-            **_all("STRING", "product_kind", "capture_mode"),
-            **_all(AMOUNT, "gross_amt", "discount_amt", "net_amt"),
-            "card_no": "STRING",
-            **_all("INT", "installment_no", "installment_total"),
-            "installment_nsu": "BIGINT",
-            **_all(AMOUNT, "inst_gross_amt", "inst_discount_amt", "inst_net_amt"),
-            **_all("STRING", "bank", "branch", "account", "auth_code", "brand", "product"),
-            **_all(AMOUNT, "interchange_fee_amt", "admin_fee_amt"),
-            **_all(AMOUNT, "inst_interchange_amt", "inst_admin_amt"),
-            **_all(AMOUNT, "cross_border_reducer_amt", "prepay_fee_amt", "prepay_net_amt"),
-            **_all("STRING", "txn_type", "order_code", "country"),
-            "due_date": "DATE",
-            **_all("STRING", "debit_balance_flag", "resend_flag", "origin_nsu"),
-            **_all("STRING", "recv_op_no", "recv_op_seq", "recv_op_type"),
+            "entry_id": "bigint",
+            "file_id": "bigint",
+            "store_id": "string",
+            "txn_nsu": "bigint",
+            "txn_date": "date",
+            "txn_time": "string",
+            "entry_type": "string",
+            "entry_date": "date",
+            "product_kind": "string",
+            "capture_mode": "string",
+            "gross_amt": AMOUNT,
+            "discount_amt": AMOUNT,
+            "net_amt": AMOUNT,
+            "card_no": "string",
+            "installment_no": "int",
+            "installment_total": "int",
+            "installment_nsu": "bigint",
+            "inst_gross_amt": AMOUNT,
+            "inst_discount_amt": AMOUNT,
+            "inst_net_amt": AMOUNT,
+            "bank": "string",
+            "branch": "string",
+            "account": "string",
+            "auth_code": "string",
+            "brand": "string",
+            "product": "string",
+            "interchange_fee_amt": AMOUNT,
+            "admin_fee_amt": AMOUNT,
+            "inst_interchange_amt": AMOUNT,
+            "inst_admin_amt": AMOUNT,
+            "cross_border_reducer_amt": AMOUNT,
+            "prepay_fee_amt": AMOUNT,
+            "prepay_net_amt": AMOUNT,
+            "txn_type": "string",
+            "order_code": "string",
+            "country": "string",
+            "due_date": "date",
+            "debit_balance_flag": "string",
+            "resend_flag": "string",
+            "origin_nsu": "string",
+            "recv_op_no": "string",
+            "recv_op_seq": "string",
+            "recv_op_type": "string",
             "recv_op_amt": AMOUNT,
-            "loaded_at": "TIMESTAMP_NTZ",
+            "loaded_at": "timestamp_ntz",
         },
         optional=(
-            *("bank", "branch", "account", "order_code", "debit_balance_flag", "resend_flag"),
-            *("origin_nsu", "recv_op_no", "recv_op_seq", "recv_op_type", "recv_op_amt"),
+            "bank",
+            "branch",
+            "account",
+            "order_code",
+            "debit_balance_flag",
+            "resend_flag",
+            "origin_nsu",
+            "recv_op_no",
+            "recv_op_seq",
+            "recv_op_type",
+            "recv_op_amt",
         ),
     ),
-    "file_log": Schema(
+    FILE_LOG: Schema(
         {
-            "file_id": "BIGINT",
-            "file_name": "STRING",
-            "generated_on": "DATE",
-            "processed_at": "TIMESTAMP_NTZ",
-            **_all("STRING", "status", "error_text", "archive_path"),
+            "file_id": "bigint",
+            "file_name": "string",
+            "generated_on": "date",
+            "processed_at": "timestamp_ntz",
+            "status": "string",
+            "error_text": "string",
+            "archive_path": "string",
         },
         optional=("error_text", "archive_path"),
     ),
     "dim_date": Schema(
-        {"cal_date": "DATE", "weekday": "STRING", "cal_month": "INT", "cal_year": "INT"}
+        {"cal_date": "date", "weekday": "string", "cal_month": "int", "cal_year": "int"}
     ),
-    "dim_store": Schema(_all("STRING", "store_id", "sale_merchant", "pay_merchant", "pay_tax_id")),
-    "dim_product": Schema(_all("STRING", "product", "description")),
-    "dim_payment": Schema(_all("STRING", "brand", "payment_kind")),
-    "extract_lines": Schema({"file_name": "STRING", "line_no": "INT", "line": "STRING"}),
+    "dim_store": Schema(
+        {
+            "store_id": "string",
+            "sale_merchant": "string",
+            "pay_merchant": "string",
+            "pay_tax_id": "string",
+        }
+    ),
+    "dim_product": Schema({"product": "string", "description": "string"}),
+    "dim_payment": Schema({"brand": "string", "payment_kind": "string"}),
+    "extract_lines": Schema({"file_name": "string", "line_no": "int", "line": "string"}),
     "file_listing": Schema(
         {
-            **_all("STRING", "file_name", "place"),
-            "is_folder": "BOOLEAN",
-            "size_bytes": "BIGINT",
-            "modified_at": "TIMESTAMP_NTZ",
+            "file_name": "string",
+            "place": "string",
+            "is_folder": "boolean",
+            "size_bytes": "bigint",
+            "modified_at": "timestamp_ntz",
         },
         optional=("size_bytes", "modified_at"),
     ),
     "rate_scenarios": Schema(
-        {**_all("STRING", "scenario", "product", "installment_kind"), "rate": RATE},
+        {"scenario": "string", "product": "string", "installment_kind": "string", "rate": RATE},
         optional=("product", "installment_kind", "rate"),
     ),
     "contract_rates": Schema(
         {
-            "rate_id": "BIGINT",
-            **_all("STRING", "store_id", "product", "installment_kind"),
-            "valid_from": "DATE",
+            "rate_id": "bigint",
+            "store_id": "string",
+            "product": "string",
+            "installment_kind": "string",
+            "valid_from": "date",
             "rate": RATE,
         },
         optional=("rate",),
     ),
     "till_receipts": Schema(
         {
-            "receipt_id": "BIGINT",
-            "store_id": "STRING",
-            "sold_at": "TIMESTAMP_NTZ",
+            "receipt_id": "bigint",
+            "store_id": "string",
+            "sold_at": "timestamp_ntz",
             "amount": AMOUNT,
-            "txn_nsu": "BIGINT",
-            **_all("STRING", "auth_code", "note"),
+            "txn_nsu": "bigint",
+            "auth_code": "string",
+            "note": "string",
         },
         optional=("sold_at", "amount", "txn_nsu", "auth_code", "note"),
     ),
     "bank_credits": Schema(
         {
-            "credit_id": "BIGINT",
-            **_all("STRING", "bank", "branch", "account"),
-            "credit_date": "DATE",
+            "credit_id": "bigint",
+            "bank": "string",
+            "branch": "string",
+            "account": "string",
+            "credit_date": "date",
             "amount": AMOUNT,
-            "memo": "STRING",
+            "memo": "string",
         },
         optional=("amount", "memo"),
     ),
 }
 
-DIMENSIONS = ("dim_date", "dim_store", "dim_product", "dim_payment")
-WAREHOUSE_TABLES = ("settlement_entries", "file_log", *DIMENSIONS)
-
 # The longest text that downstream systems accept in these columns.
 ARCHIVE_PATH_LIMIT = 255
 ENTRY_TEXT_LIMITS = {

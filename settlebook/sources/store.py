@@ -7,15 +7,16 @@ removed, readers of an older version are not disturbed. A store has one writer a
 """
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from settlebook.sources.filesystem import Location
 
+# The path of each Parquet folder, with its label if it has one.
+Folders = dict[str, str | None]
+
 _LABEL = "part"
 
 
@@ -30,114 +31,126 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root).uri
-        self.version = self._latest_version()
-        state = json.loads(self._version_file(self.version).read_text()) if self.version else {}
-        self._tables: dict[str, dict] = state.get("tables", {})
-        self.notes: dict = state.get("notes", {})
+        self.version = 0
+        self.notes: dict = {}
+        self._schemas: dict[str, str] = {}
+        self._folders: dict[str, Folders] = {}
+        self.catch_up()
 
     def __contains__(self, name: str) -> bool:
-        return name in self._tables
+        return name in self._schemas
+
+    def catch_up(self) -> None:
+        """Move on to the latest version, if another job has published one meanwhile."""
+        # Versions count up without gaps, so a few probes find the last one.
+        latest, step = self.version, 1
+        while step:
+            if self._version_file(latest + step).exists():
+                latest, step = latest + step, step * 2
+            else:
+                step //= 2
+        if latest > self.version:
+            state = json.loads(self._version_file(latest).read_text())
+            self.version, self.notes = latest, state["notes"]
+            self._schemas.update(state["schemas"])
+            self._folders.update(state["folders"])
 
     def declare(self, name: str, ddl: str) -> None:
         """Create an empty table unless it exists."""
-        self._tables.setdefault(name, {"schema": ddl, "folders": {}})
-
-    def adopt(self, name: str, path: str, label: str | None = None) -> None:
-        """Count existing Parquet data as part of a table, without copying or changing it."""
-        self._tables[name]["folders"][Location(self.spark, path).uri] = label
+        self._schemas.setdefault(name, ddl)
+        self._folders.setdefault(name, {})
 
-    def folders(self, name: str, labels: Collection[str] | None = None) -> dict[str, str | None]:
-        """The folders of a table with their labels: all, or those that may hold `labels`."""
+    def folders(self, name: str, labels: Collection[str] | None = None) -> Folders:
+        """The folders of a table: all, or those that may hold rows of `labels`."""
         return {
             self._absolute(folder): label
-            for folder, label in self._tables[name]["folders"].items()
+            for folder, label in self._folders[name].items()
             if labels is None or label in labels or (labels and label is None)
         }
 
     def read(self, name: str, labels: Collection[str] | None = None) -> DataFrame:
-        return self._read(name, list(self.folders(name, labels)))
+        """The rows of a table: all, or those in the folders that may hold `labels`."""
+        return self.read_folders(name, self.folders(name, labels))
+
+    def read_folders(self, name: str, folders: Collection[str]) -> DataFrame:
+        """The rows in `folders`, read with the schema of a table."""
+        if not folders:
+            return empty_table(self.spark, self._schemas[name])
+        return self.spark.read.schema(self._schemas[name]).parquet(*folders)
+
+    def write(self, name: str, rows: DataFrame, label: Column | None = None) -> Folders:
+        """Write `rows` to new folders, one per value of `label`, that are not in the table yet."""
+        if name not in self:
+            self.declare(name, ddl_of(rows))
+        declared = empty_table(self.spark, self._schemas[name])
+        rows = rows.selectExpr(*declared.columns)
+        if rows.dtypes != declared.dtypes:
+            raise TypeError(f"{name} holds {ddl_of(declared)}, not {ddl_of(rows)}")
+
+        path = f"{self.root}/{name}/{self.version + 1:08}-{uuid4().hex}"
+        if label is None:
+            rows.write.parquet(path)
+            return {path: None}
+        rows.withColumn(_LABEL, label).write.partitionBy(_LABEL).parquet(path)
+        return {
+            f"{path}/{child}": child.removeprefix(f"{_LABEL}=")
+            for child in Location(self.spark, path).child_names()
+            if child.startswith(f"{_LABEL}=")
+        }
 
-    def append(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add `rows`, in one folder per value of the SQL expression `label`, and return them."""
-        return self._read(name, self._write(name, rows, label))
+    def attach(self, name: str, folders: Folders, instead_of: Iterable[str] = ()) -> None:
+        """Count `folders` as part of a table, and those of `instead_of` no longer."""
+        for path in instead_of:
+            del self._folders[name][self._relative(path)]
+        self._folders[name].update({self._relative(path): label for path, label in folders.items()})
+
+    def append(self, name: str, rows: DataFrame, label: Column | None = None) -> None:
+        """Add `rows` to a table."""
+        self.attach(name, self.write(name, rows, label))
 
     def replace(
         self,
         name: str,
         rows: DataFrame,
-        label: str | None = None,
+        label: Column | None = None,
         only: Collection[str] | None = None,
     ) -> None:
         """Put `rows` in place of the table, or of what `read` returns for the labels `only`."""
-        outdated = self.folders(name, only) if name in self else {}
-        self._write(name, rows, label)
-        table = self._tables[name]
-        table["folders"] = {
-            folder: folder_label
-            for folder, folder_label in table["folders"].items()
-            if self._absolute(folder) not in outdated
-        }
+        written = self.write(name, rows, label)
+        self.attach(name, written, instead_of=self.folders(name, only))
 
     def publish(self) -> None:
         """Make all changes visible at once. Fails if another writer has published meanwhile."""
-        state = json.dumps({"tables": self._tables, "notes": self.notes}, indent=1)
-        self._version_file(self.version + 1).create_text(state)
+        state = {"schemas": self._schemas, "folders": self._folders, "notes": self.notes}
+        self._version_file(self.version + 1).create_text(json.dumps(state, indent=1))
         self.version += 1
 
-    def _write(self, name: str, rows: DataFrame, label: str | None) -> list[str]:
-        self.declare(name, rows.schema.toDDL())
-        declared = self._read(name, []).schema
-        rows = rows.select(*declared.names)
-        if rows.dtypes != [(field.name, field.dataType.simpleString()) for field in declared]:
-            raise TypeError(f"{name} holds {declared.simpleString()}, not {rows.dtypes}")
-
-        folder = f"{name}/{self.version + 1:08}-{uuid4().hex}"
-        path = self._absolute(folder)
-        if label is None:
-            rows.write.parquet(path)
-            written = {folder: None}
-        else:
-            rows.withColumn(_LABEL, F.expr(label)).write.partitionBy(_LABEL).parquet(path)
-            children = Location(self.spark, path).child_names()
-            written = {
-                f"{folder}/{child}": child.removeprefix(f"{_LABEL}=")
-                for child in children
-                if child.startswith(f"{_LABEL}=")
-            }
-        self._tables[name]["folders"].update(written)
-        return [self._absolute(folder) for folder in written]
-
-    def _read(self, name: str, folders: list[str]) -> DataFrame:
-        ddl = self._tables[name]["schema"]
-        if not folders:
-            return empty_table(self.spark, ddl)
-        return self.spark.read.schema(ddl).parquet(*folders)
+    def _relative(self, path: str) -> str:
+        """The store's own folders are recorded without its root, so that it can be moved."""
+        return path.removeprefix(self.root) if path.startswith(f"{self.root}/") else path
 
     def _absolute(self, folder: str) -> str:
-        """Folders of the store's own are kept relative, so that the store can be moved."""
-        return folder if ":" in folder else f"{self.root}/{folder}"
+        return self.root + folder if folder.startswith("/") else folder
 
     def _version_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_versions/{version:08}.json")
 
-    def _latest_version(self) -> int:
-        """Versions count up from 1 without gaps, so a few probes find the last one."""
-        found, step = 0, 1
-        while step:
-            if self._version_file(found + step).exists():
-                found, step = found + step, step * 2
-            else:
-                step //= 2
-        return found
+
+def ddl_of(rows: DataFrame) -> str:
+    """The names and types of the columns of `rows`, in the form that Spark's readers take."""
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
 
 
 def empty_table(spark: SparkSession, ddl: str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
-    columns = StructType.fromDDL(ddl).fields
-    nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in columns)
-    return spark.sql(f"SELECT {', '.join(nulls)} WHERE FALSE")
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS STRUCT<{ddl}>) AS row) WHERE FALSE")
+
+
+def gathered(rows: DataFrame, label: Column) -> DataFrame:
+    """`rows` ready to be written: a small label in one task, a large one spread over many."""
+    return rows.withColumn(_LABEL, label).hint("rebalance", _LABEL).drop(_LABEL)
 
 
-def distinct_labels(rows: DataFrame, label: str) -> set[str]:
+def distinct_labels(rows: DataFrame, label: Column) -> set[str]:
     """The labels that `rows` fall under. There are no more of them than folders to write."""
-    return {row[0] for row in rows.selectExpr(f"CAST({label} AS STRING)").distinct().collect()}
+    return {row[0] for row in rows.select(label.cast("string")).distinct().collect()}

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlebook.sources.extract_files import read_extract_lines
+from settlebook.sources.extract_files import ExtractFolder
 from settlebook.sources.filesystem import Location
 from settlebook.sources.schemas import SCHEMAS, WAREHOUSE_TABLES
 from settlebook.sources.scratch import new_folder
-from settlebook.sources.store import TableStore
+from settlebook.sources.store import Folders, TableStore
 
 
 class Tables:
@@ -27,7 +27,7 @@ class Tables:
             return self._store.read(name)
         return self._spark.read.schema(SCHEMAS[name].ddl).parquet(self._plain_path(name))
 
-    def folders(self, name: str) -> dict[str, str | None]:
+    def folders(self, name: str) -> Folders:
         """The Parquet paths of a table with their labels; empty if there is no such table."""
         if name in self._store:
             return self._store.folders(name)
@@ -42,7 +42,7 @@ def read_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = Tables(spark, source_dir)
     if "extract_lines" in tables:
         return tables["extract_lines"]
-    return read_extract_lines(spark, source_dir)
+    return ExtractFolder(spark, source_dir).lines()
 
 
 def open_warehouse(spark: SparkSession, warehouse_dir: str) -> TableStore:
@@ -54,21 +54,19 @@ def open_warehouse(spark: SparkSession, warehouse_dir: str) -> TableStore:
     return _filled_from(TableStore(spark, warehouse_dir), Tables(spark, warehouse_dir))
 
 
-def copy_warehouse(spark: SparkSession, data_dir: str, copy_dir: str | None = None) -> TableStore:
-    """A working copy of the star schema in `data_dir`, for trial runs.
+def copy_warehouse(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> TableStore:
+    """A working copy of the star schema in `data_dir`, to be changed and then published.
 
     The copy refers to the original's files instead of duplicating them; changes to it go to
-    `copy_dir` alone. Tables that the copy already has are left as they are.
+    `target_dir` alone. Tables that the copy already has are left as they are.
     """
-    copy = TableStore(spark, copy_dir or new_folder(spark, "warehouse"))
-    _filled_from(copy, Tables(spark, data_dir)).publish()
-    return copy
+    copy = TableStore(spark, target_dir or new_folder(spark, "warehouse"))
+    return _filled_from(copy, Tables(spark, data_dir))
 
 
 def _filled_from(warehouse: TableStore, source: Tables) -> TableStore:
     for name in WAREHOUSE_TABLES:
         if name not in warehouse:
             warehouse.declare(name, SCHEMAS[name].ddl)
-            for path, label in source.folders(name).items():
-                warehouse.adopt(name, path, label)
+            warehouse.attach(name, source.folders(name))
     return warehouse

@@ -7,3 +7,16 @@ repeats input. Files must appear whole, for instance by being renamed into place
 There are no watermarks. Entries of a sale arrive up to a year apart and none may be dropped,
 so state is kept for good, in RocksDB rather than on the heap.
 """
+
+from settlebook.streaming.alerts import track_settlement_alerts
+from settlebook.streaming.extracts import ingest_extracts
+from settlebook.streaming.file_status import track_file_status
+from settlebook.streaming.sales import announce_sales, track_monthly_mdr
+
+__all__ = [
+    "announce_sales",
+    "ingest_extracts",
+    "track_file_status",
+    "track_monthly_mdr",
+    "track_settlement_alerts",
+]

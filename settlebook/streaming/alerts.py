@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlebook.functions.terms import RECEIVABLE, TXN_MONTH
+from settlebook.functions.terms import RECEIVABLE, txn_month
 from settlebook.operators import receivables
+from settlebook.sources.schemas import ENTRIES
 from settlebook.sources.scratch import Keep
-from settlebook.sources.store import TableStore, distinct_labels
+from settlebook.sources.store import TableStore, ddl_of, distinct_labels, gathered
 from settlebook.streaming.runner import run_stream, stream_table
 
 ALERTS = "settlement_alerts"
@@ -17,19 +18,20 @@ def track_settlement_alerts(
     """Keep a table of the receivables settled later than, or for another amount than, forecast.
 
     The stream remembers the latest forecast and settlement of every receivable, so either may
-    come first. When one is replaced, the alert is updated or withdrawn.
+    come first. When one is replaced, the alert is updated or withdrawn. The table is kept by
+    month of sale, and a micro-batch rewrites only the months that it touches.
     """
     store = TableStore(spark, store_dir)
-    sides = receivables.forecast_and_settlement(stream_table(spark, input_dir, "settlement_entries"))
-    store.declare(ALERTS, receivables.settlement_alerts(sides).schema.toNullable().toDDL())
+    sides = receivables.forecast_and_settlement(stream_table(spark, input_dir, ENTRIES))
+    store.declare(ALERTS, ddl_of(receivables.settlement_alerts(sides)))
 
     def update_alerts(changed: DataFrame, keep: Keep) -> None:
         # A receivable that still lacks one side cannot have had an alert.
         changed = keep(changed.dropna(subset=["expected_date", "settled_date"]))
-        months = distinct_labels(changed, TXN_MONTH)
+        months = distinct_labels(changed, txn_month())
         untouched = store.read(ALERTS, months).join(changed, RECEIVABLE, "left_anti")
         current = untouched.unionByName(receivables.settlement_alerts(changed))
-        store.replace(ALERTS, current, label=TXN_MONTH, only=months)
+        store.replace(ALERTS, gathered(current, txn_month()), txn_month(), only=months)
 
     run_stream(sides, store, ALERTS, update_alerts, follow)
     return store.read(ALERTS)

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlebook import defaults
 from settlebook.functions.terms import LOADED
 from settlebook.operators import control
-from settlebook.operators.validation import ExpectedHeader
-from settlebook.plans.loading import FILES_PER_BATCH
-from settlebook.plans.loading.batch import ENTRIES, FILE_LOG, load_batch
+from settlebook.operators.validation import OUR_HEADER, ExpectedHeader
+from settlebook.plans.loading.batch import FILES_PER_BATCH, BatchLoader
 from settlebook.sources.extract_files import number_lines, stream_raw_lines
+from settlebook.sources.schemas import ENTRIES, FILE_LOG
 from settlebook.sources.scratch import Keep
 from settlebook.sources.tables import open_warehouse
 from settlebook.streaming.runner import run_stream
@@ -20,8 +19,7 @@ def ingest_extracts(
     warehouse_dir: str,
     *,
     follow: bool = False,
-    layout_version: str = defaults.LAYOUT_VERSION,
-    recipient: str = defaults.RECIPIENT,
+    expected: ExpectedHeader = OUR_HEADER,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Watch a folder and load each arriving extract into the star schema exactly once.
@@ -30,13 +28,14 @@ def ingest_extracts(
     nothing to see, and is left for the daily run to report. Returns every file's status.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
-    expected = ExpectedHeader(layout_version, recipient)
+    loader = BatchLoader(warehouse, input_dir, expected)
 
     def load(raw: DataFrame, keep: Keep) -> None:
         lines = number_lines(raw, keep)
         loaded = control.names_with_status(warehouse.read(FILE_LOG), LOADED)
         files = keep(lines.select("file_name").distinct().join(loaded, "file_name", "left_anti"))
-        load_batch(warehouse, files, lines, folder=input_dir, expected=expected, keep=keep)
+        loader.load(files, lines, keep)
 
-    run_stream(stream_raw_lines(spark, input_dir, files_per_batch), warehouse, "extracts", load, follow)
+    arrivals = stream_raw_lines(spark, input_dir, files_per_batch)
+    run_stream(arrivals, warehouse, "extracts", load, follow)
     return control.stored_files(warehouse.read(ENTRIES), warehouse.read(FILE_LOG))

@@ -1,23 +1,22 @@
 """The state of every file, from a stream of load attempts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from settlebook.functions.terms import ATTEMPT_ORDER, FAILED, LOADED, named
+from settlebook.functions.terms import ATTEMPT_ORDER, FAILED, LOADED, has_status
+from settlebook.operators.control import name_date
 from settlebook.operators.joins import lookup
+from settlebook.sources.schemas import FILE_LOG
 from settlebook.sources.scratch import Keep
-from settlebook.sources.store import TableStore
+from settlebook.sources.store import TableStore, distinct_labels
 from settlebook.streaming.runner import run_stream, stream_table
 
 FILES, OPEN_FAILURES = "file_status", "open_failures"
 
-_POSITION = f"struct({', '.join(ATTEMPT_ORDER)})"
-_POSITION_TYPE = "STRUCT<processed_at: TIMESTAMP_NTZ, file_id: BIGINT>"
+_ATTEMPT = "struct<processed_at: timestamp_ntz, file_id: bigint>"
 _SCHEMAS = {
-    FILES: (
-        f"file_name STRING, last {_POSITION_TYPE}, status STRING, attempts BIGINT,"
-        f" last_success {_POSITION_TYPE}"
-    ),
-    OPEN_FAILURES: f"file_name STRING, failure {_POSITION_TYPE}",
+    FILES: f"file_name string, last {_ATTEMPT}, status string, attempts bigint, success {_ATTEMPT}",
+    OPEN_FAILURES: f"file_name string, failure {_ATTEMPT}",
 }
 
 
@@ -35,54 +34,66 @@ def track_file_status(
         store.declare(name, schema)
 
     def add_attempts(attempts: DataFrame, keep: Keep) -> None:
-        attempts = keep(attempts.selectExpr("file_name", f"{_POSITION} AS position", "status"))
-        store.replace(FILES, _merge_files(store.read(FILES), attempts))
-        failures = attempts.where(f"status = '{FAILED}'").selectExpr("file_name", "position AS failure")
-        still_open = lookup(
-            store.read(OPEN_FAILURES).unionByName(failures),
-            store.read(FILES).select("file_name", "last_success"),
-            ["file_name"],
-            "left_anti",
-            spread_by=["failure"],
-            condition="last_success > failure",
+        attempts = keep(
+            attempts.select("file_name", F.struct(*ATTEMPT_ORDER).alias("attempt"), "status")
         )
-        store.replace(OPEN_FAILURES, still_open)
-
-    run_stream(stream_table(spark, input_dir, "file_log"), store, FILES, add_attempts, follow)
-    failing = (
-        store.read(OPEN_FAILURES)
-        .groupBy("file_name")
-        .agg(*named(failures="count(*)", failing_since="min(failure.processed_at)"))
-    )
-    return (
-        store.read(FILES)
-        .join(failing, "file_name", "left")
-        .selectExpr(
-            *("file_name", "status", "last.processed_at", "attempts"),
-            "coalesce(failures, 0) AS open_failures",
-            "failing_since",
+        quarters = distinct_labels(attempts, _name_quarter())
+        files = _merge_files(store.read(FILES, quarters), attempts)
+        store.replace(FILES, files, _name_quarter(), only=quarters)
+        failures = _open_failures(
+            store.read(OPEN_FAILURES, quarters), attempts, store.read(FILES, quarters)
         )
-    )
+        store.replace(OPEN_FAILURES, failures, _name_quarter(), only=quarters)
+
+    run_stream(stream_table(spark, input_dir, FILE_LOG), store, FILES, add_attempts, follow)
+    return _status_report(store.read(FILES), store.read(OPEN_FAILURES))
+
+
+def _name_quarter() -> Column:
+    """The tables are kept by the date in the file name, as new attempts are about recent files."""
+    return F.coalesce(F.trunc(name_date(), "quarter").cast("string"), F.lit("undated"))
 
 
 def _merge_files(files: DataFrame, attempts: DataFrame) -> DataFrame:
     """Each attempt is the summary of a file with just that attempt, and summaries add up."""
     return (
-        attempts.selectExpr(
+        attempts.select(
             "file_name",
-            "position AS last",
+            F.col("attempt").alias("last"),
             "status",
-            "1L AS attempts",
-            f"IF(status = '{LOADED}', position, NULL) AS last_success",
+            F.lit(1).alias("attempts"),
+            F.when(has_status(LOADED), F.col("attempt")).alias("success"),
         )
         .unionByName(files)
         .groupBy("file_name")
         .agg(
-            *named(
-                last="max(last)",
-                status="max_by(status, last)",
-                attempts="sum(attempts)",
-                last_success="max(last_success)",
-            )
+            F.max("last").alias("last"),
+            F.max_by("status", "last").alias("status"),
+            F.sum("attempts").alias("attempts"),
+            F.max("success").alias("success"),
         )
     )
+
+
+def _open_failures(known: DataFrame, attempts: DataFrame, files: DataFrame) -> DataFrame:
+    """The known and the new failures that come after their file's last success."""
+    new = attempts.where(has_status(FAILED)).select("file_name", F.col("attempt").alias("failure"))
+    return lookup(
+        known.unionByName(new),
+        files.select("file_name", "success"),
+        ["file_name"],
+        "left_anti",
+        spread_by=["failure"],
+        condition=F.col("success") > F.col("failure"),
+    )
+
+
+def _status_report(files: DataFrame, open_failures: DataFrame) -> DataFrame:
+    failing = open_failures.groupBy("file_name").agg(
+        F.count("*").alias("open_failures"), F.min("failure.processed_at").alias("failing_since")
+    )
+    return (
+        files.select("file_name", "status", "last.processed_at", "attempts")
+        .join(failing, "file_name", "left")
+        .fillna(0, "open_failures")
+    )

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.session import session_settings
+from settlebook.sources.extract_files import SCAN_SETTINGS
 from settlebook.sources.schemas import SCHEMAS
 from settlebook.sources.scratch import Keep, scratch_tables
 from settlebook.sources.store import TableStore
@@ -14,7 +15,8 @@ MAX_BYTES_PER_BATCH = 256 * 2**30
 # How long a job that follows its input waits between looks.
 POLL_INTERVAL = "1 minute"
 
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
+    **SCAN_SETTINGS,
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -25,11 +27,10 @@ _STATE_SETTINGS = {
 
 def stream_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     """The rows of the Parquet files that arrive in `input_dir`, however old the files look."""
-    return (
-        spark.readStream.schema(SCHEMAS[table].ddl)
-        .options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge="36500d", recursiveFileLookup=True)
-        .parquet(input_dir)
+    reader = spark.readStream.schema(SCHEMAS[table].ddl).options(
+        maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge="36500d", recursiveFileLookup=True
     )
+    return reader.parquet(input_dir)
 
 
 def run_stream(
@@ -47,6 +48,7 @@ def run_stream(
     progress = f"{name}_batch"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        store.catch_up()
         if batch_id <= store.notes.get(progress, -1):
             # The batch must still be computed, or the stream's own state would miss it.
             batch.write.format("noop").mode("append").save()
@@ -57,7 +59,7 @@ def run_stream(
         store.publish()
 
     trigger = {"processingTime": POLL_INTERVAL} if follow else {"availableNow": True}
-    with session_settings(store.spark, _STATE_SETTINGS):
+    with session_settings(store.spark, _STREAM_SETTINGS):
         query = (
             rows.writeStream.outputMode("update")
             .foreachBatch(handle)

@@ -1,20 +1,19 @@
 """Sales and their fees, from a stream of entries."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from settlebook.functions.money import TOTAL, total
-from settlebook.functions.terms import SALE, TXN_MONTH, named
-from settlebook.operators.sales import MDR_PERCENT, SALE_FEE, fee_totals
+from settlebook.functions.terms import SALE, txn_month
+from settlebook.operators.sales import fee_totals, mdr_percent, sale_fee, summed_totals
+from settlebook.sources.schemas import ENTRIES
 from settlebook.sources.scratch import Keep
-from settlebook.sources.store import TableStore
+from settlebook.sources.store import TableStore, ddl_of
 from settlebook.streaming.runner import run_stream, stream_table
 
 NEW_SALES, MONTHLY_MDR = "new_sales", "live_monthly_mdr"
 
-_REPORT_SCHEMA = f"txn_month DATE, product STRING, sales BIGINT, gross_total {TOTAL}, fee_total {TOTAL}"
 
-
-def first_sightings(entries: DataFrame) -> DataFrame:
+def first_arrivals(entries: DataFrame) -> DataFrame:
     """In update mode: each sale of a stream of entries, in the micro-batch that first has it.
 
     `dropDuplicates` would send all copies of a sale to one task, where an aggregation combines
@@ -22,11 +21,11 @@ def first_sightings(entries: DataFrame) -> DataFrame:
     sale is new as long as it has been seen at only one time.
     """
     return (
-        entries.selectExpr(*SALE, "current_timestamp() AS batch_time")
+        entries.select(*SALE, F.current_timestamp().alias("batch_time"))
         .groupBy(*SALE)
-        .agg(*named(is_new="min(batch_time) = max(batch_time)"))
-        .where("is_new")
-        .select(*SALE)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where(F.col("is_new"))
+        .drop("is_new")
     )
 
 
@@ -35,29 +34,27 @@ def announce_sales(
 ) -> DataFrame:
     """Append each sale to the table `new_sales` once, when the first of its entries arrives."""
     store = TableStore(spark, store_dir)
-    entries = stream_table(spark, input_dir, "settlement_entries")
-    sales = first_sightings(entries).selectExpr("*", SALE_FEE)
-    store.declare(NEW_SALES, sales.schema.toNullable().toDDL())
+    sales = first_arrivals(stream_table(spark, input_dir, ENTRIES)).select("*", sale_fee())
+    store.declare(NEW_SALES, ddl_of(sales))
     run_stream(sales, store, NEW_SALES, lambda batch, _: store.append(NEW_SALES, batch), follow)
     return store.read(NEW_SALES)
 
 
+def _monthly_totals(sales: DataFrame) -> DataFrame:
+    return fee_totals(sales, txn_month().alias("txn_month"), "product")
+
+
 def track_monthly_mdr(
     spark: SparkSession, input_dir: str, store_dir: str, *, follow: bool = False
 ) -> DataFrame:
     """Keep the fee per month and product current as entries arrive, for months long past too."""
     store = TableStore(spark, store_dir)
-    store.declare(MONTHLY_MDR, _REPORT_SCHEMA)
-
-    def add_to_report(sales: DataFrame, keep: Keep) -> None:
-        additions = fee_totals(sales, *named(txn_month=TXN_MONTH), "product")
-        report = (
-            additions.unionByName(store.read(MONTHLY_MDR))
-            .groupBy("txn_month", "product")
-            .agg(*named(sales="sum(sales)", gross_total=total("gross_total"), fee_total=total("fee_total")))
-        )
-        store.replace(MONTHLY_MDR, report)
-
-    sales = first_sightings(stream_table(spark, input_dir, "settlement_entries"))
+    sales = first_arrivals(stream_table(spark, input_dir, ENTRIES))
+    store.declare(MONTHLY_MDR, ddl_of(_monthly_totals(sales)))
+
+    def add_to_report(new_sales: DataFrame, _: Keep) -> None:
+        parts = _monthly_totals(new_sales).unionByName(store.read(MONTHLY_MDR))
+        store.replace(MONTHLY_MDR, parts.groupBy("txn_month", "product").agg(*summed_totals()))
+
     run_stream(sales, store, MONTHLY_MDR, add_to_report, follow)
-    return store.read(MONTHLY_MDR).selectExpr("*", MDR_PERCENT)
+    return store.read(MONTHLY_MDR).select("*", mdr_percent())
