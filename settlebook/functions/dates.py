@@ -41,9 +41,10 @@ def epoch_second(day: Column | str, time: Column | str) -> Column:
     return F.when(matches(time, _KNOWN_TIME), midnight + hours * 3600 + minutes * 60 + seconds)
 
 
-def epoch_microsecond(moment: Column | str) -> Column:
+def epoch_microsecond(moment: Column) -> Column:
     """Microseconds from 1970 to a timestamp without time zone."""
-    return F.timestamp_diff("MICROSECOND", wall_clock(_EPOCH), moment)
+    seconds = (moment - wall_clock(_EPOCH)).cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("bigint")
 
 
 def from_epoch_second(second: Column | str) -> Column:

@@ -32,6 +32,8 @@ SALE = [
 # One payment that the acquirer owes: an installment, or the whole of a single-payment sale.
 RECEIVABLE = ["store_id", "txn_nsu", "txn_date", "installment_no"]
 BANK_ACCOUNT = ["bank", "branch", "account"]
+# The acquirer pays all settlements of one account and day together.
+PAYOUT = [*BANK_ACCOUNT, "pay_date"]
 # What a rate is agreed for.
 PRICE_KEY = ["store_id", "product", "installment_kind"]
 

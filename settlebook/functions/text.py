@@ -36,6 +36,11 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def is_longer_than(text: Column | str, limit: int) -> Column:
+    """Whether `text` has more than `limit` characters. Its size in bytes rules most text out."""
+    return (F.octet_length(text) > limit) & (F.length(text) > limit)
+
+
 def is_tax_id(text: Column | str) -> Column:
     """Whether `text` has the form of a company tax id (CNPJ): exactly 14 ASCII digits."""
     return matches(text, "[0-9]{14}")

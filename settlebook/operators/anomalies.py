@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.functions.terms import PRICE_KEY, fee, txn_month
-from settlebook.operators.joins import lookup
+from settlebook.operators.joins import lookup, spread_before_growing
 from settlebook.operators.sales import positive_sales
 from settlebook.sources.scratch import materialize
 
@@ -99,18 +99,25 @@ def _score_sales(sales: DataFrame) -> DataFrame:
     )
 
 
-def _trading_days(days: DataFrame) -> DataFrame:
-    """Every day of the months in which a store sold, from its first sale to its last."""
+def _with_idle_days(days: DataFrame) -> DataFrame:
+    """Add a row with 0 sales for each idle day of a month in which a store sold.
+
+    Days before the store's first sale and after its last do not count.
+    """
     store = Window.partitionBy("store_id")
+    months = days.groupBy("store_id", txn_month().alias("month")).agg(
+        F.map_from_entries(F.collect_list(F.struct("txn_date", "sales"))).alias("sales_by_day"),
+        F.min("txn_date").alias("first_sale"),
+        F.max("txn_date").alias("last_sale"),
+    )
+    first_day = F.greatest("month", F.min("first_sale").over(store))
+    last_day = F.least(F.last_day("month"), F.max("last_sale").over(store))
+    sales = F.coalesce(F.try_element_at("sales_by_day", "txn_date"), F.lit(0))
     return (
-        days.groupBy("store_id", txn_month().alias("month"))
-        .agg(F.min("txn_date").alias("first_day"), F.max("txn_date").alias("last_day"))
-        .select(
-            "store_id",
-            F.greatest("month", F.min("first_day").over(store)).alias("first_day"),
-            F.least(F.last_day("month"), F.max("last_day").over(store)).alias("last_day"),
-        )
-        .select("store_id", F.explode(F.sequence("first_day", "last_day")).alias("txn_date"))
+        spread_before_growing(months, "store_id")
+        .withColumn("all_days", F.sequence(first_day, last_day))
+        .withColumn("txn_date", F.explode("all_days"))
+        .select("store_id", "month", "txn_date", sales.alias("sales"))
     )
 
 
@@ -120,20 +127,19 @@ def _score_days(sales: DataFrame) -> DataFrame:
     weekday = F.weekday("txn_date").alias("weekday")
     seven_weights = days.groupBy(weekday).agg(F.sum("sales").alias("weight"))
     # The windows have at most one row per day.
-    store, month = Window.partitionBy("store_id"), Window.partitionBy("store_id", txn_month())
+    store, month = Window.partitionBy("store_id"), Window.partitionBy("store_id", "month")
     expected = F.col("weight") / F.sum("weight").over(month) * F.sum("sales").over(month)
     # Square roots give counts the same spread whatever their size (Anscombe, 1948).
     residual = 2 * (F.sqrt(F.col("observed") + 0.375) - F.sqrt(F.col("expected") + 0.375))
     return (
-        _trading_days(days)
+        _with_idle_days(days)
         .select("*", weekday)
         .join(F.broadcast(seven_weights), "weekday")
-        .join(days, ["store_id", "txn_date"], "left")
         .select(
             F.lit("day_sales").alias("alert"),
             "store_id",
             "txn_date",
-            F.coalesce("sales", F.lit(0)).cast("double").alias("observed"),
+            F.col("sales").cast("double").alias("observed"),
             expected.alias("expected"),
         )
         .withColumn("residuals", F.percentile(residual, _QUARTERS).over(store))

@@ -22,7 +22,7 @@ from settlebook.functions.terms import (
     has_status,
     is_early,
 )
-from settlebook.functions.text import is_tax_id
+from settlebook.functions.text import is_longer_than, is_tax_id
 from settlebook.operators.joins import lookup
 from settlebook.sources.schemas import (
     ARCHIVE_PATH_LIMIT,
@@ -51,11 +51,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def _checks() -> dict[str, dict[str, Column]]:
     """Per table: the name of each check and the condition under which a row violates it."""
-    too_long = (F.length(column) > limit for column, limit in ENTRY_TEXT_LIMITS.items())
+    too_long = (is_longer_than(column, limit) for column, limit in ENTRY_TEXT_LIMITS.items())
     return {
         FILE_LOG: {
             "log_status": ~has_status(LOADED, FAILED, INTERRUPTED),
-            "log_path_length": F.length("archive_path") > ARCHIVE_PATH_LIMIT,
+            "log_path_length": is_longer_than("archive_path", ARCHIVE_PATH_LIMIT),
         },
         "dim_date": {
             "date_month": ~F.col("cal_month").between(1, 12),

@@ -7,13 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.functions.money import TOTAL, from_cents, to_cents, total
-from settlebook.functions.terms import BANK_ACCOUNT, RECEIVABLE, is_forecast, paid_amount
+from settlebook.functions.terms import BANK_ACCOUNT, PAYOUT, RECEIVABLE, is_forecast, paid_amount
+from settlebook.operators.allocation import share_out
 from settlebook.operators.joins import lookup
-from settlebook.operators.ordering import BLOCK, in_blocks, with_running_total
 from settlebook.operators.receivables import latest_entries
 from settlebook.sources.scratch import materialize
 
-_PAYOUT = [*BANK_ACCOUNT, "pay_date"]
 _STATEMENT_DAY = [*BANK_ACCOUNT, "credit_date"]
 
 
@@ -25,7 +24,7 @@ def paid_settlements(entries: DataFrame) -> DataFrame:
         F.col("entry_date").alias("pay_date"),
         paid_amount().alias("amount"),
     )
-    return settlements.dropna(subset=BANK_ACCOUNT).select(*RECEIVABLE, *_PAYOUT, "amount")
+    return settlements.dropna(subset=BANK_ACCOUNT).select(*RECEIVABLE, *PAYOUT, "amount")
 
 
 def _distinct_credits(bank_credits: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def _distinct_credits(bank_credits: DataFrame) -> DataFrame:
 
 def daily_balances(entries: DataFrame, bank_credits: DataFrame) -> DataFrame:
     """Settled and credited money per account and day, and their difference so far."""
-    settled = paid_settlements(entries).select(*_PAYOUT, F.col("amount").alias("settled"))
+    settled = paid_settlements(entries).select(*PAYOUT, F.col("amount").alias("settled"))
     credited = _distinct_credits(bank_credits).select(
         *BANK_ACCOUNT, F.col("credit_date").alias("pay_date"), F.col("amount").alias("credited")
     )
@@ -43,7 +42,7 @@ def daily_balances(entries: DataFrame, bank_credits: DataFrame) -> DataFrame:
     so_far = Window.partitionBy(*BANK_ACCOUNT).orderBy("pay_date")
     return (
         settled.unionByName(credited, allowMissingColumns=True)
-        .groupBy(*_PAYOUT)
+        .groupBy(*PAYOUT)
         .agg(total("settled").alias("settled_amt"), total("credited").alias("credited_amt"))
         .withColumn("difference", (F.col("credited_amt") - F.col("settled_amt")).cast(TOTAL))
         .withColumn("running_difference", F.sum("difference").over(so_far).cast(TOTAL))
@@ -61,36 +60,31 @@ def explain_credits(entries: DataFrame, bank_credits: DataFrame, max_days_late:
     - short, over: the day's remaining credits are less or more than the payout
     - shortfall, unpaid: (part of) a settlement that no credit covers
     - excess, unexplained: (part of) a credit that pays no settlement
-    - offset: a refund (a settlement of no or negative amount), or what it was netted against
+    - offset: a refund (a settlement of no or negative amount), or what it was netted against,
+      in a payout that no single credit equals
     """
     cents = F.col("cents")
     settlements = materialize(_in_cents(paid_settlements(entries)))
-    payouts = materialize(
-        settlements.groupBy(*_PAYOUT).agg(
-            F.sum(cents).alias("owed"), F.sum(F.greatest(-cents, F.lit(0))).alias("refunded")
-        )
-    )
     credits = _in_cents(_distinct_credits(bank_credits))
-    credits = materialize(_assign_whole_payouts(credits, payouts, max_days_late))
-    credits = materialize(_assign_by_day(credits, payouts, max_days_late))
+    payouts = settlements.groupBy(*PAYOUT).agg(F.sum(cents).alias("owed"))
 
-    assigned = credits.where(F.isnotnull("pay_date"))
-    shared_out = _share_out(settlements.where(cents > 0), assigned, payouts)
-    refunds = settlements.where(cents <= 0).withColumn("explanation", F.lit("offset"))
-    unassigned = credits.where(F.isnull("pay_date")).withColumn("explanation", F.lit("unexplained"))
-    return (
-        shared_out.unionByName(refunds, allowMissingColumns=True)
-        .unionByName(unassigned, allowMissingColumns=True)
-        .select(
-            *BANK_ACCOUNT,
-            "credit_id",
-            "credit_date",
-            *RECEIVABLE,
-            "pay_date",
-            "explanation",
-            F.datediff("credit_date", "pay_date").alias("days_late"),
-            from_cents(cents).alias("amount"),
-        )
+    # Most payouts arrive as one credit, which then paid every one of their settlements.
+    whole = materialize(_match_whole_payouts(payouts, credits, max_days_late))
+    paid_whole = lookup(settlements, whole, PAYOUT, spread_by=RECEIVABLE).withColumn(
+        "explanation", F.when(_days_late() > 0, "late").otherwise("on_time")
+    )
+    open_settlements = lookup(settlements, whole, PAYOUT, "left_anti", spread_by=RECEIVABLE)
+    open_credits = credits.join(whole, "credit_id", "left_anti")
+    rest = _explain_rest(materialize(open_settlements), materialize(open_credits), max_days_late)
+    return paid_whole.unionByName(rest).select(
+        *BANK_ACCOUNT,
+        "credit_id",
+        "credit_date",
+        *RECEIVABLE,
+        "pay_date",
+        "explanation",
+        _days_late().alias("days_late"),
+        from_cents(cents).alias("amount"),
     )
 
 
@@ -98,150 +92,75 @@ def _in_cents(rows: DataFrame) -> DataFrame:
     return rows.withColumn("cents", F.coalesce(to_cents("amount"), F.lit(0))).drop("amount")
 
 
+def _days_late() -> Column:
+    return F.datediff("credit_date", "pay_date")
+
+
 def _possible_days(payouts: DataFrame, max_days_late: int) -> DataFrame:
-    """Each payout of a positive amount, once for every credit_date on which it may arrive."""
+    """Each payout once for every credit_date on which it may arrive."""
     days = F.sequence("pay_date", F.date_add("pay_date", max_days_late))
-    return payouts.where(F.col("owed") > 0).withColumn("credit_date", F.explode(days))
+    return payouts.withColumn("credit_date", F.explode(days))
 
 
-def _one_to_one(candidates: DataFrame, partner: list[str], doubt: Column) -> DataFrame:
-    """Each payout picks its least doubtful `partner`, which keeps its least doubtful payout."""
-    own = [column for column in partner if column not in BANK_ACCOUNT]
+def _one_to_one(candidates: DataFrame, offer: list[str], doubt: Column) -> DataFrame:
+    """Each payout picks its least doubtful `offer`, which keeps its least doubtful payout."""
     return (
-        candidates.groupBy(*_PAYOUT)
-        .agg(F.min(F.struct(doubt.alias("doubt"), *own)).alias("pick"))
-        .select(*_PAYOUT, "pick.*")
-        .groupBy(*partner)
+        candidates.groupBy(*PAYOUT)
+        .agg(F.min(F.struct(doubt.alias("doubt"), *offer)).alias("pick"))
+        .select(*PAYOUT, "pick.*")
+        .groupBy(*offer, *BANK_ACCOUNT)
         .agg(F.min_by("pay_date", "doubt").alias("pay_date"))
     )
 
 
-def _assign_whole_payouts(credits: DataFrame, payouts: DataFrame, max_days_late: int) -> DataFrame:
-    """Add pay_date to the credits that equal a payout, closest days first; null to the others."""
+def _match_whole_payouts(payouts: DataFrame, credits: DataFrame, max_days_late: int) -> DataFrame:
+    """Pair payouts with single credits of the same amount, closest days first."""
     offers = credits.groupBy(*_STATEMENT_DAY, F.col("cents").alias("owed")).agg(
         F.min("credit_id").alias("credit_id")
     )
     candidates = _possible_days(payouts, max_days_late).join(offers, [*_STATEMENT_DAY, "owed"])
-    pairs = _one_to_one(candidates, ["credit_id"], F.datediff("credit_date", "pay_date"))
-    return credits.join(pairs, "credit_id", "left")
+    return _one_to_one(candidates, ["credit_id", "credit_date"], _days_late())
 
 
-def _assign_by_day(credits: DataFrame, payouts: DataFrame, max_days_late: int) -> DataFrame:
-    """Assign the other positive credits of a day together.
+def _match_days(payouts: DataFrame, credits: DataFrame, max_days_late: int) -> DataFrame:
+    """Add to each payout the credit_date whose credits paid it, their sum and their number.
 
-    They go to an open payout that equals their sum, or else to the open payout of that very day.
+    The credits of a day go to a payout that equals their sum, or else to that of the same day.
     """
-    is_open = F.isnull("pay_date") & (F.col("cents") > 0)
-    days = credits.where(is_open).groupBy(*_STATEMENT_DAY).agg(F.sum("cents").alias("credited"))
-    open_payouts = payouts.join(credits.select(*_PAYOUT), _PAYOUT, "left_anti")
-    differs, days_late = F.col("credited") != F.col("owed"), F.datediff("credit_date", "pay_date")
+    days = credits.groupBy(*_STATEMENT_DAY).agg(
+        F.sum("cents").alias("credited"), F.count("*").alias("parts")
+    )
+    is_equal = F.col("credited") == F.col("owed")
     candidates = (
-        _possible_days(open_payouts, max_days_late)
+        _possible_days(payouts.where(F.col("owed") > 0), max_days_late)
         .join(days, _STATEMENT_DAY)
-        .where(~differs | (days_late == 0))
-    )
-    pairs = _one_to_one(candidates, _STATEMENT_DAY, F.struct(differs, days_late))
-    pairs = materialize(pairs.withColumnRenamed("pay_date", "days_payout"))
-    return (
-        lookup(credits, pairs, _STATEMENT_DAY, "left", spread_by=["credit_id"])
-        .withColumn("pay_date", F.when(is_open, F.col("days_payout")).otherwise(F.col("pay_date")))
-        .drop("days_payout")
+        .where(is_equal | (_days_late() == 0))
     )
+    doubt = F.when(is_equal, _days_late()).otherwise(max_days_late + 1)
+    pairs = _one_to_one(candidates, ["credit_date", "credited", "parts"], doubt)
+    return payouts.join(pairs, PAYOUT, "left").fillna(0, ["credited", "parts"])
 
 
-def _lay_out(settlements: DataFrame, credits: DataFrame, payouts: DataFrame) -> DataFrame:
-    """Lay each payout's settlements end to end along a line of money, and likewise its credits.
-
-    Fillers make the two lines equally long: netted refunds and any shortfall on the paying side,
-    any excess on the other. Every piece gets its `end`, and its payout's gap, parts and length.
-    """
-    gap, cents = F.col("gap"), F.col("cents")
-    received = credits.groupBy(*_PAYOUT).agg(
-        F.sum(cents).alias("credited"), F.count("*").alias("parts")
-    )
-    balances = materialize(
-        payouts.join(received, _PAYOUT, "left")
-        .fillna(0, ["credited", "parts"])
-        .select(
-            *_PAYOUT,
-            "parts",
-            "refunded",
-            (F.col("owed") - F.col("credited")).alias("gap"),
-            (F.greatest("owed", "credited") + F.col("refunded")).alias("length"),
-        )
-    )
-    filler_sizes = F.create_map(
-        F.lit("offset"), "refunded", F.lit("shortfall"), gap, F.lit("excess"), -gap
-    )
-    fillers = (
-        balances.select("*", F.explode(filler_sizes).alias("filler", "cents"))
-        .where(cents > 0)
-        .withColumn("is_paying", F.col("filler") != "excess")
-    )
-    pieces = settlements.unionByName(credits, allowMissingColumns=True)
-    # A settlement that equals the shortfall is the likely missing one, so it is served last.
-    is_likely_missing = ~F.col("is_paying") & (cents == gap)
-    pieces = (
-        lookup(pieces, balances, _PAYOUT, spread_by=["credit_id", *RECEIVABLE])
-        .withColumn("is_paying", F.isnotnull("credit_id"))
-        .unionByName(fillers, allowMissingColumns=True)
-        .withColumn("goes_last", F.isnotnull("filler") | is_likely_missing)
-    )
-    line, order = [*_PAYOUT, "is_paying"], ["goes_last", "filler", "credit_id", *RECEIVABLE]
-    laid_out = with_running_total(in_blocks(pieces, line, order), line, order, cents, "end")
-    return materialize(laid_out.drop(BLOCK, "goes_last", "refunded"))
-
-
-def _share_out(settlements: DataFrame, credits: DataFrame, payouts: DataFrame) -> DataFrame:
-    """Share out each payout's credits over its settlements, by where they overlap on the line.
-
-    The line is cut into one stretch per credit and only pieces that touch the same stretch are
-    compared, so a settlement meets a few credits however many its payout has.
-    """
-    stretch_length = F.floor(F.col("length") / F.greatest("parts", F.lit(1))) + 1
-
-    def stretch_at(position: Column) -> Column:
-        return F.floor(position / stretch_length)
-
-    touched = F.sequence(stretch_at(F.col("start")), stretch_at(F.col("end") - 1))
-    pieces = (
-        _lay_out(settlements, credits, payouts)
-        .withColumn("start", F.col("end") - F.col("cents"))
-        .withColumn("stretch", F.explode(touched))
-    )
-    key = [*_PAYOUT, "stretch"]
-    paying = pieces.where(F.col("is_paying")).select(
-        *key,
-        "credit_id",
-        "credit_date",
-        *(F.col(column).alias(f"paying_{column}") for column in ("filler", "start", "end")),
-    )
-    owed = pieces.where(~F.col("is_paying")).drop("credit_id", "credit_date")
-    start, end = F.greatest("start", "paying_start"), F.least("end", "paying_end")
-    overlaps = lookup(
-        owed,
-        paying,
-        key,
-        spread_by=["start"],
-        condition=(start < end) & (stretch_at(start) == F.col("stretch")),
-    )
-
-    gap, parts = F.col("gap"), F.col("parts")
-    filler = F.coalesce("filler", "paying_filler")
-    explanation = (
-        F.when((filler == "shortfall") & (parts == 0), "unpaid")
-        .when(filler.isNotNull(), filler)
-        .when(gap > 0, "short")
-        .when(gap < 0, "over")
-        .when(parts > 1, "split")
-        .when(F.col("credit_date") > F.col("pay_date"), "late")
-        .otherwise("on_time")
-    )
-    return overlaps.where(F.isnull("filler") | F.isnull("paying_filler")).select(
-        *_PAYOUT,
-        "credit_id",
-        "credit_date",
-        *RECEIVABLE,
-        explanation.alias("explanation"),
-        (end - start).alias("cents"),
+def _explain_rest(settlements: DataFrame, credits: DataFrame, max_days_late: int) -> DataFrame:
+    """Explain the settlements and the credits that were not paired as whole payouts."""
+    cents = F.col("cents")
+    payouts = settlements.groupBy(*PAYOUT).agg(
+        F.sum(cents).alias("owed"), F.sum(F.greatest(-cents, F.lit(0))).alias("refunded")
+    )
+    payouts = materialize(_match_days(payouts, credits.where(cents > 0), max_days_late))
+    credits = lookup(
+        credits,
+        payouts.select(*PAYOUT, "credit_date"),
+        _STATEMENT_DAY,
+        "left",
+        spread_by=["credit_id"],
+        condition=cents > 0,
+    )
+    is_assigned = F.isnotnull("pay_date")
+    refunds = settlements.where(cents <= 0).withColumn("explanation", F.lit("offset"))
+    strays = credits.where(~is_assigned).withColumn("explanation", F.lit("unexplained"))
+    return (
+        share_out(settlements.where(cents > 0), credits.where(is_assigned), payouts)
+        .unionByName(refunds, allowMissingColumns=True)
+        .unionByName(strays, allowMissingColumns=True)
     )

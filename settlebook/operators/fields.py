@@ -15,8 +15,11 @@ from settlebook.sources.layout import CHECKED_FIELDS, FIELDS, IN_CENTS, WITH_POI
 # The one field that is free text, and so the only one in which accents are common.
 _FREE_TEXT = FIELDS["order_code"]
 
+# Up to this many fields are cut straight from the text. The measures below pay off only for more.
+_FEW_FIELDS = 5
+
 # Spark fuses a stage into one method, and the JVM leaves a method for this many fields
-# uncompiled. A lambda keeps a projection out of the fusion, which makes it three times faster.
+# uncompiled. A lambda keeps a projection out of the fusion, which makes it twice as fast.
 _UNFUSED_LINE_NO = "transform(array(line_no), same -> same)[0] AS line_no"
 
 
@@ -35,15 +38,15 @@ def _with_plain_bytes(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("*", f"CAST({plain} AS BINARY) AS plain_bytes")
 
 
-def _trimmed_slice(position: int | str, width: int | str, from_bytes: bool = True) -> str:
+def _trimmed_slice(position: int | str, width: int | str, from_bytes: bool) -> str:
     of_text = f"btrim(trim(substring(line, {position}, {width})), {sql_literal(WHITE_SPACE)})"
     of_bytes = f"trim(CAST(substring(plain_bytes, {position}, {width}) AS STRING))"
     return f"coalesce({of_bytes}, {of_text})" if from_bytes else of_text
 
 
-def _value(field: Field) -> str:
+def _value(field: Field, from_bytes: bool) -> str:
     """The text of a field: sliced, trimmed and, if so marked, zero-filled."""
-    text = _trimmed_slice(field.start + 1, field.width, from_bytes=field is not _FREE_TEXT)
+    text = _trimmed_slice(field.start + 1, field.width, from_bytes and field is not _FREE_TEXT)
     return f"lpad({text}, {field.width}, '0')" if field.zero_filled else text
 
 
@@ -76,14 +79,15 @@ def _typed(field: Field) -> str:
 def parse_fields(lines: DataFrame, names: Iterable[str] = FIELDS) -> DataFrame:
     """Replace `line` by the named fields. Amounts become numbers, or null; the rest is text."""
     fields = [FIELDS[name] for name in names]
+    is_wide = len(fields) > _FEW_FIELDS
     kept = [
-        _UNFUSED_LINE_NO if column == "line_no" else column
+        _UNFUSED_LINE_NO if is_wide and column == "line_no" else column
         for column in lines.columns
         if column != "line"
     ]
     return (
-        _with_plain_bytes(lines)
-        .selectExpr(*kept, *(f"{_value(field)} AS {field.name}" for field in fields))
+        (_with_plain_bytes(lines) if is_wide else lines)
+        .selectExpr(*kept, *(f"{_value(field, is_wide)} AS {field.name}" for field in fields))
         .selectExpr(*kept, *(f"{_parsed(field)} AS {field.name}" for field in fields))
     )
 
@@ -110,7 +114,7 @@ def with_faults(lines: DataFrame) -> DataFrame:
         f" {field.zero_filled} AS is_filled, {patterns.index(field.rule.pattern)} AS rule)"
         for field in sorted(CHECKED_FIELDS, key=lambda field: field.name)
     )
-    text = _trimmed_slice("field.position", "field.width")
+    text = _trimmed_slice("field.position", "field.width", from_bytes=True)
     value = f"IF(field.is_filled, lpad({text}, field.width, '0'), {text})"
     rules = " ".join(
         f"WHEN {rule} THEN {_matches('read.value', pattern)}"

@@ -26,7 +26,7 @@ def _as_number(column: str, kind: str) -> Column:
     if kind == "date":
         return F.unix_date(column).cast("bigint")
     if kind == "timestamp_ntz":
-        return epoch_microsecond(column)
+        return epoch_microsecond(F.col(column))
     return to_cents(column) if kind == AMOUNT else F.col(column).cast("bigint")
 
 

@@ -18,8 +18,11 @@ _PRICE = ["store_id", "amount"]
 
 def _plain_code() -> Column:
     """An authorisation code without spaces, leading zeros and ASCII case; null if none is left."""
-    folded = F.translate("auth_code", f"{ascii_lowercase} ", ascii_uppercase)
-    return F.regexp_substr(folded, F.lit("(?s)[^0].*"))
+    code = F.col("auth_code")
+    # Most codes are all digits, and translating is slow.
+    needs_folding = code.rlike("[a-z ]")
+    folded = F.when(needs_folding, F.translate(code, f"{ascii_lowercase} ", ascii_uppercase))
+    return F.nullif(F.ltrim(folded.otherwise(code), F.lit("0")), F.lit(""))
 
 
 def _slot(second: Column) -> Column:
@@ -60,8 +63,9 @@ def match_without_nsu(receipts: DataFrame, entries: DataFrame, max_seconds: int)
     second = (micros - F.pmod(micros, F.lit(_MICROS_PER_SECOND))) / _MICROS_PER_SECOND
     unnumbered = (
         receipts.where(F.isnull("txn_nsu"))
-        .select("receipt_id", *_PRICE, "auth_code", epoch_microsecond("sold_at").alias("micros"))
+        .select("receipt_id", *_PRICE, "auth_code", "sold_at")
         .distinct()
+        .withColumn("micros", epoch_microsecond(F.col("sold_at")))
         .withColumns({"code": _plain_code(), "second": F.round(second).cast("bigint")})
     )
     charges = entries.select(

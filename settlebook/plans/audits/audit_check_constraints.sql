@@ -5,7 +5,7 @@ UNION ALL SELECT 'log_path_length', count(*), count(*) FILTER (length(archive_pa
 UNION ALL SELECT 'date_month', count(*), count(*) FILTER (cal_month < 1 OR cal_month > 12) FROM dim_date
 UNION ALL SELECT 'date_year', count(*), count(*) FILTER (cal_year < 2000) FROM dim_date
 UNION ALL SELECT 'tax_id_length', count(*), count(*) FILTER (length(pay_tax_id) <> 14) FROM dim_store
-UNION ALL SELECT 'tax_id_digits', count(*), count(*) FILTER (pay_tax_id !~ '[0-9]{14}') FROM dim_store
+UNION ALL SELECT 'tax_id_digits', count(*), count(*) FILTER (NOT regexp_full_match(pay_tax_id, '[0-9]{14}')) FROM dim_store
 UNION ALL SELECT 'entry_gross', count(*), count(*) FILTER (gross_amt < 0) FROM settlement_entries
 UNION ALL SELECT 'entry_net', count(*), count(*) FILTER (net_amt < 0) FROM settlement_entries
 UNION ALL SELECT 'entry_text_length', count(*), count(*) FILTER (

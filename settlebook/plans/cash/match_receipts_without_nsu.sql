@@ -2,7 +2,7 @@ WITH candidates AS (
     SELECT receipt_id, r.store_id, e.txn_nsu,
         nullif(ltrim(replace(translate(r.auth_code, lower_case, upper(lower_case)), ' ', ''), '0'), '')
             = ltrim(replace(translate(e.auth_code, lower_case, upper(lower_case)), ' ', ''), '0') AS same_code,
-        if(txn_time ~ '([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]' AND txn_time <> '000000',
+        if(regexp_full_match(txn_time, '([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]') AND txn_time <> '000000',
             txn_date + try_strptime(txn_time, '%H%M%S')::TIME, NULL) AS moment,
         abs(epoch_us(moment) - epoch_us(sold_at)) AS distance
     FROM (SELECT *, 'abcdefghijklmnopqrstuvwxyz' AS lower_case FROM till_receipts WHERE txn_nsu IS NULL) r

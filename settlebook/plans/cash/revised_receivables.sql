@@ -1,16 +1,13 @@
-SELECT store_id, txn_nsu, txn_date, installment_no,
-    if(is_forecast, 'forecast', 'settlement') AS side, versions,
-    due_amt - first_amt AS amount_change, entry_date - first_date AS days_moved,
-    loaded_at AS revised_at
-FROM latest_sides
-JOIN (
-    SELECT store_id, txn_nsu, txn_date, installment_no, entry_type = 'Previsão' AS is_forecast,
-        if(installment_total > 1, inst_net_amt, net_amt) AS first_amt, entry_date AS first_date,
-        count(*) OVER (PARTITION BY store_id, txn_nsu, txn_date, installment_no, is_forecast)
-            AS versions
+SELECT store_id, txn_nsu, txn_date, installment_no, side, len(sent) AS versions,
+    sent[-1].amount - sent[1].amount AS amount_change,
+    sent[-1].entry_date - sent[1].entry_date AS days_moved, revised_at
+FROM (
+    SELECT store_id, txn_nsu, txn_date, installment_no,
+        if(entry_type = 'Previsão', 'forecast', 'settlement') AS side,
+        list({'entry_date': entry_date, 'amount': if(installment_total > 1, inst_net_amt, net_amt)}
+            ORDER BY loaded_at, entry_id) AS sent,
+        max(loaded_at) AS revised_at
     FROM settlement_entries
-    QUALIFY row_number() OVER (
-        PARTITION BY store_id, txn_nsu, txn_date, installment_no, is_forecast
-        ORDER BY loaded_at, entry_id) = 1
-) USING (store_id, txn_nsu, txn_date, installment_no, is_forecast)
-WHERE due_amt <> first_amt OR entry_date <> first_date
+    GROUP BY ALL
+)
+WHERE sent[-1] <> sent[1]

@@ -20,7 +20,8 @@ from settlebook.operators import control, dimensions, validation
 from settlebook.operators.sales import fee_totals
 from settlebook.operators.validation import NO_HEADER, OK, ExpectedHeader
 from settlebook.plans.loading import upkeep
-from settlebook.session import run_together
+from settlebook.session import run_together, session_settings
+from settlebook.sources.extract_files import SCAN_SETTINGS
 from settlebook.sources.schemas import ENTRIES, FILE_LOG
 from settlebook.sources.scratch import Keep, materialize
 from settlebook.sources.store import Folders, TableStore
@@ -68,13 +69,14 @@ class BatchLoader:
             history = control.attempts_of(self.warehouse.read(FILE_LOG), accepted)
 
         # Each step changes tables of its own; the new entries join theirs once the old are out.
-        new_entries, removed, *_ = run_together(
-            self.warehouse.spark,
-            partial(self._write_entries, lines, accepted),
-            partial(upkeep.remove_entries, self.warehouse, history, keep),
-            partial(self._add_stores, lines, accepted),
-            partial(self._record, attempts),
-        )
+        with session_settings(self.warehouse.spark, SCAN_SETTINGS):
+            new_entries, removed, *_ = run_together(
+                self.warehouse.spark,
+                partial(self._write_entries, lines, accepted),
+                partial(upkeep.remove_entries, self.warehouse, history, keep),
+                partial(self._add_stores, lines, accepted),
+                partial(self._record, attempts),
+            )
         self.warehouse.attach(ENTRIES, new_entries)
         upkeep.merge_crowded_tables(self.warehouse)
 

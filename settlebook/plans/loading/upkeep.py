@@ -12,19 +12,19 @@ from settlebook.operators.joins import lookup
 from settlebook.operators.sales import fee_totals
 from settlebook.sources.schemas import DIMENSIONS, ENTRIES, FILE_LOG
 from settlebook.sources.scratch import Keep
-from settlebook.sources.store import TableStore, distinct_labels, gathered
+from settlebook.sources.store import MAX_FOLDERS, TableStore, distinct_labels, gathered
 
 log = logging.getLogger(__name__)
 
 # Entries are kept in folders by ranges of file ids, so taking a file out rewrites one range.
+# Their numbers wrap around, which bounds the folders of one write however far apart ids lie.
 FILES_PER_RANGE = 10_000
-# Every load adds a folder to the control table. Beyond this many they are merged.
-MAX_FOLDERS = 32
+RANGES = 1_024
 
 
 def file_range() -> Column:
     """The label of the folders in which the entries of a file_id are kept."""
-    return F.floor(F.col("file_id") / FILES_PER_RANGE)
+    return F.pmod(F.floor(F.col("file_id") / FILES_PER_RANGE), F.lit(RANGES))
 
 
 def extend_dimension(warehouse: TableStore, name: str, candidates: DataFrame) -> DataFrame:

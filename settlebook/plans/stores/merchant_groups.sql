@@ -1,5 +1,5 @@
 WITH RECURSIVE ties AS (
-    SELECT store_id, 'tax id ' || pay_tax_id AS tie FROM dim_store WHERE pay_tax_id ~ '[0-9]{14}'
+    SELECT store_id, 'tax id ' || pay_tax_id AS tie FROM dim_store WHERE regexp_full_match(pay_tax_id, '[0-9]{14}')
     UNION SELECT store_id, 'code ' || sale_merchant FROM dim_store WHERE sale_merchant <> ''
     UNION SELECT store_id, 'code ' || pay_merchant FROM dim_store WHERE pay_merchant <> ''
 ), reach AS (

@@ -17,6 +17,9 @@ from settlebook.sources.filesystem import Location
 # The path of each Parquet folder, with its label if it has one.
 Folders = dict[str, str | None]
 
+# Jobs that add a small folder to a table with every batch merge them beyond this many.
+MAX_FOLDERS = 32
+
 _LABEL = "part"
 
 

@@ -7,7 +7,7 @@ from settlebook.functions.terms import SALE, txn_month
 from settlebook.operators.sales import fee_totals, mdr_percent, sale_fee, summed_totals
 from settlebook.sources.schemas import ENTRIES
 from settlebook.sources.scratch import Keep
-from settlebook.sources.store import TableStore, ddl_of
+from settlebook.sources.store import MAX_FOLDERS, TableStore, ddl_of
 from settlebook.streaming.runner import run_stream, stream_table
 
 NEW_SALES, MONTHLY_MDR = "new_sales", "live_monthly_mdr"
@@ -36,10 +36,19 @@ def announce_sales(
     store = TableStore(spark, store_dir)
     sales = first_arrivals(stream_table(spark, input_dir, ENTRIES)).select("*", sale_fee())
     store.declare(NEW_SALES, ddl_of(sales))
-    run_stream(sales, store, NEW_SALES, lambda batch, _: store.append(NEW_SALES, batch), follow)
+    run_stream(sales, store, NEW_SALES, lambda batch, _: _append_sales(store, batch), follow)
     return store.read(NEW_SALES)
 
 
+def _append_sales(store: TableStore, sales: DataFrame) -> None:
+    """Now and then the latest folders are merged. Their label keeps them out of later merges."""
+    store.append(NEW_SALES, sales)
+    unmerged = [path for path, label in store.folders(NEW_SALES).items() if label is None]
+    if len(unmerged) > MAX_FOLDERS:
+        merged = store.write(NEW_SALES, store.read_folders(NEW_SALES, unmerged), F.lit("merged"))
+        store.attach(NEW_SALES, merged, instead_of=unmerged)
+
+
 def _monthly_totals(sales: DataFrame) -> DataFrame:
     return fee_totals(sales, txn_month().alias("txn_month"), "product")
 

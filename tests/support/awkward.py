@@ -26,6 +26,7 @@ DAYS = [
     date(2025, 1, 1),
 ]
 TIMES = ["000000", "000001", "000200", "023000", "115900", "120000", "120400", "120500", "235900"]
+TILL_TIMES = ["00:00", "02:31", "12:02", "12:10", "12:10:00.000001", "11:53:59.999999"]
 BAD_TIMES = ["240000", "126000", "12000", "1200000", "12:00:", "120000\n"]
 AMOUNTS = list(map(Decimal, ["100", "100", "100", "0", "-100", "0.25", "200", "9999999.99"]))
 CODES = ["000000ab12", "AB12", " a b12", "0 0ab12", "0000", "", "é1", "É1", "77", "78", "79"]
@@ -132,8 +133,8 @@ def _entry(random: Random, entry_id: int) -> dict:
 
 def _receipt(random: Random, receipt_id: int) -> tuple:
     pick = random.choice
-    moments = [time(0), time(12, 2), time(12, 10), time(12, 10, 0, 1), time(11, 53, 59, 999_999)]
-    sold_at = pick([datetime.combine(pick(DAYS), pick(moments))] * 9 + [None])
+    moment = datetime.combine(pick(DAYS), time.fromisoformat(pick(TILL_TIMES)))
+    sold_at = pick([moment] * 9 + [None])
     nsu, code = pick([None] * 4 + [0, 1, 9]), pick([*CODES, *[None] * 15])
     return receipt_id, pick(STORES), sold_at, pick([*AMOUNTS, None]), nsu, code, None
 

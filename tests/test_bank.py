@@ -1,7 +1,7 @@
 """Explaining bank credits by the settlements that they paid."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -31,10 +31,11 @@ CASES = {
         [(4, 60), (4, 60), (4, -5)],
         {(1, 1, "on_time", 60), (None, 2, "unexplained", 60), (None, 3, "unexplained", -5)},
     ),
-    "refund": (
-        [(4, 60), (4, -10)],
-        [(4, 50)],
-        {(1, 1, "on_time", 50), (1, None, "offset", 10), (2, None, "offset", -10)},
+    "refund": ([(4, 60), (4, -10)], [(4, 50)], {(1, 1, "on_time", 60), (2, 1, "on_time", -10)}),
+    "refund_in_split": (
+        [(4, 60), (4, -9)],
+        [(4, 50), (4, 1)],
+        {(1, 1, "split", 50), (1, 2, "split", 1), (1, None, "offset", 9), (2, None, "offset", -9)},
     ),
     "large_refund": ([(4, 5), (4, -9)], [], {(1, None, "offset", 5), (2, None, "offset", -9)}),
 }
@@ -85,8 +86,21 @@ def test_every_cent_is_accounted_for_when_payouts_span_many_tasks(spark, as_if_l
     explained_rows_that_add_up(spark, awkward_dir)
 
 
-def test_nearly_all_credits_of_realistic_statements_find_their_settlements(spark):
+def test_realistic_credits_are_explained_where_their_settlements_are_known(spark):
     rows = explained_rows_that_add_up(spark, data_folder("sf0.01"))
-    credits = {row.credit_id for row in rows}
+    payouts = {(row.bank, row.branch, row.account, row.pay_date) for row in rows}
+
+    def credits_with_a_payout(days_before):
+        return {
+            row.credit_id
+            for row in rows
+            if row.credit_id is not None
+            for days in days_before
+            if (row.bank, row.branch, row.account, row.credit_date - timedelta(days)) in payouts
+        }
+
+    credits = {row.credit_id for row in rows} - {None}
     unexplained = {row.credit_id for row in rows if row.explanation == "unexplained"}
-    assert len(unexplained) < 0.03 * len(credits)
+    on_payout_days = credits_with_a_payout([0])
+    assert len(unexplained & on_payout_days) < 0.03 * len(on_payout_days)
+    assert credits - credits_with_a_payout(range(6)) <= unexplained

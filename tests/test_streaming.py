@@ -34,7 +34,8 @@ def lose_last_commit(store_dir):
         path.unlink()
 
 
-def test_each_sale_is_announced_once_even_if_a_batch_is_replayed(deliver, tmp_path):
+def test_each_sale_is_announced_once_even_if_a_batch_is_replayed(deliver, tmp_path, monkeypatch):
+    monkeypatch.setattr("settlebook.streaming.sales.MAX_FOLDERS", 1)
     job = streaming.announce_sales
     assert tuples(deliver(job, ENTRIES, entry(), entry()), "txn_nsu", "fee") == [(1, 2)]
     lose_last_commit(tmp_path / "store")
@@ -42,6 +43,7 @@ def test_each_sale_is_announced_once_even_if_a_batch_is_replayed(deliver, tmp_pa
     a_year_later = settlement(loaded_at=datetime(2025, 3, 6))
     sales = deliver(job, ENTRIES, a_year_later, entry(net_amt=97), entry(txn_nsu=2))
     assert tuples(sales, "txn_nsu", "fee") == [(1, 2), (1, 3), (2, 2)]
+    assert all("merged" in file for file in sales.inputFiles())
 
 
 def test_the_monthly_report_takes_late_sales_but_no_repeats(deliver):
