@@ -14,6 +14,10 @@ from settlebook.sources.scratch import materialize
 
 # The fewest sales from which a normal rate is learnt.
 MIN_SALES = 5
+# The fewest trading days from which a usual ticket is learnt.
+MIN_DAYS = 20
+# A day's mean ticket varies by at least about this share.
+_MIN_TICKET_SPREAD = 0.2
 # Rates drift by about this share of the gross amount without anything being wrong.
 _MIN_RATE_SPREAD = 0.0005
 # Fees are rounded to cents, so they may be off by this much on top.
@@ -37,6 +41,7 @@ def unusual_fees(entries: DataFrame, threshold: float) -> DataFrame:
     - sale_fee: a sale's fee, against the store's normal rate for its product and installment kind
     - day_fees: a day on which many of the store's fees are off in the same direction
     - day_sales: a day's number of sales, possibly 0, against the store's month and the weekday
+    - day_volume: a day's gross amount, against the store's usual ticket times that day's sales
     """
     sales = materialize(
         positive_sales(entries).select(
@@ -60,9 +65,15 @@ def unusual_fees(entries: DataFrame, threshold: float) -> DataFrame:
         F.sum("expected").alias("expected"),
         (F.sum(weight) / F.sqrt(F.count("*"))).alias("score"),
     )
+    days = materialize(
+        sales.groupBy("store_id", "txn_date").agg(
+            F.count("*").alias("sales"), F.round(F.sum("gross"), 2).alias("gross")
+        )
+    )
     return (
         sale_fees.unionByName(day_fees, allowMissingColumns=True)
-        .unionByName(_score_days(sales), allowMissingColumns=True)
+        .unionByName(_score_sale_counts(days), allowMissingColumns=True)
+        .unionByName(_score_volumes(days), allowMissingColumns=True)
         .where(F.abs("score") >= threshold)
     )
 
@@ -121,9 +132,8 @@ def _with_idle_days(days: DataFrame) -> DataFrame:
     )
 
 
-def _score_days(sales: DataFrame) -> DataFrame:
+def _score_sale_counts(days: DataFrame) -> DataFrame:
     """A store's sales of a month are spread over its days by the weekly rhythm of all stores."""
-    days = materialize(sales.groupBy("store_id", "txn_date").agg(F.count("*").alias("sales")))
     weekday = F.weekday("txn_date").alias("weekday")
     seven_weights = days.groupBy(weekday).agg(F.sum("sales").alias("weight"))
     # The windows have at most one row per day.
@@ -146,3 +156,26 @@ def _score_days(sales: DataFrame) -> DataFrame:
         .withColumn("score", residual / _spread(F.col("residuals"), 1.0))
         .drop("residuals")
     )
+
+
+def _score_volumes(days: DataFrame) -> DataFrame:
+    """Tickets vary by factors rather than by amounts, so they are compared as logarithms."""
+    # The window has at most one row per day.
+    store = Window.partitionBy("store_id")
+    log_ticket, quartiles = F.log(F.col("gross") / F.col("sales")), F.col("quartiles")
+    return (
+        days.select(
+            "*",
+            F.count("*").over(store).alias("trading_days"),
+            F.percentile(log_ticket, _QUARTERS).over(store).alias("quartiles"),
+        )
+        .where(F.col("trading_days") >= MIN_DAYS)
+        .select(
+            F.lit("day_volume").alias("alert"),
+            "store_id",
+            "txn_date",
+            F.col("gross").alias("observed"),
+            (F.exp(quartiles[1]) * F.col("sales")).alias("expected"),
+            ((log_ticket - quartiles[1]) / _spread(quartiles, _MIN_TICKET_SPREAD)).alias("score"),
+        )
+    )

@@ -5,12 +5,13 @@ building 49 of them column by column would take thousands of calls to the JVM.
 """
 
 from collections.abc import Iterable
+from string import ascii_letters
 
 from pyspark.sql import DataFrame
 
 from settlebook.functions.money import AMOUNT
 from settlebook.functions.text import WHITE_SPACE, anchored, sql_literal
-from settlebook.sources.layout import CHECKED_FIELDS, FIELDS, IN_CENTS, WITH_POINT, Field
+from settlebook.sources.layout import FIELDS, IN_CENTS, WITH_POINT, Field
 
 # The one field that is free text, and so the only one in which accents are common.
 _FREE_TEXT = FIELDS["order_code"]
@@ -102,26 +103,26 @@ def to_warehouse_form(details: DataFrame) -> DataFrame:
     )
 
 
-def with_faults(lines: DataFrame) -> DataFrame:
-    """Add `faults`: the field_name and value for each rule that a line breaks, by field name.
+def with_faults(lines: DataFrame, names: Iterable[str] = FIELDS) -> DataFrame:
+    """Add `faults`: field_name and value of each named field that breaks its rule, by name.
 
     The layout goes in as an array to loop over, which keeps the expression small. One branch per
     field would cost Spark more time to optimise and compile than most batches take to check.
+    Spark compiles a pattern once only if it is a constant, so all rules are joined into one, and
+    a letter in front of the value selects its own.
     """
-    patterns = list(dict.fromkeys(field.rule.pattern for field in CHECKED_FIELDS))
+    fields = [FIELDS[name] for name in sorted(names) if FIELDS[name].rule]
+    letters = dict(zip(dict.fromkeys(field.rule.pattern for field in fields), ascii_letters))
+    all_rules = "|".join(f"{letter}(?:{pattern})" for pattern, letter in letters.items())
     layout = ", ".join(
         f"('{field.name}' AS name, {field.start + 1} AS position, {field.width} AS width,"
-        f" {field.zero_filled} AS is_filled, {patterns.index(field.rule.pattern)} AS rule)"
-        for field in sorted(CHECKED_FIELDS, key=lambda field: field.name)
+        f" {field.zero_filled} AS is_filled, '{letters[field.rule.pattern]}' AS letter)"
+        for field in fields
     )
     text = _trimmed_slice("field.position", "field.width", from_bytes=True)
     value = f"IF(field.is_filled, lpad({text}, field.width, '0'), {text})"
-    rules = " ".join(
-        f"WHEN {rule} THEN {_matches('read.value', pattern)}"
-        for rule, pattern in enumerate(patterns)
-    )
-    faults = f"""filter(
-        transform(
-            array({layout}), field -> (field.name AS field_name, field.rule, {value} AS value)),
-        read -> NOT CASE read.rule {rules} END)"""
+    is_valid = _matches(f"concat(field.letter, {value})", all_rules)
+    faults = f"""transform(
+        filter(array({layout}), field -> NOT {is_valid}),
+        field -> (field.name AS field_name, {value} AS value))"""
     return _with_plain_bytes(lines).selectExpr(*lines.columns, f"{faults} AS faults")

@@ -1,9 +1,10 @@
 """A forecast of each product's daily fees, for budgeting.
 
-The model is multiplicative: the product's recent level, times a weekday factor, times the
+The model is multiplicative: the product's typical recent day, times a weekday factor, times the
 factor by which the month stood above the same recent period one year earlier. That last factor
-carries both the season and the growth in between. The factors are shared by all products and
-come from numbers of sales, which a few very large sales cannot distort.
+carries both the season and the growth in between. The typical day is a median and the factors
+come from numbers of sales of all products, so a few very large sales distort neither. A product
+that sells on fewer than half of all days is therefore forecast at 0.
 """
 
 from datetime import date, timedelta
@@ -11,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from settlebook.functions.money import as_total, total
+from settlebook.functions.money import as_total
 from settlebook.operators.sales import distinct_sales, fee_totals
 from settlebook.sources.scratch import materialize
 
@@ -21,6 +22,8 @@ LEVEL_DAYS = 91
 _YEAR_DAYS = 364
 # A factor that rests on few sales is pulled towards 1, as if by this many ordinary sales.
 _PRIOR_SALES = 20
+# A day with over this many times the median day's sales counts as a median day in the factors.
+_FREAK_DAY = 10
 
 
 def daily_fee_forecast(entries: DataFrame, last_known: date, last_forecast: date) -> DataFrame:
@@ -32,28 +35,36 @@ def daily_fee_forecast(entries: DataFrame, last_known: date, last_forecast: date
         raise ValueError("the forecast must end after the last known day")
     daily = materialize(fee_totals(distinct_sales(entries), "product", "txn_date"))
     history = daily.where(F.col("txn_date") <= last_known)
-    is_recent = F.col("txn_date") > last_known - timedelta(LEVEL_DAYS)
-    baseline = total(F.when(is_recent, F.col("fee_total"))).cast("double") / LEVEL_DAYS
-    horizon = F.sequence(F.lit(last_known + timedelta(1)), F.lit(last_forecast))
-    level = F.greatest("baseline_fee", F.lit(0.0))
-    return (
-        history.groupBy("product")
-        .agg(baseline.alias("baseline_fee"))
-        .withColumn("txn_date", F.explode(horizon))
+    # The window has one row per day.
+    product = Window.partitionBy("product")
+    sales, usual = F.col("sales"), F.median("sales").over(product)
+    is_freak = sales > _FREAK_DAY * usual
+    tempered = history.withColumn("sales", F.when(is_freak, usual).otherwise(sales))
+
+    days = F.sequence(F.lit(last_known - timedelta(LEVEL_DAYS - 1)), F.lit(last_forecast))
+    calendar = (
+        history.select("product")
+        .distinct()
+        .withColumn("txn_date", F.explode(days))
         .withColumns({"weekday": F.weekday("txn_date"), "month": F.month("txn_date")})
-        .join(_weekday_factors(history, last_known), "weekday", "left")
-        .join(_month_factors(history, last_known), "month", "left")
+        .join(_weekday_factors(tempered, last_known), "weekday", "left")
+        .join(_month_factors(tempered, last_known), "month", "left")
         .fillna(1.0, ["weekday_factor", "month_factor"])
         .join(daily, ["product", "txn_date"], "left")
-        .select(
-            "product",
-            "txn_date",
-            (level * F.col("weekday_factor") * F.col("month_factor")).alias("predicted_fee"),
-            as_total("fee_total").alias("actual_fee"),
-            "baseline_fee",
-        )
     )
 
+    is_known = F.col("txn_date") <= last_known
+    known_fee = F.when(is_known, as_total("fee_total"))
+    typical_day = F.median(known_fee / F.col("weekday_factor")).over(product)
+    factors = F.col("weekday_factor") * F.col("month_factor")
+    return calendar.select(
+        "product",
+        "txn_date",
+        (F.greatest(typical_day, F.lit(0.0)) * factors).alias("predicted_fee"),
+        as_total("fee_total").alias("actual_fee"),
+        (F.sum(known_fee).over(product).cast("double") / LEVEL_DAYS).alias("baseline_fee"),
+    ).where(~is_known)
+
 
 def _factor(ordinary_sales: Column) -> Column:
     return (F.col("sales") + _PRIOR_SALES) / (ordinary_sales + _PRIOR_SALES)

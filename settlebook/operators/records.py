@@ -111,7 +111,6 @@ def summarize_files(lines: DataFrame) -> DataFrame:
             F.min_by("header", "line_no").alias("header"),
             F.max_by("trailer", "line_no").alias("trailer"),
             F.count("*").alias("line_count"),
-            F.max("line_no").alias("last_line_no"),
             sum_over_details("is_cv").alias("details"),
         )
         .withColumns({**found, **header, **trailer})

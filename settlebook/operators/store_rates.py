@@ -1,6 +1,6 @@
 """The rates that stores really pay, against their contracts and against each other."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.functions.money import TOTAL, fee_at_rate, total
@@ -16,33 +16,42 @@ from settlebook.operators.sales import (
 )
 
 
-def contract_periods(contract_rates: DataFrame) -> DataFrame:
-    """Each agreed rate with the day before which it holds, valid_until; null while it is current.
+def rate_histories(contract_rates: DataFrame) -> DataFrame:
+    """Per store, product and installment kind: the `history` of (valid_from, rate), oldest first.
 
-    Of several rates from the same day the one entered last counts, so a store, product and
-    installment kind have at most one period per day, however often a rate was corrected.
+    Of several rates from the same day the one entered last counts, so a history has at most one
+    item per day, however often a rate was corrected.
     """
-    next_start = F.lead("valid_from").over(Window.partitionBy(*PRICE_KEY).orderBy("valid_from"))
     return (
         contract_rates.dropna(subset="rate")
         .groupBy(*PRICE_KEY, "valid_from")
-        .agg(F.max_by("rate", "rate_id").alias("agreed_rate"))
-        .withColumn("valid_until", next_start)
+        .agg(F.max_by("rate", "rate_id").alias("rate"))
+        .groupBy(*PRICE_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("valid_from", "rate"))).alias("history"))
     )
 
 
+def _rate_on(day: Column, history: Column) -> Column:
+    """The last rate of `history` that began by `day`, or null, found by binary search."""
+
+    def advance(begun: Column, power: Column) -> Column:
+        probe = begun + F.pow(2, power).cast("int")
+        return F.when(F.try_element_at(history, probe)["valid_from"] <= day, probe).otherwise(begun)
+
+    powers = F.sequence(F.ceil(F.log2(F.array_size(history))), F.lit(0))
+    return F.get(history, F.aggregate(powers, F.lit(0), advance) - 1)["rate"]
+
+
 def priced_sales(entries: DataFrame, contract_rates: DataFrame) -> DataFrame:
     """Each sale with the rate agreed for its day and the excess of its fee; null without a rate."""
-    day, valid_until = F.col("txn_date"), F.col("valid_until")
     priced = lookup(
         distinct_sales(entries),
-        contract_periods(contract_rates),
+        rate_histories(contract_rates),
         PRICE_KEY,
         "left",
         spread_by=["txn_nsu", "txn_date", "gross_amt"],
-        condition=(day >= F.col("valid_from")) & (valid_until.isNull() | (day < valid_until)),
         key_source=entries.withColumn("installment_kind", installment_kind()),
-    )
+    ).withColumn("agreed_rate", _rate_on(F.col("txn_date"), F.col("history")))
     excess = fee() - F.round(fee_at_rate("gross_amt", "agreed_rate"), 2)
     return priced.select(
         *SALE, "txn_month", sale_fee(), "agreed_rate", excess.cast(TOTAL).alias("excess")

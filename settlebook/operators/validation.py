@@ -5,6 +5,7 @@ details match the pattern of a usual line, which proves them valid in one step;
 tried one by one only on the rest.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import dropwhile
 from typing import NamedTuple
@@ -53,12 +54,12 @@ def require_layout(parsed: DataFrame) -> DataFrame:
     return parsed
 
 
-def _each_fault(lines: DataFrame) -> DataFrame:
+def _each_fault(lines: DataFrame, names: Iterable[str] = layout.FIELDS) -> DataFrame:
     """One row for each rule that a CV line breaks, numbered from 0 and with all its `faults`."""
     unusual = lines.where(is_record(layout.DETAIL) & ~matches("line", layout.USUAL_DETAIL))
     # An outer explode keeps Spark from computing the faults a second time in an inferred filter.
     return (
-        fields.with_faults(unusual)
+        fields.with_faults(unusual, names)
         .select("*", F.posexplode_outer("faults").alias("fault_no", "fault"))
         .where(F.isnotnull("fault_no"))
         .select(*LINE_KEY, "line", "faults", "fault_no", "fault.field_name", "fault.value")
@@ -100,11 +101,11 @@ def field_violations(lines: DataFrame) -> DataFrame:
 
 def invalid_codes(lines: DataFrame) -> DataFrame:
     """Per file, coded field and value outside its list: the lines on which it occurs."""
-    field_name, value = F.col("field_name"), F.col("value")
-    is_unused = (field_name == "txn_type") & value.isin(*layout.UNUSED_TXN_TYPES)
+    value = F.col("value")
+    is_unused = (F.col("field_name") == "txn_type") & value.isin(*layout.UNUSED_TXN_TYPES)
     problem = F.when(is_unused, "unused").otherwise("unknown")
     return (
-        records.without_edges(_each_fault(lines).where(field_name.isin(*CODE_FIELDS)), lines)
+        records.without_edges(_each_fault(lines, CODE_FIELDS), lines)
         .groupBy("file_name", "field_name", value.alias("bad_value"), problem.alias("problem"))
         .agg(
             F.count("*").alias("occurrences"),

@@ -5,12 +5,14 @@ file's entries, its dimension rows and its control row appear together or not at
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from enum import Enum, auto
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.functions.dates import wall_clock
@@ -21,9 +23,9 @@ from settlebook.operators.sales import fee_totals
 from settlebook.operators.validation import NO_HEADER, OK, ExpectedHeader
 from settlebook.plans.loading import upkeep
 from settlebook.session import run_together, session_settings
-from settlebook.sources.extract_files import SCAN_SETTINGS
+from settlebook.sources.extract_files import SCAN_SETTINGS, ExtractFolder
 from settlebook.sources.schemas import ENTRIES, FILE_LOG
-from settlebook.sources.scratch import Keep, materialize
+from settlebook.sources.scratch import Keep, materialize, scratch_tables
 from settlebook.sources.store import Folders, TableStore
 
 log = logging.getLogger(__name__)
@@ -37,6 +39,8 @@ OUTCOME_SCHEMA = (
 )
 
 _LAST_IDS = "last_ids"
+# One for every possible line number, which leaves room for four billion files.
+_ENTRY_IDS_PER_FILE = 2**31
 
 
 class Earlier(Enum):
@@ -49,31 +53,31 @@ class Earlier(Enum):
 
 @dataclass(frozen=True)
 class BatchLoader:
-    """Stages batches of files from `input_dir` in a warehouse."""
+    """Stages batches of the files of a folder in a warehouse."""
 
     warehouse: TableStore
-    input_dir: str
+    folder: ExtractFolder
     expected: ExpectedHeader
     earlier: Earlier = Earlier.REPLACE_IF_LOADED
 
-    def load(self, files: DataFrame, lines: DataFrame, keep: Keep = materialize) -> DataFrame:
-        """Validate the named `files`, load the sound ones and log them all.
+    def load(self, names: Sequence[str], keep: Keep = materialize) -> DataFrame:
+        """Validate the named files, load the sound ones and log them all.
 
-        A file that has no `lines` fails for want of a header. Returns one row per file in the
-        form of OUTCOME_SCHEMA, which can be read for as long as the tables of `keep` last.
+        A file that is empty or missing fails for want of a header. Returns one row per file in
+        the form of OUTCOME_SCHEMA, which can be read for as long as the tables of `keep` last.
         """
-        history = control.attempts_of(self.warehouse.read(FILE_LOG), files)
-        attempts = keep(self._with_ids(self._new_attempts(files, lines, history)))
-        accepted = attempts.where(has_status(LOADED))
-        if self.earlier is Earlier.REPLACE_IF_LOADED:
-            history = control.attempts_of(self.warehouse.read(FILE_LOG), accepted)
-
-        # Each step changes tables of its own; the new entries join theirs once the old are out.
-        with session_settings(self.warehouse.spark, SCAN_SETTINGS):
+        spark = self.warehouse.spark
+        with scratch_tables(spark) as scratch, session_settings(spark, SCAN_SETTINGS):
+            files, lines = run_together(
+                spark, partial(self._with_ids, names), partial(self.folder.lines, names, scratch)
+            )
+            attempts = keep(self._new_attempts(files, lines))
+            accepted = attempts.where(has_status(LOADED))
+            # Each step has tables of its own; the new entries join theirs once the old are out.
             new_entries, removed, *_ = run_together(
-                self.warehouse.spark,
+                spark,
                 partial(self._write_entries, lines, accepted),
-                partial(upkeep.remove_entries, self.warehouse, history, keep),
+                partial(upkeep.remove_entries, self.warehouse, self._superseded(attempts), keep),
                 partial(self._add_stores, lines, accepted),
                 partial(self._record, attempts),
             )
@@ -89,67 +93,67 @@ class BatchLoader:
             .fillna(0)
         )
 
-    def _new_attempts(self, files: DataFrame, lines: DataFrame, history: DataFrame) -> DataFrame:
-        """The control row of each file, with its reason for failing and its need of entry ids."""
+    def _with_ids(self, names: Sequence[str]) -> DataFrame:
+        """Give each file a new file_id, and an entry_id_base to add its line numbers to."""
+        last = self.warehouse.notes.get(_LAST_IDS) or self._highest_ids()
+        self.warehouse.notes[_LAST_IDS] = {
+            "file_id": last["file_id"] + len(names),
+            "entry_id": last["entry_id"] + len(names) * _ENTRY_IDS_PER_FILE,
+        }
+        places = range(len(names))
+        files = {
+            "file_name": names,
+            "file_id": [last["file_id"] + place + 1 for place in places],
+            "entry_id_base": [last["entry_id"] + place * _ENTRY_IDS_PER_FILE for place in places],
+        }
+        return self.warehouse.spark.createDataFrame(pa.table(files))
+
+    def _highest_ids(self) -> dict[str, int]:
+        """The highest ids in use. Entries count too, as some may have lost their control row."""
+        in_entries = self.warehouse.read(ENTRIES).select("file_id", "entry_id")
+        in_log = self.warehouse.read(FILE_LOG).select("file_id")
+        used = in_entries.unionByName(in_log, allowMissingColumns=True)
+        highest = (F.greatest(F.max(name), F.lit(0)).alias(name) for name in used.columns)
+        return used.agg(*highest).first().asDict()
+
+    def _new_attempts(self, files: DataFrame, lines: DataFrame) -> DataFrame:
+        """The control row of each file, with its entry_id_base and its reason for failing."""
         now = wall_clock(datetime.now(UTC))
         verdict = F.coalesce("verdict", F.lit(NO_HEADER))
-        is_ok = verdict == OK
         no_lines = F.when(F.isnull("verdict"), f"{NO_HEADER}: the file is empty or missing")
-        last_tries = history.groupBy("file_name").agg(F.max("processed_at").alias("last_try"))
+        last_tries = (
+            control.attempts_of(self.warehouse.read(FILE_LOG), files)
+            .groupBy("file_name")
+            .agg(F.max("processed_at").alias("last_try"))
+        )
         return (
             files.join(validation.screen_files(lines, self.expected), "file_name", "left")
             .join(last_tries, "file_name", "left")
             .select(
-                "file_name",
+                *files.columns,
                 F.coalesce("generated_on", now.cast("date")).alias("generated_on"),
                 # The new attempt must be the latest even if another loader's clock ran ahead.
                 F.greatest(now, "last_try").alias("processed_at"),
-                F.when(is_ok, LOADED).otherwise(FAILED).alias("status"),
+                F.when(verdict == OK, LOADED).otherwise(FAILED).alias("status"),
                 F.coalesce(no_lines, "error_text").alias("error_text"),
-                F.concat(F.lit(f"{self.input_dir}/"), "file_name").alias("archive_path"),
-                F.when(~is_ok, verdict).alias("reason"),
-                F.when(is_ok, F.col("last_line_no")).otherwise(0).alias("entry_ids"),
+                F.concat(F.lit(f"{self.folder.path}/"), "file_name").alias("archive_path"),
+                F.when(verdict != OK, verdict).alias("reason"),
             )
         )
 
-    def _with_ids(self, attempts: DataFrame) -> DataFrame:
-        """Give each attempt its file_id, and the entry_id_base above which its entries count."""
-        last = self._last_ids()
-        # The window has one row for each file of the batch, whose size is bounded.
-        by_name = Window.orderBy("file_name")
-        ids_before = F.sum("entry_ids").over(by_name) - F.col("entry_ids")
-        return attempts.withColumns(
-            {
-                "file_id": F.count("*").over(by_name) + last["file_id"],
-                "entry_id_base": ids_before + last["entry_id"],
-            }
-        )
-
-    def _last_ids(self) -> dict[str, int]:
-        """The highest ids in use. Entries count too, as some may have lost their control row."""
-        notes = self.warehouse.notes
-        if _LAST_IDS not in notes:
-            in_entries = self.warehouse.read(ENTRIES).select("file_id", "entry_id")
-            in_log = self.warehouse.read(FILE_LOG).select("file_id")
-            used = in_entries.unionByName(in_log, allowMissingColumns=True)
-            highest = (F.greatest(F.max(name), F.lit(0)).alias(name) for name in used.columns)
-            notes[_LAST_IDS] = used.agg(*highest).first().asDict()
-        return notes[_LAST_IDS]
+    def _superseded(self, attempts: DataFrame) -> DataFrame:
+        """The earlier attempts whose entries must go in favour of the new `attempts`."""
+        if self.earlier is Earlier.REPLACE_IF_LOADED:
+            attempts = attempts.where(has_status(LOADED))
+        return control.attempts_of(self.warehouse.read(FILE_LOG), attempts)
 
     def _record(self, attempts: DataFrame) -> None:
-        """Add the attempts to the control table, and move the id counters past them."""
+        """Add the attempts to the control table, and log how they went."""
         if self.earlier is Earlier.DROP_ENTRIES_AND_LOG:
             upkeep.remove_attempts(self.warehouse, attempts)
         self.warehouse.append(FILE_LOG, attempts)
-        figures = attempts.agg(
-            F.max("file_id").alias("file_id"),
-            F.max(F.col("entry_id_base") + F.col("entry_ids")).alias("entry_id"),
-            F.count_if(has_status(LOADED)).alias("accepted"),
-            F.count_if(has_status(FAILED)).alias("rejected"),
-        ).first()
-        if figures.file_id is not None:
-            self._last_ids().update(file_id=figures.file_id, entry_id=figures.entry_id)
-        log.info("%d files accepted, %d rejected", figures.accepted, figures.rejected)
+        counts = attempts.agg(F.count_if(has_status(LOADED)), F.count_if(has_status(FAILED)))
+        log.info("%d files accepted, %d rejected", *counts.first())
 
     def _write_entries(self, lines: DataFrame, accepted: DataFrame) -> Folders:
         """Write the entries of the accepted files, and add the dates and labels new in them.

@@ -21,12 +21,15 @@ from settlebook.plans.loading.upkeep import remove_attempts, remove_entries
 from settlebook.session import run_together
 from settlebook.sources.extract_files import ExtractFolder, list_folder, list_places, name_table
 from settlebook.sources.schemas import ENTRIES, FILE_LOG
-from settlebook.sources.scratch import materialize, scratch_tables
+from settlebook.sources.scratch import materialize
 from settlebook.sources.store import empty_table
 from settlebook.sources.tables import Tables, open_warehouse
 
 SKIPPED = "skipped"
 
+# The outcomes of this many batches are stored as one table, which keeps the result's plan short.
+_MAX_LAZY_OUTCOMES = 16
+
 
 def load_folder(
     spark: SparkSession,
@@ -43,7 +46,8 @@ def load_folder(
     warehouse = open_warehouse(spark, warehouse_dir)
     decided = control.names_with_status(warehouse.read(FILE_LOG), LOADED, FAILED)
     files = list_folder(spark, input_dir).join(decided, "file_name", "left_anti")
-    return _load_in_batches(BatchLoader(warehouse, input_dir, expected), files, files_per_batch)
+    loader = BatchLoader(warehouse, ExtractFolder(spark, input_dir), expected)
+    return _load_in_batches(loader, files, files_per_batch)
 
 
 def load_and_report(
@@ -80,7 +84,7 @@ def daily_run(
         listing = list_places(spark, archive_dir, landing_dir)
     decisions = report_inventory(listing, warehouse.read(FILE_LOG), output_dir)
     pending, in_archive = decisions.where(F.col("decision") == control.PROCESS), F.col("in_archive")
-    loader = BatchLoader(warehouse, archive_dir, expected)
+    loader = BatchLoader(warehouse, ExtractFolder(spark, archive_dir), expected)
     tried = _load_in_batches(loader, pending.where(in_archive), files_per_batch)
     skipped = pending.where(~in_archive).select("file_name", F.lit(SKIPPED).alias("status"))
     return tried.unionByName(skipped, allowMissingColumns=True).fillna(0)
@@ -102,7 +106,8 @@ def reload_files(
     warehouse = open_warehouse(spark, warehouse_dir)
     loaded = control.names_with_status(warehouse.read(FILE_LOG), LOADED)
     files = list_folder(spark, input_dir).join(loaded, "file_name", "left_semi")
-    loader = BatchLoader(warehouse, input_dir, expected, Earlier.DROP_ENTRIES_AND_LOG)
+    folder = ExtractFolder(spark, input_dir)
+    loader = BatchLoader(warehouse, folder, expected, Earlier.DROP_ENTRIES_AND_LOG)
     return _load_in_batches(loader, files, files_per_batch)
 
 
@@ -120,7 +125,8 @@ def resume_loads(
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     files = control.names_with_status(warehouse.read(FILE_LOG), INTERRUPTED)
-    loader = BatchLoader(warehouse, input_dir, expected, Earlier.DROP_ENTRIES)
+    folder = ExtractFolder(spark, input_dir)
+    loader = BatchLoader(warehouse, folder, expected, Earlier.DROP_ENTRIES)
     return _load_in_batches(loader, files, files_per_batch)
 
 
@@ -169,13 +175,13 @@ def entries_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_in_batches(loader: BatchLoader, files: DataFrame, files_per_batch: int) -> DataFrame:
     """Load the named `files` in name order, publishing after each batch."""
-    warehouse, spark = loader.warehouse, loader.warehouse.spark
-    folder = ExtractFolder(spark, loader.input_dir)
-    outcomes = [empty_table(spark, OUTCOME_SCHEMA)]
+    warehouse = loader.warehouse
+    outcomes = [empty_table(warehouse.spark, OUTCOME_SCHEMA)]
     for names in _name_batches(files.select("file_name"), files_per_batch):
-        with scratch_tables(spark) as keep:
-            outcomes.append(loader.load(name_table(spark, names), folder.lines(names, keep)))
+        outcomes.append(loader.load(names))
         warehouse.publish()
+        if len(outcomes) > _MAX_LAZY_OUTCOMES:
+            outcomes = [materialize(reduce(DataFrame.unionByName, outcomes))]
     if not warehouse.version:
         warehouse.publish()
     return reduce(DataFrame.unionByName, outcomes)

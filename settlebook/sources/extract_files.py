@@ -76,34 +76,53 @@ def list_places(spark: SparkSession, archive_dir: str, landing_dir: str | None)
         return archive
 
 
-def _raw_lines(text: DataFrame) -> DataFrame:
-    """Spark's text source hands over undecoded bytes, and splits large files across tasks."""
-    return text.select(
-        F.col("_metadata.file_name").alias("uri_name"),
-        F.col("_metadata.file_size"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        (F.octet_length("value") + 1).alias("line_size"),
-        F.decode(F.col("value").cast("binary"), "ISO-8859-1").alias("line"),
+def stream_arrivals(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """A stream with the file_name of each file that arrives in `folder`, at least once.
+
+    If one name of a micro-batch has a character such as `*` or `[`, Spark delivers all its files
+    twice. Names are easily made distinct; lines would not be, since equal ones count.
+    """
+    # Files keep the time at which they were issued, so one that arrives late may look old.
+    return (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        .load(folder)
+        .select(F.expr(_decoded("_metadata.file_name")).alias("file_name"))
     )
 
 
-def stream_raw_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The lines of files arriving in `folder`. A micro-batch always holds whole files."""
-    # Files keep the time at which they were issued, so one that arrives late may look old.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _raw_lines(reader.text(folder, lineSep="\n"))
+class ExtractFolder:
+    """The Latin-1 files of a folder, which is listed once however often it is read."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._text = spark.read.text(path, lineSep="\n")
 
-def number_lines(raw: DataFrame, keep: Keep = materialize) -> DataFrame:
-    """Give raw lines their position in their file, as rows of extract_lines.
+    def lines(self, names: Collection[str] | None = None, keep: Keep = materialize) -> DataFrame:
+        """All files, or the named ones, as rows of extract_lines. No others are opened."""
+        text = self._text
+        if names is not None:
+            listed = ", ".join(map(sql_literal, names)) or "NULL"
+            text = text.where(f"{_decoded('_metadata.file_name')} IN ({listed})")
+        # The text source hands over undecoded bytes, and splits large files across tasks.
+        scanned = text.select(
+            F.col("_metadata.file_name").alias("uri_name"),
+            F.col("_metadata.file_size"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            (F.octet_length("value") + 1).alias("line_size"),
+            F.decode(F.col("value").cast("binary"), "ISO-8859-1").alias("line"),
+        )
+        with session_settings(text.sparkSession, SCAN_SETTINGS):
+            positioned = keep(scanned.withColumn("position", F.monotonically_increasing_id()))
+        return _number_lines(positioned, keep)
 
-    No task needs a whole file. Each split numbers its own lines while they are written to an
-    intermediate table, which fixes the order for good, and a running count over the splits of
-    a file then shifts these numbers into place.
-    """
-    with session_settings(raw.sparkSession, SCAN_SETTINGS):
-        lines = keep(raw.withColumn("position", F.monotonically_increasing_id()))
 
+def _number_lines(lines: DataFrame, keep: Keep) -> DataFrame:
+    """Turn the stored `position` of each line, which counts up within a split, into its line_no.
+
+    No task needs a whole file: a running count over its splits shifts the positions into place.
+    """
     split = ["uri_name", "split_start"]
     # The windows have one row for each split of a file.
     file = Window.partitionBy("uri_name")
@@ -131,18 +150,3 @@ def number_lines(raw: DataFrame, keep: Keep = materialize) -> DataFrame:
     return lines.join(splits, split).select(
         "file_name", line_no.alias("line_no"), restored.otherwise(line).alias("line")
     )
-
-
-class ExtractFolder:
-    """The Latin-1 files of a folder, which is listed once however often it is read."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._text = spark.read.text(folder, lineSep="\n")
-
-    def lines(self, names: Collection[str] | None = None, keep: Keep = materialize) -> DataFrame:
-        """The numbered lines of all files, or of the named ones; no others are opened then."""
-        text = self._text
-        if names is not None:
-            listed = ", ".join(map(sql_literal, names)) or "NULL"
-            text = text.where(f"{_decoded('_metadata.file_name')} IN ({listed})")
-        return number_lines(_raw_lines(text), keep)

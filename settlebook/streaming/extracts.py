@@ -6,7 +6,7 @@ from settlebook.functions.terms import LOADED
 from settlebook.operators import control
 from settlebook.operators.validation import OUR_HEADER, ExpectedHeader
 from settlebook.plans.loading.batch import FILES_PER_BATCH, BatchLoader
-from settlebook.sources.extract_files import number_lines, stream_raw_lines
+from settlebook.sources.extract_files import ExtractFolder, stream_arrivals
 from settlebook.sources.schemas import ENTRIES, FILE_LOG
 from settlebook.sources.scratch import Keep
 from settlebook.sources.tables import open_warehouse
@@ -28,14 +28,14 @@ def ingest_extracts(
     nothing to see, and is left for the daily run to report. Returns every file's status.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
-    loader = BatchLoader(warehouse, input_dir, expected)
 
-    def load(raw: DataFrame, keep: Keep) -> None:
-        lines = number_lines(raw, keep)
+    def load(arrived: DataFrame, keep: Keep) -> None:
         loaded = control.names_with_status(warehouse.read(FILE_LOG), LOADED)
-        files = keep(lines.select("file_name").distinct().join(loaded, "file_name", "left_anti"))
-        loader.load(files, lines, keep)
+        new_files = arrived.distinct().join(loaded, "file_name", "left_anti")
+        # A micro-batch has no more than `files_per_batch` files.
+        if names := sorted(row.file_name for row in new_files.collect()):
+            BatchLoader(warehouse, ExtractFolder(spark, input_dir), expected).load(names, keep)
 
-    arrivals = stream_raw_lines(spark, input_dir, files_per_batch)
+    arrivals = stream_arrivals(spark, input_dir, files_per_batch)
     run_stream(arrivals, warehouse, "extracts", load, follow)
     return control.stored_files(warehouse.read(ENTRIES), warehouse.read(FILE_LOG))

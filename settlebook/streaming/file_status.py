@@ -34,9 +34,8 @@ def track_file_status(
         store.declare(name, schema)
 
     def add_attempts(attempts: DataFrame, keep: Keep) -> None:
-        attempts = keep(
-            attempts.select("file_name", F.struct(*ATTEMPT_ORDER).alias("attempt"), "status")
-        )
+        attempt = F.struct(*ATTEMPT_ORDER).alias("attempt")
+        attempts = keep(attempts.select("file_name", attempt, "status").distinct())
         quarters = distinct_labels(attempts, _name_quarter())
         files = _merge_files(store.read(FILES, quarters), attempts)
         store.replace(FILES, files, _name_quarter(), only=quarters)

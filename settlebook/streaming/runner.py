@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.session import session_settings
-from settlebook.sources.extract_files import SCAN_SETTINGS
 from settlebook.sources.schemas import SCHEMAS
 from settlebook.sources.scratch import Keep, scratch_tables
 from settlebook.sources.store import TableStore
@@ -15,8 +14,8 @@ MAX_BYTES_PER_BATCH = 256 * 2**30
 # How long a job that follows its input waits between looks.
 POLL_INTERVAL = "1 minute"
 
-_STREAM_SETTINGS = {
-    **SCAN_SETTINGS,
+_LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -26,7 +25,10 @@ _STREAM_SETTINGS = {
 
 
 def stream_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """The rows of the Parquet files that arrive in `input_dir`, however old the files look."""
+    """The rows of the Parquet files that arrive in `input_dir`, however old the files look.
+
+    A micro-batch may hold its rows twice, if a file has a character such as `[` in its name.
+    """
     reader = spark.readStream.schema(SCHEMAS[table].ddl).options(
         maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge="36500d", recursiveFileLookup=True
     )
@@ -59,7 +61,10 @@ def run_stream(
         store.publish()
 
     trigger = {"processingTime": POLL_INTERVAL} if follow else {"availableNow": True}
-    with session_settings(store.spark, _STREAM_SETTINGS):
+    # By default Spark starts a task for each file of a batch, just to look up its size.
+    listing_tasks = store.spark.conf.get("spark.sql.shuffle.partitions")
+    settings = _STATE_SETTINGS | {_LISTING_PARALLELISM: listing_tasks}
+    with session_settings(store.spark, settings):
         query = (
             rows.writeStream.outputMode("update")
             .foreachBatch(handle)

@@ -39,6 +39,7 @@ def test_the_forecast_learns_weekday_and_season_from_the_past_alone(spark):
         for nsu in range(4 * (3 if day.weekday() == 5 else 1) * (2 if day.month == 12 else 1))
     ]
     sales += [entry(product="refunds", txn_date=LAST_KNOWN, gross_amt=-100, net_amt=-98)]
+    sales += [entry(txn_date=date(2023, 11, 7), txn_nsu=nsu) for nsu in range(1_500)]
     known = [sale for sale in sales if sale["txn_date"] <= LAST_KNOWN]
     full, blind = (
         daily_fee_forecast(table(spark, ENTRIES, rows), LAST_KNOWN, LAST_FORECAST)
@@ -141,7 +142,9 @@ def test_the_payment_mix_counts_sales_and_skips_small_stores(spark):
 def test_planted_anomalies_are_flagged_and_nothing_else(spark):
     random = Random(6)
     dear_sale, dear_day, closed_day, busy_day = (date(2024, 2, day) for day in (5, 9, 14, 20))
+    rich_day = date(2024, 2, 27)
     sales = [entry(store_id="tiny", net_amt=1), entry(gross_amt=0), entry(gross_amt=-5)]
+    sales.append(entry(txn_date=rich_day, gross_amt=100_000, net_amt=98_000))
     for day in (date(2024, 1, 1) + timedelta(offset) for offset in range(180)):
         # The rate is renegotiated with the second quarter, which is no anomaly.
         normal_rate = 200 if day.month <= 3 else 150
@@ -155,5 +158,6 @@ def test_planted_anomalies_are_flagged_and_nothing_else(spark):
         ("day_fees", dear_day, True),
         ("day_sales", closed_day, False),
         ("day_sales", busy_day, True),
+        ("day_volume", rich_day, True),
         ("sale_fee", dear_sale, True),
     ]

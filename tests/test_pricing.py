@@ -1,13 +1,15 @@
 """Rate cards, their simulation and the audit of contract rates."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 
 from settlebook.operators.simulation import flatten_rate_card
+from settlebook.operators.store_rates import priced_sales
 from settlebook.plans import pricing
-from tests.support.rows import entry, settlement, tuples, write_tables
+from settlebook.sources.schemas import ENTRIES
+from tests.support.rows import entry, settlement, table, tuples, write_tables
 
 CREDIT = "Visa Crédito"
 
@@ -80,3 +82,22 @@ def test_overcharged_sales_are_written_with_the_rate_of_their_day(spark, tmp_pat
     assert tuples(overcharged, "txn_date", "agreed_rate", "excess") == [
         (date(2024, 3, day), Decimal("1.505"), Decimal("0.49")) for day in (10, 25)
     ]
+
+
+def test_the_rate_of_the_day_is_found_in_histories_of_any_length(spark):
+    def day(number):
+        return date(2024, 1, 1) + timedelta(number)
+
+    lengths, days = [1, 2, 3, 4, 7, 8, 9, 33], range(-1, 70)
+    rates = [
+        (100 * length + step, str(length), CREDIT, "a_vista", day(2 * step), step)
+        for length in lengths
+        for step in range(length)
+    ]
+    sales = [entry(store_id=str(length), txn_date=day(no)) for length in lengths for no in days]
+    priced = priced_sales(table(spark, ENTRIES, sales), table(spark, "contract_rates", rates))
+    assert set(tuples(priced, "store_id", "txn_date", "agreed_rate")) == {
+        (str(length), day(no), min(no // 2, length - 1) if no >= 0 else None)
+        for length in lengths
+        for no in days
+    }

@@ -83,6 +83,18 @@ def test_a_late_success_closes_only_the_failures_before_it(deliver):
     ]
 
 
+def test_a_name_like_a_pattern_doubles_no_attempts(deliver, tmp_path):
+    write_table(tmp_path / "input" / "copy[1].parquet", FILE_LOG, [attempt(1, "a")])
+    files = deliver(streaming.track_file_status, FILE_LOG, attempt(2, "b"))
+    assert tuples(files, "file_name", "attempts") == [("a", 1), ("b", 1)]
+
+
+def test_a_name_like_a_pattern_doubles_no_entries(spark, tmp_path):
+    input_dir = write_files(tmp_path / "input", dict.fromkeys(["a", "b[1]"], extract(detail())))
+    files = streaming.ingest_extracts(spark, input_dir, f"{tmp_path}/store")
+    assert tuples(files, "file_name", "entries") == [("a", 1), ("b[1]", 1)]
+
+
 def test_arriving_extracts_are_loaded_exactly_once(spark, tmp_path):
     warehouse_dir = write_tables(tmp_path / "store", file_log=[attempt(1, "known")])
     input_dir = write_files(tmp_path / "input", {"first": extract(detail(1), detail(2))})
