@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.functions.terms import PRICE_KEY, fee, txn_month
-from settlebook.operators.joins import lookup, spread_before_growing
+from settlebook.operators.frames import spread_over_tasks, union_all
+from settlebook.operators.joins import lookup
 from settlebook.operators.sales import positive_sales
 from settlebook.sources.scratch import materialize
 
@@ -70,12 +71,8 @@ def unusual_fees(entries: DataFrame, threshold: float) -> DataFrame:
             F.count("*").alias("sales"), F.round(F.sum("gross"), 2).alias("gross")
         )
     )
-    return (
-        sale_fees.unionByName(day_fees, allowMissingColumns=True)
-        .unionByName(_score_sale_counts(days), allowMissingColumns=True)
-        .unionByName(_score_volumes(days), allowMissingColumns=True)
-        .where(F.abs("score") >= threshold)
-    )
+    scores = union_all([sale_fees, day_fees, _score_sale_counts(days), _score_volumes(days)])
+    return scores.where(F.abs("score") >= threshold)
 
 
 def _normal_rates(sales: DataFrame) -> DataFrame:
@@ -125,7 +122,7 @@ def _with_idle_days(days: DataFrame) -> DataFrame:
     last_day = F.least(F.last_day("month"), F.max("last_sale").over(store))
     sales = F.coalesce(F.try_element_at("sales_by_day", "txn_date"), F.lit(0))
     return (
-        spread_before_growing(months, "store_id")
+        spread_over_tasks(months, "store_id")
         .withColumn("all_days", F.sequence(first_day, last_day))
         .withColumn("txn_date", F.explode("all_days"))
         .select("store_id", "month", "txn_date", sales.alias("sales"))

@@ -3,7 +3,7 @@
 `tables` maps the name of a warehouse table to its rows.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
@@ -23,6 +23,7 @@ from settlebook.functions.terms import (
     is_early,
 )
 from settlebook.functions.text import is_longer_than, is_tax_id
+from settlebook.operators.frames import union_all
 from settlebook.operators.joins import lookup
 from settlebook.sources.schemas import (
     ARCHIVE_PATH_LIMIT,
@@ -44,12 +45,7 @@ FOREIGN_KEYS = {
 }
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all `frames`, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
-
-
-def _checks() -> dict[str, dict[str, Column]]:
+def _constraints() -> dict[str, dict[str, Column]]:
     """Per table: the name of each check and the condition under which a row violates it."""
     too_long = (is_longer_than(column, limit) for column, limit in ENTRY_TEXT_LIMITS.items())
     return {
@@ -86,7 +82,7 @@ def check_violations(tables: Warehouse) -> DataFrame:
         .unpivot(["table_name", "row_key"], list(checks), "check_name", "is_violated")
         .where(F.col("is_violated"))
         .select("check_name", "table_name", "row_key")
-        for table, checks in _checks().items()
+        for table, checks in _constraints().items()
     )
 
 
@@ -96,7 +92,7 @@ def check_summary(tables: Warehouse, violations: DataFrame) -> DataFrame:
         tables[table]
         .agg(F.count("*").alias("rows_checked"))
         .select(F.explode(F.lit(list(names))).alias("check_name"), "rows_checked")
-        for table, names in _checks().items()
+        for table, names in _constraints().items()
     )
     counts = violations.groupBy("check_name").agg(F.count("*").alias("violations"))
     return checks.join(counts, "check_name", "left").fillna(0)

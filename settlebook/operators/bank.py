@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from settlebook.functions.money import TOTAL, from_cents, to_cents, total
 from settlebook.functions.terms import BANK_ACCOUNT, PAYOUT, RECEIVABLE, is_forecast, paid_amount
 from settlebook.operators.allocation import share_out
+from settlebook.operators.frames import union_all
 from settlebook.operators.joins import lookup
 from settlebook.operators.receivables import latest_entries
 from settlebook.sources.scratch import materialize
@@ -159,8 +160,5 @@ def _explain_rest(settlements: DataFrame, credits: DataFrame, max_days_late: int
     is_assigned = F.isnotnull("pay_date")
     refunds = settlements.where(cents <= 0).withColumn("explanation", F.lit("offset"))
     strays = credits.where(~is_assigned).withColumn("explanation", F.lit("unexplained"))
-    return (
-        share_out(settlements.where(cents > 0), credits.where(is_assigned), payouts)
-        .unionByName(refunds, allowMissingColumns=True)
-        .unionByName(strays, allowMissingColumns=True)
-    )
+    shared = share_out(settlements.where(cents > 0), credits.where(is_assigned), payouts)
+    return union_all([shared, refunds, strays])

@@ -9,9 +9,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.operators.joins import fits_broadcast, lookup
+from settlebook.operators.frames import fits_broadcast
+from settlebook.operators.joins import lookup
 from settlebook.sources.scratch import materialize, scratch_tables
 
+# While the walks can be broadcast, a jump costs no shuffle, so a pass makes this many.
+_CHEAP_JUMPS = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """A `component` for each `node` of the undirected edges (a, b): the name of one of its nodes.
@@ -64,8 +68,8 @@ def _merged(pairs: DataFrame, column: str, merge: DataFrame) -> DataFrame:
 def follow_chains(steps: DataFrame) -> DataFrame:
     """Where each `node` ends up by going to its `successor` until a node has none.
 
-    Returns node, last and hops; the last two are null if the walk never ends. Every pass doubles
-    the distance covered. If a pass brings no walk to its end, all that are left run in circles.
+    Returns node, last and hops; the last two are null if the walk never ends. Every pass at least
+    doubles the distance covered. If one brings no walk to its end, all that are left circle.
     """
     has_ended = F.col("has_ended")
     with scratch_tables(steps.sparkSession) as keep:
@@ -79,11 +83,19 @@ def follow_chains(steps: DataFrame) -> DataFrame:
         )
         before, under_way = None, walks.where(~has_ended).count()
         while under_way not in (0, before):
-            onward = walks.toDF("last", "further", "more_hops", "ends")
-            longer = lookup(walks.where(~has_ended), onward, ["last"], spread_by=["node"]).select(
-                "node", "further", F.col("hops") + F.col("more_hops"), "ends"
-            )
-            walks = keep(walks.where(has_ended).union(longer))
+            walks = keep(walks.where(has_ended).union(_extended(walks.where(~has_ended), walks)))
             before, under_way = under_way, walks.where(~has_ended).count()
         ends = (F.when(has_ended, F.col(column)).alias(column) for column in ("last", "hops"))
         return materialize(walks.select("node", *ends))
+
+
+def _extended(unfinished: DataFrame, walks: DataFrame) -> DataFrame:
+    """Continue each walk by the walk that starts where it stands."""
+    onward = walks.toDF("last", "further", "more_hops", "ends")
+    for _ in range(_CHEAP_JUMPS if fits_broadcast(walks) else 1):
+        unfinished = (
+            lookup(unfinished, onward, ["last"], spread_by=["node"])
+            .select("node", "further", F.col("hops") + F.col("more_hops"), "ends")
+            .toDF(*walks.columns)
+        )
+    return unfinished

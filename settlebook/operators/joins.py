@@ -1,28 +1,16 @@
-"""Keeping the work of joins even across tasks, also when a few keys own most of the rows."""
+"""A join of many rows to a lookup table that holds up when a few keys own most of the rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.operators.frames import fits_broadcast
+
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_TASK = 500_000
 # The busiest keys are broadcast, so their number is fixed. Any others are joined unsplit.
 MAX_HOT_KEYS = 10_000
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate for `table` is within the session's broadcast limit."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
-def spread_before_growing(rows: DataFrame, key: str) -> DataFrame:
-    """Partition by `key` over all shuffle tasks, ahead of a step that multiplies the rows.
-
-    Left to itself, Spark would judge by their present size and give them to just a few tasks.
-    """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -7,6 +7,7 @@ only the totals of the blocks are brought together.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from settlebook.operators.joins import lookup
 from settlebook.sources.scratch import materialize
 
 BLOCK = "_block"
@@ -52,18 +53,31 @@ def with_exact_median(
 ) -> DataFrame:
     """Add `median`, the exact median of `value` in the row's group, and `group_size`.
 
-    Spark's own median gathers a group in one task. Here the rows are ranked across blocks,
-    which `tie_break` keeps even when many values are equal.
+    Spark's own median gathers a group in one task. Here the sizes of the blocks tell which of
+    them hold the middle rows, and only those are ranked. `tie_break` keeps the blocks even when
+    many values are equal.
     """
-    order = [value, *tie_break]
-    blocks = in_blocks(rows, group, order)
-    sizes = blocks.groupBy(*group).agg(F.count("*").alias("group_size"))
-    is_middle = F.abs(2 * F.col("position") - F.col("group_size") - 1) <= 1
-    medians = (
-        with_running_total(blocks, group, order, F.lit(1), "position")
-        .join(sizes, group)
-        .where(is_middle)
+    blocks, block = in_blocks(rows, group, [value, *tie_break]), [*group, BLOCK]
+    whole_group, size = Window.partitionBy(*group), F.col("count")
+    before, middle = F.col("rows_before"), (F.col("group_size") + 1) / 2
+    middle_blocks = (
+        blocks.groupBy(*block)
+        .count()
+        .withColumns(
+            {
+                "group_size": F.sum(size).over(whole_group),
+                "rows_before": F.sum(size).over(whole_group.orderBy(BLOCK)) - size,
+            }
+        )
+        .where((before < middle) & (middle < before + size + 1))
+    )
+    position = before + F.row_number().over(Window.partitionBy(*block).orderBy(value))
+    medians = materialize(
+        blocks.select(*block, value)
+        .join(middle_blocks, block)
+        .withColumn("is_middle", F.abs(position - middle) < 1)
+        .where(F.col("is_middle"))
         .groupBy(*group, "group_size")
         .agg(F.avg(value).alias("median"))
     )
-    return blocks.drop(BLOCK).join(medians, group)
+    return lookup(blocks.drop(BLOCK), medians, group, spread_by=tie_break)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.dates import epoch_microsecond
 from settlebook.functions.money import AMOUNT, to_cents
-from settlebook.operators.audits import Warehouse, union_all
+from settlebook.operators.audits import Warehouse
+from settlebook.operators.frames import union_all
 from settlebook.sources.schemas import SCHEMAS, WAREHOUSE_TABLES
 
 # Every column as `table.column`. A cell refers to its column by the position in this list.

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from settlebook.functions.money import EXACT_FEE, RATE, fee_at_rate, percent, total
 from settlebook.functions.terms import INSTALLMENTS, PRICE_KEY, SINGLE_PAYMENT
 from settlebook.operators.fees import dated_totals
-from settlebook.operators.joins import lookup, spread_before_growing
+from settlebook.operators.frames import spread_over_tasks
+from settlebook.operators.joins import lookup
 from settlebook.operators.sales import distinct_sales, fee_totals
 
 # Product, then installment kind, then the percent rate: bare, or under the key below.
@@ -235,7 +236,7 @@ def rank_scenarios(entries: DataFrame, dim_product: DataFrame, scenarios: DataFr
 def best_scenarios(entries: DataFrame, scenarios: DataFrame) -> DataFrame:
     """For each store, the valid scenario under which its own sales would have cost least."""
     # Partitioning by store before the rows multiply keeps them out of every later shuffle.
-    totals = spread_before_growing(fee_totals(distinct_sales(entries), *PRICE_KEY), "store_id")
+    totals = spread_over_tasks(fee_totals(distinct_sales(entries), *PRICE_KEY), "store_id")
     outcome = F.struct("proposed_fee", "scenario", "current_fee", "difference")
     return (
         _under_each_scenario(totals, scenarios, "store_id")

@@ -17,6 +17,7 @@ from settlebook import defaults
 from settlebook.functions.money import AMOUNT
 from settlebook.functions.text import matches, sql_literal
 from settlebook.operators import fields, records
+from settlebook.operators.frames import fits_broadcast, spread_over_tasks
 from settlebook.operators.joins import lookup
 from settlebook.operators.records import LINE_KEY, is_record
 from settlebook.sources import layout
@@ -231,7 +232,8 @@ def clean_details(lines: DataFrame, violations: DataFrame) -> DataFrame:
         spread_by=["line_no"],
         key_source=lines,
     )
-    return _typed(clean)
+    # Lines pack so tightly that a table which Spark reads in one task can hold very many.
+    return _typed(spread_over_tasks(clean, *LINE_KEY) if fits_broadcast(lines) else clean)
 
 
 def field_combinations(lines: DataFrame, files: DataFrame, names: list[str]) -> DataFrame:

@@ -6,13 +6,14 @@ the entries and fees of earlier attempts that were removed, and the entries now
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.functions.terms import FAILED, INTERRUPTED, LOADED
 from settlebook.operators import control
+from settlebook.operators.frames import union_all
 from settlebook.operators.validation import OUR_HEADER, ExpectedHeader
 from settlebook.plans.control.jobs import report_inventory
 from settlebook.plans.fees.jobs import mdr_by_product
@@ -181,10 +182,10 @@ def _load_in_batches(loader: BatchLoader, files: DataFrame, files_per_batch: int
         outcomes.append(loader.load(names))
         warehouse.publish()
         if len(outcomes) > _MAX_LAZY_OUTCOMES:
-            outcomes = [materialize(reduce(DataFrame.unionByName, outcomes))]
+            outcomes = [materialize(union_all(outcomes))]
     if not warehouse.version:
         warehouse.publish()
-    return reduce(DataFrame.unionByName, outcomes)
+    return union_all(outcomes)
 
 
 def _name_batches(files: DataFrame, size: int) -> Iterator[list[str]]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.operators import dimensions, validation
-from settlebook.operators.audits import union_all
+from settlebook.operators.frames import union_all
 from settlebook.operators.validation import OUR_HEADER, ExpectedHeader
 from settlebook.plans.loading import upkeep
 from settlebook.sources.schemas import WAREHOUSE_TABLES

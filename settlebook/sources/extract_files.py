@@ -44,6 +44,7 @@ def name_table(spark: SparkSession, names: Iterable[str]) -> DataFrame:
 def list_folder(spark: SparkSession, folder: str, place: str = ARCHIVE) -> DataFrame:
     """The files directly in `folder` as rows of file_listing; none if it does not exist."""
     if not Location(spark, folder).exists():
+        log.warning("the %s folder %s does not exist", place, folder)
         return empty_table(spark, SCHEMAS["file_listing"].ddl)
     files = spark.read.format("binaryFile").load(folder)
     # Grouping tells Spark that names are unique, so it skips the scan if only names are used.

@@ -8,8 +8,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from settlebook.operators.frames import fits_broadcast
 from settlebook.operators.graphs import connected_components, follow_chains
-from settlebook.operators.joins import fits_broadcast, lookup
+from settlebook.operators.joins import lookup
 from settlebook.operators.ordering import BLOCK, in_blocks, with_exact_median, with_running_total
 from tests.support.rows import tuples
 

@@ -31,6 +31,14 @@ def test_the_forecast_beats_the_recent_mean_on_held_out_days(spark):
     assert forecast_error(rows, "predicted_fee") < 0.9 * forecast_error(rows, "baseline_fee")
 
 
+def test_actual_and_baseline_fees_count_idle_days_as_zero(spark):
+    first_recent = LAST_KNOWN - timedelta(90)
+    days = [first_recent - timedelta(1), first_recent, LAST_KNOWN, LAST_KNOWN, LAST_FORECAST]
+    entries = table(spark, ENTRIES, [entry(txn_date=day) for day in days])
+    forecast = daily_fee_forecast(entries, LAST_KNOWN, LAST_FORECAST)
+    assert tuples(forecast, "actual_fee", "baseline_fee") == [(0, 4 / 91)] * 57 + [(2, 4 / 91)]
+
+
 def test_the_forecast_learns_weekday_and_season_from_the_past_alone(spark):
     days = [LAST_FORECAST - timedelta(back) for back in range(600)]
     sales = [
