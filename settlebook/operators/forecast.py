@@ -35,12 +35,7 @@ def daily_fee_forecast(entries: DataFrame, last_known: date, last_forecast: date
         raise ValueError("the forecast must end after the last known day")
     daily = materialize(fee_totals(distinct_sales(entries), "product", "txn_date"))
     history = daily.where(F.col("txn_date") <= last_known)
-    # The window has one row per day.
-    product = Window.partitionBy("product")
-    sales, usual = F.col("sales"), F.median("sales").over(product)
-    is_freak = sales > _FREAK_DAY * usual
-    tempered = history.withColumn("sales", F.when(is_freak, usual).otherwise(sales))
-
+    tempered = _without_freak_days(history)
     days = F.sequence(F.lit(last_known - timedelta(LEVEL_DAYS - 1)), F.lit(last_forecast))
     calendar = (
         history.select("product")
@@ -53,7 +48,7 @@ def daily_fee_forecast(entries: DataFrame, last_known: date, last_forecast: date
         .join(daily, ["product", "txn_date"], "left")
     )
 
-    is_known = F.col("txn_date") <= last_known
+    is_known, product = F.col("txn_date") <= last_known, Window.partitionBy("product")
     known_fee = F.when(is_known, as_total("fee_total"))
     typical_day = F.median(known_fee / F.col("weekday_factor")).over(product)
     factors = F.col("weekday_factor") * F.col("month_factor")
@@ -66,6 +61,12 @@ def daily_fee_forecast(entries: DataFrame, last_known: date, last_forecast: date
     ).where(~is_known)
 
 
+def _without_freak_days(history: DataFrame) -> DataFrame:
+    # The window has one row per day.
+    sales, usual = F.col("sales"), F.median("sales").over(Window.partitionBy("product"))
+    return history.withColumn("sales", F.when(sales > _FREAK_DAY * usual, usual).otherwise(sales))
+
+
 def _factor(ordinary_sales: Column) -> Column:
     return (F.col("sales") + _PRIOR_SALES) / (ordinary_sales + _PRIOR_SALES)
 

@@ -20,6 +20,6 @@ def fits_broadcast(table: DataFrame) -> bool:
 def spread_over_tasks(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` over all shuffle tasks, ahead of a step that costs much per row.
 
-    Left to itself, Spark would judge the rows by their size and give them to just a few tasks.
+    Left to itself, Spark would go by the size of the rows and give them to just a few tasks.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -139,7 +139,7 @@ def withdraw_files(
     Returns per name what was removed, and the rows that the two tables have left.
     """
     if not isinstance(file_names, DataFrame):
-        file_names = name_table(spark, file_names)
+        file_names = name_table(spark, [file_names] if isinstance(file_names, str) else file_names)
     files = materialize(file_names.select("file_name").distinct())
     warehouse = open_warehouse(spark, warehouse_dir)
     attempts = control.attempts_of(warehouse.read(FILE_LOG), files)

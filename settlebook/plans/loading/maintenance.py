@@ -20,9 +20,13 @@ from settlebook.sources.tables import Tables, copy_warehouse, read_lines
 
 
 def _seen_in_extracts(
-    spark: SparkSession, source_dir: str, fields: list[str], expected: ExpectedHeader
+    spark: SparkSession,
+    data_dir: str,
+    input_dir: str | None,
+    fields: list[str],
+    expected: ExpectedHeader,
 ) -> DataFrame:
-    lines = read_lines(spark, source_dir)
+    lines = read_lines(spark, input_dir) if input_dir else Tables(spark, data_dir)["extract_lines"]
     return validation.field_combinations(lines, validation.accepted_files(lines, expected), fields)
 
 
@@ -42,7 +46,7 @@ def upsert_dim_date(
     expected: ExpectedHeader = OUR_HEADER,
 ) -> DataFrame:
     """Add the transaction dates of new extracts to the date dimension."""
-    seen = _seen_in_extracts(spark, input_dir or data_dir, ["txn_date"], expected)
+    seen = _seen_in_extracts(spark, data_dir, input_dir, ["txn_date"], expected)
     warehouse = copy_warehouse(spark, data_dir, target_dir)
     dates = _extended(warehouse, "dim_date", dimensions.date_rows(seen))
     warehouse.publish()
@@ -58,7 +62,7 @@ def upsert_dim_store(
     expected: ExpectedHeader = OUR_HEADER,
 ) -> DataFrame:
     """Add the stores first seen in new extracts to the store dimension."""
-    seen = _seen_in_extracts(spark, input_dir or data_dir, dimensions.STORE_FIELDS, expected)
+    seen = _seen_in_extracts(spark, data_dir, input_dir, dimensions.STORE_FIELDS, expected)
     warehouse = copy_warehouse(spark, data_dir, target_dir)
     stores = _extended(warehouse, "dim_store", dimensions.store_rows(seen))
     warehouse.publish()
@@ -75,7 +79,7 @@ def upsert_product_and_payment_dims(
 ) -> DataFrame:
     """Add the product and brand labels of new extracts to their dimensions."""
     labels = ["product", "brand", "txn_type"]
-    seen = _seen_in_extracts(spark, input_dir or data_dir, labels, expected)
+    seen = _seen_in_extracts(spark, data_dir, input_dir, labels, expected)
     seen = materialize(seen.select(*labels).distinct())
     warehouse = copy_warehouse(spark, data_dir, target_dir)
     products = _extended(warehouse, "dim_product", dimensions.product_rows(seen))
@@ -99,7 +103,7 @@ def store_attribute_conflicts(
 
     A load keeps the first variant that it sees, so these need a person to decide.
     """
-    seen = _seen_in_extracts(spark, input_dir or data_dir, dimensions.STORE_FIELDS, expected)
+    seen = _seen_in_extracts(spark, data_dir, input_dir, dimensions.STORE_FIELDS, expected)
     return dimensions.store_conflicts(seen, Tables(spark, data_dir)["dim_store"])
 
 

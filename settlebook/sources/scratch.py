@@ -8,6 +8,8 @@ import logging
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,12 +44,14 @@ def _write(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
 
 
 def write_output(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    """Write `rows` as the new Parquet table `<output_dir>/<name>`, and read them back.
+    """Write `rows` as Parquet to `<output_dir>/<name>/run=<time and id>`, and read them back.
 
-    Earlier output is never overwritten. Without `output_dir`, the shared folder is used.
+    Each run gets a folder of its own, so a job can be repeated without overwriting anything.
+    Without `output_dir`, the shared folder is used.
     """
     spark = rows.sparkSession
-    folder = f"{output_dir}/{name}" if output_dir else new_folder(spark, name)
+    run = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid4().hex[:8]}"
+    folder = f"{output_dir or shared_folder(spark)}/{name}/run={run}"
     written = _write(spark, rows, folder)
     log.info("wrote %s", folder)
     return written

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from settlebook.functions.terms import FAILED, INTERRUPTED, LOADED
 from settlebook.plans import audits, control, loading
@@ -146,7 +147,7 @@ def test_the_daily_run_loads_what_is_pending_and_reports_what_is_missing(spark,
     missing = spark.read.parquet(f"{tmp_path}/out/out_of_sync")
     assert tuples(missing, "file_name") == [("EXTRATO_gone",)]
 
-    again = loading.daily_run(spark, archive_dir, warehouse_dir)
+    again = loading.daily_run(spark, archive_dir, warehouse_dir, output_dir=f"{tmp_path}/out")
     assert tuples(again, "file_name") == [("EXTRATO_still_bad",)]
     # The entry whose control row is lost keeps its file id to itself.
     assert stored_nsus(spark, warehouse_dir) == [
@@ -212,6 +213,16 @@ def test_withdrawing_a_file_rewrites_only_its_own_range(spark, tmp_path):
     assert TableStore(spark, warehouse_dir).folders(ENTRIES, ["3"]) == far_folders
 
 
+def test_a_single_name_can_be_withdrawn_without_a_list(spark, tmp_path):
+    warehouse_dir = write_tables(tmp_path, file_log=[attempt(1, "ab"), attempt(2, "a")])
+    assert tuples(loading.withdraw_files(spark, warehouse_dir, "ab")) == [("ab", True, 1, 0, 1, 0)]
+
+
+def test_extending_a_dimension_needs_extracts(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="extract_lines"):
+        loading.upsert_dim_store(spark, write_tables(tmp_path, dim_store=[]))
+
+
 def test_extending_a_dimension_twice_adds_rows_once_and_only_to_the_copy(spark, tmp_path, caplog):
     data_dir = write_tables(tmp_path / "data", dim_store=[("known", "1", "1", "")])
     folders = {

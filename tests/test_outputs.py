@@ -25,7 +25,7 @@ def test_the_rows_that_need_attention_are_written(
     spark, awkward_dir, tmp_path, job, output, condition
 ):
     result = job(spark, awkward_dir, output_dir=str(tmp_path))
-    written = tuples(spark.read.parquet(f"{tmp_path}/{output}"))
+    written = tuples(spark.read.parquet(f"{tmp_path}/{output}").drop("run"))
     assert written and written == tuples(result.where(condition))
 
 
@@ -46,7 +46,7 @@ def faulty_warehouse(tmp_path):
 def test_the_keys_of_violating_rows_are_written(spark, faulty_warehouse, tmp_path):
     summary = audits.audit_check_constraints(spark, faulty_warehouse, output_dir=str(tmp_path))
     assert tuples(summary, "rows_checked", "violations") == [(0, 0)] * 6 + [(1, 0), (1, 1), (1, 1)]
-    assert tuples(spark.read.parquet(f"{tmp_path}/violations")) == [
+    assert tuples(spark.read.parquet(f"{tmp_path}/violations").drop("run")) == [
         ("entry_gross", "settlement_entries", "7"),
         ("entry_net", "settlement_entries", "7"),
     ]

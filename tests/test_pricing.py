@@ -48,7 +48,8 @@ def test_sales_are_repriced_exactly_and_keep_their_fee_without_a_rate(spark, tmp
         ("a_vista", 2, Decimal("2.01"), Decimal("1.23857385")),
         ("parcelado", 1, 2, 2),
     ]
-    assert tuples(spark.read.parquet(f"{output_dir}/total_impact")) == [(Decimal("-0.77142615"),)]
+    impact = spark.read.parquet(f"{output_dir}/total_impact").drop("run")
+    assert tuples(impact) == [(Decimal("-0.77142615"),)]
     unchanged = pricing.simulate_rate_change_monthly(spark, data_dir, rate_card={})
     assert tuples(unchanged, "total_impact") == [(0,)]
 

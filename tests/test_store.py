@@ -4,7 +4,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from settlebook.sources.scratch import scratch_tables, shared_folder, write_output
@@ -71,11 +70,12 @@ def test_a_store_can_be_moved(spark, tmp_path):
     assert ids(TableStore(spark, f"{tmp_path}/there").read("numbers")) == [0, 1]
 
 
-def test_earlier_output_is_never_overwritten(spark, tmp_path):
-    written = write_output(spark.range(2), str(tmp_path), "report")
-    with pytest.raises(AnalysisException, match="already exists"):
-        write_output(spark.range(9), str(tmp_path), "report")
-    assert ids(written) == [0, 1]
+def test_each_run_adds_its_output_beside_the_earlier_ones(spark, tmp_path):
+    first = write_output(spark.range(2), str(tmp_path), "report")
+    second = write_output(spark.range(5, 6), str(tmp_path), "report")
+    assert (ids(first), ids(second)) == ([0, 1], [5])
+    all_runs = spark.read.parquet(f"{tmp_path}/report").orderBy(F.desc("run"), "id")
+    assert [row.id for row in all_runs.collect()] == [5, 0, 1]
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
