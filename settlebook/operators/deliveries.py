@@ -21,7 +21,8 @@ _RECORD_NUMBERS = {
     layout.LOT_TRAILER: layout.LOT_TRAILER_FIELDS["lot_seq"],
     layout.TRAILER: layout.TRAILER_FIELDS["trailer_seq"],
 }
-_LINES_PER_BLOCK = 50_000
+# The lots of a file are counted off by one task for each block of this many lines.
+LINES_PER_BLOCK = 50_000
 _HASH_WORDS = 4
 
 
@@ -89,7 +90,7 @@ def lot_totals(lines: DataFrame) -> DataFrame:
     """
     figures = _control_figures(
         lines.where(is_record(layout.DETAIL) | is_record(layout.LOT_TRAILER))
-    ).withColumn(BLOCK, F.floor(F.col("line_no") / _LINES_PER_BLOCK))
+    ).withColumn(BLOCK, F.floor(F.col("line_no") / LINES_PER_BLOCK))
     counted = with_running_total(figures, ["file_name"], ["line_no"], "ends_lot", "lots_ended")
     lot_no = (F.col("lots_ended") - F.col("ends_lot") + 1).cast("int")
     stated_details, stated_gross = _stated_lot_totals()

@@ -29,13 +29,20 @@ def _matches(text: str, pattern: str) -> str:
 
 
 def _with_plain_bytes(lines: DataFrame) -> DataFrame:
-    """Add plain_bytes: the line if it is printable ASCII outside its free text, else null.
+    """Add plain_bytes: the line if a byte's position in it is its character's, else null.
 
     Slicing text means counting characters from the start of the line again for every field,
-    which is many times slower than slicing bytes.
+    which is many times slower than slicing bytes. A line is plain if it is ASCII outside its
+    free text, which is then not to be read from the bytes, and has no white space but spaces.
     """
     blanked = f"overlay(line PLACING space({_FREE_TEXT.width}) FROM {_FREE_TEXT.start + 1})"
-    plain = f"regexp_substr({blanked}, {sql_literal(anchored('[ -~]+'))})"
+    has_control_space = " OR ".join(
+        f"contains(line, {sql_literal(char)})" for char in WHITE_SPACE if char < " "
+    )
+    plain = f"""CASE
+        WHEN {has_control_space} THEN NULL
+        WHEN length(line) = octet_length(line) THEN line
+        WHEN length({blanked}) = octet_length({blanked}) THEN {blanked} END"""
     return lines.selectExpr("*", f"CAST({plain} AS BINARY) AS plain_bytes")
 
 
@@ -56,7 +63,9 @@ def _parsed(field: Field) -> str:
     if field.kind != "money":
         return field.name
     cents = f"CAST(try_cast({field.name} AS BIGINT) AS DECIMAL(12,0))"
+    # Most amounts of a detail are zero, which the first branch settles cheaply.
     return f"""CASE
+        WHEN {field.name} = repeat('0', {field.width}) THEN 0
         WHEN {_matches(field.name, IN_CENTS)} THEN CAST({cents} * 0.01 AS {AMOUNT})
         WHEN {_matches(field.name, WITH_POINT)} THEN try_cast({field.name} AS {AMOUNT}) END"""
 

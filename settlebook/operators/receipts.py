@@ -12,8 +12,11 @@ from settlebook.operators.joins import lookup
 _MICROS_PER_SECOND = 1_000_000
 # Searches in time are cut into slots, so that a busy store and price never fill one task.
 _SLOT_SECONDS = 3_600
+# The NSUs of a burst differ only in this many low bits, so it has at most 16,384 of them.
+_BURST_BITS = 14
 
 _PRICE = ["store_id", "amount"]
+_CHARGE = ["store_id", "card_no", "gross_amt"]
 
 
 def _plain_code() -> Column:
@@ -124,30 +127,45 @@ def _neighbouring_charges(receipts: DataFrame, charges: DataFrame, max_seconds:
     )
 
 
+def _bursts(entries: DataFrame) -> DataFrame:
+    """The charges of one store, card, amount and second, as sorted lists of neighbouring `nsus`."""
+    return (
+        entries.where(F.col("gross_amt") > 0)
+        .groupBy(*_CHARGE, "txn_nsu")
+        .agg(F.min(epoch_second("txn_date", "txn_time")).alias("second"))
+        .dropna(subset="second")
+        .groupBy("second", *_CHARGE, F.shiftright("txn_nsu", _BURST_BITS).alias("burst"))
+        .agg(F.sort_array(F.collect_list("txn_nsu")).alias("nsus"))
+    )
+
+
 def double_charges(entries: DataFrame, max_seconds: int) -> DataFrame:
     """Charges that follow one of the same store, card and amount within `max_seconds`.
 
-    A charge also goes into the slots within its reach, but only as a possible predecessor.
+    The timeline holds bursts rather than charges, so that a flood within one second stays small
+    too. A burst also goes into the slots within its reach, but only as a possible predecessor.
     """
-    key, second = ["store_id", "card_no", "gross_amt"], F.col("second")
-    timeline = Window.partitionBy("slot", *key).orderBy("second", "txn_nsu")
+    second = F.col("second")
+    timeline = Window.partitionBy("slot", *_CHARGE).orderBy("second", "burst")
+    last_before = F.lag(F.element_at("nsus", -1)).over(timeline)
+    pairs = F.zip_with(
+        "nsus",
+        F.array_prepend("nsus", F.col("last_before")),
+        lambda nsu, previous: F.struct(nsu.alias("txn_nsu"), previous.alias("previous_nsu")),
+    )
     return (
-        entries.where(F.col("gross_amt") > 0)
-        .groupBy(*key, "txn_nsu")
-        .agg(F.min(epoch_second("txn_date", "txn_time")).alias("second"))
+        _bursts(entries)
         .withColumn("slot", F.explode(F.sequence(_slot(second), _slot(second + max_seconds))))
-        .withColumns(
-            {
-                "previous_nsu": F.lag("txn_nsu").over(timeline),
-                "seconds_apart": second - F.lag(second).over(timeline),
-            }
-        )
-        .where((F.col("seconds_apart") <= max_seconds) & (F.col("slot") == _slot(second)))
+        .withColumns({"last_before": last_before, "gap": second - F.lag(second).over(timeline)})
+        .where(F.col("slot") == _slot(second))
+        .where((F.col("gap") <= max_seconds) | (F.size("nsus") > 1))
+        .select(*_CHARGE, "second", "gap", F.posexplode(pairs).alias("place", "pair"))
         .select(
-            *key,
-            "txn_nsu",
+            *_CHARGE,
+            "pair.txn_nsu",
             from_epoch_second(second).alias("charged_at"),
-            "previous_nsu",
-            "seconds_apart",
+            "pair.previous_nsu",
+            F.when(F.col("place") == 0, F.col("gap")).otherwise(0).alias("seconds_apart"),
         )
+        .where(F.isnotnull("txn_nsu") & (F.col("seconds_apart") <= max_seconds))
     )

@@ -39,7 +39,10 @@ def _rate_on(day: Column, history: Column) -> Column:
         return F.when(F.try_element_at(history, probe)["valid_from"] <= day, probe).otherwise(begun)
 
     powers = F.sequence(F.ceil(F.log2(F.array_size(history))), F.lit(0))
-    return F.get(history, F.aggregate(powers, F.lit(0), advance) - 1)["rate"]
+    found = F.get(history, F.aggregate(powers, F.lit(0), advance) - 1)
+    # Most sales fall under the current rate, which needs no search.
+    current = F.element_at(history, -1)
+    return F.when(current["valid_from"] <= day, current).otherwise(found)["rate"]
 
 
 def priced_sales(entries: DataFrame, contract_rates: DataFrame) -> DataFrame:
@@ -58,18 +61,36 @@ def priced_sales(entries: DataFrame, contract_rates: DataFrame) -> DataFrame:
     )
 
 
-def overcharge_summary(priced: DataFrame) -> DataFrame:
-    """Per store and month: how many `priced_sales` were charged more or less than agreed."""
+def audit_findings(priced: DataFrame) -> DataFrame:
+    """`priced_sales` condensed: each `overcharged` sale alone, the rest summed by store and month.
+
+    This is all that the audit needs to keep, and far less than a row for every sale.
+    """
     excess = F.col("excess")
-    return priced.groupBy("store_id", "txn_month").agg(
+    overcharged = F.when(excess > 0, F.struct(*priced.columns)).alias("overcharged")
+    return priced.groupBy("store_id", "txn_month", overcharged).agg(
         F.count("*").alias("sales"),
         F.count_if(F.isnull("agreed_rate")).alias("unpriced_sales"),
-        F.count_if(excess > 0).alias("overcharged_sales"),
-        total(F.when(excess > 0, excess)).alias("overcharged_amt"),
         total(F.when(excess < 0, excess)).alias("undercharged_amt"),
     )
 
 
+def overcharged_sales(findings: DataFrame) -> DataFrame:
+    """The sales among `audit_findings` whose fee exceeds the agreed one."""
+    return findings.where(F.isnotnull("overcharged")).select("overcharged.*")
+
+
+def overcharge_summary(findings: DataFrame) -> DataFrame:
+    """Per store and month of `audit_findings`: what was charged above and below the agreed fees."""
+    return findings.groupBy("store_id", "txn_month").agg(
+        F.sum("sales").alias("sales"),
+        F.sum("unpriced_sales").alias("unpriced_sales"),
+        F.count("overcharged.excess").alias("overcharged_sales"),
+        total("overcharged.excess").alias("overcharged_amt"),
+        total("undercharged_amt").alias("undercharged_amt"),
+    )
+
+
 def peer_benchmark(entries: DataFrame) -> DataFrame:
     """Each store's effective rate beside the median of all stores that sell the same thing."""
     rates = (

@@ -17,7 +17,7 @@ from settlebook import defaults
 from settlebook.functions.money import AMOUNT
 from settlebook.functions.text import matches, sql_literal
 from settlebook.operators import fields, records
-from settlebook.operators.frames import fits_broadcast, spread_over_tasks
+from settlebook.operators.frames import fits_broadcast
 from settlebook.operators.joins import lookup
 from settlebook.operators.records import LINE_KEY, is_record
 from settlebook.sources import layout
@@ -27,6 +27,9 @@ NO_HEADER = "no_header"
 
 CODE_FIELDS = ("entry_type", "product_kind", "capture_mode", "brand", "product", "txn_type")
 
+# Lines pack so tightly that even a table which Spark reads in one task is worth sharing out.
+_SMALL_TABLE_TASKS = 8
+
 
 @dataclass(frozen=True)
 class ExpectedHeader:
@@ -232,8 +235,9 @@ def clean_details(lines: DataFrame, violations: DataFrame) -> DataFrame:
         spread_by=["line_no"],
         key_source=lines,
     )
-    # Lines pack so tightly that a table which Spark reads in one task can hold very many.
-    return _typed(spread_over_tasks(clean, *LINE_KEY) if fits_broadcast(lines) else clean)
+    if fits_broadcast(lines):
+        clean = clean.repartition(_SMALL_TABLE_TASKS, *LINE_KEY)
+    return _typed(clean)
 
 
 def field_combinations(lines: DataFrame, files: DataFrame, names: list[str]) -> DataFrame:

@@ -22,8 +22,8 @@ from settlebook.operators import control, dimensions, validation
 from settlebook.operators.sales import fee_totals
 from settlebook.operators.validation import NO_HEADER, OK, ExpectedHeader
 from settlebook.plans.loading import upkeep
-from settlebook.session import run_together, session_settings
-from settlebook.sources.extract_files import SCAN_SETTINGS, ExtractFolder
+from settlebook.session import run_together
+from settlebook.sources.extract_files import ExtractFolder
 from settlebook.sources.schemas import ENTRIES, FILE_LOG
 from settlebook.sources.scratch import Keep, materialize, scratch_tables
 from settlebook.sources.store import Folders, TableStore
@@ -67,7 +67,7 @@ class BatchLoader:
         the form of OUTCOME_SCHEMA, which can be read for as long as the tables of `keep` last.
         """
         spark = self.warehouse.spark
-        with scratch_tables(spark) as scratch, session_settings(spark, SCAN_SETTINGS):
+        with scratch_tables(spark) as scratch:
             files, lines = run_together(
                 spark, partial(self._with_ids, names), partial(self.folder.lines, names, scratch)
             )

@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from settlebook import defaults
 from settlebook.operators import simulation, store_rates
@@ -96,9 +95,10 @@ def contract_rate_audit(
     The sales to claim money back for are written as `overcharged_sales`.
     """
     tables = Tables(spark, data_dir)
-    priced = materialize(store_rates.priced_sales(tables[ENTRIES], tables["contract_rates"]))
-    write_output(priced.where(F.col("excess") > 0), output_dir, "overcharged_sales")
-    return store_rates.overcharge_summary(priced)
+    priced = store_rates.priced_sales(tables[ENTRIES], tables["contract_rates"])
+    findings = materialize(store_rates.audit_findings(priced))
+    write_output(store_rates.overcharged_sales(findings), output_dir, "overcharged_sales")
+    return store_rates.overcharge_summary(findings)
 
 
 def fit_fee_schedule(spark: SparkSession, data_dir: str, *, min_sales: int = 10) -> DataFrame:

@@ -24,9 +24,13 @@ log = logging.getLogger(__name__)
 
 ARCHIVE, LANDING = "archive", "landing"
 
-# Spark shares files out to tasks as if opening one cost as much as reading 4 MB. Extracts are
-# mostly far smaller and their lines are dear, so that would leave a few tasks with all the work.
-SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "32k"}
+# Spark shares files out to tasks by their size, as if opening one cost as much as reading 4 MB.
+# Extracts are mostly far smaller, and stored lines pack to a size that says little about their
+# number. These settings keep the lines per task even, in the scan and in the steps after it.
+_SCAN_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "32k",
+    "spark.sql.files.maxRecordsPerFile": "65536",
+}
 
 _UTF8_MARK = "\xef\xbb\xbf"
 
@@ -114,7 +118,7 @@ class ExtractFolder:
             (F.octet_length("value") + 1).alias("line_size"),
             F.decode(F.col("value").cast("binary"), "ISO-8859-1").alias("line"),
         )
-        with session_settings(text.sparkSession, SCAN_SETTINGS):
+        with session_settings(text.sparkSession, _SCAN_SETTINGS):
             positioned = keep(scanned.withColumn("position", F.monotonically_increasing_id()))
         return _number_lines(positioned, keep)
 

@@ -72,7 +72,7 @@ def run_stream(
             .trigger(**trigger)
             .start()
         )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

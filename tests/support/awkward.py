@@ -42,7 +42,7 @@ NAMES = [
     ".EXTRATO",
     "extrato_ab_7_20240301_00050",
 ]
-STRAY_CHARACTERS = " \t\xa0\x85\r09.-+²éAD"
+STRAY_CHARACTERS = " \t\x01\x1f\xa0\x85\r09.-+²éAD"
 
 
 def damaged_detail(random: Random) -> str:
