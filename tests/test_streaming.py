@@ -1,7 +1,9 @@
 """The streaming jobs, stopped and started again between arrivals."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from itertools import count
+from time import sleep
 
 import pytest
 
@@ -57,6 +59,25 @@ def test_the_monthly_report_takes_late_sales_but_no_repeats(deliver):
     ]
 
 
+def test_a_following_job_takes_new_rows_until_it_is_stopped(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("settlebook.streaming.runner.POLL_INTERVAL", "1 second")
+    write_table(tmp_path / "input" / "first.parquet", ENTRIES, [entry()])
+    write_table(tmp_path / "second.parquet", ENTRIES, [entry(txn_nsu=2)])
+    folders = f"{tmp_path}/input", f"{tmp_path}/store"
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streaming.track_monthly_mdr, spark, *folders, follow=True)
+        while not (spark.streams.active or job.done()):
+            sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (tmp_path / "second.parquet").rename(tmp_path / "input" / "second.parquet")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(job.result(), "sales") == [(2,)]
+
+
 def test_an_alert_is_raised_updated_and_withdrawn(deliver):
     def alerts_after(*rows):
         alerts = deliver(streaming.track_settlement_alerts, ENTRIES, *rows)
