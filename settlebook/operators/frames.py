@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -17,9 +17,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def spread_over_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_over_tasks(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition by `keys` over all shuffle tasks, ahead of a step that costs much per row.
 
     Left to itself, Spark would go by the size of the rows and give them to just a few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
