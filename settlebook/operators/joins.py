@@ -7,8 +7,8 @@ from settlebook.operators.frames import fits_broadcast
 
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_TASK = 500_000
-# The busiest keys are broadcast, so their number is fixed. Any others are joined unsplit.
-MAX_HOT_KEYS = 10_000
+# Slices are never less than this share of all rows, which bounds the broadcast list of hot keys.
+MIN_SLICE_SHARE = 1e-6
 
 
 def lookup(
@@ -33,13 +33,12 @@ def lookup(
 
     # Going by a hash of the keys also spreads a hot key that has a null in it.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    counts = (rows if key_source is None else key_source).groupBy(key_hash.alias("_key")).count()
+    slice_rows = counts.select(F.greatest(F.sum("count") * MIN_SLICE_SHARE, F.lit(ROWS_PER_TASK)))
     hot_keys = F.broadcast(
-        (rows if key_source is None else key_source)
-        .groupBy(key_hash.alias("_key"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"), "_key")
-        .limit(MAX_HOT_KEYS)
+        counts.select("_key", F.ceil(F.col("count") / slice_rows.scalar()).alias("_slices")).where(
+            F.col("_slices") > 1
+        )
     )
     slices = F.coalesce("_slices", F.lit(1))
 

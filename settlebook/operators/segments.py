@@ -18,8 +18,7 @@ SHARES = ["debit_share", "installment_share", "large_share"]
 # Steps per axis of the grid, which so has at most 33 ^ 3 cells however many stores there are.
 _GRID_STEPS = 32
 _STARTS = 40
-_MAX_PASSES = 100
-# Means that move less than this in a pass have converged.
+# Means that move less than this have converged. Each pass lowers the error, so they always do.
 _TOLERANCE = 1e-3
 
 
@@ -45,7 +44,7 @@ def with_segments(mix: DataFrame, count: int, seed: int = 0) -> DataFrame:
     starts = (_cluster_cells(cells[:, 1:], cells[:, 0], count, random) for _ in range(_STARTS))
     _, means = min(starts, key=lambda start: start[0])
 
-    for _ in range(_MAX_PASSES):
+    while True:
         moved = _next_means(mix, means, count)
         if moved.shape == means.shape and np.abs(moved - means).max() < _TOLERANCE:
             break
@@ -78,7 +77,7 @@ def _cluster_cells(
     while len(means) < count and appeal.any():
         means = np.vstack([means, points[random.choice(len(points), p=appeal / appeal.sum())]])
         appeal = weights * distances(means).min(axis=1)
-    for _ in range(_MAX_PASSES):
+    while True:
         members = np.eye(len(means))[distances(means).argmin(axis=1)].T * weights
         members = members[members.any(axis=1)]
         before, means = means, members @ points / members.sum(axis=1, keepdims=True)
