@@ -34,21 +34,26 @@ def without_edges(rows: DataFrame, lines: DataFrame) -> DataFrame:
     return rows.join(edges, LINE_KEY, "left").where(F.isnull("is_edge")).drop("is_edge")
 
 
-def detail_lines(lines: DataFrame) -> DataFrame:
-    """All detail lines.
+def _misplaced_lines(lines: DataFrame) -> DataFrame:
+    """The keys of the CV lines that are no details, being the first or last of their file.
 
-    Only malformed files start or end with a CV line. These exceptions are worked out first,
-    so that Spark can see how few they are and drop them without shuffling the text.
+    Only malformed files have any. They are stored, so that Spark can see how few they are and
+    drop them without shuffling the text.
     """
-    is_cv = is_record(layout.DETAIL)
     edges = F.array(F.min_by("cv_line_no", "line_no"), F.max_by("cv_line_no", "line_no"))
-    exceptions = materialize(
-        lines.select(*LINE_KEY, F.when(is_cv, F.col("line_no")).alias("cv_line_no"))
+    cv_line_no = F.when(is_record(layout.DETAIL), F.col("line_no"))
+    return materialize(
+        lines.select(*LINE_KEY, cv_line_no.alias("cv_line_no"))
         .groupBy("file_name")
         .agg(F.array_compact(edges).alias("edges"))
         .select("file_name", F.explode("edges").alias("line_no"))
     )
-    return lines.where(is_cv).join(exceptions, LINE_KEY, "left_anti")
+
+
+def detail_lines(lines: DataFrame) -> DataFrame:
+    """All detail lines."""
+    cv_lines = lines.where(is_record(layout.DETAIL))
+    return cv_lines.join(_misplaced_lines(lines), LINE_KEY, "left_anti")
 
 
 def parse_details(lines: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from settlebook import defaults
 from settlebook.functions.money import AMOUNT
 from settlebook.functions.text import matches, sql_literal
 from settlebook.operators import fields, records
-from settlebook.operators.frames import fits_broadcast
 from settlebook.operators.joins import lookup
 from settlebook.operators.records import LINE_KEY, is_record
 from settlebook.sources import layout
@@ -27,9 +26,6 @@ NO_HEADER = "no_header"
 
 CODE_FIELDS = ("entry_type", "product_kind", "capture_mode", "brand", "product", "txn_type")
 
-# Lines pack so tightly that even a table which Spark reads in one task is worth sharing out.
-_SMALL_TABLE_TASKS = 8
-
 
 @dataclass(frozen=True)
 class ExpectedHeader:
@@ -85,22 +81,18 @@ def bad_records(lines: DataFrame) -> DataFrame:
     return records.without_edges(bad_lines, lines)
 
 
-def _faults_by_field(lines: DataFrame) -> DataFrame:
-    return (
-        records.without_edges(_each_fault(lines), lines)
-        .groupBy("file_name", "field_name")
-        .agg(
-            F.count("*").alias("bad_details"),
-            F.min("line_no").alias("first_line_no"),
-            F.min_by("value", "line_no").alias("first_value"),
-            F.count_if(F.col("fault_no") == 0).alias("first_faults"),
-        )
+def _by_field(faults: DataFrame) -> DataFrame:
+    return faults.groupBy("file_name", "field_name").agg(
+        F.count("*").alias("bad_details"),
+        F.min("line_no").alias("first_line_no"),
+        F.min_by("value", "line_no").alias("first_value"),
+        F.count_if(F.col("fault_no") == 0).alias("first_faults"),
     )
 
 
-def field_violations(lines: DataFrame) -> DataFrame:
-    """Per file and broken field: how many details break it, and the first that does."""
-    return _faults_by_field(lines).drop("first_faults")
+def field_violations(details: DataFrame) -> DataFrame:
+    """Per file and broken field: how many of the detail lines break it, and the first that does."""
+    return _by_field(_each_fault(details)).drop("first_faults")
 
 
 def invalid_codes(lines: DataFrame) -> DataFrame:
@@ -167,7 +159,7 @@ def _faults_by_file(lines: DataFrame) -> DataFrame:
     )
     # The lists have at most one item for each field of the layout.
     return (
-        _faults_by_field(lines)
+        _by_field(records.without_edges(_each_fault(lines), lines))
         .groupBy("file_name")
         .agg(
             F.sum("first_faults").alias("bad_details"),
@@ -225,19 +217,10 @@ def typed_details(lines: DataFrame, files: DataFrame) -> DataFrame:
     return _typed(lookup(details, files, ["file_name"], spread_by=["line_no"], key_source=lines))
 
 
-def clean_details(lines: DataFrame, violations: DataFrame) -> DataFrame:
-    """The details, in warehouse form, of the files that have no `field_violations`."""
-    clean = lookup(
-        records.detail_lines(lines),
-        violations.select("file_name"),
-        ["file_name"],
-        "left_anti",
-        spread_by=["line_no"],
-        key_source=lines,
-    )
-    if fits_broadcast(lines):
-        clean = clean.repartition(_SMALL_TABLE_TASKS, *LINE_KEY)
-    return _typed(clean)
+def clean_details(details: DataFrame, violations: DataFrame) -> DataFrame:
+    """The detail lines, in warehouse form, of the files that have no `field_violations`."""
+    broken = violations.select("file_name")
+    return _typed(lookup(details, broken, ["file_name"], "left_anti", spread_by=["line_no"]))
 
 
 def field_combinations(lines: DataFrame, files: DataFrame, names: list[str]) -> DataFrame:

@@ -57,9 +57,9 @@ def validate_extract_fields(
 
     The typed details of the files that break none are written as `clean_details`.
     """
-    lines = read_lines(spark, source_dir)
-    violations = materialize(validation.field_violations(lines))
-    write_output(validation.clean_details(lines, violations), output_dir, "clean_details")
+    details = records.detail_lines(read_lines(spark, source_dir))
+    violations = materialize(validation.field_violations(details))
+    write_output(validation.clean_details(details, violations), output_dir, "clean_details")
     return violations
 
 
