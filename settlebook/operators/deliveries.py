@@ -8,7 +8,7 @@ from settlebook.functions.text import cut, matches
 from settlebook.operators.fields import parse_fields
 from settlebook.operators.joins import lookup
 from settlebook.operators.ordering import BLOCK, with_running_total
-from settlebook.operators.records import LINE_KEY, is_record, sum_over_details
+from settlebook.operators.records import LINE_KEY, detail_lines, is_record, sum_over_details
 from settlebook.sources import layout
 from settlebook.sources.scratch import materialize
 
@@ -40,6 +40,7 @@ def _control_figures(lines: DataFrame) -> DataFrame:
     figures = lines.withColumns(
         {
             "is_cv": is_record(layout.DETAIL).cast("int"),
+            "opens_lot": is_record(layout.LOT_HEADER).cast("int"),
             "ends_lot": is_record(layout.LOT_TRAILER).cast("int"),
             "stated_lines": _stated(layout.TRAILER, layout.TRAILER_FIELDS["total_records"]),
             "stated_details": _stated(layout.LOT_TRAILER, lot["lot_details"]),
@@ -83,27 +84,35 @@ def control_totals(lines: DataFrame) -> DataFrame:
 
 
 def lot_totals(lines: DataFrame) -> DataFrame:
-    """The CV lines of each lot beside what its own trailer states.
+    """The details of each lot beside what its own trailer states.
 
-    A lot runs up to and including its trailer. CV lines after the last trailer of a file form
-    one more lot, for which nothing is stated.
+    A lot opens with its header and closes with its trailer; either is enough to part it from its
+    neighbour. Details outside any lot form one of their own, for which nothing is stated.
     """
-    figures = _control_figures(
-        lines.where(is_record(layout.DETAIL) | is_record(layout.LOT_TRAILER))
-    ).withColumn(BLOCK, F.floor(F.col("line_no") / LINES_PER_BLOCK))
-    counted = with_running_total(figures, ["file_name"], ["line_no"], "ends_lot", "lots_ended")
-    lot_no = (F.col("lots_ended") - F.col("ends_lot") + 1).cast("int")
+    borders = lines.where(is_record(layout.LOT_HEADER) | is_record(layout.LOT_TRAILER))
+    figures = _control_figures(detail_lines(lines).unionByName(borders)).withColumns(
+        {
+            "border": F.col("opens_lot") + F.col("ends_lot"),
+            BLOCK: F.floor(F.col("line_no") / LINES_PER_BLOCK),
+        }
+    )
+    counted = with_running_total(figures, ["file_name"], ["line_no"], "border", "borders")
     stated_details, stated_gross = _stated_lot_totals()
-    return (
-        counted.groupBy("file_name", lot_no.alias("lot_no"))
-        .agg(
+    lots = materialize(
+        counted.groupBy("file_name", (F.col("borders") - F.col("ends_lot")).alias("stretch")).agg(
+            F.min(BLOCK).alias(BLOCK),
             F.max("line_no").alias("last_line_no"),
             F.sum("is_cv").alias("details"),
             stated_details,
             total("gross_amt").alias("gross_total"),
             stated_gross,
         )
-        .withColumn("is_balanced", _lots_agree())
+    )
+    return with_running_total(lots, ["file_name"], ["stretch"], F.lit(1), "lot_no").select(
+        "file_name",
+        F.col("lot_no").cast("int"),
+        *("last_line_no", "details", "stated_details", "gross_total", "stated_gross"),
+        _lots_agree().alias("is_balanced"),
     )
 
 

@@ -1,23 +1,19 @@
-SELECT file_name, lot_no, max(line_no) AS last_line_no,
-    count(*) FILTER (NOT ends_lot) AS details,
+SELECT file_name, lot_no::INT AS lot_no, max(line_no) AS last_line_no,
+    count(*) FILTER (is_detail) AS details,
     sum(try_cast(line[3:8] AS BIGINT))
         FILTER (ends_lot AND regexp_full_match(line[3:8], '[0-9]{6}'))::BIGINT AS stated_details,
-    coalesce(sum(amount) FILTER (NOT ends_lot), 0) AS gross_total,
+    coalesce(sum(money['gross_amt']), 0) AS gross_total,
     sum(try_cast(line[9:22] AS DECIMAL(16,0)) * 0.01)
         FILTER (ends_lot AND regexp_full_match(line[9:22], '[0-9]{14}')) AS stated_gross,
     coalesce(details = stated_details AND gross_total = stated_gross, false) AS is_balanced
 FROM (
-    SELECT *, starts_with(line, 'L9') AS ends_lot,
-        1 + count(*) FILTER (starts_with(line, 'L9')) OVER (
-            PARTITION BY file_name ORDER BY line_no
-            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS lot_no,
-        regexp_replace(
-            line[55:65], '^[\t-\r\x1c- \x85\xa0]+|[\t-\r\x1c- \x85\xa0]+$', '', 'g') AS gross,
-        CASE WHEN regexp_full_match(gross, '[0-9]+') THEN try_cast(gross AS DECIMAL(13,0)) * 0.01
-            WHEN regexp_full_match(gross, '[0-9]*\.[0-9]*') AND gross <> '.'
-                THEN round(try_cast('0' || gross || '0' AS DECIMAL(30,12)), 2)
-        END::DECIMAL(15,2) AS amount
-    FROM extract_lines
-    WHERE starts_with(line, 'CV') OR starts_with(line, 'L9')
-)
+    SELECT *, count(*) FILTER (opens_lot) OVER (PARTITION BY file_name ORDER BY line_no) AS lot_no
+    FROM (
+        SELECT *, starts_with(line, 'L9') AS ends_lot,
+            starts_with(line, 'L0') OR lag(starts_with(line, 'L9'), 1, true)
+                OVER (PARTITION BY file_name ORDER BY line_no) AS opens_lot
+        FROM placed_lines
+        WHERE is_detail OR starts_with(line, 'L0') OR starts_with(line, 'L9')
+    )
+) LEFT JOIN parsed_details USING (file_name, line_no)
 GROUP BY file_name, lot_no

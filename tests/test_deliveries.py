@@ -38,3 +38,11 @@ def test_copies_are_recognised_in_any_order_but_repeats_count(spark):
     }
     copies = deliveries.duplicate_files(table(spark, "extract_lines", line_rows(files)))
     assert tuples(copies) == [("a", "a", 2, 3), ("b", "a", 2, 3)]
+
+
+def test_a_lot_that_lost_its_trailer_stays_apart_and_edge_lines_are_no_details(spark):
+    lines = [detail(), "L0", detail(), "L0", detail(), lot_trailer(1, 10_000), detail(), detail()]
+    rows = table(spark, "extract_lines", line_rows({"file": lines}))
+    lots = tuples(deliveries.lot_totals(rows), "lot_no", "details", "is_balanced")
+    assert lots == [(1, 1, False), (2, 1, True), (3, 1, False)]
+    assert tuples(deliveries.control_totals(rows), "details") == [(3,)]
