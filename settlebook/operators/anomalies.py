@@ -1,110 +1,107 @@
 """Sales and days that depart from a store's own habits. No contract rate is needed.
 
 What is normal is learnt with medians and quartiles, which the anomalies themselves barely move.
-A score is a deviation in units of the normal spread; its sign gives the direction.
+Every store is judged, however small: where it has no habit of its own, that of all stores holds.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from settlebook.functions.terms import PRICE_KEY, fee, txn_month
-from settlebook.operators.frames import spread_over_tasks, union_all
+from settlebook.functions.money import percent, total
+from settlebook.functions.terms import SALE, txn_month
+from settlebook.operators.frames import spread_over_tasks
 from settlebook.operators.joins import lookup
-from settlebook.operators.sales import positive_sales
+from settlebook.operators.sales import distinct_sales, positive_sales, sale_fee
 from settlebook.sources.scratch import materialize
 
-# The fewest sales from which a normal rate is learnt.
-MIN_SALES = 5
-# The fewest trading days from which a usual ticket is learnt.
-MIN_DAYS = 20
-# A day's mean ticket varies by at least about this share.
-_MIN_TICKET_SPREAD = 0.2
-# Rates drift by about this share of the gross amount without anything being wrong.
-_MIN_RATE_SPREAD = 0.0005
-# Fees are rounded to cents, so they may be off by this much on top.
-_HALF_CENT = 0.005
+# Below this amount, rounding and fixed charges blur a sale's rate.
+TELLING_AMOUNT = 20
+# So many percentage points above the product's rate are never normal, even if they are a habit.
+MAX_MARKUP = 5
+# However steady or erratic a store is, a day becomes unusual at a factor between these.
+_DAY_FACTORS = (3, 15)
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
-# No single sale adds more than this to the score of its day.
-_MAX_SALE_WEIGHT = 2
-
 _QUARTERS = [0.25, 0.5, 0.75]
-_QUARTILE_ACCURACY = 1_000
+
+_PRICED = ["product", "installment_kind"]
 
 
 def _spread(quartiles: Column, at_least: float) -> Column:
     return F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE, F.lit(at_least))
 
 
-def unusual_fees(entries: DataFrame, threshold: float) -> DataFrame:
-    """Alerts whose score reaches `threshold` either way, with the observed and expected figure.
+def _within(value: Column, low: float, high: float) -> Column:
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
 
-    - sale_fee: a sale's fee, against the store's normal rate for its product and installment kind
-    - day_fees: a day on which many of the store's fees are off in the same direction
-    - day_sales: a day's number of sales, possibly 0, against the store's month and the weekday
-    - day_volume: a day's gross amount, against the store's usual ticket times that day's sales
+def _median(points: Column) -> Column:
+    """Aggregate: the median of percentages. On a fixed grid, any number of them fit in a task."""
+    return F.percentile(F.round(_within(points, -100, 100), 3), 0.5)
+
+
+def unusual_fees(entries: DataFrame, tolerance: float, threshold: float) -> DataFrame:
+    """Every sale with its expected fee, its store's gross of the day, and alerts on both.
+
+    The expected rate is the median of the product and installment kind plus the store's median
+    markup; a fee is unusual beyond `tolerance` percentage points from it. A day is unusual if its
+    gross is `threshold` usual spreads from the store's median, on a log scale.
     """
+    rate = F.when(F.col("gross_amt") > 0, percent("fee", "gross_amt"))
     sales = materialize(
-        positive_sales(entries).select(
-            *PRICE_KEY,
-            "txn_nsu",
-            "txn_date",
-            F.trunc("txn_date", "quarter").alias("quarter"),
-            F.col("gross_amt").cast("double").alias("gross"),
-            fee().cast("double").alias("observed"),
-        )
-    )
-    scored = _score_sales(sales)
-    sale = ["store_id", "txn_date", "product", "installment_kind", "txn_nsu"]
-    sale_fees = scored.select(
-        F.lit("sale_fee").alias("alert"), *sale, "observed", "expected", "score"
+        distinct_sales(entries).select(*SALE, "installment_kind", sale_fee()).withColumn("rate", rate)
     )
-    weight = F.signum("score") * F.least(F.abs("score"), F.lit(_MAX_SALE_WEIGHT))
-    day_fees = scored.groupBy("store_id", "txn_date").agg(
-        F.lit("day_fees").alias("alert"),
-        F.round(F.sum("observed"), 2).alias("observed"),
-        F.sum("expected").alias("expected"),
-        (F.sum(weight) / F.sqrt(F.count("*"))).alias("score"),
-    )
-    days = materialize(
-        sales.groupBy("store_id", "txn_date").agg(
-            F.count("*").alias("sales"), F.round(F.sum("gross"), 2).alias("gross")
-        )
+    telling_rate = F.when(F.col("gross_amt") >= TELLING_AMOUNT, F.col("rate"))
+    product_rate = F.coalesce(_median(telling_rate), _median(F.col("rate")), F.lit(0.0))
+
+    def with_norm(rows: DataFrame, norms: DataFrame, key: list[str]) -> DataFrame:
+        return lookup(rows, materialize(norms), key, spread_by=SALE, key_source=sales)
+
+    rated = with_norm(sales, sales.groupBy(*_PRICED).agg(product_rate.alias("norm")), _PRICED)
+    habit = F.coalesce(_median(telling_rate - F.col("norm")), F.lit(0.0))
+    habit = F.when(habit <= MAX_MARKUP, habit).otherwise(0.0).alias("habit")
+    rated = with_norm(rated, rated.groupBy("store_id").agg(habit), ["store_id"])
+    rated = with_norm(rated, _judge_days(sales, threshold), ["store_id", "txn_date"])
+
+    gross = F.col("gross_amt").cast("double")
+    expected = gross * (F.col("norm") + F.col("habit")) / 100
+    leeway = F.greatest(F.abs(gross), F.lit(TELLING_AMOUNT)) * tolerance / 100
+    is_exorbitant = F.coalesce(telling_rate - F.col("norm") > MAX_MARKUP, F.lit(False))
+    return rated.select(
+        *SALE,
+        "fee",
+        expected.alias("expected_fee"),
+        ((F.abs(F.col("fee") - expected) > leeway) | is_exorbitant).alias("fee_alert"),
+        "day_gross",
+        "expected_day_gross",
+        "day_alert",
     )
-    scores = union_all([sale_fees, day_fees, _score_sale_counts(days), _score_volumes(days)])
-    return scores.where(F.abs("score") >= threshold)
 
 
-def _normal_rates(sales: DataFrame) -> DataFrame:
-    """The normal rate and its spread per store, product, installment kind and quarter.
-
-    Rates get renegotiated, so they are the quarter's own if it has enough sales, and otherwise
-    those of all time.
-    """
-    rate = F.col("observed") / F.col("gross")
-    quartiles = F.percentile_approx(rate, _QUARTERS, _QUARTILE_ACCURACY)
-    # The window has one row per quarter, and one with a null quarter for all time.
-    all_time = F.max(F.when(F.isnull("quarter"), F.col("rates")))
-    rates = F.col("rates")
+def _judge_days(sales: DataFrame, threshold: float) -> DataFrame:
+    """A store whose median day is not positive has no pattern that a day could depart from."""
+    # The window has at most one row per day.
+    store = Window.partitionBy("store_id")
+    gross, usual = F.col("day_gross").cast("double"), F.col("expected_day_gross")
+    spread = _spread(F.percentile(F.log(gross), _QUARTERS).over(store), 0.0)
+    factor = F.exp(_within(threshold * F.col("spread"), *map(math.log, _DAY_FACTORS)))
     return (
-        sales.withColumn("quarter", F.explode(F.array("quarter", F.lit(None))))
-        .groupBy(*PRICE_KEY, "quarter")
-        .agg(F.when(F.count("*") >= MIN_SALES, quartiles).alias("rates"))
-        .withColumn("rates", F.coalesce(rates, all_time.over(Window.partitionBy(*PRICE_KEY))))
-        .dropna()
-        .withColumns({"rate": rates[1], "spread": _spread(rates, _MIN_RATE_SPREAD)})
-        .drop("rates")
+        sales.groupBy("store_id", "txn_date")
+        .agg(total("gross_amt").alias("day_gross"))
+        .withColumns({"expected_day_gross": F.percentile(gross, 0.5).over(store), "spread": spread})
+        .withColumn("day_alert", (usual > 0) & ~gross.between(usual / factor, usual * factor))
     )
 
 
-def _score_sales(sales: DataFrame) -> DataFrame:
-    normal = materialize(_normal_rates(sales))
-    expected = F.col("gross") * F.col("rate")
-    tolerance = F.col("gross") * F.col("spread") + _HALF_CENT
-    rated = lookup(sales, normal, [*PRICE_KEY, "quarter"], spread_by=["txn_nsu", "gross"])
-    return rated.withColumns(
-        {"expected": expected, "score": (F.col("observed") - expected) / tolerance}
-    )
+def unusual_sale_counts(entries: DataFrame, threshold: float) -> DataFrame:
+    """The days on which a store made far more or fewer sales than expected, or none at all.
+
+    `score` is the deviation in units of the store's normal spread; its sign gives the direction.
+    """
+    days = positive_sales(entries).groupBy("store_id", "txn_date").agg(F.count("*").alias("sales"))
+    return _score_sale_counts(materialize(days)).where(F.abs("score") >= threshold)
 
 
 def _with_idle_days(days: DataFrame) -> DataFrame:
@@ -137,42 +134,18 @@ def _score_sale_counts(days: DataFrame) -> DataFrame:
     store, month = Window.partitionBy("store_id"), Window.partitionBy("store_id", "month")
     expected = F.col("weight") / F.sum("weight").over(month) * F.sum("sales").over(month)
     # Square roots give counts the same spread whatever their size (Anscombe, 1948).
-    residual = 2 * (F.sqrt(F.col("observed") + 0.375) - F.sqrt(F.col("expected") + 0.375))
+    residual = 2 * (F.sqrt(F.col("sales") + 0.375) - F.sqrt(F.col("expected_sales") + 0.375))
     return (
         _with_idle_days(days)
         .select("*", weekday)
         .join(F.broadcast(seven_weights), "weekday")
         .select(
-            F.lit("day_sales").alias("alert"),
             "store_id",
             "txn_date",
-            F.col("sales").cast("double").alias("observed"),
-            expected.alias("expected"),
+            "sales",
+            expected.alias("expected_sales"),
         )
         .withColumn("residuals", F.percentile(residual, _QUARTERS).over(store))
         .withColumn("score", residual / _spread(F.col("residuals"), 1.0))
         .drop("residuals")
     )
-
-
-def _score_volumes(days: DataFrame) -> DataFrame:
-    """Tickets vary by factors rather than by amounts, so they are compared as logarithms."""
-    # The window has at most one row per day.
-    store = Window.partitionBy("store_id")
-    log_ticket, quartiles = F.log(F.col("gross") / F.col("sales")), F.col("quartiles")
-    return (
-        days.select(
-            "*",
-            F.count("*").over(store).alias("trading_days"),
-            F.percentile(log_ticket, _QUARTERS).over(store).alias("quartiles"),
-        )
-        .where(F.col("trading_days") >= MIN_DAYS)
-        .select(
-            F.lit("day_volume").alias("alert"),
-            "store_id",
-            "txn_date",
-            F.col("gross").alias("observed"),
-            (F.exp(quartiles[1]) * F.col("sales")).alias("expected"),
-            ((log_ticket - quartiles[1]) / _spread(quartiles, _MIN_TICKET_SPREAD)).alias("score"),
-        )
-    )

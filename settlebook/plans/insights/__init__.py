@@ -8,6 +8,7 @@ from settlebook.plans.insights.jobs import (
     forecast_daily_fees,
     late_settlement_risk,
     unusual_fee_alerts,
+    unusual_trading_days,
 )
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "forecast_daily_fees",
     "late_settlement_risk",
     "unusual_fee_alerts",
+    "unusual_trading_days",
 ]

@@ -55,6 +55,15 @@ def late_settlement_risk(
     return late_risk.late_probabilities(Tables(spark, data_dir)[ENTRIES], first_scored, last_scored)
 
 
-def unusual_fee_alerts(spark: SparkSession, data_dir: str, *, threshold: float = 3.5) -> DataFrame:
-    """Flag the sales and days that depart from each store's normal fees and volume."""
-    return anomalies.unusual_fees(Tables(spark, data_dir)[ENTRIES], threshold)
+def unusual_fee_alerts(
+    spark: SparkSession, data_dir: str, *, tolerance: float = 0.2, threshold: float = 3.5
+) -> DataFrame:
+    """Judge every sale of every store against the store's normal fees and daily volume."""
+    return anomalies.unusual_fees(Tables(spark, data_dir)[ENTRIES], tolerance, threshold)
+
+
+def unusual_trading_days(
+    spark: SparkSession, data_dir: str, *, threshold: float = 3.5
+) -> DataFrame:
+    """Find outages and floods: days on which a store's number of sales is far from its rhythm."""
+    return anomalies.unusual_sale_counts(Tables(spark, data_dir)[ENTRIES], threshold)

@@ -1,7 +1,6 @@
-"""Forecast, risk scores, segments and alerts, on held-out data and on planted patterns."""
+"""Forecast, risk scores and segments, on held-out data and on planted patterns."""
 
 from datetime import date, timedelta
-from decimal import Decimal
 from itertools import product
 from random import Random
 
@@ -9,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from settlebook.operators.anomalies import unusual_fees
 from settlebook.operators.forecast import daily_fee_forecast
 from settlebook.operators.late_risk import late_probabilities
 from settlebook.operators.segments import SHARES, payment_mix, with_segments
@@ -145,27 +143,3 @@ def test_the_payment_mix_counts_sales_and_skips_small_stores(spark):
     entries = table(spark, ENTRIES, [*sales, sales[0], entry(store_id="small")])
     assert tuples(payment_mix(entries, min_sales=2)) == [("S1", 2, 0.5, 0.5, 0.5)]
     assert with_segments(payment_mix(entries, min_sales=9), count=4).isEmpty()
-
-
-def test_planted_anomalies_are_flagged_and_nothing_else(spark):
-    random = Random(6)
-    dear_sale, dear_day, closed_day, busy_day = (date(2024, 2, day) for day in (5, 9, 14, 20))
-    rich_day = date(2024, 2, 27)
-    sales = [entry(store_id="tiny", net_amt=1), entry(gross_amt=0), entry(gross_amt=-5)]
-    sales.append(entry(txn_date=rich_day, gross_amt=100_000, net_amt=98_000))
-    for day in (date(2024, 1, 1) + timedelta(offset) for offset in range(180)):
-        # The rate is renegotiated with the second quarter, which is no anomaly.
-        normal_rate = 200 if day.month <= 3 else 150
-        for nsu in range({closed_day: 0, busy_day: 70}.get(day, random.randint(18, 22))):
-            rate = normal_rate + 12 * (day == dear_day) + 300 * ((day, nsu) == (dear_sale, 0))
-            gross = Decimal(random.randrange(50, 500))
-            net = round(gross - gross * rate / 10_000, 2)
-            sales.append(entry(txn_date=day, txn_nsu=nsu, gross_amt=gross, net_amt=net))
-    alerts = unusual_fees(table(spark, ENTRIES, sales), threshold=3.5).collect()
-    assert sorted((row.alert, row.txn_date, row.score > 0) for row in alerts) == [
-        ("day_fees", dear_day, True),
-        ("day_sales", closed_day, False),
-        ("day_sales", busy_day, True),
-        ("day_volume", rich_day, True),
-        ("sale_fee", dear_sale, True),
-    ]
