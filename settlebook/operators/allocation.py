@@ -51,7 +51,9 @@ def share_out(settlements: DataFrame, credits: DataFrame, payouts: DataFrame) ->
         .when(filler.isNotNull(), filler)
         .when(F.col("gap") > 0, "short")
         .when(F.col("gap") < 0, "over")
-        .otherwise("split")
+        .when(F.col("parts") > 1, "split")
+        .when(F.col("credit_date") > F.col("pay_date"), "late")
+        .otherwise("on_time")
     )
     figures = explanation.alias("explanation"), (end - start).alias("cents")
     is_real = F.isnull("filler") | F.isnull("paying.filler")

@@ -11,11 +11,10 @@ from settlebook.functions.terms import BANK_ACCOUNT, PAYOUT, RECEIVABLE, is_fore
 from settlebook.operators.allocation import share_out
 from settlebook.operators.frames import union_all
 from settlebook.operators.joins import lookup
+from settlebook.operators.matching import STATEMENT_DAY, assign_credits, pair_equal_amounts
 from settlebook.operators.receivables import latest_entries
 from settlebook.sources.scratch import materialize
 
-_STATEMENT_DAY = [*BANK_ACCOUNT, "credit_date"]
-
 
 def paid_settlements(entries: DataFrame) -> DataFrame:
     """The account, pay_date and amount of each receivable's latest settlement, if it names one."""
@@ -30,35 +29,41 @@ def paid_settlements(entries: DataFrame) -> DataFrame:
 
 def _distinct_credits(bank_credits: DataFrame) -> DataFrame:
     """Statements overlap, so a credit may be listed more than once."""
-    return bank_credits.select("credit_id", *_STATEMENT_DAY, "amount").distinct()
+    return bank_credits.select("credit_id", *STATEMENT_DAY, "amount").distinct()
 
 
-def daily_balances(entries: DataFrame, bank_credits: DataFrame) -> DataFrame:
-    """Settled and credited money per account and day, and their difference so far."""
-    settled = paid_settlements(entries).select(*PAYOUT, F.col("amount").alias("settled"))
+def balances_of(settlements: DataFrame, bank_credits: DataFrame) -> DataFrame:
+    """Per account and day: the money of `paid_settlements`, that credited, and the difference."""
+    settled = settlements.select(*PAYOUT, F.col("amount").alias("settled"))
     credited = _distinct_credits(bank_credits).select(
         *BANK_ACCOUNT, F.col("credit_date").alias("pay_date"), F.col("amount").alias("credited")
     )
-    # The window has one row per day.
-    so_far = Window.partitionBy(*BANK_ACCOUNT).orderBy("pay_date")
     return (
         settled.unionByName(credited, allowMissingColumns=True)
         .groupBy(*PAYOUT)
         .agg(total("settled").alias("settled_amt"), total("credited").alias("credited_amt"))
         .withColumn("difference", (F.col("credited_amt") - F.col("settled_amt")).cast(TOTAL))
-        .withColumn("running_difference", F.sum("difference").over(so_far).cast(TOTAL))
     )
 
 
-def explain_credits(entries: DataFrame, bank_credits: DataFrame, max_days_late: int) -> DataFrame:
+def daily_balances(entries: DataFrame, bank_credits: DataFrame) -> DataFrame:
+    """Settled and credited money per account and day, and their difference so far."""
+    # The window has one row per day.
+    so_far = Window.partitionBy(*BANK_ACCOUNT).orderBy("pay_date")
+    return balances_of(paid_settlements(entries), bank_credits).withColumn(
+        "running_difference", F.sum("difference").over(so_far).cast(TOTAL)
+    )
+
+
+def explain_credits(entries: DataFrame, bank_credits: DataFrame, quiet_days: int) -> DataFrame:
     """Which settlements each credit paid, and what is left over on either side.
 
     The amounts of a credit's rows add up to the credit, and those of a settlement's rows to the
     settlement. `explanation` says what a row is:
 
-    - on_time, late: one credit equals the payout, on its day or up to `max_days_late` after it
-    - split: several credits of one day add up to the payout, on its day or later
-    - short, over: the day's remaining credits are less or more than the payout
+    - on_time, late: one credit covers the payout, on its day or on any later one
+    - split: several credits, of one day or of several, add up to the payout
+    - short, over: the credits that fall to the payout are less or more than it
     - shortfall, unpaid: (part of) a settlement that no credit covers
     - excess, unexplained: (part of) a credit that pays no settlement
     - offset: a refund (a settlement of no or negative amount), or what it was netted against,
@@ -70,13 +75,13 @@ def explain_credits(entries: DataFrame, bank_credits: DataFrame, max_days_late:
     payouts = settlements.groupBy(*PAYOUT).agg(F.sum(cents).alias("owed"))
 
     # Most payouts arrive as one credit, which then paid every one of their settlements.
-    whole = materialize(_match_whole_payouts(payouts, credits, max_days_late))
+    whole = materialize(_match_whole_payouts(payouts, credits))
     paid_whole = lookup(settlements, whole, PAYOUT, spread_by=RECEIVABLE).withColumn(
         "explanation", F.when(_days_late() > 0, "late").otherwise("on_time")
     )
     open_settlements = lookup(settlements, whole, PAYOUT, "left_anti", spread_by=RECEIVABLE)
     open_credits = credits.join(whole, "credit_id", "left_anti")
-    rest = _explain_rest(materialize(open_settlements), materialize(open_credits), max_days_late)
+    rest = _explain_rest(materialize(open_settlements), materialize(open_credits), quiet_days)
     return paid_whole.unionByName(rest).select(
         *BANK_ACCOUNT,
         "credit_id",
@@ -97,68 +102,28 @@ def _days_late() -> Column:
     return F.datediff("credit_date", "pay_date")
 
 
-def _possible_days(payouts: DataFrame, max_days_late: int) -> DataFrame:
-    """Each payout once for every credit_date on which it may arrive."""
-    days = F.sequence("pay_date", F.date_add("pay_date", max_days_late))
-    return payouts.withColumn("credit_date", F.explode(days))
-
-
-def _one_to_one(candidates: DataFrame, offer: list[str], doubt: Column) -> DataFrame:
-    """Each payout picks its least doubtful `offer`, which keeps its least doubtful payout."""
-    return (
-        candidates.groupBy(*PAYOUT)
-        .agg(F.min(F.struct(doubt.alias("doubt"), *offer)).alias("pick"))
-        .select(*PAYOUT, "pick.*")
-        .groupBy(*offer, *BANK_ACCOUNT)
-        .agg(F.min_by("pay_date", "doubt").alias("pay_date"))
-    )
-
-
-def _match_whole_payouts(payouts: DataFrame, credits: DataFrame, max_days_late: int) -> DataFrame:
-    """Pair payouts with single credits of the same amount, closest days first."""
-    offers = credits.groupBy(*_STATEMENT_DAY, F.col("cents").alias("owed")).agg(
+def _match_whole_payouts(payouts: DataFrame, credits: DataFrame) -> DataFrame:
+    """Pair payouts with single credits of the same amount."""
+    offers = credits.groupBy(*STATEMENT_DAY, F.col("cents").alias("owed")).agg(
         F.min("credit_id").alias("credit_id")
     )
-    candidates = _possible_days(payouts, max_days_late).join(offers, [*_STATEMENT_DAY, "owed"])
-    return _one_to_one(candidates, ["credit_id", "credit_date"], _days_late())
-
-
-def _match_days(payouts: DataFrame, credits: DataFrame, max_days_late: int) -> DataFrame:
-    """Add to each payout the credit_date whose credits paid it, their sum and their number.
-
-    The credits of a day go to a payout that equals their sum, or else to that of the same day.
-    """
-    days = credits.groupBy(*_STATEMENT_DAY).agg(
-        F.sum("cents").alias("credited"), F.count("*").alias("parts")
-    )
-    is_equal = F.col("credited") == F.col("owed")
-    candidates = (
-        _possible_days(payouts.where(F.col("owed") > 0), max_days_late)
-        .join(days, _STATEMENT_DAY)
-        .where(is_equal | (_days_late() == 0))
-    )
-    doubt = F.when(is_equal, _days_late()).otherwise(max_days_late + 1)
-    pairs = _one_to_one(candidates, ["credit_date", "credited", "parts"], doubt)
-    return payouts.join(pairs, PAYOUT, "left").fillna(0, ["credited", "parts"])
+    return pair_equal_amounts(payouts, offers).drop("owed")
 
 
-def _explain_rest(settlements: DataFrame, credits: DataFrame, max_days_late: int) -> DataFrame:
+def _explain_rest(settlements: DataFrame, credits: DataFrame, quiet_days: int) -> DataFrame:
     """Explain the settlements and the credits that were not paired as whole payouts."""
     cents = F.col("cents")
     payouts = settlements.groupBy(*PAYOUT).agg(
         F.sum(cents).alias("owed"), F.sum(F.greatest(-cents, F.lit(0))).alias("refunded")
     )
-    payouts = materialize(_match_days(payouts, credits.where(cents > 0), max_days_late))
-    credits = lookup(
-        credits,
-        payouts.select(*PAYOUT, "credit_date"),
-        _STATEMENT_DAY,
-        "left",
-        spread_by=["credit_id"],
-        condition=cents > 0,
+    parts = materialize(
+        assign_credits(payouts.where(F.col("owed") > 0), credits.where(cents > 0), quiet_days)
     )
-    is_assigned = F.isnotnull("pay_date")
+    paying = parts.where(F.isnotnull("pay_date"))
+    paid = paying.groupBy(*PAYOUT).agg(F.sum(cents).alias("credited"), F.count("*").alias("parts"))
+    payouts = materialize(payouts.join(paid, PAYOUT, "left").fillna(0))
+
     refunds = settlements.where(cents <= 0).withColumn("explanation", F.lit("offset"))
-    strays = credits.where(~is_assigned).withColumn("explanation", F.lit("unexplained"))
-    shared = share_out(settlements.where(cents > 0), credits.where(is_assigned), payouts)
-    return union_all([shared, refunds, strays])
+    strays = union_all([parts.where(F.isnull("pay_date")), credits.where(cents <= 0)])
+    shared = share_out(settlements.where(cents > 0), paying, payouts)
+    return union_all([shared, refunds, strays.withColumn("explanation", F.lit("unexplained"))])

@@ -1,7 +1,7 @@
 """Explaining bank credits by the settlements that they paid."""
 
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date
 
 import pytest
 
@@ -18,7 +18,34 @@ from tests.support.rows import settlement, tuples, write_tables
 CASES = {
     "punctual": ([(4, 60), (4, 40)], [(4, 100)], {(1, 1, "on_time", 60), (2, 1, "on_time", 40)}),
     "late": ([(4, 60), (5, 40)], [(5, 40), (5, 60)], {(1, 2, "late", 60), (2, 1, "on_time", 40)}),
-    "too_late": ([(4, 60)], [(20, 60)], {(1, None, "unpaid", 60), (None, 1, "unexplained", 60)}),
+    "very_late": ([(4, 60), (9, 7)], [(10, 60), (30, 7)], {(1, 1, "late", 60), (2, 2, "late", 7)}),
+    "too_early": ([(4, 60)], [(3, 60)], {(1, None, "unpaid", 60), (None, 1, "unexplained", 60)}),
+    "steady_delay": ([(4, 9), (5, 9)], [(5, 9), (6, 9)], {(1, 1, "late", 9), (2, 2, "late", 9)}),
+    "first_lost": ([(4, 9), (5, 9)], [(5, 9)], {(1, None, "unpaid", 9), (2, 1, "on_time", 9)}),
+    "caught_up": ([(4, 9), (5, 9)], [(5, 9), (5, 9)], {(1, 2, "late", 9), (2, 1, "on_time", 9)}),
+    "combined": ([(4, 60), (5, 40)], [(5, 100)], {(1, 1, "late", 60), (2, 1, "on_time", 40)}),
+    "two_days": ([(4, 100)], [(4, 60), (5, 40)], {(1, 1, "split", 60), (1, 2, "split", 40)}),
+    "short_late": ([(4, 100)], [(5, 99)], {(1, 1, "short", 99), (1, None, "shortfall", 1)}),
+    "split_beside_short": (
+        [(4, 100), (5, 50)],
+        [(5, 60), (5, 40), (5, 49)],
+        {(1, 1, "split", 60), (1, 2, "split", 40), (2, 3, "short", 49), (2, None, "shortfall", 1)},
+    ),
+    "rest_beside_short": (
+        [(4, 100), (5, 50)],
+        [(4, 60), (5, 40), (5, 49)],
+        {(1, 1, "split", 60), (1, 2, "split", 40), (2, 3, "short", 49), (2, None, "shortfall", 1)},
+    ),
+    "lost_before_short": (
+        [(4, 500), (5, 50)],
+        [(5, 49)],
+        {(1, None, "unpaid", 500), (2, 1, "short", 49), (2, None, "shortfall", 1)},
+    ),
+    "long_lost": (
+        [(4, 500), (20, 50)],
+        [(21, 49)],
+        {(1, None, "unpaid", 500), (2, 1, "short", 49), (2, None, "shortfall", 1)},
+    ),
     "split_late": (
         [(4, 60), (4, 40)],
         [(6, 70), (6, 30)],
@@ -89,18 +116,13 @@ def test_every_cent_is_accounted_for_when_payouts_span_many_tasks(spark, as_if_l
 def test_realistic_credits_are_explained_where_their_settlements_are_known(spark):
     rows = explained_rows_that_add_up(spark, data_folder("sf0.01"))
     payouts = {(row.bank, row.branch, row.account, row.pay_date) for row in rows}
-
-    def credits_with_a_payout(days_before):
-        return {
-            row.credit_id
-            for row in rows
-            if row.credit_id is not None
-            for days in days_before
-            if (row.bank, row.branch, row.account, row.credit_date - timedelta(days)) in payouts
-        }
-
-    credits = {row.credit_id for row in rows} - {None}
+    on_payout_days = {
+        row.credit_id
+        for row in rows
+        if row.credit_id is not None
+        and (row.bank, row.branch, row.account, row.credit_date) in payouts
+    }
     unexplained = {row.credit_id for row in rows if row.explanation == "unexplained"}
-    on_payout_days = credits_with_a_payout([0])
     assert len(unexplained & on_payout_days) < 0.03 * len(on_payout_days)
-    assert credits - credits_with_a_payout(range(6)) <= unexplained
+    delays = [row.days_late for row in rows if row.days_late is not None]
+    assert min(delays) == 0 and sum(delay > 5 for delay in delays) < 0.02 * len(delays)
