@@ -26,7 +26,7 @@ from settlebook.functions.terms import (
 ALERT_STATES = ("overdue", "late", "amount_differs")
 
 _NEWTON_STEPS = 100
-_NEWTON_TOLERANCE = 1e-15
+_NEWTON_TOLERANCE = 1e-13
 
 
 def _per_receivable(entries: DataFrame, *aggregates: Column) -> DataFrame:
@@ -39,14 +39,19 @@ def latest_entries(entries: DataFrame, *values: Column | str) -> DataFrame:
     return _per_receivable(entries, newest).select(*RECEIVABLE, "entry.*")
 
 
+def latest_sides(entries: DataFrame, of_forecast: list, of_settlement: list) -> DataFrame:
+    """Each receivable with values of its latest `forecast` and `settlement`; null if it has none."""
+    return _per_receivable(
+        entries,
+        latest(ENTRY_ORDER, *of_forecast, where=is_forecast()).alias("forecast"),
+        latest(ENTRY_ORDER, *of_settlement, where=~is_forecast()).alias("settlement"),
+    )
+
+
 def forecast_and_settlement(entries: DataFrame) -> DataFrame:
     """The day and amount of each receivable's forecast and settlement. Works on streams too."""
     figures = ["entry_date", due_amount().alias("amount")]
-    return _per_receivable(
-        entries,
-        latest(ENTRY_ORDER, *figures, where=is_forecast()).alias("forecast"),
-        latest(ENTRY_ORDER, *figures, where=~is_forecast()).alias("settlement"),
-    ).select(
+    return latest_sides(entries, figures, figures).select(
         *RECEIVABLE,
         F.col("forecast.entry_date").alias("expected_date"),
         F.col("forecast.amount").alias("expected_amt"),
@@ -255,7 +260,7 @@ def _log_growth(flows: Column, price: Column) -> Column:
     """x = ln(1 + r) at which the present value of `flows` is `price`, by Newton's method.
 
     The logarithm of the present value is convex and falls with x, so steps from 0 rise steadily
-    to the root and never pass it.
+    to the root and never pass it. If they have not reached it by the last step, the job fails.
     """
 
     def step_from(x: Column) -> Column:
@@ -270,10 +275,16 @@ def _log_growth(flows: Column, price: Column) -> Column:
     def guess(x: Column, before: Column) -> Column:
         return F.struct(x.alias("x"), before.alias("before"))
 
+    def has_converged(last: Column) -> Column:
+        return last["x"] - last["before"] < _NEWTON_TOLERANCE
+
     def improve(last: Column, _: Column) -> Column:
         x = last["x"]
-        has_converged = x - last["before"] < _NEWTON_TOLERANCE
-        return F.when(has_converged, last).otherwise(guess(x + step_from(x), x))
+        return F.when(has_converged(last), last).otherwise(guess(x + step_from(x), x))
+
+    def root(last: Column) -> Column:
+        failure = F.raise_error(F.lit("an early-settlement rate did not converge"))
+        return F.when(has_converged(last), last["x"]).otherwise(failure)
 
     steps = F.sequence(F.lit(1), F.lit(_NEWTON_STEPS))
-    return F.aggregate(steps, guess(F.lit(0.0), F.lit(-1.0)), improve)["x"]
+    return F.aggregate(steps, guess(F.lit(0.0), F.lit(-1.0)), improve, root)

@@ -1,6 +1,7 @@
 """Receivables, and their reconciliation with tills and bank statements."""
 
 from settlebook.plans.cash.jobs import (
+    close_monthly_receivables,
     days_to_cash,
     early_settlement_rate,
     expected_cash_calendar,
@@ -9,13 +10,16 @@ from settlebook.plans.cash.jobs import (
     installment_plan_check,
     match_receipts_without_nsu,
     possible_double_charges,
+    receivable_operations,
     receivables_aging,
     reconcile_bank_credits,
     reconcile_receipts,
     revised_receivables,
+    trace_sales_to_bank,
 )
 
 __all__ = [
+    "close_monthly_receivables",
     "days_to_cash",
     "early_settlement_rate",
     "expected_cash_calendar",
@@ -24,8 +28,10 @@ __all__ = [
     "installment_plan_check",
     "match_receipts_without_nsu",
     "possible_double_charges",
+    "receivable_operations",
     "receivables_aging",
     "reconcile_bank_credits",
     "reconcile_receipts",
     "revised_receivables",
+    "trace_sales_to_bank",
 ]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook import defaults
-from settlebook.operators import bank, receipts, receivables
+from settlebook.operators import bank, ledger, receipts, receivables, tracing
 from settlebook.sources.schemas import ENTRIES
 from settlebook.sources.scratch import materialize, write_output
 from settlebook.sources.tables import Tables
@@ -71,6 +71,16 @@ def early_settlement_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return receivables.early_settlement_rates(Tables(spark, data_dir)[ENTRIES])
 
 
+def close_monthly_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month-end close: what the acquirer owes each store, from opening to closing balance."""
+    return ledger.monthly_close(Tables(spark, data_dir)[ENTRIES])
+
+
+def receivable_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receivables pledged or assigned to third parties, and how much of that is unsettled."""
+    return ledger.operation_totals(Tables(spark, data_dir)[ENTRIES])
+
+
 def reconcile_receipts(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -111,9 +121,27 @@ def reconcile_bank_credits(
     return _with_alerts(balances, F.col("difference") != 0, output_dir, "bank_alerts")
 
 
-def explain_bank_credits(
-    spark: SparkSession, data_dir: str, *, max_days_late: int = 5
+def explain_bank_credits(spark: SparkSession, data_dir: str, *, quiet_days: int = 5) -> DataFrame:
+    """Which settlements each bank credit paid, even if split, short or late, and what is left.
+
+    A credit may come any time after its payout. Of inexact credits, an unpaid payout loses its
+    claim once a newer one falls open after more than `quiet_days` without an open item.
+    """
+    tables = Tables(spark, data_dir)
+    return bank.explain_credits(tables[ENTRIES], tables["bank_credits"], quiet_days)
+
+
+def trace_sales_to_bank(
+    spark: SparkSession, data_dir: str, *, max_seconds: int = 300, output_dir: str | None = None
 ) -> DataFrame:
-    """Which settlements each bank credit paid, even if split, short or late, and what is left."""
+    """Follow every till receipt through the acquirer's installments to the bank statement.
+
+    Receipts that the acquirer never reported, or whose settled money the bank does not confirm,
+    are written as `cash_alerts`.
+    """
     tables = Tables(spark, data_dir)
-    return bank.explain_credits(tables[ENTRIES], tables["bank_credits"], max_days_late)
+    traced = tracing.trace_receipts(
+        tables["till_receipts"], tables[ENTRIES], tables["bank_credits"], max_seconds
+    )
+    is_alert = F.col("cash_state").isin(*tracing.ALERT_STATES)
+    return _with_alerts(traced, is_alert, output_dir, "cash_alerts")

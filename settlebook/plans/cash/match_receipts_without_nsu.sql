@@ -1,18 +1 @@
-WITH candidates AS (
-    SELECT receipt_id, r.store_id, e.txn_nsu,
-        nullif(ltrim(replace(translate(r.auth_code, lower_case, upper(lower_case)), ' ', ''), '0'), '')
-            = ltrim(replace(translate(e.auth_code, lower_case, upper(lower_case)), ' ', ''), '0') AS same_code,
-        if(regexp_full_match(txn_time, '([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]') AND txn_time <> '000000',
-            txn_date + try_strptime(txn_time, '%H%M%S')::TIME, NULL) AS moment,
-        abs(epoch_us(moment) - epoch_us(sold_at)) AS distance
-    FROM (SELECT *, 'abcdefghijklmnopqrstuvwxyz' AS lower_case FROM till_receipts WHERE txn_nsu IS NULL) r
-    LEFT JOIN settlement_entries e ON e.store_id = r.store_id AND e.gross_amt = r.amount
-)
-SELECT receipt_id, store_id,
-    CASE WHEN bool_or(same_code) THEN 'auth_code' WHEN min(distance) <= 300000000 THEN 'time'
-        ELSE 'none' END AS matched_by,
-    coalesce(
-        min(txn_nsu) FILTER (same_code),
-        first(txn_nsu ORDER BY distance, txn_nsu) FILTER (distance <= 300000000)) AS matched_nsu
-FROM candidates
-GROUP BY receipt_id, store_id
+SELECT * FROM receipt_matches

@@ -1,13 +1 @@
-SELECT bank, branch, account, pay_date, coalesce(settled, 0) AS settled_amt,
-    coalesce(credited, 0) AS credited_amt, credited_amt - settled_amt AS difference,
-    sum(difference) OVER (PARTITION BY bank, branch, account ORDER BY pay_date) AS running_difference
-FROM (
-    SELECT bank, branch, account, entry_date AS pay_date,
-        sum(if(entry_type = 'Liquidação Antecipada', prepay_net_amt, due_amt)) AS settled
-    FROM latest_sides
-    WHERE NOT is_forecast AND bank IS NOT NULL AND branch IS NOT NULL AND account IS NOT NULL
-    GROUP BY ALL
-) FULL JOIN (
-    SELECT bank, branch, account, credit_date AS pay_date, sum(amount) AS credited
-    FROM (SELECT DISTINCT * FROM bank_credits) GROUP BY ALL
-) USING (bank, branch, account, pay_date)
+SELECT * FROM bank_days

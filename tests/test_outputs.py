@@ -17,6 +17,7 @@ from tests.support.rows import entry, tuples, write_tables
         ),
         (cash.reconcile_receipts, "receipt_discrepancies", "match_state != 'matched'"),
         (cash.reconcile_bank_credits, "bank_alerts", "settled_amt != credited_amt"),
+        (cash.trace_sales_to_bank, "cash_alerts", "cash_state IN ('not_reported', 'unconfirmed')"),
         (extracts.quarantine_bad_records, "quarantine", "TRUE"),
         (audits.export_star_entries, "star_entries", "TRUE"),
     ],
