@@ -60,6 +60,12 @@ def names_with_status(file_log: DataFrame, *statuses: str) -> DataFrame:
     return current_status(file_log).where(has_status(*statuses)).select("file_name")
 
 
+def undecided(files: DataFrame, file_log: DataFrame) -> DataFrame:
+    """The names of those `files` that are neither loaded nor rejected."""
+    decided = names_with_status(file_log, LOADED, FAILED)
+    return files.select("file_name").join(decided, "file_name", "left_anti")
+
+
 def attempts_of(file_log: DataFrame, files: DataFrame) -> DataFrame:
     """All attempts to load the named `files`."""
     names = files.select("file_name")
@@ -199,28 +205,33 @@ def stored_files(entries: DataFrame, file_log: DataFrame) -> DataFrame:
     )
 
 
-def stray_entries(entries: DataFrame, file_log: DataFrame) -> DataFrame:
-    """The attempts whose entries are stored although no current, successful load stands for them.
+def attempt_problems(file_log: DataFrame) -> DataFrame:
+    """Each attempt's file_id, file_name and status, and why its entries should not be stored.
 
-    The problem is `unlogged` if the control table lacks the attempt, `unfinished` if it did not
-    succeed, and `superseded` if the same file was loaded again later.
+    The problem is `unfinished` if it did not succeed, `superseded` if the same file was loaded
+    again later, and otherwise null.
     """
     last_loads = (
         file_log.where(has_status(LOADED))
         .groupBy("file_name")
         .agg(latest(ATTEMPT_ORDER)["file_id"].alias("file_id"))
+        .select("file_id", F.lit(True).alias("is_current"))
     )
-    problem = F.when(F.isnull("status"), "unlogged").when(has_status(LOADED), "superseded")
+    problem = F.when(~has_status(LOADED), "unfinished").when(F.isnull("is_current"), "superseded")
+    return file_log.join(last_loads, "file_id", "left").select(
+        "file_id", "file_name", "status", problem.alias("problem")
+    )
+
+
+def stray_entries(entries: DataFrame, file_log: DataFrame) -> DataFrame:
+    """The attempts whose entries are stored although no current, successful load stands for them.
+
+    The problem is one of `attempt_problems`, or `unlogged` if the control table lacks the attempt.
+    """
+    problem = F.when(F.isnull("status"), "unlogged").otherwise(F.col("problem"))
     return (
         _totals_by_attempt(entries)
-        .join(last_loads.select("file_id", F.lit(True).alias("is_current")), "file_id", "left")
-        .where(F.isnull("is_current"))
-        .join(file_log, "file_id", "left")
-        .select(
-            "file_id",
-            "file_name",
-            problem.otherwise("unfinished").alias("problem"),
-            "entries",
-            "gross_total",
-        )
+        .join(attempt_problems(file_log), "file_id", "left")
+        .select("file_id", "file_name", problem.alias("problem"), "entries", "gross_total")
+        .dropna(subset="problem")
     )

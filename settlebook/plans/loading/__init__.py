@@ -5,11 +5,13 @@ from settlebook.plans.loading.jobs import (
     entries_by_file,
     load_and_report,
     load_folder,
+    load_named_files,
     reload_files,
     resume_loads,
     withdraw_files,
 )
 from settlebook.plans.loading.maintenance import (
+    clean_warehouse,
     compact_warehouse,
     store_attribute_conflicts,
     upsert_dim_date,
@@ -18,11 +20,13 @@ from settlebook.plans.loading.maintenance import (
 )
 
 __all__ = [
+    "clean_warehouse",
     "compact_warehouse",
     "daily_run",
     "entries_by_file",
     "load_and_report",
     "load_folder",
+    "load_named_files",
     "reload_files",
     "resume_loads",
     "store_attribute_conflicts",

@@ -5,34 +5,37 @@ file's entries, its dimension rows and its control row appear together or not at
 """
 
 import logging
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from enum import Enum, auto
 from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.functions.dates import wall_clock
 from settlebook.functions.money import TOTAL
 from settlebook.functions.terms import FAILED, LOADED, has_status
 from settlebook.operators import control, dimensions, validation
+from settlebook.operators.frames import union_all
 from settlebook.operators.sales import fee_totals
 from settlebook.operators.validation import NO_HEADER, OK, ExpectedHeader
 from settlebook.plans.loading import upkeep
 from settlebook.session import run_together
-from settlebook.sources.extract_files import ExtractFolder
-from settlebook.sources.schemas import ENTRIES, FILE_LOG
+from settlebook.sources.extract_files import ExtractFiles
+from settlebook.sources.schemas import ENTRIES, FILE_LOG, QUARANTINE
 from settlebook.sources.scratch import Keep, materialize, scratch_tables
 from settlebook.sources.store import Folders, TableStore
 
 log = logging.getLogger(__name__)
 
-# Bounds the file names held outside executors, and the work lost if a job is stopped.
+# Bounds the names that one task numbers, and the work lost if a job is stopped.
 FILES_PER_BATCH = 50_000
 
+UNREADABLE = "unreadable"
+
 OUTCOME_SCHEMA = (
     f"file_name string, status string, reason string, entries_removed bigint, fee_removed {TOTAL},"
     f" entries bigint, gross_total {TOTAL}, fee_total {TOTAL}"
@@ -44,34 +47,52 @@ _ENTRY_IDS_PER_FILE = 2**31
 
 
 class Earlier(Enum):
-    """What a load does with the traces of a file's earlier attempts."""
+    """What a load does with the traces of a file's earlier attempts.
+
+    Entries and log are dropped only for a file that has lines, as nothing else re-issues one.
+    """
 
     REPLACE_IF_LOADED = auto()
     DROP_ENTRIES = auto()
     DROP_ENTRIES_AND_LOG = auto()
 
 
+def in_batches(files: DataFrame, size: int, keep: Keep) -> Iterator[DataFrame]:
+    """The names of `files`, worked out once, in consecutive ranges of about `size`."""
+    names = keep(files.select("file_name"))
+    batches = math.ceil(names.count() / size)
+    if batches == 1:
+        yield names
+    elif batches:
+        ranges = names.repartitionByRange(batches, "file_name")
+        numbered = keep(ranges.withColumn("batch", F.spark_partition_id()))
+        yield from (numbered.where(F.col("batch") == batch) for batch in range(batches))
+
+
 @dataclass(frozen=True)
 class BatchLoader:
     """Stages batches of the files of a folder in a warehouse."""
 
     warehouse: TableStore
-    folder: ExtractFolder
+    folder: str
     expected: ExpectedHeader
     earlier: Earlier = Earlier.REPLACE_IF_LOADED
 
-    def load(self, names: Sequence[str], keep: Keep = materialize) -> DataFrame:
+    def load(self, names: DataFrame, keep: Keep = materialize) -> DataFrame:
         """Validate the named files, load the sound ones and log them all.
 
-        A file that is empty or missing fails for want of a header. Returns one row per file in
-        the form of OUTCOME_SCHEMA, which can be read for as long as the tables of `keep` last.
+        A file that is empty or missing fails for want of a header, and one that cannot be read as
+        `unreadable`. Returns one row per file in the form of OUTCOME_SCHEMA, which can be read
+        for as long as the tables of `keep` last.
         """
         spark = self.warehouse.spark
         with scratch_tables(spark) as scratch:
-            files, lines = run_together(
-                spark, partial(self._with_ids, names), partial(self.folder.lines, names, scratch)
+            found, last_ids = run_together(
+                spark, partial(ExtractFiles, names, self.folder, scratch), self._last_ids
             )
-            attempts = keep(self._new_attempts(files, lines))
+            # Storing the lines makes sure that what is loaded is what was validated.
+            lines = scratch(found.lines())
+            attempts = keep(self._new_attempts(_with_ids(found.files(), last_ids), lines))
             accepted = attempts.where(has_status(LOADED))
             # Each step has tables of its own; the new entries join theirs once the old are out.
             new_entries, removed, *_ = run_together(
@@ -79,7 +100,7 @@ class BatchLoader:
                 partial(self._write_entries, lines, accepted),
                 partial(upkeep.remove_entries, self.warehouse, self._superseded(attempts), keep),
                 partial(self._add_stores, lines, accepted),
-                partial(self._record, attempts),
+                partial(self._record, attempts, last_ids),
             )
         self.warehouse.attach(ENTRIES, new_entries)
         upkeep.merge_crowded_tables(self.warehouse)
@@ -93,33 +114,21 @@ class BatchLoader:
             .fillna(0)
         )
 
-    def _with_ids(self, names: Sequence[str]) -> DataFrame:
-        """Give each file a new file_id, and an entry_id_base to add its line numbers to."""
-        last = self.warehouse.notes.get(_LAST_IDS) or self._highest_ids()
-        self.warehouse.notes[_LAST_IDS] = {
-            "file_id": last["file_id"] + len(names),
-            "entry_id": last["entry_id"] + len(names) * _ENTRY_IDS_PER_FILE,
-        }
-        places = range(len(names))
-        files = {
-            "file_name": names,
-            "file_id": [last["file_id"] + place + 1 for place in places],
-            "entry_id_base": [last["entry_id"] + place * _ENTRY_IDS_PER_FILE for place in places],
-        }
-        return self.warehouse.spark.createDataFrame(pa.table(files))
-
-    def _highest_ids(self) -> dict[str, int]:
+    def _last_ids(self) -> dict[str, int]:
         """The highest ids in use. Entries count too, as some may have lost their control row."""
-        in_entries = self.warehouse.read(ENTRIES).select("file_id", "entry_id")
-        in_log = self.warehouse.read(FILE_LOG).select("file_id")
-        used = in_entries.unionByName(in_log, allowMissingColumns=True)
+        if _LAST_IDS in self.warehouse.notes:
+            return self.warehouse.notes[_LAST_IDS]
+        tables = (name for name in (ENTRIES, QUARANTINE, FILE_LOG) if name in self.warehouse)
+        used = union_all(map(self.warehouse.read, tables)).select("file_id", "entry_id")
         highest = (F.greatest(F.max(name), F.lit(0)).alias(name) for name in used.columns)
         return used.agg(*highest).first().asDict()
 
     def _new_attempts(self, files: DataFrame, lines: DataFrame) -> DataFrame:
         """The control row of each file, with its entry_id_base and its reason for failing."""
         now = wall_clock(datetime.now(UTC))
-        verdict = F.coalesce("verdict", F.lit(NO_HEADER))
+        read_error = F.concat(F.lit(f"{UNREADABLE}: "), "read_error")
+        unread = F.when(read_error.isNotNull(), UNREADABLE).otherwise(NO_HEADER)
+        verdict = F.coalesce("verdict", unread)
         no_lines = F.when(F.isnull("verdict"), f"{NO_HEADER}: the file is empty or missing")
         last_tries = (
             control.attempts_of(self.warehouse.read(FILE_LOG), files)
@@ -135,9 +144,10 @@ class BatchLoader:
                 # The new attempt must be the latest even if another loader's clock ran ahead.
                 F.greatest(now, "last_try").alias("processed_at"),
                 F.when(verdict == OK, LOADED).otherwise(FAILED).alias("status"),
-                F.coalesce(no_lines, "error_text").alias("error_text"),
-                F.concat(F.lit(f"{self.folder.path}/"), "file_name").alias("archive_path"),
+                F.coalesce(read_error, no_lines, "error_text").alias("error_text"),
+                F.concat(F.lit(f"{self.folder}/"), "file_name").alias("archive_path"),
                 F.when(verdict != OK, verdict).alias("reason"),
+                F.isnotnull("verdict").alias("has_lines"),
             )
         )
 
@@ -145,15 +155,21 @@ class BatchLoader:
         """The earlier attempts whose entries must go in favour of the new `attempts`."""
         if self.earlier is Earlier.REPLACE_IF_LOADED:
             attempts = attempts.where(has_status(LOADED))
+        elif self.earlier is Earlier.DROP_ENTRIES_AND_LOG:
+            attempts = attempts.where(F.col("has_lines"))
         return control.attempts_of(self.warehouse.read(FILE_LOG), attempts)
 
-    def _record(self, attempts: DataFrame) -> None:
-        """Add the attempts to the control table, and log how they went."""
+    def _record(self, attempts: DataFrame, last_ids: dict[str, int]) -> None:
+        """Add the attempts to the control table, use up their ids, and log how they went."""
         if self.earlier is Earlier.DROP_ENTRIES_AND_LOG:
-            upkeep.remove_attempts(self.warehouse, attempts)
+            upkeep.remove_attempts(self.warehouse, attempts.where(F.col("has_lines")))
         self.warehouse.append(FILE_LOG, attempts)
-        counts = attempts.agg(F.count_if(has_status(LOADED)), F.count_if(has_status(FAILED)))
-        log.info("%d files accepted, %d rejected", *counts.first())
+        accepted, tried = attempts.agg(F.count_if(has_status(LOADED)), F.count("*")).first()
+        self.warehouse.notes[_LAST_IDS] = {
+            "file_id": last_ids["file_id"] + tried,
+            "entry_id": last_ids["entry_id"] + tried * _ENTRY_IDS_PER_FILE,
+        }
+        log.info("%d files accepted, %d rejected", accepted, tried - accepted)
 
     def _write_entries(self, lines: DataFrame, accepted: DataFrame) -> Folders:
         """Write the entries of the accepted files, and add the dates and labels new in them.
@@ -166,15 +182,9 @@ class BatchLoader:
             (F.col("entry_id_base") + F.col("line_no")).alias("entry_id"),
             F.col("processed_at").alias("loaded_at"),
         )
-        written = self.warehouse.write(ENTRIES, rows, upkeep.file_range())
+        written = self.warehouse.write(ENTRIES, rows, upkeep.file_range(), upkeep.ENTRY_LAYOUT)
         entries = self.warehouse.read_folders(ENTRIES, written)
-        extend = partial(upkeep.extend_dimension, self.warehouse)
-        run_together(
-            self.warehouse.spark,
-            partial(extend, "dim_date", dimensions.date_rows(entries)),
-            partial(extend, "dim_product", dimensions.product_rows(entries)),
-            partial(extend, "dim_payment", dimensions.payment_rows(entries)),
-        )
+        upkeep.extend_label_dimensions(self.warehouse, entries)
         return written
 
     def _add_stores(self, lines: DataFrame, accepted: DataFrame) -> None:
@@ -182,3 +192,14 @@ class BatchLoader:
         files = accepted.select("file_name", "generated_on")
         seen = validation.field_combinations(lines, files, dimensions.STORE_FIELDS)
         upkeep.extend_dimension(self.warehouse, "dim_store", dimensions.store_rows(seen))
+
+
+def _with_ids(files: DataFrame, last_ids: dict[str, int]) -> DataFrame:
+    """Give each file of a batch a new file_id, and an entry_id_base to add line numbers to."""
+    place = F.row_number().over(Window.orderBy("file_name")).cast("bigint")
+    return files.withColumns(
+        {
+            "file_id": last_ids["file_id"] + place,
+            "entry_id_base": last_ids["entry_id"] + (place - 1) * _ENTRY_IDS_PER_FILE,
+        }
+    )

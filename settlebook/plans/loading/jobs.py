@@ -5,28 +5,35 @@ Loading jobs return one row per file that they tried, with its status, its reaso
 the entries and fees of earlier attempts that were removed, and the entries now stored.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.functions.terms import FAILED, INTERRUPTED, LOADED
+from settlebook.functions.money import total
+from settlebook.functions.terms import INTERRUPTED, LOADED, has_status
 from settlebook.operators import control
 from settlebook.operators.frames import union_all
 from settlebook.operators.validation import OUR_HEADER, ExpectedHeader
 from settlebook.plans.control.jobs import report_inventory
 from settlebook.plans.fees.jobs import mdr_by_product
-from settlebook.plans.loading.batch import FILES_PER_BATCH, OUTCOME_SCHEMA, BatchLoader, Earlier
-from settlebook.plans.loading.upkeep import remove_attempts, remove_entries
+from settlebook.plans.loading.batch import (
+    FILES_PER_BATCH,
+    OUTCOME_SCHEMA,
+    BatchLoader,
+    Earlier,
+    in_batches,
+)
+from settlebook.plans.loading.upkeep import remove_attempts, remove_entries, stored_totals
 from settlebook.session import run_together
-from settlebook.sources.extract_files import ExtractFolder, list_folder, list_places, name_table
+from settlebook.sources.extract_files import list_folder, list_places, name_table, with_presence
 from settlebook.sources.schemas import ENTRIES, FILE_LOG
-from settlebook.sources.scratch import materialize
+from settlebook.sources.scratch import materialize, scratch_tables
 from settlebook.sources.store import empty_table
 from settlebook.sources.tables import Tables, open_warehouse
 
-SKIPPED = "skipped"
+SKIPPED, MISSING = "skipped", "missing"
 
 # The outcomes of this many batches are stored as one table, which keeps the result's plan short.
 _MAX_LAZY_OUTCOMES = 16
@@ -45,10 +52,51 @@ def load_folder(
     The warehouse is created if it does not exist. Running the job again changes nothing.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
-    decided = control.names_with_status(warehouse.read(FILE_LOG), LOADED, FAILED)
-    files = list_folder(spark, input_dir).join(decided, "file_name", "left_anti")
-    loader = BatchLoader(warehouse, ExtractFolder(spark, input_dir), expected)
-    return _load_in_batches(loader, files, files_per_batch)
+    files = control.undecided(list_folder(spark, input_dir), warehouse.read(FILE_LOG))
+    return _load_in_batches(BatchLoader(warehouse, input_dir, expected), files, files_per_batch)
+
+
+def load_named_files(
+    spark: SparkSession,
+    archive_dir: str,
+    warehouse_dir: str,
+    file_names: Sequence[str] | DataFrame,
+    *,
+    expected: ExpectedHeader = OUR_HEADER,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Load, retry or reload exactly the named files of the archive, whatever their status.
+
+    A sound file replaces the entries of its earlier attempts; a rejected one leaves them. A name
+    that the archive lacks is `missing` and is not logged. The archive is not listed. Returns per
+    name the outcome and its entries before and after, and the size of the fact table.
+    """
+    warehouse = open_warehouse(spark, warehouse_dir)
+    request = materialize(with_presence(name_table(spark, file_names), archive_dir))
+    before = stored_totals(warehouse, control.attempts_of(warehouse.read(FILE_LOG), request))
+    loader = BatchLoader(warehouse, archive_dir, expected)
+    tried = _load_in_batches(loader, request.where(F.col("is_present")), files_per_batch)
+
+    def afterwards(figure: str) -> Column:
+        return F.when(has_status(LOADED), F.col(figure)).otherwise(F.col(f"old_{figure}"))
+
+    old_figures = before.groupBy("file_name").agg(
+        F.sum("entries").alias("old_entries"), total("gross_total").alias("old_gross_total")
+    )
+    return (
+        request.join(tried, "file_name", "left")
+        .join(old_figures, "file_name", "left")
+        .fillna(0)
+        .select(
+            "file_name",
+            F.coalesce("status", F.lit(MISSING)).alias("outcome"),
+            "reason",
+            F.col("old_entries").alias("entries_before"),
+            afterwards("entries").alias("entries_after"),
+            afterwards("gross_total").alias("gross_after"),
+            F.lit(warehouse.read(ENTRIES).count()).cast("bigint").alias("warehouse_entries"),
+        )
+    )
 
 
 def load_and_report(
@@ -85,7 +133,7 @@ def daily_run(
         listing = list_places(spark, archive_dir, landing_dir)
     decisions = report_inventory(listing, warehouse.read(FILE_LOG), output_dir)
     pending, in_archive = decisions.where(F.col("decision") == control.PROCESS), F.col("in_archive")
-    loader = BatchLoader(warehouse, ExtractFolder(spark, archive_dir), expected)
+    loader = BatchLoader(warehouse, archive_dir, expected)
     tried = _load_in_batches(loader, pending.where(in_archive), files_per_batch)
     skipped = pending.where(~in_archive).select("file_name", F.lit(SKIPPED).alias("status"))
     return tried.unionByName(skipped, allowMissingColumns=True).fillna(0)
@@ -102,13 +150,14 @@ def reload_files(
     """Replace loaded files by their re-issued versions in `input_dir`.
 
     The old entries and control rows go even if the new version is rejected, since the acquirer
-    has disowned them. Files of the folder that are not loaded are left to the other jobs.
+    has disowned them. An empty file is no new version and changes nothing; an unreadable one is
+    logged as failed and removes nothing. Files that are not loaded are left to the other jobs.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     loaded = control.names_with_status(warehouse.read(FILE_LOG), LOADED)
-    files = list_folder(spark, input_dir).join(loaded, "file_name", "left_semi")
-    folder = ExtractFolder(spark, input_dir)
-    loader = BatchLoader(warehouse, folder, expected, Earlier.DROP_ENTRIES_AND_LOG)
+    offered = list_folder(spark, input_dir).where(F.col("size_bytes") > 0)
+    files = offered.join(loaded, "file_name", "left_semi")
+    loader = BatchLoader(warehouse, input_dir, expected, Earlier.DROP_ENTRIES_AND_LOG)
     return _load_in_batches(loader, files, files_per_batch)
 
 
@@ -126,8 +175,7 @@ def resume_loads(
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     files = control.names_with_status(warehouse.read(FILE_LOG), INTERRUPTED)
-    folder = ExtractFolder(spark, input_dir)
-    loader = BatchLoader(warehouse, folder, expected, Earlier.DROP_ENTRIES)
+    loader = BatchLoader(warehouse, input_dir, expected, Earlier.DROP_ENTRIES)
     return _load_in_batches(loader, files, files_per_batch)
 
 
@@ -138,9 +186,7 @@ def withdraw_files(
 
     Returns per name what was removed, and the rows that the two tables have left.
     """
-    if not isinstance(file_names, DataFrame):
-        file_names = name_table(spark, [file_names] if isinstance(file_names, str) else file_names)
-    files = materialize(file_names.select("file_name").distinct())
+    files = materialize(name_table(spark, file_names))
     warehouse = open_warehouse(spark, warehouse_dir)
     attempts = control.attempts_of(warehouse.read(FILE_LOG), files)
     removed, _ = run_together(
@@ -178,21 +224,12 @@ def _load_in_batches(loader: BatchLoader, files: DataFrame, files_per_batch: int
     """Load the named `files` in name order, publishing after each batch."""
     warehouse = loader.warehouse
     outcomes = [empty_table(warehouse.spark, OUTCOME_SCHEMA)]
-    for names in _name_batches(files.select("file_name"), files_per_batch):
-        outcomes.append(loader.load(names))
-        warehouse.publish()
-        if len(outcomes) > _MAX_LAZY_OUTCOMES:
-            outcomes = [materialize(union_all(outcomes))]
+    with scratch_tables(warehouse.spark) as keep:
+        for names in in_batches(files, files_per_batch, keep):
+            outcomes.append(loader.load(names))
+            warehouse.publish()
+            if len(outcomes) > _MAX_LAZY_OUTCOMES:
+                outcomes = [materialize(union_all(outcomes))]
     if not warehouse.version:
         warehouse.publish()
     return union_all(outcomes)
-
-
-def _name_batches(files: DataFrame, size: int) -> Iterator[list[str]]:
-    """The names, `size` at a time. A scan skips files only if it is given their names."""
-    remaining = files
-    while names := [row.file_name for row in remaining.orderBy("file_name").take(size)]:
-        yield names
-        if len(names) < size:
-            return
-        remaining = files.where(F.col("file_name") > names[-1])

@@ -6,15 +6,18 @@ The jobs read the warehouse in `data_dir` and store their changes in a working c
 dimension rows never change.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.operators import dimensions, validation
+from settlebook.operators import cleaning, dimensions, validation
 from settlebook.operators.frames import union_all
 from settlebook.operators.validation import OUR_HEADER, ExpectedHeader
 from settlebook.plans.loading import upkeep
-from settlebook.sources.schemas import WAREHOUSE_TABLES
-from settlebook.sources.scratch import materialize
+from settlebook.session import run_together
+from settlebook.sources.schemas import ENTRIES, FILE_LOG, QUARANTINE, WAREHOUSE_TABLES
+from settlebook.sources.scratch import materialize, scratch_tables, write_output
 from settlebook.sources.store import TableStore
 from settlebook.sources.tables import Tables, copy_warehouse, read_lines
 
@@ -26,7 +29,10 @@ def _seen_in_extracts(
     fields: list[str],
     expected: ExpectedHeader,
 ) -> DataFrame:
-    lines = read_lines(spark, input_dir) if input_dir else Tables(spark, data_dir)["extract_lines"]
+    if input_dir:
+        lines = materialize(read_lines(spark, input_dir))
+    else:
+        lines = Tables(spark, data_dir)["extract_lines"]
     return validation.field_combinations(lines, validation.accepted_files(lines, expected), fields)
 
 
@@ -107,13 +113,46 @@ def store_attribute_conflicts(
     return dimensions.store_conflicts(seen, Tables(spark, data_dir)["dim_store"])
 
 
+def clean_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Move entries of void loads, negative amounts and repeats to `quarantined_entries`.
+
+    The dimensions get the dates, products and brands of the kept entries. Unknown stores cannot
+    be added, as entries lack their codes, and are written as `unknown_stores`. Returns every
+    entry of both tables with its outcome. Cleaning again changes nothing.
+    """
+    warehouse = copy_warehouse(spark, data_dir, target_dir)
+    entries, file_log = upkeep.with_origin(warehouse), warehouse.read(FILE_LOG)
+    with scratch_tables(spark) as keep:
+        rejected = keep(cleaning.rejected_entries(entries, file_log, keep, ["stored_in"]))
+        replaced = upkeep.rewrite_without(warehouse, rejected, "entry_id")
+        warehouse.append(QUARANTINE, replaced.join(rejected.drop("stored_in"), "entry_id"))
+
+    kept = warehouse.read(ENTRIES)
+    stores = kept.groupBy("store_id").agg(F.count("*").alias("entries"))
+    unknown = dimensions.missing_rows(stores, warehouse.read("dim_store"))
+    run_together(
+        spark,
+        partial(upkeep.extend_label_dimensions, warehouse, kept),
+        partial(write_output, unknown, output_dir, "unknown_stores"),
+    )
+    warehouse.publish()
+    both = union_all([kept.withColumn("outcome", F.lit(cleaning.KEPT)), warehouse.read(QUARANTINE)])
+    return both.select("entry_id", "file_id", "gross_amt", "net_amt", "outcome", "kept_entry_id")
+
+
 def compact_warehouse(
     spark: SparkSession, data_dir: str, *, target_dir: str | None = None
 ) -> DataFrame:
     """Merge the many small folders that daily loads leave, and count the rows of each table.
 
     Entries taken over from plain Parquet are also sorted into their ranges of file ids, so that
-    withdrawing a file later rewrites only its own range.
+    a file is later sought only in its own range.
     """
     warehouse = copy_warehouse(spark, data_dir, target_dir)
     upkeep.merge_entry_folders(warehouse)

@@ -2,6 +2,8 @@
 
 import logging
 from collections import Counter
+from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +12,20 @@ from settlebook.functions.money import total
 from settlebook.operators import dimensions
 from settlebook.operators.joins import lookup
 from settlebook.operators.sales import fee_totals
+from settlebook.session import run_together
+from settlebook.sources.filesystem import plain_uri
 from settlebook.sources.schemas import DIMENSIONS, ENTRIES, FILE_LOG
 from settlebook.sources.scratch import Keep
-from settlebook.sources.store import MAX_FOLDERS, TableStore, distinct_labels, gathered
+from settlebook.sources.store import MAX_FOLDERS, TableStore, gathered
 
 log = logging.getLogger(__name__)
 
-# Entries are kept in folders by ranges of file ids, so taking a file out rewrites one range.
+# Entries are kept in folders by ranges of file ids, so a file's are sought in one range.
 # Their numbers wrap around, which bounds the folders of one write however far apart ids lie.
 FILES_PER_RANGE = 10_000
 RANGES = 1_024
+# Within a Parquet file entries lie in this order, so that a filter on dates skips most pages.
+ENTRY_LAYOUT = ["txn_date"]
 
 
 def file_range() -> Column:
@@ -38,33 +44,70 @@ def extend_dimension(warehouse: TableStore, name: str, candidates: DataFrame) ->
     return added
 
 
+def extend_label_dimensions(warehouse: TableStore, entries: DataFrame) -> None:
+    """Add the dates, products and brands that are new in `entries`."""
+    extend = partial(extend_dimension, warehouse)
+    run_together(
+        warehouse.spark,
+        partial(extend, "dim_date", dimensions.date_rows(entries)),
+        partial(extend, "dim_product", dimensions.product_rows(entries)),
+        partial(extend, "dim_payment", dimensions.payment_rows(entries)),
+    )
+
+
+def with_origin(warehouse: TableStore, ranges: Collection[str] | None = None) -> DataFrame:
+    """The entries, all or those that may lie in `ranges`, with the column `stored_in`."""
+    has_files = bool(warehouse.folders(ENTRIES, ranges))
+    origin = F.col("_metadata.file_path") if has_files else F.lit("")
+    return warehouse.read(ENTRIES, ranges).withColumn("stored_in", origin)
+
+
+def stored_totals(warehouse: TableStore, attempts: DataFrame) -> DataFrame:
+    """Per attempt and Parquet file: the entries that it wrote there, and their money."""
+    ranges, lowest, highest = attempts.agg(
+        F.collect_set(file_range().cast("string")), F.min("file_id"), F.max("file_id")
+    ).first()
+    entries = with_origin(warehouse, ranges).where(F.col("file_id").between(lowest, highest))
+    totals = fee_totals(entries, "file_id", "stored_in", count_as="entries")
+    return totals.join(attempts.select("file_id", "file_name"), "file_id")
+
+
 def remove_entries(warehouse: TableStore, attempts: DataFrame, keep: Keep) -> DataFrame:
-    """Take out the entries that `attempts` wrote, rewriting only the ranges that have any.
+    """Take out the entries that `attempts` wrote.
 
     Returns entries_removed and fee_removed for each file name that lost entries.
     """
-    ranges = distinct_labels(attempts, file_range())
-    removed = fee_totals(warehouse.read(ENTRIES, ranges), "file_id", count_as="entries").join(
-        attempts.select("file_id", "file_name"), "file_id"
-    )
-    if ranges:
-        # Most earlier attempts are failures that wrote nothing.
-        removed = keep(removed)
-        ranges = distinct_labels(removed, file_range())
-    if ranges:
-        remaining = lookup(
-            warehouse.read(ENTRIES, ranges),
-            removed.select("file_id"),
-            ["file_id"],
-            "left_anti",
-            spread_by=["entry_id"],
-        )
-        warehouse.replace(ENTRIES, remaining, file_range(), only=ranges)
+    removed = keep(stored_totals(warehouse, attempts))
+    rewrite_without(warehouse, removed, "file_id")
     return removed.groupBy("file_name").agg(
         F.sum("entries").alias("entries_removed"), total("fee_total").alias("fee_removed")
     )
 
 
+def rewrite_without(warehouse: TableStore, unwanted: DataFrame, key: str) -> DataFrame:
+    """Drop the entries with a `key` of `unwanted` from the Parquet files they are `stored_in`.
+
+    All other files stay in the table where they lie. Returns what the replaced files held.
+    """
+    touched = {plain_uri(row.stored_in) for row in unwanted.select("stored_in").distinct().collect()}
+    held = warehouse.read_folders(ENTRIES, touched)
+    if not touched:
+        return held
+    remaining = lookup(held, unwanted.select(key), [key], "left_anti", spread_by=["entry_id"])
+    written = warehouse.write(ENTRIES, remaining, file_range(), ENTRY_LAYOUT)
+
+    affected = touched | {path.rpartition("/")[0] for path in touched}
+    for folder, label in warehouse.folders(ENTRIES).items():
+        if folder in affected:
+            files = set(map(plain_uri, warehouse.read_folders(ENTRIES, [folder]).inputFiles()))
+            warehouse.attach(ENTRIES, dict.fromkeys(sorted(files - touched), label), [folder])
+            touched -= files
+    if touched:
+        raise ValueError(f"entries in nested folders, such as {min(touched)}, cannot be replaced")
+    warehouse.attach(ENTRIES, written)
+    return held
+
+
 def remove_attempts(warehouse: TableStore, files: DataFrame) -> None:
     """Take all attempts of the named `files` out of the control table."""
     file_log, names = warehouse.read(FILE_LOG), files.select("file_name")

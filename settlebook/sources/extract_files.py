@@ -1,21 +1,24 @@
 """Folders of extract files: their listings and their numbered lines.
 
-As everywhere in Spark, files whose names start with `.` or `_` count as unfinished uploads and
-are passed over, sub-folders are not entered, and compressed files are unpacked by suffix.
+Every regular file directly in a folder counts, whatever its name; sub-folders do not. A file is
+unpacked if its content is gzip or bzip2. Names and lines stay on the executors.
 """
 
 import logging
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from settlebook.functions.text import sql_literal
-from settlebook.session import session_settings
+from settlebook.operators.frames import spread_over_tasks
 from settlebook.sources.filesystem import Location
+from settlebook.sources.raw_files import RawFolder, Split, rows_of
 from settlebook.sources.schemas import SCHEMAS
 from settlebook.sources.scratch import Keep, materialize
 from settlebook.sources.store import empty_table
@@ -24,46 +27,46 @@ log = logging.getLogger(__name__)
 
 ARCHIVE, LANDING = "archive", "landing"
 
-# Spark shares files out to tasks by their size, as if opening one cost as much as reading 4 MB.
-# Extracts are mostly far smaller, and stored lines pack to a size that says little about their
-# number. These settings keep the lines per task even, in the scan and in the steps after it.
-_SCAN_SETTINGS = {
-    "spark.sql.files.openCostInBytes": "32k",
-    "spark.sql.files.maxRecordsPerFile": "65536",
-}
+# A larger file is read by several tasks.
+SPLIT_BYTES = 16 * 2**20
+_ROWS_PER_BATCH = 10_000
 
-_UTF8_MARK = "\xef\xbb\xbf"
 
+def name_table(spark: SparkSession, names: Iterable[str] | str | DataFrame) -> DataFrame:
+    """A table with the one column file_name and no name twice."""
+    if not isinstance(names, DataFrame):
+        listed = pa.array([names] if isinstance(names, str) else list(names), pa.string())
+        names = spark.createDataFrame(pa.table({"file_name": listed}))
+    return names.select("file_name").dropna().distinct()
 
-def _decoded(column: str) -> str:
-    """SQL for the real name of a file. Spark reports names as they stand in a URI."""
-    return f"url_decode(replace({column}, '+', '%2B'))"
 
+def _in_folder(rows: DataFrame, uri: str, expand: Callable[..., Iterable], ddl: str) -> DataFrame:
+    """The rows that `expand` gives for the folder and the values of each of `rows`."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
 
-def name_table(spark: SparkSession, names: Iterable[str]) -> DataFrame:
-    """A table with the one column file_name."""
-    return spark.createDataFrame(pa.table({"file_name": pa.array(list(names), pa.string())}))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder = RawFolder(uri)
+        results = (result for row in rows_of(batches) for result in expand(folder, *row))
+        while some := list(islice(results, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), schema=schema)
+
+    return rows.mapInArrow(run, ddl)
 
 
 def list_folder(spark: SparkSession, folder: str, place: str = ARCHIVE) -> DataFrame:
-    """The files directly in `folder` as rows of file_listing; none if it does not exist."""
-    if not Location(spark, folder).exists():
+    """The files directly in `folder` as rows of file_listing; none if it does not exist.
+
+    The folder is listed by a task, each time the result is computed.
+    """
+    location, ddl = Location(spark, folder), SCHEMAS["file_listing"].ddl
+    if not location.exists():
         log.warning("the %s folder %s does not exist", place, folder)
-        return empty_table(spark, SCHEMAS["file_listing"].ddl)
-    files = spark.read.format("binaryFile").load(folder)
-    # Grouping tells Spark that names are unique, so it skips the scan if only names are used.
-    sizes = files.groupBy("_metadata.file_name").agg(
-        F.max("length").alias("size_bytes"), F.max("modificationTime").alias("modified_at")
-    )
-    # A scan leaves out empty files, but the listing that Spark made for it has them.
-    names = name_table(spark, (uri.rpartition("/")[2] for uri in files.inputFiles()))
-    return names.join(sizes, "file_name", "left").select(
-        F.expr(_decoded("file_name")).alias("file_name"),
-        F.lit(place).alias("place"),
-        F.lit(False).alias("is_folder"),
-        F.coalesce("size_bytes", F.lit(0)).alias("size_bytes"),
-        F.col("modified_at").cast("timestamp_ntz"),
-    )
+        return empty_table(spark, ddl)
+
+    def files(raw: RawFolder, _: int) -> Iterator[tuple]:
+        return ((name, place, False, size, changed) for name, size, changed in raw.listing())
+
+    return _in_folder(spark.range(1, numPartitions=1), location.uri, files, ddl)
 
 
 def list_places(spark: SparkSession, archive_dir: str, landing_dir: str | None) -> DataFrame:
@@ -75,83 +78,78 @@ def list_places(spark: SparkSession, archive_dir: str, landing_dir: str | None)
     if landing_dir is None:
         return archive
     try:
-        return archive.unionByName(list_folder(spark, landing_dir, LANDING))
+        return archive.unionByName(materialize(list_folder(spark, landing_dir, LANDING)))
     except (Py4JJavaError, PySparkException) as error:
         log.warning("cannot list %s, going on with the archive alone: %s", landing_dir, error)
         return archive
 
 
-def stream_arrivals(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream with the file_name of each file that arrives in `folder`, at least once.
-
-    If one name of a micro-batch has a character such as `*` or `[`, Spark delivers all its files
-    twice. Names are easily made distinct; lines would not be, since equal ones count.
-    """
-    # Files keep the time at which they were issued, so one that arrives late may look old.
-    return (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        .load(folder)
-        .select(F.expr(_decoded("_metadata.file_name")).alias("file_name"))
+def with_presence(names: DataFrame, folder: str) -> DataFrame:
+    """Each file_name, and whether it `is_present` in `folder`. The folder is not listed."""
+    return _in_folder(
+        spread_over_tasks(names.select("file_name"), "file_name"),
+        Location(names.sparkSession, folder).uri,
+        lambda raw, name: [(name, raw.has(name))],
+        "file_name string, is_present boolean",
     )
 
 
-class ExtractFolder:
-    """The Latin-1 files of a folder, which is listed once however often it is read."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._text = spark.read.text(path, lineSep="\n")
-
-    def lines(self, names: Collection[str] | None = None, keep: Keep = materialize) -> DataFrame:
-        """All files, or the named ones, as rows of extract_lines. No others are opened."""
-        text = self._text
-        if names is not None:
-            listed = ", ".join(map(sql_literal, names)) or "NULL"
-            text = text.where(f"{_decoded('_metadata.file_name')} IN ({listed})")
-        # The text source hands over undecoded bytes, and splits large files across tasks.
-        scanned = text.select(
-            F.col("_metadata.file_name").alias("uri_name"),
-            F.col("_metadata.file_size"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            (F.octet_length("value") + 1).alias("line_size"),
-            F.decode(F.col("value").cast("binary"), "ISO-8859-1").alias("line"),
+class ExtractFiles:
+    """The Latin-1 files of a folder with the distinct `names`. No others are listed or opened.
+
+    A first pass counts the lines of each split and finds the files that cannot be read. After
+    it, every task knows the number of its first line, so the text is never shuffled.
+    """
+
+    def __init__(self, names: DataFrame, folder: str, keep: Keep = materialize):
+        self._uri, split_bytes = Location(names.sparkSession, folder).uri, SPLIT_BYTES
+        split_ddl = "file_name string, start bigint, end bigint"
+        splits = _in_folder(
+            spread_over_tasks(names.select("file_name"), "file_name"),
+            self._uri,
+            lambda raw, name: raw.splits(name, split_bytes),
+            split_ddl,
+        )
+        measured = _in_folder(
+            spread_over_tasks(splits, "file_name", "start"),
+            self._uri,
+            lambda raw, *split: [(*split, *raw.measure(Split(*split)))],
+            f"{split_ddl}, line_count bigint, read_error string",
+        )
+        # The windows have one row for each split of a file.
+        file, count = Window.partitionBy("file_name"), F.col("line_count")
+        self._splits = keep(
+            measured.select(
+                *Split._fields,
+                (F.sum(count).over(file.orderBy("start")) - count + 1).alias("first_line_no"),
+                F.max("read_error").over(file).alias("read_error"),
+            )
         )
-        with session_settings(text.sparkSession, _SCAN_SETTINGS):
-            positioned = keep(scanned.withColumn("position", F.monotonically_increasing_id()))
-        return _number_lines(positioned, keep)
 
+    def files(self) -> DataFrame:
+        """Each file_name, with its read_error if it cannot be read."""
+        return self._splits.where(F.col("start") == 0).select("file_name", "read_error")
 
-def _number_lines(lines: DataFrame, keep: Keep) -> DataFrame:
-    """Turn the stored `position` of each line, which counts up within a split, into its line_no.
+    def lines(self) -> DataFrame:
+        """Rows of extract_lines. A file that is empty, missing or unreadable has none."""
+        uri = self._uri
 
-    No task needs a whole file: a running count over its splits shifts the positions into place.
-    """
-    split = ["uri_name", "split_start"]
-    # The windows have one row for each split of a file.
-    file = Window.partitionBy("uri_name")
-    lines_before = F.sum("line_count").over(file.orderBy("split_start")) - F.col("line_count")
-    # The text source drops a leading UTF-8 mark, the sign of a file that is not Latin-1. Its three
-    # bytes show as unread, less one if the last line has no line feed.
-    unread_bytes = F.col("file_size") - F.sum("split_size").over(file)
-    splits = keep(
-        lines.groupBy(*split, "file_size")
-        .agg(
-            F.min("position").alias("first_position"),
-            F.count("*").alias("line_count"),
-            F.sum("line_size").alias("split_size"),
-        )
-        .select(
-            *split,
-            F.expr(_decoded("uri_name")).alias("file_name"),
-            (lines_before - F.col("first_position") + 1).alias("shift"),
-            unread_bytes.isin(2, 3).alias("had_mark"),
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return RawFolder(uri).lines((Split(*row), first) for *row, first in rows_of(batches))
+
+        readable = self._splits.where(F.isnull("read_error")).drop("read_error")
+        return (
+            spread_over_tasks(readable, "file_name", "start")
+            .sortWithinPartitions("file_name", "start")
+            .mapInArrow(read, SCHEMAS["extract_lines"].ddl)
         )
-    )
 
-    line, line_no = F.col("line"), (F.col("position") + F.col("shift")).cast("int")
-    restored = F.when(F.col("had_mark") & (line_no == 1), F.concat(F.lit(_UTF8_MARK), line))
-    return lines.join(splits, split).select(
-        "file_name", line_no.alias("line_no"), restored.otherwise(line).alias("line")
-    )
+
+def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files in a folder, with a warning if some cannot be read."""
+    found = ExtractFiles(list_folder(spark, folder), folder)
+    unreadable = found.files().dropna()
+    count, example = unreadable.agg(F.count("*"), F.min(F.struct("*"))).first()
+    if count:
+        log.warning("%d files in %s cannot be read, such as %s (%s)", count, folder, *example)
+    return found.lines()

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,11 @@ class Location:
             raise FileExistsError(self.uri)
 
 
+def plain_uri(reported: str) -> str:
+    """A file's URI as Spark reports it, percent-encoded, in the form of `Location.uri`."""
+    return unquote(reported).replace(":///", ":/", 1)
+
+
 class OwnFolder(Location):
     """A folder with a fresh, random name below `parent`: the only kind the library removes."""
 

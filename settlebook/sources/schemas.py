@@ -8,6 +8,8 @@ ENTRIES = "settlement_entries"
 FILE_LOG = "file_log"
 DIMENSIONS = ("dim_date", "dim_store", "dim_product", "dim_payment")
 WAREHOUSE_TABLES = (ENTRIES, FILE_LOG, *DIMENSIONS)
+# Entries that cleaning took out, with their outcome and kept_entry_id.
+QUARANTINE = "quarantined_entries"
 
 
 @dataclass(frozen=True)

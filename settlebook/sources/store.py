@@ -7,20 +7,24 @@ removed, readers of an older version are not disturbed. A store has one writer a
 """
 
 import json
-from collections.abc import Collection, Iterable
+import re
+from collections.abc import Collection, Iterable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from settlebook.sources.filesystem import Location
 
-# The path of each Parquet folder, with its label if it has one.
+# The path of each Parquet folder or single file, with its label if it has one.
 Folders = dict[str, str | None]
 
 # Jobs that add a small folder to a table with every batch merge them beyond this many.
 MAX_FOLDERS = 32
 
+VERSIONS = "_versions"
+
 _LABEL = "part"
+_WRITTEN_FOLDER = re.compile("[0-9]{8}-[0-9a-f]{32}")
 
 
 class TableStore:
@@ -81,8 +85,13 @@ class TableStore:
             return empty_table(self.spark, self._schemas[name])
         return self.spark.read.schema(self._schemas[name]).parquet(*folders)
 
-    def write(self, name: str, rows: DataFrame, label: Column | None = None) -> Folders:
-        """Write `rows` to new folders, one per value of `label`, that are not in the table yet."""
+    def write(
+        self, name: str, rows: DataFrame, label: Column | None = None, order: Sequence[str] = ()
+    ) -> Folders:
+        """Write `rows` to new folders, one per value of `label`, that are not in the table yet.
+
+        Within each file of a label, rows are sorted by `order`.
+        """
         if name not in self:
             self.declare(name, ddl_of(rows))
         declared = empty_table(self.spark, self._schemas[name])
@@ -94,7 +103,8 @@ class TableStore:
         if label is None:
             rows.write.parquet(path)
             return {path: None}
-        rows.withColumn(_LABEL, label).write.partitionBy(_LABEL).parquet(path)
+        labelled = rows.withColumn(_LABEL, label).sortWithinPartitions(_LABEL, *order)
+        labelled.write.partitionBy(_LABEL).parquet(path)
         return {
             f"{path}/{child}": child.removeprefix(f"{_LABEL}=")
             for child in Location(self.spark, path).child_names()
@@ -136,7 +146,17 @@ class TableStore:
         return self.root + folder if folder.startswith("/") else folder
 
     def _version_file(self, version: int) -> Location:
-        return Location(self.spark, f"{self.root}/_versions/{version:08}.json")
+        return Location(self.spark, f"{self.root}/{VERSIONS}/{version:08}.json")
+
+
+def store_holding(spark: SparkSession, folder: str, table: str) -> str | None:
+    """The root of a store, if `folder` is that root or the store's folder for `table`."""
+    root = Location(spark, folder).uri.removesuffix(f"/{table}")
+    if Location(spark, f"{root}/{VERSIONS}").exists():
+        return root
+    written = Location(spark, f"{root}/{table}")
+    is_unpublished = written.exists() and any(map(_WRITTEN_FOLDER.match, written.child_names()))
+    return root if is_unpublished else None
 
 
 def ddl_of(rows: DataFrame) -> str:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlebook.sources.extract_files import ExtractFolder
+from settlebook.sources.extract_files import folder_lines
 from settlebook.sources.filesystem import Location
 from settlebook.sources.schemas import SCHEMAS, WAREHOUSE_TABLES
 from settlebook.sources.scratch import new_folder
@@ -42,7 +42,7 @@ def read_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = Tables(spark, source_dir)
     if "extract_lines" in tables:
         return tables["extract_lines"]
-    return ExtractFolder(spark, source_dir).lines()
+    return folder_lines(spark, source_dir)
 
 
 def open_warehouse(spark: SparkSession, warehouse_dir: str) -> TableStore:

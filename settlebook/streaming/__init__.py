@@ -2,7 +2,8 @@
 
 A job works off what has arrived and returns its table; with `follow` it keeps watching until it
 is stopped. Its progress is kept inside the store, so starting it again neither skips nor
-repeats input. Files must appear whole, for instance by being renamed into place.
+repeats input. Files must appear whole, for instance by being moved in from another folder. If
+`input_dir` is a warehouse, a job sees only rows that were published there.
 
 There are no watermarks. Entries of a sale arrive up to a year apart and none may be dropped,
 so state is kept for good, in RocksDB rather than on the heap.

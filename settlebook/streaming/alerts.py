@@ -2,14 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlebook.functions.terms import RECEIVABLE, txn_month
+from settlebook.functions.terms import ENTRY_ORDER, RECEIVABLE, txn_month
 from settlebook.operators import receivables
 from settlebook.sources.schemas import ENTRIES
 from settlebook.sources.scratch import Keep
 from settlebook.sources.store import TableStore, ddl_of, distinct_labels, gathered
-from settlebook.streaming.runner import run_stream, stream_table
+from settlebook.streaming.runner import run_stream
+from settlebook.streaming.sources import stream_table
 
 ALERTS = "settlement_alerts"
+ALERT_INPUT = [
+    *RECEIVABLE,
+    *ENTRY_ORDER,
+    *("entry_type", "entry_date", "installment_total", "inst_net_amt", "net_amt"),
+]
 
 
 def track_settlement_alerts(
@@ -22,7 +28,8 @@ def track_settlement_alerts(
     month of sale, and a micro-batch rewrites only the months that it touches.
     """
     store = TableStore(spark, store_dir)
-    sides = receivables.forecast_and_settlement(stream_table(spark, input_dir, ENTRIES))
+    entries = stream_table(spark, input_dir, ENTRIES, ALERT_INPUT)
+    sides = receivables.forecast_and_settlement(entries)
     store.declare(ALERTS, ddl_of(receivables.settlement_alerts(sides)))
 
     def update_alerts(changed: DataFrame, keep: Keep) -> None:

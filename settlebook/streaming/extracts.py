@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlebook.functions.terms import LOADED
 from settlebook.operators import control
 from settlebook.operators.validation import OUR_HEADER, ExpectedHeader
-from settlebook.plans.loading.batch import FILES_PER_BATCH, BatchLoader
-from settlebook.sources.extract_files import ExtractFolder, stream_arrivals
+from settlebook.plans.loading.batch import FILES_PER_BATCH, BatchLoader, in_batches
 from settlebook.sources.schemas import ENTRIES, FILE_LOG
-from settlebook.sources.scratch import Keep
+from settlebook.sources.scratch import scratch_tables
 from settlebook.sources.tables import open_warehouse
-from settlebook.streaming.runner import run_stream
+from settlebook.streaming.runner import run_micro_batches
+from settlebook.streaming.sources import stream_listings
 
 
 def ingest_extracts(
@@ -22,20 +21,21 @@ def ingest_extracts(
     expected: ExpectedHeader = OUR_HEADER,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Watch a folder and load each arriving extract into the star schema exactly once.
+    """Watch a folder and load each arriving file into the star schema exactly once.
 
-    Files that another job has loaded already are passed over. An empty file gives the stream
-    nothing to see, and is left for the daily run to report. Returns every file's status.
+    The control table is the record of what is done: a file that this or another job has loaded or
+    rejected is passed over, so a replayed micro-batch adds nothing. Returns every file's status.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
+    loader = BatchLoader(warehouse, input_dir, expected)
 
-    def load(arrived: DataFrame, keep: Keep) -> None:
-        loaded = control.names_with_status(warehouse.read(FILE_LOG), LOADED)
-        new_files = arrived.distinct().join(loaded, "file_name", "left_anti")
-        # A micro-batch has no more than `files_per_batch` files.
-        if names := sorted(row.file_name for row in new_files.collect()):
-            BatchLoader(warehouse, ExtractFolder(spark, input_dir), expected).load(names, keep)
+    def load(listing: DataFrame, _: int) -> None:
+        warehouse.catch_up()
+        arrived = control.undecided(listing, warehouse.read(FILE_LOG))
+        with scratch_tables(spark) as keep:
+            for names in in_batches(arrived, files_per_batch, keep):
+                loader.load(names, keep)
+                warehouse.publish()
 
-    arrivals = stream_arrivals(spark, input_dir, files_per_batch)
-    run_stream(arrivals, warehouse, "extracts", load, follow)
+    run_micro_batches(stream_listings(spark, input_dir), warehouse, "arrivals", load, follow)
     return control.stored_files(warehouse.read(ENTRIES), warehouse.read(FILE_LOG))

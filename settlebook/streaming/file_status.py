@@ -9,14 +9,16 @@ from settlebook.operators.joins import lookup
 from settlebook.sources.schemas import FILE_LOG
 from settlebook.sources.scratch import Keep
 from settlebook.sources.store import TableStore, distinct_labels
-from settlebook.streaming.runner import run_stream, stream_table
+from settlebook.streaming.runner import run_stream
+from settlebook.streaming.sources import stream_table
 
-FILES, OPEN_FAILURES = "file_status", "open_failures"
+FILES, OPEN_FAILURES, COUNTED = "file_status", "open_failures", "counted_attempts"
 
 _ATTEMPT = "struct<processed_at: timestamp_ntz, file_id: bigint>"
 _SCHEMAS = {
     FILES: f"file_name string, last {_ATTEMPT}, status string, attempts bigint, success {_ATTEMPT}",
     OPEN_FAILURES: f"file_name string, failure {_ATTEMPT}",
+    COUNTED: "file_name string, file_id bigint",
 }
 
 
@@ -28,6 +30,7 @@ def track_file_status(
     Attempts count in the order of their time, not of their arrival. A success that arrives late
     may fall between two failures, so open failures are remembered one by one. They are rows of
     a table rather than a list in the stream's state, because one file may fail without end.
+    An attempt counts once, however often a rewritten control table delivers it.
     """
     store = TableStore(spark, store_dir)
     for name, schema in _SCHEMAS.items():
@@ -35,8 +38,12 @@ def track_file_status(
 
     def add_attempts(attempts: DataFrame, keep: Keep) -> None:
         attempt = F.struct(*ATTEMPT_ORDER).alias("attempt")
-        attempts = keep(attempts.select("file_name", attempt, "status").distinct())
-        quarters = distinct_labels(attempts, _name_quarter())
+        delivered = keep(attempts.select("file_name", "file_id", attempt, "status").distinct())
+        quarters = distinct_labels(delivered, _name_quarter())
+        counted = store.read(COUNTED, quarters)
+        attempts = delivered.join(counted, "file_id", "left_anti")
+        now_counted = counted.union(attempts.select(*counted.columns))
+        store.replace(COUNTED, now_counted, _name_quarter(), only=quarters)
         files = _merge_files(store.read(FILES, quarters), attempts)
         store.replace(FILES, files, _name_quarter(), only=quarters)
         failures = _open_failures(
@@ -44,7 +51,8 @@ def track_file_status(
         )
         store.replace(OPEN_FAILURES, failures, _name_quarter(), only=quarters)
 
-    run_stream(stream_table(spark, input_dir, FILE_LOG), store, FILES, add_attempts, follow)
+    arriving = stream_table(spark, input_dir, FILE_LOG, ["file_name", *ATTEMPT_ORDER, "status"])
+    run_stream(arriving, store, FILES, add_attempts, follow)
     return _status_report(store.read(FILES), store.read(OPEN_FAILURES))
 
 

@@ -2,15 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from settlebook.operators.frames import shuffle_partitions
 from settlebook.session import session_settings
-from settlebook.sources.schemas import SCHEMAS
 from settlebook.sources.scratch import Keep, scratch_tables
 from settlebook.sources.store import TableStore
 
-# Bounds the work of one micro-batch when a job has a long backlog to catch up on.
-MAX_BYTES_PER_BATCH = 256 * 2**30
 # How long a job that follows its input waits between looks.
 POLL_INTERVAL = "1 minute"
 
@@ -24,17 +22,6 @@ _STATE_SETTINGS = {
 }
 
 
-def stream_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """The rows of the Parquet files that arrive in `input_dir`, however old the files look.
-
-    A micro-batch may hold its rows twice, if a file has a character such as `[` in its name.
-    """
-    reader = spark.readStream.schema(SCHEMAS[table].ddl).options(
-        maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge="36500d", recursiveFileLookup=True
-    )
-    return reader.parquet(input_dir)
-
-
 def run_stream(
     rows: DataFrame,
     store: TableStore,
@@ -60,10 +47,20 @@ def run_stream(
         store.notes[progress] = batch_id
         store.publish()
 
+    run_micro_batches(rows, store, name, handle, follow)
+
+
+def run_micro_batches(
+    rows: DataFrame,
+    store: TableStore,
+    name: str,
+    handle: Callable[[DataFrame, int], None],
+    follow: bool,
+) -> None:
+    """Give `handle` each micro-batch and its number at least once; keep progress in the store."""
     trigger = {"processingTime": POLL_INTERVAL} if follow else {"availableNow": True}
     # By default Spark starts a task for each file of a batch, just to look up its size.
-    listing_tasks = store.spark.conf.get("spark.sql.shuffle.partitions")
-    settings = _STATE_SETTINGS | {_LISTING_PARALLELISM: listing_tasks}
+    settings = _STATE_SETTINGS | {_LISTING_PARALLELISM: str(shuffle_partitions(rows))}
     with session_settings(store.spark, settings):
         query = (
             rows.writeStream.outputMode("update")

@@ -8,7 +8,8 @@ from settlebook.operators.sales import fee_totals, mdr_percent, sale_fee, summed
 from settlebook.sources.schemas import ENTRIES
 from settlebook.sources.scratch import Keep
 from settlebook.sources.store import MAX_FOLDERS, TableStore, ddl_of
-from settlebook.streaming.runner import run_stream, stream_table
+from settlebook.streaming.runner import run_stream
+from settlebook.streaming.sources import stream_table
 
 NEW_SALES, MONTHLY_MDR = "new_sales", "live_monthly_mdr"
 
@@ -34,7 +35,7 @@ def announce_sales(
 ) -> DataFrame:
     """Append each sale to the table `new_sales` once, when the first of its entries arrives."""
     store = TableStore(spark, store_dir)
-    sales = first_arrivals(stream_table(spark, input_dir, ENTRIES)).select("*", sale_fee())
+    sales = first_arrivals(stream_table(spark, input_dir, ENTRIES, SALE)).select("*", sale_fee())
     store.declare(NEW_SALES, ddl_of(sales))
     run_stream(sales, store, NEW_SALES, lambda batch, _: _append_sales(store, batch), follow)
     return store.read(NEW_SALES)
@@ -58,7 +59,7 @@ def track_monthly_mdr(
 ) -> DataFrame:
     """Keep the fee per month and product current as entries arrive, for months long past too."""
     store = TableStore(spark, store_dir)
-    sales = first_arrivals(stream_table(spark, input_dir, ENTRIES))
+    sales = first_arrivals(stream_table(spark, input_dir, ENTRIES, SALE))
     store.declare(MONTHLY_MDR, ddl_of(_monthly_totals(sales)))
 
     def add_to_report(new_sales: DataFrame, _: Keep) -> None:

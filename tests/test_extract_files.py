@@ -1,10 +1,14 @@
 """Listing and reading real folders of extract files."""
 
+import bz2
 import gzip
+import re
+
+import pytest
 
 from settlebook.plans import control, extracts
-from settlebook.session import session_settings
-from settlebook.sources.extract_files import ExtractFolder, list_places
+from settlebook.sources import extract_files
+from settlebook.sources.extract_files import ExtractFiles, folder_lines, list_places, name_table
 from tests.support.files import detail, extract, line_rows, write_files
 from tests.support.rows import tuples
 
@@ -16,31 +20,46 @@ def test_lines_survive_the_round_trip_through_files(spark, tmp_path):
         "plain": extract(detail(order_code="ação nº 1")),
         "it's 100% a+b": ["", every_character, "with\rreturn\r", ""],
         "marked": ["\xef\xbb\xbfA0", "second"],
+        **{name: [name] for name in ("_a", ".b", "c.gz", "d:e", "[f]*", "ação", "g._COPYING_")},
     }
-    lines = ExtractFolder(spark, write_files(tmp_path, files)).lines()
+    lines = folder_lines(spark, write_files(tmp_path, files))
     assert tuples(lines) == sorted(line_rows(files))
 
 
-def test_a_file_read_in_many_splits_keeps_its_line_numbers(spark, tmp_path):
-    files = {"large": extract(*map(detail, range(300))), "small": extract(detail())}
-    folder = write_files(tmp_path, files)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
-        assert tuples(ExtractFolder(spark, folder).lines()) == sorted(line_rows(files))
+@pytest.mark.parametrize("split_bytes", [1, 7, 400])
+def test_a_file_read_in_many_splits_keeps_its_line_numbers(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr(extract_files, "SPLIT_BYTES", split_bytes)
+    files = {"large": ["", "", *extract(*map(detail, range(4))), "", "x"], "small": ["one"]}
+    assert tuples(folder_lines(spark, write_files(tmp_path, files))) == sorted(line_rows(files))
 
 
 def test_packed_files_and_a_last_line_without_its_end_are_read(spark, tmp_path):
     (tmp_path / "packed.gz").write_bytes(gzip.compress("um\nação\n".encode("latin-1")))
+    (tmp_path / "squeezed").write_bytes(bz2.compress(b"dois\n"))
     (tmp_path / "unended").write_bytes(b"one\ntwo")
-    expected = line_rows({"packed.gz": ["um", "ação"], "unended": ["one", "two"]})
-    assert tuples(ExtractFolder(spark, str(tmp_path)).lines()) == expected
+    files = {"packed.gz": ["um", "ação"], "squeezed": ["dois"], "unended": ["one", "two"]}
+    assert tuples(folder_lines(spark, str(tmp_path))) == line_rows(files)
+
+
+def test_only_the_named_files_directly_in_the_folder_are_read(spark, tmp_path):
+    folder = write_files(tmp_path, {"wanted one": ["line"], "other": ["line"]})
+    write_files(tmp_path / "inner", {"file": ["line"]})
+    names = name_table(spark, ["wanted one", "absent", "inner", "inner/file"])
+    assert tuples(ExtractFiles(names, folder).lines()) == [("wanted one", 1, "line")]
+
+
+def test_an_unreadable_file_gives_a_warning_and_none_of_its_lines(spark, tmp_path, caplog):
+    # Made up for the test: a packed file that lacks its end.
+    (tmp_path / "cut").write_bytes(gzip.compress(b"line\n" * 2_000_000)[:-9])
+    assert tuples(folder_lines(spark, write_files(tmp_path, {"good": ["x"]}))) == [("good", 1, "x")]
+    assert "cut (EOFError" in caplog.text
 
 
-def test_files_that_are_not_named_are_not_opened(spark, tmp_path):
-    folder = write_files(tmp_path, {"wanted one": ["line"]})
-    # Made up for the test: opening this file would fail.
-    (tmp_path / "broken.gz").write_bytes(b"not packed")
-    lines = ExtractFolder(spark, folder).lines(["wanted one", "absent"])
-    assert tuples(lines) == [("wanted one", 1, "line")]
+@pytest.mark.parametrize("job", [extracts.read_extract_summaries, extracts.check_extract_files])
+def test_summaries_and_verdicts_shuffle_no_raw_lines(spark, as_if_large, tmp_path, capsys, job):
+    job(spark, write_files(tmp_path, {"a": extract(detail())})).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any(re.search(r"\bline#", columns) for columns in shuffled)
 
 
 def test_summaries_come_from_the_first_and_the_last_line(spark, tmp_path):
@@ -56,11 +75,14 @@ def test_summaries_come_from_the_first_and_the_last_line(spark, tmp_path):
 
 def test_the_archive_inventory_has_empty_files_but_no_folders(spark, tmp_path):
     archive = write_files(tmp_path, {"EXTRATO_AB_7_20240301_00012": ["four"], "EXTRATO.txt": []})
-    write_files(tmp_path / "EXTRATO_old", {"EXTRATO_inner": ["line"]})
+    write_files(tmp_path, {"_hidden": ["x"]})
+    for folder in ("EXTRATO_old", "year=2023"):
+        write_files(tmp_path / folder, {"EXTRATO_inner": ["line"]})
     inventory = control.archive_file_inventory(spark, archive, archive_dir=archive)
     assert tuples(inventory, "file_name", "name_class", "sequence_no", "size_bytes") == [
         ("EXTRATO.txt", "irregular", None, 0),
         ("EXTRATO_AB_7_20240301_00012", "regular", 12, 5),
+        ("_hidden", "other", None, 2),
     ]
 
 

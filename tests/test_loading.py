@@ -1,5 +1,6 @@
 """Loading, reloading and withdrawing real extract files."""
 
+import gzip
 import logging
 from datetime import date, datetime
 from decimal import Decimal
@@ -9,15 +10,16 @@ from pyspark.errors import AnalysisException
 
 from settlebook.functions.terms import FAILED, INTERRUPTED, LOADED
 from settlebook.plans import audits, control, loading
-from settlebook.plans.loading import upkeep
 from settlebook.sources.schemas import ENTRIES, FILE_LOG
 from settlebook.sources.store import TableStore
 from settlebook.sources.tables import Tables
 from tests.support.files import detail, extract, write_files
-from tests.support.rows import attempt, entry, tuples, write_tables
+from tests.support.rows import attempt, entry, tuples, write_table, write_tables
 
 # Made up for the tests: one good detail does not save a file that also has a bad one.
 BAD_FILE = extract(detail(90), detail(91, txn_date="20240231"))
+# Made up for the tests: a packed file that lacks its end.
+UNREADABLE = gzip.compress("\n".join(extract(detail(92))).encode("latin-1"))[:-9]
 
 
 def stored_nsus(spark, warehouse_dir):
@@ -197,20 +199,83 @@ def test_resuming_clears_leftovers_even_of_files_that_are_gone(spark, tmp_path):
     assert loading.resume_loads(spark, input_dir, warehouse_dir).isEmpty()
 
 
-def test_withdrawing_a_file_rewrites_only_its_own_range(spark, tmp_path):
-    far = 3 * upkeep.FILES_PER_RANGE
+def test_every_file_counts_whatever_its_name_and_none_stops_the_others(spark, tmp_path):
+    names = [".b", "_a", "c.gz", "d:e"]
+    input_dir = write_files(tmp_path / "input", dict.fromkeys(names, extract(detail())))
+    write_files(tmp_path / "input" / "year=2023", {"inner": extract(detail())})
+    (tmp_path / "input" / "torn").write_bytes(UNREADABLE)
+    outcomes = loading.load_folder(spark, input_dir, f"{tmp_path}/warehouse")
+    assert tuples(outcomes, "file_name", "reason", "entries") == [
+        *((name, None, 1) for name in names),
+        ("torn", "unreadable", 0),
+    ]
+    failure = Tables(spark, f"{tmp_path}/warehouse")[FILE_LOG].where("status = 'ERRO'").first()
+    assert failure.error_text.startswith("unreadable: EOFError")
+
+
+def test_an_empty_or_unreadable_reissue_wipes_nothing(spark, tmp_path):
+    warehouse_dir = write_tables(
+        tmp_path / "warehouse",
+        file_log=[attempt(1, "empty"), attempt(2, "torn")],
+        settlement_entries=[entry(file_id=1), entry(file_id=2)],
+    )
+    input_dir = write_files(tmp_path / "input", {"empty": []})
+    (tmp_path / "input" / "torn").write_bytes(UNREADABLE)
+    loading.reload_files(spark, input_dir, warehouse_dir)
+    assert stored_nsus(spark, warehouse_dir) == [("empty", 1), ("torn", 1)]
+    assert statuses(spark, warehouse_dir) == {"empty": LOADED, "torn": FAILED}
+
+
+def test_without_an_archive_files_are_skipped_or_missing(spark, tmp_path):
+    folders = f"{tmp_path}/no_archive", f"{tmp_path}/warehouse"
+    landing_dir = write_files(tmp_path / "landing", {"EXTRATO_1": extract(detail())})
+    daily = loading.daily_run(spark, *folders, landing_dir=landing_dir)
+    assert tuples(daily, "file_name", "status") == [("EXTRATO_1", "skipped")]
+    named = loading.load_named_files(spark, *folders, "EXTRATO_1")
+    assert tuples(named) == [("EXTRATO_1", "missing", None, 0, 0, 0, 0)]
+
+
+def test_named_files_are_reloaded_or_retried_and_all_others_left_alone(spark, tmp_path):
+    names = ["deleted", "failed", "loaded", "spoilt", "unnamed"]
     warehouse_dir = write_tables(
-        tmp_path,
-        file_log=[attempt(1, "a", FAILED), attempt(2, "a"), attempt(3, "b"), attempt(far, "c")],
-        settlement_entries=[entry(file_id=file_id) for file_id in (1, 2, 2, 3, far)],
+        tmp_path / "warehouse",
+        file_log=[attempt(n, name, FAILED if n == 1 else LOADED) for n, name in enumerate(names)],
+        settlement_entries=[entry(file_id=n, txn_nsu=70, gross_amt=7) for n in (0, 2, 3, 4)],
     )
-    loading.compact_warehouse(spark, warehouse_dir, target_dir=warehouse_dir)
-    far_folders = TableStore(spark, warehouse_dir).folders(ENTRIES, ["3"])
+    archive = dict.fromkeys([*names, "new"], extract(detail(1))) | {"spoilt": BAD_FILE}
+    archive_dir = write_files(tmp_path / "archive", archive)
+    loading.withdraw_files(spark, warehouse_dir, "deleted")
+    outcomes = loading.load_named_files(spark, archive_dir, warehouse_dir, [*names[:4] * 2, "typo"])
+    assert tuples(outcomes) == [
+        ("deleted", LOADED, None, 0, 1, 100, 5),
+        ("failed", LOADED, None, 0, 1, 100, 5),
+        ("loaded", LOADED, None, 1, 1, 100, 5),
+        ("spoilt", FAILED, "bad_fields", 1, 1, 7, 5),
+        ("typo", "missing", None, 0, 0, 0, 5),
+    ]
+    assert stored_nsus(spark, warehouse_dir) == list(zip(names, [1, 1, 1, 70, 70]))
+    assert list(statuses(spark, warehouse_dir)) == names
+
+
+def test_withdrawing_a_file_rewrites_only_the_parquet_files_that_hold_it(spark, tmp_path):
+    log = [attempt(1, "a", FAILED), attempt(2, "a"), attempt(3, "b"), attempt(4, "c")]
+    warehouse_dir = write_tables(tmp_path / "ware house", file_log=log)
+    for part, file_ids in {"mixed": (1, 2, 2, 3), "apart": (4,)}.items():
+        path = tmp_path / "ware house" / f"{ENTRIES}.parquet" / f"{part}.parquet"
+        write_table(path, ENTRIES, [entry(file_id=file_id) for file_id in file_ids])
+
+    def parts_in_place():
+        files = Tables(spark, warehouse_dir)[ENTRIES].inputFiles()
+        return [file.rpartition("/")[2] for file in files if f"/{ENTRIES}.parquet/" in file]
 
     removed = loading.withdraw_files(spark, warehouse_dir, ["a", "a", "unknown"])
     assert tuples(removed) == [("a", True, 2, 3, 2, 2), ("unknown", False, 0, 0, 2, 2)]
     assert stored_nsus(spark, warehouse_dir) == [("b", 1), ("c", 1)]
-    assert TableStore(spark, warehouse_dir).folders(ENTRIES, ["3"]) == far_folders
+    assert parts_in_place() == ["apart.parquet"]
+    loading.withdraw_files(spark, warehouse_dir, "b")
+    assert (stored_nsus(spark, warehouse_dir), parts_in_place()) == ([("c", 1)], ["apart.parquet"])
+    loading.withdraw_files(spark, warehouse_dir, "c")
+    assert stored_nsus(spark, warehouse_dir) == []
 
 
 def test_a_single_name_can_be_withdrawn_without_a_list(spark, tmp_path):

@@ -9,10 +9,11 @@ import pytest
 
 from settlebook import streaming
 from settlebook.functions.terms import FAILED, LOADED
+from settlebook.plans import loading
 from settlebook.sources.schemas import ENTRIES, FILE_LOG
-from settlebook.sources.tables import Tables
+from settlebook.sources.tables import Tables, open_warehouse
 from tests.support.files import detail, extract, write_files
-from tests.support.rows import attempt, entry, settlement, tuples, write_table, write_tables
+from tests.support.rows import attempt, entry, settlement, table, tuples, write_table, write_tables
 
 
 @pytest.fixture
@@ -134,3 +135,35 @@ def test_arriving_extracts_are_loaded_exactly_once(spark, tmp_path):
     streaming.ingest_extracts(spark, input_dir, warehouse_dir)
     tables = Tables(spark, warehouse_dir)
     assert (tables[ENTRIES].count(), tables[FILE_LOG].count()) == (3, 4)
+
+
+def test_the_extract_stream_sees_empty_and_hidden_files_but_no_folders(spark, tmp_path):
+    input_dir = write_files(tmp_path / "input", {"_a": extract(detail()), "empty": []})
+    write_files(tmp_path / "input" / "year=2023", {"inner": extract(detail())})
+    files = streaming.ingest_extracts(spark, input_dir, f"{tmp_path}/store")
+    assert tuples(files, "file_name", "status") == [("_a", LOADED), ("empty", FAILED)]
+
+
+def test_attempts_count_once_after_the_control_table_is_rewritten(spark, tmp_path):
+    warehouse_dir = write_tables(tmp_path / "warehouse", file_log=[attempt(1, "a", FAILED)])
+    warehouse = open_warehouse(spark, warehouse_dir)
+    warehouse.append(FILE_LOG, table(spark, FILE_LOG, [attempt(2, "a", FAILED)]))
+    warehouse.publish()
+    for _ in range(2):
+        files = streaming.track_file_status(spark, f"{warehouse_dir}/file_log", f"{tmp_path}/store")
+        assert tuples(files, "attempts", "open_failures") == [(2, 2)]
+        loading.withdraw_files(spark, warehouse_dir, "unknown")
+
+
+def test_an_unpublished_load_announces_no_sale(spark, tmp_path):
+    def announced_after(nsu, is_published):
+        warehouse = open_warehouse(spark, f"{tmp_path}/warehouse")
+        warehouse.append(ENTRIES, table(spark, ENTRIES, [entry(txn_nsu=nsu)]))
+        if is_published:
+            warehouse.publish()
+        sales = streaming.announce_sales(spark, f"{warehouse.root}/{ENTRIES}", f"{tmp_path}/store")
+        return tuples(sales, "txn_nsu")
+
+    assert announced_after(1, is_published=False) == []
+    assert announced_after(2, is_published=True) == [(2,)]
+    assert announced_after(3, is_published=False) == [(2,)]
