@@ -1,22 +1,33 @@
 """Tables derived from the entries and kept in a store of their own, one folder per month."""
 
 from datetime import date
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook import defaults
 from settlebook.functions.dates import wall_clock
 from settlebook.functions.terms import txn_month
 from settlebook.operators import fees, sales
-from settlebook.sources.schemas import ENTRIES
+from settlebook.operators.frames import union_all
+from settlebook.sources.filesystem import plain_uri
+from settlebook.sources.schemas import ENTRIES, SCHEMAS
 from settlebook.sources.scratch import new_folder
-from settlebook.sources.store import TableStore, gathered
+from settlebook.sources.store import TableStore, empty_table, gathered
 from settlebook.sources.tables import Tables
 
 SALES, MONTHLY_MDR = "sales", "monthly_mdr"
 
 _REPORTED_MONTHS = "monthly_mdr_months"
+# What each Parquet file of entries holds of each month, so that no file is surveyed twice.
+_SOURCES = "monthly_mdr_sources"
+_SOURCE_FILE = ["file_path", "file_size", "file_modification_time"]
+_SOURCES_SCHEMA = (
+    "file_path string, file_size bigint, file_modification_time timestamp,"
+    " month date, entries bigint, checksum bigint"
+)
 
 
 def build_monthly_sales_table(
@@ -47,37 +58,61 @@ def refresh_monthly_mdr(
     A store without the report first gets it as it stood before the day `first_cutoff`.
     """
     store = TableStore(spark, store_dir or new_folder(spark, MONTHLY_MDR))
-    entries = Tables(spark, data_dir)[ENTRIES]
-    if MONTHLY_MDR not in store:
-        merge_changed_months(store, entries.where(F.col("loaded_at") < wall_clock(first_cutoff)))
+    tables = Tables(spark, data_dir)
+    if is_first := MONTHLY_MDR not in store:
+        early = tables[ENTRIES].where(F.col("loaded_at") < wall_clock(first_cutoff))
+        _merge_changed_months(store, early, _month_contents(early))
+        store.publish()
     previous = store.read(MONTHLY_MDR)
-    merge_changed_months(store, entries)
+    _survey_new_files(store, list(tables.folders(ENTRIES)))
+    if _merge_changed_months(store, tables[ENTRIES], store.read(_SOURCES)) or is_first:
+        store.publish()
     return fees.restatements(store.read(MONTHLY_MDR), previous)
 
 
-def merge_changed_months(store: TableStore, entries: DataFrame) -> None:
-    """Recompute the months of the report that gained or lost entries since it was published.
+def _month_contents(entries: DataFrame, *keys: str) -> DataFrame:
+    return entries.groupBy(*keys, txn_month().alias("month")).agg(
+        F.count("*").alias("entries"), F.bit_xor(F.xxhash64("entry_id")).alias("checksum")
+    )
+
+
+def _survey_new_files(store: TableStore, folders: list[str]) -> None:
+    """Bring the table of sources up to date, reading only the files that it lacks."""
+    spark, of_file = store.spark, [f"_metadata.{name}" for name in _SOURCE_FILE]
+    sources, unread = empty_table(spark, _SOURCES_SCHEMA), folders
+    if _SOURCES in store and folders:
+        known = store.read(_SOURCES)
+        files = spark.read.format("binaryFile").load(folders).select(*of_file)
+        new_files = files.join(known, _SOURCE_FILE, "left_anti").collect()
+        sources = known.join(files, _SOURCE_FILE, "left_semi")
+        unread = [plain_uri(file.file_path) for file in new_files]
+    if unread:
+        added = spark.read.schema(SCHEMAS[ENTRIES].ddl).parquet(*unread)
+        # A row without a month marks a file as read, even if it has no entries.
+        marks = spark.read.format("binaryFile").load(unread).select(*of_file)
+        sources = union_all([sources, _month_contents(added, *of_file), marks])
+    store.replace(_SOURCES, sources)
+    return True
+
+
+def _merge_changed_months(store: TableStore, entries: DataFrame, contents: DataFrame) -> bool:
+    """Recompute the months whose `contents` differ from those reported; tell if there are any.
 
     A late entry may repeat a sale that is already counted, so its month is built again from all
     entries rather than added to. Other months are neither computed nor written.
     """
-    before, now = store.notes.get(_REPORTED_MONTHS, {}), _month_stamps(entries)
+    stamps = contents.dropna(subset="month").groupBy(F.col("month").cast("string"))
+    now = dict(stamps.agg(F.concat_ws(":", F.sum("entries"), F.bit_xor("checksum"))).collect())
+    before = store.notes.get(_REPORTED_MONTHS, {})
     changed = sorted(month for month in before | now if before.get(month) != now.get(month))
-    if not changed and MONTHLY_MDR in store:
-        return
-    if changed:
-        # The plain bound lets Parquet skip older data unread.
-        earliest = F.lit(changed[0]).cast("date")
-        entries = entries.where((F.col("txn_date") >= earliest) & txn_month().isin(changed))
-    report = fees.monthly_report(entries)
-    store.replace(MONTHLY_MDR, report, label=F.col("txn_month"), only=changed)
-    store.notes[_REPORTED_MONTHS] = now
-    store.publish()
+    if changed or MONTHLY_MDR not in store:
+        touched = entries if now.keys() <= set(changed) else entries.where(_in_months(changed))
+        store.replace(MONTHLY_MDR, fees.monthly_report(touched), F.col("txn_month"), only=changed)
+        store.notes[_REPORTED_MONTHS] = now
+    return bool(changed)
 
 
-def _month_stamps(entries: DataFrame) -> dict[str, str]:
-    """For each month, its number of entries and their last load time. Reads just two columns."""
-    stamps = entries.groupBy(txn_month().alias("month")).agg(
-        F.concat_ws(" up to ", F.count("*"), F.max("loaded_at")).alias("stamp")
-    )
-    return dict(stamps.select(F.col("month").cast("string"), "stamp").collect())
+def _in_months(months: list[str]) -> Column:
+    """One plain range of txn_date for each month, by which Parquet can skip all other data."""
+    day, firsts = F.col("txn_date"), (F.lit(month).cast("date") for month in months)
+    return reduce(or_, (day.between(first, F.last_day(first)) for first in firsts))

@@ -1,13 +1,15 @@
 """The fee reports and the tables kept for them, on figures worked out by hand."""
 
+import os
 from datetime import date, datetime
 
 import pytest
 
 from settlebook.plans import fees
 from settlebook.plans.fees.stored import MONTHLY_MDR
+from settlebook.sources.schemas import ENTRIES
 from settlebook.sources.store import TableStore
-from tests.support.rows import entry, settlement, tuples, write_tables
+from tests.support.rows import entry, settlement, tuples, write_table, write_tables
 
 MARCH, APRIL, MAY = date(2024, 3, 1), date(2024, 4, 1), date(2024, 5, 1)
 PRODUCTS = [(label, label) for label in ("Visa Crédito", "Elo Débito", "Outros")]
@@ -98,3 +100,25 @@ def test_a_refresh_rewrites_only_the_months_that_changed(spark, tmp_path):
     assert withdrawn == [(MARCH, 1, "unchanged"), (APRIL, 1, "restated")]
     march_folders = TableStore(spark, store_dir).folders(MONTHLY_MDR, [str(MARCH)])
     assert march_folders == published.folders(MONTHLY_MDR, [str(MARCH)])
+
+
+def test_a_refresh_reads_only_new_files_and_the_months_that_they_touch(spark, tmp_path):
+    def refreshed_after(name, *entries):
+        write_table(tmp_path / f"{ENTRIES}.parquet" / name, ENTRIES, entries)
+        report = fees.refresh_monthly_mdr(spark, str(tmp_path), store_dir=f"{tmp_path}/store")
+        return tuples(report, "txn_month", "sales", "refresh_state")
+
+    refreshed_after("april", entry(txn_date=APRIL))
+    refreshed_after("march", entry())
+    # Made up for the test: only the footer of this file is left, so reading its rows would fail.
+    april = tmp_path / f"{ENTRIES}.parquet" / "april"
+    content, before = april.read_bytes(), april.stat()
+    footer = int.from_bytes(content[-8:-4], "little") + 8
+    april.write_bytes(content[-footer:].rjust(len(content), b"\xff"))
+    os.utime(april, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    assert refreshed_after("late", entry(txn_nsu=2), entry(txn_date=MAY)) == [
+        (MARCH, 2, "restated"),
+        (APRIL, 1, "unchanged"),
+        (MAY, 1, "new"),
+    ]
