@@ -7,23 +7,20 @@ which covers mounted folders, HDFS, S3, GCS and Azure.
 """
 
 import hashlib
-import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import chain, groupby
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
 import xxhash
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.llm.batches import BYTES_PER_SLICE
 from settlebook.llm.warc_format import RESPONSE, REVISIT, Record, decode, encode
 from settlebook.operators.frames import spread_over_tasks
 from settlebook.sources.filesystem import Location
+from settlebook.sources.raw_files import file_system, rows_of
 from settlebook.sources.scratch import Keep, scratch_tables
 
 _FIELDS = [
@@ -34,7 +31,8 @@ _FIELDS = [
     ("payload_digest", pa.string()),
     ("refers_to", pa.int64()),
 ]
-_INDEX = pa.schema([*_FIELDS, ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
+_PLACE = [("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())]
+_INDEX = pa.schema(_FIELDS + _PLACE)
 _RECORDS = pa.schema([*_FIELDS, ("payload", pa.binary())])
 # A file's index rows wait in memory until its name is known.
 _MAX_RECORDS_PER_FILE = 100_000
@@ -44,11 +42,6 @@ def _ddl(schema: pa.Schema) -> str:
     return ", ".join(f"{field.name} {field.type}".replace("int64", "long") for field in schema)
 
 
-def _file_system(folder: str) -> tuple[FileSystem, str]:
-    """PyArrow's file system and path for a URI as Hadoop writes it."""
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", folder), ":/@"))
-
-
 def write_archive(
     pages: DataFrame,
     folder: str,
@@ -70,8 +63,8 @@ def write_archive(
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        members = ((r, encode(r, date, compression_level)) for r in map(Record._make, rows))
+        records = map(Record._make, rows_of(batches))
+        members = ((record, encode(record, date, compression_level)) for record in records)
         for first in members:
             yield _write_file(folder, chain([first], members), max_file_bytes)
 
@@ -130,10 +123,10 @@ def _write_file(
     folder: str, members: Iterator[tuple[Record, bytes]], max_bytes: int
 ) -> pa.RecordBatch:
     """Take members until one file is full, and return its index rows."""
-    file_system, path = _file_system(folder)
-    file_system.create_dir(path)
+    files, path = file_system(folder)
+    files.create_dir(path)
     draft, content, entries, offset = f"{path}/.{uuid4().hex}.open", xxhash.xxh3_128(), [], 0
-    with file_system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
+    with files.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
         for record, member in members:
             stream.write(member)
             content.update(member)
@@ -143,7 +136,7 @@ def _write_file(
             if offset >= max_bytes or len(entries) == _MAX_RECORDS_PER_FILE:
                 break
     name = f"{content.hexdigest()}.warc.gz"
-    file_system.move(draft, f"{path}/{name}")
+    files.move(draft, f"{path}/{name}")
     return pa.RecordBatch.from_pylist([{**entry, "file": name} for entry in entries], _INDEX)
 
 
@@ -162,7 +155,7 @@ def coalesce_ranges(
 
 
 def read_records(
-    selection: DataFrame, folder: str, *, max_gap: int = 2**18, max_read: int = BYTES_PER_SLICE // 3
+    selection: DataFrame, folder: str, *, max_gap: int = 2**18, max_read: int = 2**21
 ) -> DataFrame:
     """Read the records that the index rows in `selection` point to, one for each row.
 
@@ -173,11 +166,10 @@ def read_records(
     folder = Location(selection.sparkSession, folder).uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = _file_system(folder)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for name, wanted in groupby(rows, lambda row: row[0]):
+        files, path = file_system(folder)
+        for name, wanted in groupby(rows_of(batches), lambda row: row[0]):
             ranges = [(offset, offset + length) for _, offset, length in wanted]
-            with file_system.open_input_file(f"{path}/{name}") as file:
+            with files.open_input_file(f"{path}/{name}") as file:
                 for together in coalesce_ranges(ranges, max_gap, max_read):
                     yield _read_together(file, together)
 
