@@ -102,8 +102,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from `text` and `lang` of at most `max_documents`, shared equally among the languages.
 
-    Each gives one excerpt from a place chosen by hash. Rows without lang or without words are
-    ignored. More languages than `max_documents` raise ValueError.
+    Each gives one excerpt from a place chosen by hash, and copies count once. Rows without lang or
+    without words are ignored. More languages than `max_documents` raise ValueError.
     """
     sample = _excerpts(docs.where(F.isnotnull("lang")), max_documents)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
@@ -123,12 +123,13 @@ def _excerpts(labelled: DataFrame, max_documents: int) -> pa.Table:
     each = max_documents // max(n_languages, 1)
     by_draw = Window.partitionBy("lang").orderBy("draw", "excerpt")
     return (
-        labelled.select("doc_id", "text", "lang")
+        labelled.select("text", "lang")
         .join(F.broadcast(sizes), "lang")
-        .withColumn("draw", F.pmod(F.xxhash64("doc_id"), "count"))
+        .withColumn("draw", F.pmod(F.xxhash64("text"), "count"))
         .where(F.col("draw") < each)
         .select("lang", "draw", map_texts(_excerpt, "string").alias("excerpt"))
         .where(F.col("excerpt") != "")
+        .distinct()
         .withColumn("place", F.row_number().over(by_draw))
         .where(F.col("place") <= each)
         .toArrow()
