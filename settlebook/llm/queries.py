@@ -56,16 +56,16 @@ def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
-def quality_model(docs: DataFrame, corpus_dir: str) -> BoostedTrees:
-    """The quality classifier for `docs`, from the folder's labels outside the held-out fold."""
-    labels = read_table(docs.sparkSession, corpus_dir, "labels")
+def quality_model(spark: SparkSession, corpus_dir: str) -> BoostedTrees:
+    """The quality classifier, from the folder's labelled documents outside the held-out fold."""
+    docs, labels = (read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
     return fit_quality_model(docs, labels.where(~in_fold(*QUALITY_FOLD)))
 
 
 def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How likely each document is of good quality."""
     docs = read_table(spark, corpus_dir, "documents")
-    scored = docs.select("doc_id", quality_score(quality_model(docs, corpus_dir)).alias("score"))
+    scored = docs.select("doc_id", quality_score(quality_model(spark, corpus_dir)).alias("score"))
     return scored.select(*_prediction(in_fold(*QUALITY_FOLD), F.col("score")))
 
 
