@@ -23,8 +23,8 @@ from settlebook.sources.scratch import materialize, scratch_tables
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. It learns from `docs`; without labels it rejects nothing."""
-    return docs.where(quality_score(quality_model(docs, sf_dir)) >= THRESHOLD)
+    """Drop what the classifier learnt from the folder rejects; without labels that is nothing."""
+    return docs.where(quality_score(quality_model(spark, sf_dir)) >= THRESHOLD)
 
 
 def keep_first_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
