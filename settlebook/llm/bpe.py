@@ -2,12 +2,14 @@
 
 All distinct pre-tokens of a batch lie in one ragged array. In each round every one of them merges
 its own lowest-ranked pair, by array operations over all of them at once. Only normalising and
-splitting into pre-tokens is left to the `tokenizers` library, whose Unicode tables define them.
+splitting into pre-tokens is left to the `tokenizers` library, whose Unicode tables define them;
+for plain words it is asked once per letter instead of once per word.
 """
 
 import json
 import os
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,13 +19,15 @@ from tokenizers import Tokenizer
 from tokenizers.normalizers import Normalizer
 from tokenizers.pre_tokenizers import ByteLevel, PreTokenizer
 
-from settlebook.llm.ragged import Ragged
+from settlebook.llm.ragged import Ragged, bounds_of
 from settlebook.llm.words import Words, bytes_of, code_points, strings_of
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # Pre-tokens spell bytes with code points below this; those from here on stand for added tokens.
 _FIRST_ADDED = 512
+# No letter below this code point combines with the one before it when text is normalised.
+_PLAIN_LETTERS = 0x800
 _NO_RANK = np.iinfo(np.int32).max
 _PROBE = "It's  12,345.67 naïve Wörter, isn't it?\n\n\tΣΟΦΟΣ 漢字 aaaaa... x.y ,z "
 
@@ -87,6 +91,7 @@ class BytePairEncoder:
     normalizer: Normalizer | None
     pre_tokenizer: PreTokenizer
     added_tokens: dict[str, str]
+    spellings: Ragged
     inner_symbols: np.ndarray
     final_symbols: np.ndarray
     can_join: np.ndarray
@@ -118,6 +123,7 @@ class BytePairEncoder:
             library.normalizer,
             library.pre_tokenizer,
             {token["content"]: chr(_FIRST_ADDED + at) for at, token in enumerate(added)},
+            _spellings(_splitter(library.normalizer, library.pre_tokenizer)),
             inner,
             final,
             can_join,
@@ -140,31 +146,59 @@ class BytePairEncoder:
         return chunks.look_up(self._encode_chunks(chunks.vocabulary).lengths).reduce()
 
     def _encode_chunks(self, chunks: pa.StringArray) -> Ragged:
-        pre_tokens = self._pre_tokens(chunks)
-        letters = code_points(pre_tokens.vocabulary)
-        ends = letters.bounds[1:] - 1
-        symbols = self.inner_symbols[letters.values]
-        symbols[ends] = self.final_symbols[letters.values[ends]]
-        # Where no rule spans two letters, both sides merge on their own: long words take few rounds.
-        is_last = ~self.can_join[letters.values, np.roll(letters.values, -1)]
+        points = code_points(chunks)
+        points = points.with_values(np.minimum(points.values, _PLAIN_LETTERS))
+        is_space = points.values == ord(" ")
+        is_letter = (self.spellings.lengths[points.values] > 0) & ~is_space
+        letters = points.with_values(is_letter).reduce()
+        is_word = (letters > 0) & (letters + is_space[points.bounds[:-1]] == points.lengths)
+        words = points.where(np.repeat(is_word, points.lengths)).expand(self.spellings)
+        others = self._pre_tokens(chunks, np.flatnonzero(~is_word))
+        of_others = others.codes.expand(self._merged(code_points(others.vocabulary)))
+        return self._merged(words).beside(of_others)
+
+    def _merged(self, pre_tokens: Ragged) -> Ragged:
+        letters, ends = pre_tokens.values, pre_tokens.bounds[1:][pre_tokens.lengths > 0] - 1
+        symbols = self.inner_symbols[letters]
+        symbols[ends] = self.final_symbols[letters[ends]]
+        # Where no rule spans two letters, each side merges on its own: long words take few rounds.
+        is_last = ~self.can_join[letters, np.roll(letters, -1)]
         is_last[ends] = True
         survivors = self.merges.apply(symbols, is_last)
-        return pre_tokens.codes.expand(letters.with_values(survivors).where(survivors >= 0))
+        return pre_tokens.with_values(survivors).where(survivors >= 0)
 
-    def _pre_tokens(self, chunks: pa.StringArray) -> Words:
+    def _pre_tokens(self, chunks: pa.StringArray, wanted: np.ndarray) -> Words:
+        """The pre-tokens of the wanted chunks, and none for the others."""
         longest_first = sorted(self.added_tokens, key=len, reverse=True)
         around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        normalize = self.normalizer.normalize_str if self.normalizer is not None else str
-        split = self.pre_tokenizer.pre_tokenize_str
-        pieces, bounds = [], [0]
-        for chunk in chunks.to_numpy(zero_copy_only=False):
+        split = _splitter(self.normalizer, self.pre_tokenizer)
+        pieces, ends = [], []
+        for chunk in chunks.take(wanted).to_numpy(zero_copy_only=False):
             for part in around_added.split(chunk):
-                if part in self.added_tokens:
-                    pieces.append(self.added_tokens[part])
-                else:
-                    pieces += [piece for piece, _ in split(normalize(part))]
-            bounds.append(len(pieces))
-        return Words.encode(pa.array(pieces, pa.string()), np.array(bounds))
+                pieces += [self.added_tokens[part]] if part in self.added_tokens else split(part)
+            ends.append(len(pieces))
+        counts = np.zeros(len(chunks), np.int64)
+        counts[wanted] = np.diff(ends, prepend=0)
+        return Words.encode(pa.array(pieces, pa.string()), bounds_of(counts))
+
+
+def _splitter(normalizer: Normalizer | None, pre_tokenizer: PreTokenizer) -> Callable:
+    """A function from a text to its pre-tokens."""
+    normalize = str if normalizer is None else normalizer.normalize_str
+    return lambda text: [piece for piece, _ in pre_tokenizer.pre_tokenize_str(normalize(text))]
+
+
+def _spellings(split: Callable) -> Ragged:
+    """By code point, how a pre-token spells a letter inside a word, or the space before a word.
+
+    The row of anything else is empty, as is the last, which stands for all higher code points.
+    """
+    spellings = [""] * (_PLAIN_LETTERS + 1)
+    for letter in filter(str.isalpha, map(chr, range(_PLAIN_LETTERS))):
+        if len(pieces := split(f"a{letter}a")) == 1:
+            spellings[ord(letter)] = pieces[0][1:-1]
+    spellings[ord(" ")] = split(" a")[0][:-1]
+    return code_points(pa.array(spellings))
 
 
 def _is_supported(model: dict, added: list[dict]) -> bool:
