@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.operators.frames import spread_over_tasks
+from settlebook.operators.frames import spread_over_tasks, union_all
 
 # A conversation's examples grow with the square of its length, so a task builds only this many.
 EXAMPLES_PER_TASK = 128
@@ -80,6 +80,16 @@ def expand_replies(
     role or text is empty, and rows without conv_id form one conversation. Further columns are
     ignored. As an example is a single row, a conversation must fit in one.
     """
+    return union_all(example_sets(turns, template, trainable_role=trainable_role))
+
+
+def example_sets(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), *, trainable_role: str = "assistant"
+) -> tuple[DataFrame, DataFrame]:
+    """The result of `expand_replies` in two parts: for ordinary conversations, and for long ones.
+
+    The first is still partitioned by conv_id, so grouping it by that needs no further shuffle.
+    """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
     replies = F.transform("turns", lambda turn, at: F.when(turn["role"] == trainable_role, at + 1))
@@ -97,7 +107,8 @@ def expand_replies(
     firsts = F.explode(F.sequence(F.lit(0), F.size("ends") - 1, F.lit(EXAMPLES_PER_TASK)))
     long = conversations.where(is_long).withColumn("first", firsts)
     ordinary = conversations.where(~is_long).withColumn("first", F.lit(0))
-    return _examples(ordinary.unionByName(spread_over_tasks(long, "conv_id", "first")), template)
+    spread = spread_over_tasks(long, "conv_id", "first")
+    return _examples(ordinary, template), _examples(spread, template)
 
 
 def _examples(conversations: DataFrame, template: ChatTemplate) -> DataFrame:
