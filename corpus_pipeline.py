@@ -38,7 +38,7 @@ def keep_first_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that shares ten consecutive words, or a whole item, with the benchmark."""
+    """Drop documents that share ten consecutive words, or a whole item, with the benchmark."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

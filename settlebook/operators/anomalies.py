@@ -50,9 +50,8 @@ def unusual_fees(entries: DataFrame, tolerance: float, threshold: float) -> Data
     gross is `threshold` usual spreads from the store's median, on a log scale.
     """
     rate = F.when(F.col("gross_amt") > 0, percent("fee", "gross_amt"))
-    sales = materialize(
-        distinct_sales(entries).select(*SALE, "installment_kind", sale_fee()).withColumn("rate", rate)
-    )
+    sales = distinct_sales(entries).select(*SALE, "installment_kind", sale_fee())
+    sales = materialize(sales.withColumn("rate", rate))
     telling_rate = F.when(F.col("gross_amt") >= TELLING_AMOUNT, F.col("rate"))
     product_rate = F.coalesce(_median(telling_rate), _median(F.col("rate")), F.lit(0.0))
 

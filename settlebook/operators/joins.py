@@ -32,7 +32,7 @@ def lookup(
         return _join(rows, F.broadcast(table), keys, how, condition)
 
     # Going by a hash of the keys also spreads a hot key that has a null in it.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys))
     counts = (rows if key_source is None else key_source).groupBy(key_hash.alias("_key")).count()
     slice_rows = counts.select(F.greatest(F.sum("count") * MIN_SLICE_SHARE, F.lit(ROWS_PER_TASK)))
     hot_keys = F.broadcast(

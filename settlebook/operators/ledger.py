@@ -57,7 +57,8 @@ def _movements(entries: DataFrame) -> DataFrame:
     """A receivable is booked in the month of its sale and cleared in that of its settlement."""
     due = due_amount().alias("due")
     early_fee = F.when(is_early(), F.col("prepay_fee_amt")).otherwise(0).alias("early_fee")
-    sides = latest_sides(entries, [due], [due, "entry_date", paid_amount().alias("paid"), early_fee])
+    payment = ["entry_date", paid_amount().alias("paid"), early_fee]
+    sides = latest_sides(entries, [due], [due, *payment])
     booked = F.coalesce("forecast.due", "settlement.due")
     paid, fee, zero = F.col("settlement.paid"), F.col("settlement.early_fee"), F.lit(0)
     booking = [txn_month(), *map(as_total, (booked, zero, zero, zero))]
@@ -87,9 +88,10 @@ def operation_totals(entries: DataFrame) -> DataFrame:
         F.coalesce("recv_op_amt", F.lit(0)).alias("pledged"),
         due_amount().alias("due"),
     ]
+    is_open = F.bool_and(is_forecast()).alias("is_open")
     return (
         entries.groupBy(*nsu_first(RECEIVABLE))
-        .agg(latest(ENTRY_ORDER, *values).alias("entry"), F.bool_and(is_forecast()).alias("is_open"))
+        .agg(latest(ENTRY_ORDER, *values).alias("entry"), is_open)
         .select("store_id", "is_open", "entry.*")
         .where((F.col("recv_op_type") != "") | (F.col("pledged") != 0))
         .groupBy("store_id", "due_month", "recv_op_type")

@@ -40,7 +40,7 @@ def latest_entries(entries: DataFrame, *values: Column | str) -> DataFrame:
 
 
 def latest_sides(entries: DataFrame, of_forecast: list, of_settlement: list) -> DataFrame:
-    """Each receivable with values of its latest `forecast` and `settlement`; null if it has none."""
+    """Each receivable with values of its latest `forecast` and `settlement`, if it has one."""
     return _per_receivable(
         entries,
         latest(ENTRY_ORDER, *of_forecast, where=is_forecast()).alias("forecast"),

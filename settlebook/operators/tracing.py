@@ -26,11 +26,8 @@ def trace_receipts(
     """
     own = receipts.select("receipt_id", "store_id", "amount", "txn_nsu").distinct()
     matches = match_without_nsu(receipts, entries, max_seconds).select("receipt_id", "matched_nsu")
-    linked = materialize(
-        own.join(matches, "receipt_id", "left").select(
-            "receipt_id", "store_id", "amount", F.coalesce("txn_nsu", "matched_nsu").alias("txn_nsu")
-        )
-    )
+    nsu = F.coalesce("txn_nsu", "matched_nsu")
+    linked = materialize(own.join(matches, "receipt_id", "left").withColumn("txn_nsu", nsu))
     cash = materialize(_cash_by_nsu(entries, bank_credits))
     state = (
         F.when(F.col("receivables") == 0, "not_reported")

@@ -89,7 +89,7 @@ def rewrite_without(warehouse: TableStore, unwanted: DataFrame, key: str) -> Dat
 
     All other files stay in the table where they lie. Returns what the replaced files held.
     """
-    touched = {plain_uri(row.stored_in) for row in unwanted.select("stored_in").distinct().collect()}
+    touched = {plain_uri(path) for (path,) in unwanted.select("stored_in").distinct().collect()}
     held = warehouse.read_folders(ENTRIES, touched)
     if not touched:
         return held

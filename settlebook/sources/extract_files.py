@@ -6,19 +6,17 @@ unpacked if its content is gzip or bzip2. Names and lines stay on the executors.
 
 import logging
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from settlebook.operators.frames import spread_over_tasks
+from settlebook.operators.rows import map_rows, rows_of
 from settlebook.sources.filesystem import Location
-from settlebook.sources.raw_files import RawFolder, Split, rows_of
+from settlebook.sources.raw_files import RawFolder, Split
 from settlebook.sources.schemas import SCHEMAS
 from settlebook.sources.scratch import Keep, materialize
 from settlebook.sources.store import empty_table
@@ -29,7 +27,6 @@ ARCHIVE, LANDING = "archive", "landing"
 
 # A larger file is read by several tasks.
 SPLIT_BYTES = 16 * 2**20
-_ROWS_PER_BATCH = 10_000
 
 
 def name_table(spark: SparkSession, names: Iterable[str] | str | DataFrame) -> DataFrame:
@@ -42,15 +39,12 @@ def name_table(spark: SparkSession, names: Iterable[str] | str | DataFrame) -> D
 
 def _in_folder(rows: DataFrame, uri: str, expand: Callable[..., Iterable], ddl: str) -> DataFrame:
     """The rows that `expand` gives for the folder and the values of each of `rows`."""
-    schema = to_arrow_schema(StructType.fromDDL(ddl))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def expanded(given: Iterator[tuple]) -> Iterator[tuple]:
         folder = RawFolder(uri)
-        results = (result for row in rows_of(batches) for result in expand(folder, *row))
-        while some := list(islice(results, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*some)), schema=schema)
+        return (result for row in given for result in expand(folder, *row))
 
-    return rows.mapInArrow(run, ddl)
+    return map_rows(rows, expanded, ddl)
 
 
 def list_folder(spark: SparkSession, folder: str, place: str = ARCHIVE) -> DataFrame:

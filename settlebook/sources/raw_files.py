@@ -43,12 +43,6 @@ def file_system(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), ":/@"))
 
 
-def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of Arrow batches, as tuples."""
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
-
-
 class RawFolder:
     """The regular files directly in a folder."""
 

@@ -19,8 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from settlebook.operators.frames import spread_over_tasks
+from settlebook.operators.rows import map_rows, rows_of
 from settlebook.sources.filesystem import Location
-from settlebook.sources.raw_files import RawFolder, file_system, rows_of
+from settlebook.sources.raw_files import RawFolder, file_system
 from settlebook.sources.schemas import SCHEMAS
 from settlebook.sources.store import VERSIONS, store_holding
 
@@ -95,9 +96,8 @@ def stream_table(spark: SparkSession, input_dir: str, table: str, columns: list[
 def _published_rows(spark: SparkSession, root: str, table: str, schema: StructType) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (version,) in rows_of(batches):
-            yield pa.record_batch({"uri": pa.array(_new_files(root, table, version), pa.string())})
+    def find(versions: Iterator[tuple[int]]) -> Iterator[tuple[str]]:
+        return ((uri,) for (version,) in versions for uri in _new_files(root, table, version))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (uri,) in rows_of(batches):
@@ -111,7 +111,7 @@ def _published_rows(spark: SparkSession, root: str, table: str, schema: StructTy
         .text(f"{root}/{VERSIONS}/*.json", wholetext=True)
         .select(F.substring_index("_metadata.file_name", ".", 1).cast("int").alias("version"))
     )
-    uris = versions.mapInArrow(find, "uri string")
+    uris = map_rows(versions, find, "uri string")
     return spread_over_tasks(uris, "uri").mapInArrow(read, schema)
 
 

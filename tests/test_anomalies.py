@@ -58,7 +58,8 @@ def test_clear_departures_from_exact_medians_are_flagged_and_close_ones_are_not(
 
     large = sales[sales.gross_amt >= 20]
     rate = 100 * large.fee / large.gross_amt
-    markup = rate - rate.groupby([large["product"], large.installment_total > 1]).transform("median")
+    peers = rate.groupby([large["product"], large.installment_total > 1])
+    markup = rate - peers.transform("median")
     deviation = (markup - markup.groupby(large.store_id).transform("median")).abs()
     is_odd = (deviation > 0.3) | (markup > 5)
     assert large.fee_alert[is_odd].all() and not large.fee_alert[~is_odd & (deviation < 0.1)].any()

@@ -27,7 +27,7 @@ def test_lines_survive_the_round_trip_through_files(spark, tmp_path):
 
 
 @pytest.mark.parametrize("split_bytes", [1, 7, 400])
-def test_a_file_read_in_many_splits_keeps_its_line_numbers(spark, tmp_path, monkeypatch, split_bytes):
+def test_a_file_read_in_splits_keeps_its_line_numbers(spark, tmp_path, monkeypatch, split_bytes):
     monkeypatch.setattr(extract_files, "SPLIT_BYTES", split_bytes)
     files = {"large": ["", "", *extract(*map(detail, range(4))), "", "x"], "small": ["one"]}
     assert tuples(folder_lines(spark, write_files(tmp_path, files))) == sorted(line_rows(files))

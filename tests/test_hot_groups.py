@@ -46,10 +46,11 @@ def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark, as_if_large, skewed):
     assert sum(task_sizes) == 200 and max(task_sizes) < 70
 
 
-def test_slices_grow_with_the_table_so_that_hot_keys_stay_few(spark, as_if_large, skewed, monkeypatch):
+def test_slices_grow_with_the_table_to_keep_hot_keys_few(spark, as_if_large, skewed, monkeypatch):
     monkeypatch.setattr(joins, "MIN_SLICE_SHARE", 0.4)
     found = lookup(skewed, frame(spark, key=[1], value=[7]), ["key"], spread_by=["row"])
-    assert found.count() == 200 and found.select(F.spark_partition_id()).distinct().count() in (2, 3)
+    assert found.count() == 200
+    assert found.select(F.spark_partition_id()).distinct().count() in (2, 3)
 
 
 def test_running_totals_carry_over_from_block_to_block(as_if_large, skewed):

@@ -142,7 +142,8 @@ def test_receipts_are_followed_to_the_bank(report):
     receipts += [(5, "S1", datetime(2020, 1, 1), None, None, None, None)]
     account = ("900", "000001", "111111")
     credits = [(1, *account, DUE, 147, None), (2, *account, MAY, "97.99", None)]
-    assert report(cash.trace_sales_to_bank, entries, till_receipts=receipts, bank_credits=credits) == [
+    traced = report(cash.trace_sales_to_bank, entries, till_receipts=receipts, bank_credits=credits)
+    assert traced == [
         (1, "S1", 100, 1, 1, 0, 98, 0, 2, "banked"),
         (2, "S1", 100, 2, 2, 49, 49, 0, 2, "open"),
         (3, "S1", 100, 3, 1, 0, 0, 98, 2, "unconfirmed"),
