@@ -22,19 +22,21 @@ def forward_backward(scores: Ragged, transitions: np.ndarray) -> tuple[np.ndarra
     moves = np.exp(transitions)
     local = np.empty(scores.values.shape)
     local[places] = np.exp(scores.values - scores.values.max(axis=1, keepdims=True))
-    links = [
-        (slice(before, before + end - start), slice(start, end))
-        for before, start, end in zip(bounds.tolist(), bounds[1:].tolist(), bounds[2:].tolist())
-    ]
+    later_steps = range(1, len(bounds) - 1)
+
+    def link(step: int) -> tuple[slice, slice]:
+        before, start, end = bounds[step - 1 : step + 2].tolist()
+        return slice(before, before + end - start), slice(start, end)
 
     forward, row_sum = local.copy(), np.ones((len(moves), 1))
-    for earlier, later in links:
+    for earlier, later in map(link, later_steps):
         reached = forward[earlier] @ moves
+        # Scaling the potentials themselves keeps both directions from underflowing.
         local[later] /= (reached * local[later]) @ row_sum
         forward[later] = reached * local[later]
 
     backward, expected = np.ones_like(forward), np.zeros_like(moves)
-    for earlier, later in reversed(links):
+    for earlier, later in map(link, reversed(later_steps)):
         onward = local[later] * backward[later]
         backward[earlier] = onward @ moves.T
         expected += forward[earlier].T @ onward

@@ -131,10 +131,12 @@ def _matches(
 
 
 def _item_seeds(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
+    """The seeds of each item for its own window, which is shorter if the item is."""
+
     def scan(texts: pa.StringArray) -> pa.Array:
-        own_windows = np.clip(folded_words(texts, _SEPARATORS).codes.lengths, 1, window)
-        parts = [_scan(texts.filter(own_windows == n), [int(n)], gram) for n in np.unique(own_windows)]
-        return pa.concat_arrays(parts).take(np.argsort(np.argsort(own_windows, kind="stable")))
+        windows = np.clip(folded_words(texts, _SEPARATORS).codes.lengths, 1, window)
+        parts = [_scan(texts.filter(windows == n), [n], gram) for n in np.unique(windows).tolist()]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(windows, kind="stable")))
 
     return (
         benchmark.select("item_id", F.inline(map_texts(scan, _SCAN)["seeds"]))

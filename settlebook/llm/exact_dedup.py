@@ -27,6 +27,7 @@ def heavy_hitters(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
     Every digest with more than one row in `counters` is among them; Spark allows up to 10,000.
     """
+    # freqItems is Spark's Misra-Gries aggregate: a bounded map per partition, merged at the end.
     summary = digests.coalesce(_PARTIAL_SUMMARIES).stat.freqItems(["text_sha256"], 1 / counters)
     candidates = summary.select(F.explode(summary.columns[0]).alias("text_sha256"))
     return materialize(

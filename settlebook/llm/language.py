@@ -28,13 +28,11 @@ _FEATURES = 2**18
 _GRAM_SIZES = (1, 2, 3)
 _AFFIX_SIZES = (4, 5)
 _LEXICON_WORDS = 200
-_EXCERPT_WORDS = 48
 _SPANS_PER_SEQUENCE = 3
 _SEQUENCES_PER_STEP = 96
 
-_RESULT = (
-    "struct<lang: string, score: double, spans: array<struct<start: long, end: long, lang: string>>>"
-)
+_RESULT = """struct<lang: string, score: double,
+    spans: array<struct<start: long, end: long, lang: string>>>"""
 
 
 def _word_features(vocabulary: pa.StringArray, lexicons: list[np.ndarray]) -> Ragged:
@@ -98,36 +96,38 @@ def language(model: LanguageModel, text: Column | str = "text") -> Column:
 
 
 def fit_language_model(
-    docs: DataFrame, *, max_documents: int = 16_000, steps: int = 200
+    docs: DataFrame, *, max_documents: int = 16_000, excerpt_words: int = 48, steps: int = 200
 ) -> LanguageModel:
     """Learn from `text` and `lang` of at most `max_documents`, shared equally among the languages.
 
-    Each gives one excerpt from a place chosen by hash, and copies count once. Rows without lang or
-    without words are ignored. More languages than `max_documents` raise ValueError.
+    Each gives up to `excerpt_words` from a place chosen by hash, and copies count once. Rows
+    without lang or without words are ignored. More languages than `max_documents` raise ValueError.
     """
-    sample = _excerpts(docs.where(F.isnotnull("lang")), max_documents)
+    sample = _excerpts(docs.where(F.isnotnull("lang")), max_documents, excerpt_words)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     excerpts = spaced_words(pa.array(sample["excerpt"].to_numpy(), pa.string()))
     hashes, word_labels = excerpts.hashes().values, labels[excerpts.codes.owners]
     lexicons = [_commonest(hashes[word_labels == label]) for label in range(len(languages))]
     features = _word_features(excerpts.vocabulary, lexicons)
     batches = _spliced(excerpts, labels, features, steps if len(languages) > 1 else 0)
-    return LanguageModel(languages.tolist(), lexicons, fit_chain(batches, len(languages), _FEATURES))
+    chain = fit_chain(batches, len(languages), _FEATURES)
+    return LanguageModel(languages.tolist(), lexicons, chain)
 
 
-def _excerpts(labelled: DataFrame, max_documents: int) -> pa.Table:
+def _excerpts(labelled: DataFrame, max_documents: int, excerpt_words: int) -> pa.Table:
     sizes = labelled.groupBy("lang").count()
     n_languages = sizes.count()
     if n_languages > max_documents:
         raise ValueError(f"{n_languages} languages need more than {max_documents} documents")
     each = max_documents // max(n_languages, 1)
+    excerpt = map_texts(lambda texts: _excerpt(texts, excerpt_words), "string")
     by_draw = Window.partitionBy("lang").orderBy("draw", "excerpt")
     return (
         labelled.select("text", "lang")
         .join(F.broadcast(sizes), "lang")
         .withColumn("draw", F.pmod(F.xxhash64("text"), "count"))
         .where(F.col("draw") < each)
-        .select("lang", "draw", map_texts(_excerpt, "string").alias("excerpt"))
+        .select("lang", "draw", excerpt.alias("excerpt"))
         .where(F.col("excerpt") != "")
         .distinct()
         .withColumn("place", F.row_number().over(by_draw))
@@ -137,9 +137,9 @@ def _excerpts(labelled: DataFrame, max_documents: int) -> pa.Table:
     )
 
 
-def _excerpt(texts: pa.StringArray) -> pa.Array:
+def _excerpt(texts: pa.StringArray, max_words: int) -> pa.Array:
     words = letter_words(texts)[0]
-    lengths = np.minimum(words.codes.lengths, _EXCERPT_WORDS)
+    lengths = np.minimum(words.codes.lengths, max_words)
     draws = (string_hashes(texts) >> 1).view(np.int64)
     starts = words.codes.bounds[:-1] + draws % (words.codes.lengths - lengths + 1)
     return words.phrases(starts, starts + lengths)

@@ -45,7 +45,8 @@ def maximal_segments(scores: Ragged) -> Ragged:
         first, last = scores.bounds[row : row + 2]
         found = _maximal_in(scores.values[first:last])
         counts[row] = len(found)
-        segments += [(first + s.start, first + s.end, s.total_after - s.total_before) for s in found]
+        for start, end, before, after, _ in found:
+            segments.append((first + start, first + end, after - before))
     return Ragged(np.array(segments, np.int64).reshape(-1, 3), bounds_of(counts))
 
 

@@ -27,7 +27,7 @@ class Record(NamedTuple):
 
 
 def encode(record: Record, date: str, level: int) -> bytes:
-    """The compressed record. A URL is percent-encoded where it must be; a null one is about:blank."""
+    """The compressed record. The URL is percent-encoded as needed; a null one is about:blank."""
     block = (
         b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n%b"
         % (record.payload_bytes, record.payload or b"")

@@ -6,7 +6,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-ODD_TEXTS = [None, "", " \t\n", "x", "12 34", "\x00\x1f\x7f", "́", "漢字 😀 İß", "long " * 60_000]
+ODD_TEXTS = [None, "", " \t\n", "x", "12 34", "\x00\x1f\x7f", "\u0301", "漢字 😀 İß", "long " * 60_000]
 
 
 def documents(spark: SparkSession, texts: list, ids: list | None = None, **columns) -> DataFrame:

@@ -22,7 +22,8 @@ ALPHABETS = {"aa": "abcdefg", "bb": "efghijk", "cc": "абвгдеж"}
 def test_forward_backward_equals_summing_over_all_paths():
     random = np.random.default_rng(1)
     bounds = bounds_of(np.array([2, 0, 5, 1, 4, 5, 0]))
-    scores, moves = Ragged(3 * random.normal(size=(bounds[-1], 3)), bounds), random.normal(size=(3, 3))
+    scores = Ragged(3 * random.normal(size=(bounds[-1], 3)), bounds)
+    moves = random.normal(size=(3, 3))
     marginals, transitions = np.zeros((bounds[-1], 3)), np.zeros((3, 3))
     for start, row in zip(bounds, scores.rows()):
         paths = [np.array(path, int) for path in product(range(3), repeat=len(row))]
@@ -73,7 +74,7 @@ def test_the_whole_of_a_long_text_decides(spark, model):
 
 
 def test_texts_without_letters_are_undetermined(spark, model):
-    texts = [None, "", " ", "12 + 3", "😀", "́"]
+    texts = [None, "", " ", "12 + 3", "😀", "\u0301"]
     assert identified(spark, model, texts) == [("und", 0, [])] * len(texts)
     assert identified(spark, model, []) == []
 

@@ -4,7 +4,6 @@ import re
 from itertools import combinations
 from random import Random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -29,7 +28,9 @@ def smallest_connected(nodes, edges):
 
 def by_all_pairs(texts):
     split = [re.findall(rb"\S+", (text or "").encode().lower()) for text in texts]
-    sets = [{tuple(row[at : at + 5]) for at in range(max(len(row) - 4, bool(row)))} for row in split]
+    sets = [
+        {tuple(row[at : at + 5]) for at in range(max(len(row) - 4, bool(row)))} for row in split
+    ]
     links = [
         (a, b)
         for (a, left), (b, right) in combinations(enumerate(sets), 2)
@@ -69,7 +70,8 @@ def test_the_threshold_is_exact_and_links_form_chains(spark):
 
 def test_short_empty_and_very_long_texts(spark):
     long = prose(Random(2), 80_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "X", "a B c", "A\tb  C", "a b c d", "É", "é", long, f"{long} z"]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "X", "a B c", "A\tb  C", "a b c d", "É", "é"]
+    texts += [long, f"{long} z"]
     assert tuples(group_near_copies(documents(spark, texts))) == by_all_pairs(texts)
 
 

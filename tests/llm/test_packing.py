@@ -7,7 +7,6 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from settlebook.llm import queries
@@ -35,7 +34,8 @@ def plain_best_fit(lengths, capacity, limit):
 @pytest.mark.parametrize("limit", [1, 3, 50])
 def test_the_bitset_finds_the_tightest_bin_and_closes_the_fullest(limit):
     lengths, bins = Random(limit).choices(range(1, 101), k=2000), OpenBins(100, limit)
-    assert [bins.place(length)[1] for length in lengths] == list(plain_best_fit(lengths, 100, limit))
+    offsets = [bins.place(length)[1] for length in lengths]
+    assert offsets == list(plain_best_fit(lengths, 100, limit))
 
 
 def sequence_lengths(packed):

@@ -40,4 +40,5 @@ def test_odd_and_repeated_rows_pass_without_labels_or_benchmark(spark, tmp_path,
     docs = documents(spark, texts)
     packed = corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, docs.union(docs), [], []))
     # The empty text is a copy of the null one before it.
-    assert tuples(packed.where("piece = 0"), "doc_id") == [(n,) for n in range(len(texts)) if n != 1]
+    expected = [(doc_id,) for doc_id in range(len(texts)) if doc_id != 1]
+    assert tuples(packed.where("piece = 0"), "doc_id") == expected

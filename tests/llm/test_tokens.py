@@ -17,7 +17,7 @@ from tests.support.rows import tuples
 
 # Made up for the test: fragments whose mixtures probe every rule of splitting and merging.
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85\xa0 　.,'!-07aAzéÉßΣİ漢😀́՘\x00",
+    *" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000.,'!-07aAzéÉßΣİ漢😀\u0301\u0558\x00",
     *("  ", "'s", "'LL", "aaa", "the", "ing", "...", "</w>", "<|endoftext|>", "<|startoftext|"),
 ]
 

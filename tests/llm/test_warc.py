@@ -55,7 +55,8 @@ def test_equal_payloads_of_a_hundred_bytes_are_revisits_of_the_first(archive):
 
 def test_every_page_is_restored_even_if_only_its_revisit_is_chosen(archive):
     folder, index = archive
-    assert tuples(read_pages(index, str(folder))) == [(n, url, html or "") for n, url, html in PAGES]
+    expected = [(page_id, url, html or "") for page_id, url, html in PAGES]
+    assert tuples(read_pages(index, str(folder))) == expected
     assert tuples(read_pages(index.where("page_id = 2"), str(folder))) == PAGES[1:3]
 
 

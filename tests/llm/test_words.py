@@ -16,7 +16,7 @@ from settlebook.llm.ragged import Ragged, bounds_of
 from settlebook.llm.words import folded_words, letter_words
 
 ROWS = st.lists(st.lists(st.integers(0, 4), max_size=7), max_size=6)
-TEXTS = st.lists(st.text("aZé İ́\t\n\x0b\x1c\xa0.7漢😀", max_size=12), min_size=1, max_size=5)
+TEXTS = st.lists(st.text("aZé İ\u0301\t\n\x0b\x1c\xa0.7漢😀", max_size=12), min_size=1, max_size=5)
 repeatable = settings(database=None, derandomize=True, deadline=None)
 
 
@@ -46,7 +46,9 @@ def test_runs_have_equal_hashes_exactly_if_they_are_equal(rows, size):
     array = ragged(rows)
     hashes = gram_hashes(array.with_values(mix(array.values.view(np.uint64))), size).values
     runs = [
-        tuple(row[at : at + size]) for row in rows if row for at in range(max(len(row) - size, 0) + 1)
+        tuple(row[at : at + size])
+        for row in filter(None, rows)
+        for at in range(max(len(row) - size, 0) + 1)
     ]
     assert len(set(zip(runs, hashes, strict=True))) == len(set(runs)) == len(set(hashes))
 
@@ -79,4 +81,4 @@ def test_slices_hold_whole_texts_in_order(monkeypatch):
 def test_invalid_bytes_reach_python_as_replacement_characters(spark):
     # Made up for the test: a byte that no UTF-8 text can hold.
     broken = spark.range(1).select(F.unhex(F.lit("61FF")).cast("string").alias("text"))
-    assert broken.select(batches.map_texts(lambda texts: texts, "string")).first()[0] == "a�"
+    assert broken.select(batches.map_texts(lambda texts: texts, "string")).first()[0] == "a\ufffd"
