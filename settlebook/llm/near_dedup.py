@@ -25,10 +25,14 @@ from settlebook.llm.similarity import Similarity, links_within_tiles
 from settlebook.llm.sketches import band_keys, shingle_sets, similarity_sketches
 from settlebook.sources.scratch import Keep, materialize, scratch_tables
 
-# A block holds about this many shingles, and between about 4 and 512 documents.
-SHINGLES_PER_BLOCK = 2**18
+# A block holds about this many shingles, or four documents if those are longer.
+SHINGLES_PER_BLOCK = 2**17
+# Short documents are limited in number too, which keeps tasks even.
+_DOCUMENTS_PER_BLOCK = 48
+# Where blocks are paired, those beyond the first few are this much larger, to keep the pairs few.
+_FEW_BLOCKS, _GROWTH = 16, 8
 # The tiles of a large neighbourhood each pass about this many documents on to another one.
-_SHARED_DOCUMENTS = 32
+_SHARED_DOCUMENTS = 12
 
 
 def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -49,8 +53,9 @@ def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
         )
         components = _components(_band_neighbourhoods(distinct, keep), docs, similarity, keep)
         component = F.when(F.isnotnull("doc_id"), F.coalesce("component", "node", "doc_id"))
+        nodes = distinct.select("digest", F.col("doc_id").alias("node"))
         return materialize(
-            sketched.join(distinct.select("digest", F.col("doc_id").alias("node")), "digest", "left")
+            sketched.join(nodes, "digest", "left")
             .withColumn("node", F.coalesce("node", "doc_id"))
             .join(components, "node", "left")
             .select(
@@ -100,9 +105,8 @@ def _components(
     texts = keep(
         docs.join(keep(members.select("doc_id").distinct()), "doc_id", "left_semi").distinct()
     )
-    large = keep(
-        members.groupBy("leader").agg(_blocks(_load()).alias("blocks")).where(F.col("blocks") > 1)
-    )
+    blocks = F.ceil(F.sum(_load())).alias("blocks")
+    large = keep(members.groupBy("leader").agg(blocks).where(F.col("blocks") > 1))
     links = links_within_tiles(_overlapping_tiles(members, large), texts, similarity)
     components = smallest_reachable(links, keep)
     if large.isEmpty():
@@ -116,11 +120,8 @@ def _components(
 
 def _load() -> Column:
     """The share of a block that a document takes."""
-    return F.least(F.greatest(F.col("size") / SHINGLES_PER_BLOCK, F.lit(1 / 512)), F.lit(1 / 4))
-
-
-def _blocks(load: Column) -> Column:
-    return F.ceil(F.sum(load))
+    by_size = F.col("size") / SHINGLES_PER_BLOCK
+    return F.least(F.greatest(by_size, F.lit(1 / _DOCUMENTS_PER_BLOCK)), F.lit(1 / 4))
 
 
 def _block(blocks: Column | str, draw: int = 0) -> Column:
@@ -203,14 +204,18 @@ def _crossing_tiles(members: DataFrame, keep: Keep) -> DataFrame:
 
     Blocks are numbered with those of the outsiders first, and a tile is a pair of blocks.
     """
+
+    def blocks_for(load: Column) -> Column:
+        return F.ceil(F.least(load, _FEW_BLOCKS + load / _GROWTH))
+
     layouts = keep(
         members.groupBy("leader", "component")
         .agg(F.sum(_load()).alias("load"))
         .groupBy("leader")
         .agg(
             F.max(F.struct("load", "component"))["component"].alias("main"),
-            F.ceil(F.max("load")).alias("main_blocks"),
-            F.ceil(F.sum("load") - F.max("load")).alias("outer_blocks"),
+            blocks_for(F.max("load")).alias("main_blocks"),
+            blocks_for(F.sum("load") - F.max("load")).alias("outer_blocks"),
         )
         .where(F.col("outer_blocks") > 0)
     )
