@@ -114,7 +114,9 @@ def pack_pieces(
     tokens, misfits = pieces.agg(F.sum("length"), F.count_if(~fits)).first()
     if misfits:
         raise ValueError(f"{misfits} pieces are not 1 to {max_tokens} tokens long")
-    waves = math.ceil((tokens or 1) / (open_bins * max_tokens))
+    needed = math.ceil((tokens or 1) / (open_bins * max_tokens))
+    tasks = min(needed, shuffle_partitions(pieces))
+    waves = tasks * math.ceil(needed / tasks)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins, first_id = OpenBins(max_tokens, open_bins), TaskContext.get().partitionId() << 40
@@ -127,7 +129,7 @@ def pack_pieces(
     wave = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(waves)).cast("int")
     schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
     return (
-        pieces.repartitionById(min(waves, shuffle_partitions(pieces)), wave)
+        pieces.repartitionById(tasks, wave)
         .sortWithinPartitions(wave, F.desc("length"), "doc_id", "piece")
         .mapInArrow(pack, schema)
     )
