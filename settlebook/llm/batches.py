@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from settlebook.llm.ragged import bounds_of
+
 # Working memory is a multiple of this, or of the longest single text: texts are never cut.
 BYTES_PER_SLICE = 6 * 2**20
 
@@ -19,8 +21,8 @@ def whole_text(column: Column | str = "text") -> Column:
 
 def slices(texts: pa.Array) -> Iterator[pa.StringArray]:
     """Consecutive runs of whole texts, of about BYTES_PER_SLICE each."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = (np.flatnonzero(np.diff(ends // BYTES_PER_SLICE)) + 1).tolist()
+    starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
+    cuts = (np.flatnonzero(np.diff(starts // BYTES_PER_SLICE)) + 1).tolist()
     for start, end in zip([0, *cuts], [*cuts, len(texts)]):
         yield texts[start:end].cast(pa.string())
 
@@ -32,7 +34,9 @@ def map_texts(
 
     @F.arrow_udf(return_type)
     def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(texts)])
+        results = pa.concat_arrays([compute(part) for part in slices(texts)])
+        pa.default_memory_pool().release_unused()
+        return results
 
     # Otherwise the optimizer copies the call into any filter on its result, and it runs twice.
     return over_texts.asNondeterministic()(whole_text(column))
