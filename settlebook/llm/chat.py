@@ -1,15 +1,24 @@
 """Turning conversations into training examples by prefix-target expansion."""
 
+import hashlib
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from settlebook.llm.batches import whole_text
 from settlebook.operators.frames import spread_over_tasks, union_all
+from settlebook.operators.joins import lookup
+from settlebook.operators.ordering import in_blocks, with_running_total
+from settlebook.operators.rows import map_rows
+from settlebook.sources.scratch import materialize
 
-# A conversation's examples grow with the square of its length, so a task builds only this many.
-EXAMPLES_PER_TASK = 128
+# No row holds more turns than this: the examples of a longer conversation come in parts.
+TURNS_PER_PART = 128
 
 _ESCAPE = "\N{SYMBOL FOR ESCAPE}"
 
@@ -71,99 +80,139 @@ def expand_replies(
 ) -> DataFrame:
     """One example for each reply in the rows (conv_id, turn, role, text).
 
-    Returns conv_id, example (from 0), is_last, has_reply, text, loss_start and loss_end. The text
-    holds all turns up to the reply, and the loss mask, in code points from 0, covers the reply's
-    own text. A conversation that does not end with a reply gets one more example with an empty
-    mask and has_reply false, so that its last example always holds all of it.
+    An example is the first `n_turns` of a conversation, the last of which is the reply. Its text is
+    that of its rows in the order of `part`, from 0 to `last_part`; up to TURNS_PER_PART turns, that
+    is a single row. The loss mask runs from loss_start to loss_end, in code points of a row's text,
+    and covers the reply's own text. A conversation that does not end with a reply gets one more
+    example with an empty mask and has_reply false, so that the one which `is_last` holds all of it.
 
     Rows go by turn, null last, then by role and text; repeated rows are turns of their own. A null
     role or text is empty, and rows without conv_id form one conversation. Further columns are
-    ignored. As an example is a single row, a conversation must fit in one.
+    ignored, and no rows give no examples.
     """
     return union_all(example_sets(turns, template, trainable_role=trainable_role))
 
 
 def example_sets(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), *, trainable_role: str = "assistant"
-) -> tuple[DataFrame, DataFrame]:
-    """The result of `expand_replies` in two parts: for ordinary conversations, and for long ones.
+) -> Iterator[DataFrame]:
+    """The result of `expand_replies` for ordinary conversations, then for long ones if any.
 
     The first is still partitioned by conv_id, so grouping it by that needs no further shuffle.
     """
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
-    replies = F.transform("turns", lambda turn, at: F.when(turn["role"] == trainable_role, at + 1))
-    conversations = (
-        turns.groupBy("conv_id")
-        .agg(in_order.alias("turns"))
-        .select(
-            "conv_id",
-            F.transform("turns", template.render).alias("marked"),
-            F.array_compact(replies).alias("replies"),
+    role, text = (whole_text(name).alias(name) for name in ("role", "text"))
+    turn = F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", role, text)
+    # Inside a struct, a null id is a key like any other.
+    keyed = turns.select("conv_id", F.struct("conv_id").alias("key"), turn.alias("turn"))
+    total = F.count("*").alias("total")
+    in_order = F.sort_array(F.collect_list("turn")).alias("turns")
+    sizes = materialize(keyed.groupBy("key").agg(total).where(F.col("total") > TURNS_PER_PART))
+
+    ordinary = lookup(keyed, sizes, ["key"], "left_anti", spread_by=["turn"])
+    whole = ordinary.groupBy("conv_id").agg(F.lit(0).cast("long").alias("part"), total, in_order)
+    yield _last_parts(whole, template, trainable_role)
+
+    if not sizes.isEmpty():
+        blocks = in_blocks(lookup(keyed, sizes, ["key"], spread_by=["turn"]), ["key"], ["turn"])
+        parts = materialize(
+            with_running_total(blocks, ["key"], ["turn"], F.lit(1), "place")
+            .withColumn("part", F.floor((F.col("place") - 1) / TURNS_PER_PART))
+            .groupBy("conv_id", "part", "total")
+            .agg(in_order)
         )
-        .withColumn("ends", F.array_union("replies", F.array(F.size("marked"))))
-    )
-    is_long = F.size("marked") > EXAMPLES_PER_TASK
-    firsts = F.explode(F.sequence(F.lit(0), F.size("ends") - 1, F.lit(EXAMPLES_PER_TASK)))
-    long = conversations.where(is_long).withColumn("first", firsts)
-    ordinary = conversations.where(~is_long).withColumn("first", F.lit(0))
-    spread = spread_over_tasks(long, "conv_id", "first")
-    return _examples(ordinary, template), _examples(spread, template)
-
-
-def _examples(conversations: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Up to EXAMPLES_PER_TASK examples of each conversation, from number `first` on."""
-    own_ends = F.slice("ends", F.col("first") + 1, EXAMPLES_PER_TASK)
-    example = F.col("first") + F.col("pos")
+        last = _last_parts(spread_over_tasks(parts, "conv_id", "part"), template, trainable_role)
+        yield last.unionByName(_earlier_parts(last, parts, template))
+
+
+def _last_parts(parts: DataFrame, template: ChatTemplate, trainable_role: str) -> DataFrame:
+    """For each example that ends among the `turns` of a part, that part up to its end."""
+    replies = F.transform("turns", lambda turn, at: F.when(turn["role"] == trainable_role, at + 1))
+    before = F.col("part") * TURNS_PER_PART
+    closing = F.when(before + F.size("marked") == F.col("total"), F.size("marked"))
     last_turn = F.element_at("marked", F.col("end"))
     reply_chars = F.length(last_turn) - F.instr(last_turn, "\n") - len(template.turn_end)
+    has_reply = F.array_contains("replies", F.col("end"))
     loss_end = F.length("text").cast("long") - len(template.turn_end)
     return (
-        conversations.select("*", F.posexplode(own_ends).alias("pos", "end"))
+        parts.withColumn("marked", F.transform("turns", template.render))
+        .withColumn("replies", F.array_compact(replies))
+        .withColumn("end", F.explode(F.array_union("replies", F.array_compact(F.array(closing)))))
+        .withColumn("text", F.array_join(F.slice("marked", 1, F.col("end")), ""))
         .select(
             "conv_id",
-            example.alias("example"),
-            (F.col("end") == F.size("marked")).alias("is_last"),
-            (example < F.size("replies")).alias("has_reply"),
-            F.array_join(F.slice("marked", 1, F.col("end")), "").alias("text"),
-            reply_chars.alias("reply_chars"),
+            (before + F.col("end")).alias("n_turns"),
+            (before + F.col("end") == F.col("total")).alias("is_last"),
+            has_reply.alias("has_reply"),
+            "part",
+            F.col("part").alias("last_part"),
+            "text",
+            F.when(has_reply, loss_end - reply_chars).otherwise(loss_end).alias("loss_start"),
+            loss_end.alias("loss_end"),
         )
-        .withColumns(
-            {
-                "loss_start": loss_end - F.col("reply_chars") * F.col("has_reply").cast("int"),
-                "loss_end": loss_end,
-            }
-        )
-        .drop("reply_chars")
     )
 
 
+def _earlier_parts(last_parts: DataFrame, parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The whole parts that come before the last of each example; they are context only."""
+    key = F.struct("conv_id", "part").alias("key")
+    texts = parts.select(key, F.array_join(F.transform("turns", template.render), "").alias("text"))
+    wanted = (
+        last_parts.where(F.col("last_part") > 0)
+        .drop("text")
+        .withColumns(dict.fromkeys(["loss_start", "loss_end"], F.lit(0).cast("long")))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("last_part") - 1)))
+        .select("*", key)
+    )
+    return lookup(wanted, texts, ["key"], spread_by=["n_turns"]).drop("key")
+
+
 def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Read each conversation back from its examples, to prove that formatting lost nothing.
 
     Returns conv_id; n_turns and turns_sha256 (role and text, each ended by a line feed) from the
     last example; loss_chars and loss_sha256 of all text under the masks, unescaped and in order;
-    and formatted_chars, the code points of all its examples.
+    and formatted_chars, the code points of all its examples. The digests are fed row by row.
     """
-    start, end = F.col("loss_start"), F.col("loss_end")
+    start, end, is_last = F.col("loss_start"), F.col("loss_end"), F.col("is_last")
+    ends_example = F.col("part") == F.col("last_part")
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    in_order = F.sort_array(F.collect_list(F.struct("example", "reply")))
-    return (
-        examples.withColumn("turns", F.when(F.col("is_last"), template.parse(F.col("text"))))
-        .withColumn("reply", template.unescape(F.substr("text", start + 1, end - start)))
-        .groupBy("conv_id")
-        .agg(
-            F.max(F.array_size("turns")).cast("long").alias("n_turns"),
-            F.max(F.sha2(F.array_join(lines, ""), 256)).alias("turns_sha256"),
-            F.array_join(in_order["reply"], "").alias("replies"),
-            F.sum(F.length("text")).alias("formatted_chars"),
-        )
-        .select(
-            "conv_id",
-            "n_turns",
-            "turns_sha256",
-            F.length("replies").cast("long").alias("loss_chars"),
-            F.sha2("replies", 256).alias("loss_sha256"),
-            "formatted_chars",
+    earlier = (
+        Window.partitionBy("conv_id")
+        .orderBy("part", "n_turns")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    # The earlier parts of any example are those of the last one, so only these are read.
+    context_chars = F.coalesce(F.sum(F.when(is_last, F.col("chars"))).over(earlier), F.lit(0))
+    readings = (
+        examples.where(is_last | ends_example)
+        .withColumn("turns", F.when(is_last, template.parse(F.col("text"))).otherwise(F.array()))
+        .withColumns(
+            {
+                "turn_count": F.size("turns"),
+                "lines": F.array_join(lines, ""),
+                "reply": template.unescape(F.substr("text", start + 1, end - start)),
+                "chars": F.length("text"),
+            }
         )
+        .withColumn("chars", F.when(ends_example, context_chars + F.col("chars")).otherwise(0))
+        .sortWithinPartitions("conv_id", "part", "n_turns")
+        .select("conv_id", "turn_count", "lines", "reply", "chars")
     )
+    return map_rows(
+        readings,
+        lambda rows: (_digests(*conversation) for conversation in groupby(rows, itemgetter(0))),
+        f"conv_id {dict(examples.dtypes)['conv_id']}, n_turns long, turns_sha256 string,"
+        " loss_chars long, loss_sha256 string, formatted_chars long",
+    )
+
+
+def _digests(conv_id: object, readings: Iterable[tuple]) -> tuple:
+    of_turns, of_replies = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = all_chars = 0
+    for _, turn_count, lines, reply, chars in readings:
+        of_turns.update(lines.encode())
+        of_replies.update(reply.encode())
+        n_turns += turn_count
+        loss_chars += len(reply)
+        all_chars += chars
+    return conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_replies.hexdigest(), all_chars

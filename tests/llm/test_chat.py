@@ -1,6 +1,7 @@
 """Chat examples and their loss masks. All conversations are made up for the tests."""
 
 import hashlib
+from collections import defaultdict
 from random import Random
 
 import pytest
@@ -15,7 +16,7 @@ TRICKY = ["</s>", "<s>", "[INST]", "[/INST]", "␛", "␛2;", "0;", "<", "/s>",
 
 def turns(spark, rows):
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    return table.withColumn("example", F.lit("clash"))
+    return table.withColumn("part", F.lit("clash"))
 
 
 def sha256(text):
@@ -29,13 +30,14 @@ def read_back(conv_id, pairs):
 
 
 def test_each_reply_is_an_example_with_all_earlier_turns_as_context(spark):
-    said = [("user", "hi"), ("assistant", "é😀"), ("user", "</s>"), ("assistant", "no"), ("user", "?")]
+    said = [("user", "hi"), ("assistant", "é😀"), ("user", "</s>"), ("assistant", "no")]
+    said.append(("user", "?"))
     examples = expand_replies(turns(spark, [(1, n, *pair) for n, pair in enumerate(said)][::-1]))
     first = "<s>user\nhi</s><s>assistant\né😀</s>"
     second = first + "<s>user\n␛2;</s><s>assistant\nno</s>"
     assert [
         (row.text, row.text[row.loss_start : row.loss_end], row.has_reply, row.is_last)
-        for row in examples.orderBy("example").collect()
+        for row in examples.orderBy("n_turns").collect()
     ] == [
         (first, "é😀", True, False),
         (second, "no", True, False),
@@ -57,7 +59,8 @@ def test_any_roles_and_texts_survive_the_round_trip(spark, template):
     conversations.append([("assistant", "long " * 200_000)])
     rows = [(c, n, *pair) for c, pairs in enumerate(conversations) for n, pair in enumerate(pairs)]
     audit = audit_examples(expand_replies(turns(spark, rows), template), template)
-    assert tuples(audit.drop("formatted_chars")) == [read_back(*c) for c in enumerate(conversations)]
+    expected = [read_back(conv_id, pairs) for conv_id, pairs in enumerate(conversations)]
+    assert tuples(audit.drop("formatted_chars")) == expected
 
 
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
@@ -69,13 +72,31 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     assert audit_examples(expand_replies(turns(spark, []))).isEmpty()
 
 
-def test_the_examples_of_a_long_conversation_are_built_by_many_tasks(spark, monkeypatch):
-    monkeypatch.setattr(chat, "EXAMPLES_PER_TASK", 7)
-    said = [(("user", "assistant")[n % 2], f"turn {n}") for n in range(301)]
-    examples = expand_replies(turns(spark, [(1, n, *pair) for n, pair in enumerate(said)]))
-    assert examples.select(F.spark_partition_id()).distinct().count() > 4
-    assert tuples(examples, "example") == list(zip(range(151)))
-    assert tuples(audit_examples(examples).drop("formatted_chars")) == [read_back(1, said)]
+def whole_examples(examples):
+    texts, masked = defaultdict(str), defaultdict(str)
+    for row in examples.orderBy("part").collect():
+        example = row.conv_id, row.n_turns, row.is_last, row.has_reply
+        texts[example] += row.text
+        masked[example] += row.text[row.loss_start : row.loss_end]
+    return texts, masked
+
+
+def test_long_conversations_give_the_same_examples_in_parts(spark, as_if_large, monkeypatch):
+    table = turns(
+        spark,
+        [
+            (conv_id, n, ("user", "assistant")[n % 2], f"turn {n}")
+            for conv_id, length in {1: 101, 2: 14, 3: 7, None: 8}.items()
+            for n in range(length)
+        ],
+    )
+    unparted = expand_replies(table)
+    monkeypatch.setattr(chat, "TURNS_PER_PART", 7)
+    parted = expand_replies(table)
+    assert max(text.count("</s>") for (text,) in tuples(parted, "text")) == 7
+    assert parted.where("conv_id = 1").select(F.spark_partition_id()).distinct().count() > 4
+    assert whole_examples(parted) == whole_examples(unparted)
+    assert tuples(audit_examples(parted)) == tuples(audit_examples(unparted))
 
 
 def test_marks_that_could_overlap_are_refused():
