@@ -19,7 +19,7 @@ from settlebook.llm.packing import cut_pieces, pack_pieces
 from settlebook.llm.quality import quality_score
 from settlebook.llm.queries import THRESHOLD, quality_model, read_table
 from settlebook.session import build_session
-from settlebook.sources.scratch import materialize, scratch_tables
+from settlebook.sources.scratch import scratch_tables
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +65,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with scratch_tables(spark) as keep:
         for _, stage in filters:
             docs = keep(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        # Packing stores its own pieces, so its result outlives the tables of the filters.
+        return last(spark, docs, sf_dir)
 
 
 if __name__ == "__main__":
