@@ -21,7 +21,7 @@ from settlebook.sources.tables import Tables
 SALES, MONTHLY_MDR = "sales", "monthly_mdr"
 
 _REPORTED_MONTHS = "monthly_mdr_months"
-# What each Parquet file of entries holds of each month, so that no file is surveyed twice.
+# What each Parquet file of entries holds of each month, so that no file is read twice.
 _SOURCES = "monthly_mdr_sources"
 _SOURCE_FILE = ["file_path", "file_size", "file_modification_time"]
 _SOURCES_SCHEMA = (
@@ -64,7 +64,7 @@ def refresh_monthly_mdr(
         _merge_changed_months(store, early, _month_contents(early))
         store.publish()
     previous = store.read(MONTHLY_MDR)
-    _survey_new_files(store, list(tables.folders(ENTRIES)))
+    _update_sources(store, list(tables.folders(ENTRIES)))
     if _merge_changed_months(store, tables[ENTRIES], store.read(_SOURCES)) or is_first:
         store.publish()
     return fees.restatements(store.read(MONTHLY_MDR), previous)
@@ -76,7 +76,7 @@ def _month_contents(entries: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _survey_new_files(store: TableStore, folders: list[str]) -> None:
+def _update_sources(store: TableStore, folders: list[str]) -> None:
     """Bring the table of sources up to date, reading only the files that it lacks."""
     spark, of_file = store.spark, [f"_metadata.{name}" for name in _SOURCE_FILE]
     sources, unread = empty_table(spark, _SOURCES_SCHEMA), folders
@@ -92,7 +92,6 @@ def _survey_new_files(store: TableStore, folders: list[str]) -> None:
         marks = spark.read.format("binaryFile").load(unread).select(*of_file)
         sources = union_all([sources, _month_contents(added, *of_file), marks])
     store.replace(_SOURCES, sources)
-    return True
 
 
 def _merge_changed_months(store: TableStore, entries: DataFrame, contents: DataFrame) -> bool:
