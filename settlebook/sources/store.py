@@ -7,7 +7,6 @@ removed, readers of an older version are not disturbed. A store has one writer a
 """
 
 import json
-import re
 from collections.abc import Collection, Iterable, Sequence
 from uuid import uuid4
 
@@ -24,7 +23,6 @@ MAX_FOLDERS = 32
 VERSIONS = "_versions"
 
 _LABEL = "part"
-_WRITTEN_FOLDER = re.compile("[0-9]{8}-[0-9a-f]{32}")
 
 
 class TableStore:
@@ -149,16 +147,6 @@ class TableStore:
         return Location(self.spark, f"{self.root}/{VERSIONS}/{version:08}.json")
 
 
-def store_holding(spark: SparkSession, folder: str, table: str) -> str | None:
-    """The root of a store, if `folder` is that root or the store's folder for `table`."""
-    root = Location(spark, folder).uri.removesuffix(f"/{table}")
-    if Location(spark, f"{root}/{VERSIONS}").exists():
-        return root
-    written = Location(spark, f"{root}/{table}")
-    is_unpublished = written.exists() and any(map(_WRITTEN_FOLDER.match, written.child_names()))
-    return root if is_unpublished else None
-
-
 def ddl_of(rows: DataFrame) -> str:
     """The names and types of the columns of `rows`, in the form that Spark's readers take."""
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)

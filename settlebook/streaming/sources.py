@@ -3,9 +3,10 @@
 This module travels with the tasks that use it.
 """
 
-import hashlib
 import json
+import re
 import sys
+import time
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,7 +24,7 @@ from settlebook.operators.rows import map_rows, rows_of
 from settlebook.sources.filesystem import Location
 from settlebook.sources.raw_files import RawFolder, file_system
 from settlebook.sources.schemas import SCHEMAS
-from settlebook.sources.store import VERSIONS, store_holding
+from settlebook.sources.store import VERSIONS
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -31,32 +32,33 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_BYTES_PER_BATCH = 256 * 2**30
 MAX_VERSIONS_PER_BATCH = 32
 
-_NAMES_PER_TASK = 100_000
 # Files keep the time at which they were made, so one that arrives late may look old.
 _ANY_AGE = "36500d"
+_STORE_FOLDER = re.compile("[0-9]{8}-[0-9a-f]{32}")
 
 
 class _FolderReader(DataSourceStreamReader):
-    """An offset is a digest of the folder's names, so a micro-batch runs whenever they change."""
+    """The offset moves when the folder's time of change does, and a task then lists the folder."""
 
     def __init__(self, uri: str):
-        self._uri, self._names = uri, None
+        self._uri, self._changed = uri, time.time_ns()
 
     def initialOffset(self) -> dict:
-        return {"names": None}
+        return {"changed": None}
 
     def latestOffset(self) -> dict:
-        self._names = sorted(name for name, *_ in RawFolder(self._uri).listing())
-        return {"names": hashlib.sha256("/".join(self._names).encode()).hexdigest()}
+        files, path = file_system(self._uri)
+        # Object stores keep no such time, so there every look counts as a change.
+        before, self._changed = self._changed, files.get_file_info(path).mtime_ns or time.time_ns()
+        # With the time before, every start and every change is followed by one more listing. That
+        # finds a file which came within the same tick of a coarse clock.
+        return {"changed": self._changed, "before": before}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        if self._names is None:
-            self.latestOffset()
-        starts = range(0, len(self._names) or 1, _NAMES_PER_TASK)
-        return [InputPartition(self._names[at : at + _NAMES_PER_TASK]) for at in starts]
+        return [InputPartition(self._uri)]
 
     def read(self, partition: InputPartition) -> Iterator[tuple[str]]:
-        return zip(partition.value)
+        return ((name,) for name, *_ in RawFolder(partition.value).listing())
 
 
 class _FolderSource(DataSource):
@@ -85,7 +87,7 @@ def stream_table(spark: SparkSession, input_dir: str, table: str, columns: list[
     folder is watched for Parquet files.
     """
     schema = StructType.fromDDL(", ".join(f"{c} {SCHEMAS[table].types[c]}" for c in columns))
-    if root := store_holding(spark, input_dir, table):
+    if root := _store_holding(spark, input_dir, table):
         return _published_rows(spark, root, table, schema)
     reader = spark.readStream.schema(schema).options(
         maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge=_ANY_AGE, recursiveFileLookup=True
@@ -93,6 +95,16 @@ def stream_table(spark: SparkSession, input_dir: str, table: str, columns: list[
     return reader.parquet(input_dir)
 
 
+def _store_holding(spark: SparkSession, folder: str, table: str) -> str | None:
+    """The root of a store, if `folder` is that root or the store's folder for `table`."""
+    root = Location(spark, folder).uri.removesuffix(f"/{table}")
+    if Location(spark, f"{root}/{VERSIONS}").exists():
+        return root
+    written = Location(spark, f"{root}/{table}")
+    is_unpublished = written.exists() and any(map(_STORE_FOLDER.match, written.child_names()))
+    return root if is_unpublished else None
+
+
 def _published_rows(spark: SparkSession, root: str, table: str, schema: StructType) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 

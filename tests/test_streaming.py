@@ -167,3 +167,21 @@ def test_an_unpublished_load_announces_no_sale(spark, tmp_path):
     assert announced_after(1, is_published=False) == []
     assert announced_after(2, is_published=True) == [(2,)]
     assert announced_after(3, is_published=False) == [(2,)]
+
+
+def test_a_following_ingest_loads_a_file_that_is_moved_in(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("settlebook.streaming.runner.POLL_INTERVAL", "500 milliseconds")
+    write_files(tmp_path / "input" / "uploads", {"late": extract(detail())})
+    folders = f"{tmp_path}/input", f"{tmp_path}/store"
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streaming.ingest_extracts, spark, *folders, follow=True)
+        while not (spark.streams.active or job.done()):
+            sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (tmp_path / "input" / "uploads" / "late").rename(tmp_path / "input" / "late")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(job.result(), "file_name", "entries") == [("late", 1)]
