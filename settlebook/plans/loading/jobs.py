@@ -73,7 +73,8 @@ def load_named_files(
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     request = materialize(with_presence(name_table(spark, file_names), archive_dir))
-    before = stored_totals(warehouse, control.attempts_of(warehouse.read(FILE_LOG), request))
+    earlier = control.attempts_of(warehouse.read(FILE_LOG), request)
+    before = stored_totals(warehouse, earlier, materialize)
     loader = BatchLoader(warehouse, archive_dir, expected)
     tried = _load_in_batches(loader, request.where(F.col("is_present")), files_per_batch)
 

@@ -62,14 +62,17 @@ def with_origin(warehouse: TableStore, ranges: Collection[str] | None = None) ->
     return warehouse.read(ENTRIES, ranges).withColumn("stored_in", origin)
 
 
-def stored_totals(warehouse: TableStore, attempts: DataFrame) -> DataFrame:
+def stored_totals(warehouse: TableStore, attempts: DataFrame, keep: Keep) -> DataFrame:
     """Per attempt and Parquet file: the entries that it wrote there, and their money."""
     ranges, lowest, highest = attempts.agg(
         F.collect_set(file_range().cast("string")), F.min("file_id"), F.max("file_id")
     ).first()
     entries = with_origin(warehouse, ranges).where(F.col("file_id").between(lowest, highest))
-    totals = fee_totals(entries, "file_id", "stored_in", count_as="entries")
-    return totals.join(attempts.select("file_id", "file_name"), "file_id")
+    totals = fee_totals(entries, "file_id", "stored_in", count_as="entries").join(
+        attempts.select("file_id", "file_name"), "file_id"
+    )
+    # Most files have no earlier attempt, and a plan that is known to be empty costs no job.
+    return keep(totals) if ranges else totals
 
 
 def remove_entries(warehouse: TableStore, attempts: DataFrame, keep: Keep) -> DataFrame:
@@ -77,7 +80,7 @@ def remove_entries(warehouse: TableStore, attempts: DataFrame, keep: Keep) -> Da
 
     Returns entries_removed and fee_removed for each file name that lost entries.
     """
-    removed = keep(stored_totals(warehouse, attempts))
+    removed = stored_totals(warehouse, attempts, keep)
     rewrite_without(warehouse, removed, "file_id")
     return removed.groupBy("file_name").agg(
         F.sum("entries").alias("entries_removed"), total("fee_total").alias("fee_removed")
