@@ -20,6 +20,7 @@ from settlebook.llm.crf import ChainModel, fit_chain, forward_backward
 from settlebook.llm.hashing import gram_hashes, mix, string_hashes
 from settlebook.llm.ragged import Ragged
 from settlebook.llm.words import Words, code_points, letter_words, spaced_words
+from settlebook.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -115,7 +116,7 @@ def fit_language_model(
 
 
 def _excerpts(labelled: DataFrame, max_documents: int, excerpt_words: int) -> pa.Table:
-    sizes = labelled.groupBy("lang").count()
+    sizes = materialize(labelled.groupBy("lang").count())
     n_languages = sizes.count()
     if n_languages > max_documents:
         raise ValueError(f"{n_languages} languages need more than {max_documents} documents")
