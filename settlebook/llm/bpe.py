@@ -86,7 +86,11 @@ def _without_overlaps(places: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class BytePairEncoder:
-    """Gives the ids that `tokenizers` gives with add_special_tokens=False."""
+    """Gives the ids that `tokenizers` gives with add_special_tokens=False.
+
+    The symbol tables map a pre-token's letters to ids, inside it and at its end, and `can_join`
+    tells of two letters whether any merge rule spans them.
+    """
 
     normalizer: Normalizer | None
     pre_tokenizer: PreTokenizer
@@ -146,6 +150,7 @@ class BytePairEncoder:
         return chunks.look_up(self._encode_chunks(chunks.vocabulary).lengths).reduce()
 
     def _encode_chunks(self, chunks: pa.StringArray) -> Ragged:
+        """Plain letters after at most a space are one pre-token; other chunks have to be split."""
         points = code_points(chunks)
         points = points.with_values(np.minimum(points.values, _PLAIN_LETTERS))
         is_space = points.values == ord(" ")
@@ -158,6 +163,7 @@ class BytePairEncoder:
         return self._merged(words).beside(of_others)
 
     def _merged(self, pre_tokens: Ragged) -> Ragged:
+        """The symbols that survive of each pre-token."""
         letters, ends = pre_tokens.values, pre_tokens.bounds[1:][pre_tokens.lengths > 0] - 1
         symbols = self.inner_symbols[letters]
         symbols[ends] = self.final_symbols[letters[ends]]

@@ -54,6 +54,8 @@ def smallest_reachable(edges: DataFrame, keep: Keep) -> DataFrame:
 
 
 def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node with the best-ranked `root` that the edges of any one partition lead it to."""
+
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
         if pairs:

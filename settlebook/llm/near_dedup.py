@@ -125,6 +125,7 @@ def _load() -> Column:
 
 
 def _block(blocks: Column | str, draw: int = 0) -> Column:
+    """One of so many blocks, chosen by hash; another `draw` is an independent choice."""
     return F.pmod(F.xxhash64("leader", "doc_id", F.lit(draw)), blocks)
 
 

@@ -140,6 +140,7 @@ def fit_toxicity_model(
 
 
 def _lowest_phrase_hash(texts: pa.StringArray) -> pa.Array:
+    """A single min-hash, which near copies share about as often as they share a phrase."""
     phrases = gram_hashes(letter_words(texts)[0].hashes(), 4)
     return pa.array(phrases.reduce(np.minimum).view(np.int64))
 
@@ -196,6 +197,7 @@ def _log_odds(fold: int, totals: dict[str, int]) -> Column:
 
 
 def _lexicon(telling: pa.Table, fold: int, totals: dict[str, int]) -> Lexicon:
+    """Other words get the odds of what is left. Only stems count, as they cover longer terms."""
     own = telling.filter(pc.is_valid(telling[f"log_odds_{fold}"]))
     terms = own["term"].to_pylist()
     known = set(terms)

@@ -16,6 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from settlebook.llm.warc_format import RESPONSE, REVISIT, Record, decode, encode
 from settlebook.operators.frames import spread_over_tasks
@@ -39,10 +40,6 @@ _RECORDS = pa.schema([*_FIELDS, ("payload", pa.binary())])
 _MAX_RECORDS_PER_FILE = 100_000
 
 
-def _ddl(schema: pa.Schema) -> str:
-    return ", ".join(f"{field.name} {field.type}".replace("int64", "long") for field in schema)
-
-
 def write_archive(
     pages: DataFrame,
     folder: str,
@@ -71,13 +68,13 @@ def write_archive(
 
     with scratch_tables(spark) as keep:
         records = _records(pages, min_revisit_bytes, keep).select(*Record._fields)
-        records.mapInArrow(write, _ddl(_INDEX)).write.parquet(f"{folder}/index")
+        records.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/index")
     return read_index(spark, folder)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's page, URL, type, payload size and digest, and its file, offset and length."""
-    return spark.read.schema(_ddl(_INDEX)).parquet(f"{folder}/index")
+    return spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{folder}/index")
 
 
 def _records(pages: DataFrame, min_revisit_bytes: int, keep: Keep) -> DataFrame:
@@ -178,7 +175,7 @@ def read_records(
     return (
         spread_over_tasks(ranges, "file", F.floor(F.col("offset") / max_read))
         .sortWithinPartitions("file", "offset")
-        .mapInArrow(read, _ddl(_RECORDS))
+        .mapInArrow(read, from_arrow_schema(_RECORDS))
     )
 
 
