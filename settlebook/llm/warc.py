@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from settlebook.llm.warc_format import RESPONSE, REVISIT, Record, decode, encode
-from settlebook.operators.frames import spread_over_tasks
+from settlebook.operators.frames import shuffle_partitions
 from settlebook.operators.rows import rows_of
 from settlebook.sources.filesystem import Location
 from settlebook.sources.raw_files import file_system
@@ -171,9 +171,9 @@ def read_records(
                 for together in coalesce_ranges(ranges, max_gap, max_read):
                     yield _read_together(file, together)
 
-    ranges = selection.select("file", "offset", "length")
     return (
-        spread_over_tasks(ranges, "file", F.floor(F.col("offset") / max_read))
+        selection.select("file", "offset", "length")
+        .repartitionByRange(shuffle_partitions(selection), "file", "offset")
         .sortWithinPartitions("file", "offset")
         .mapInArrow(read, from_arrow_schema(_RECORDS))
     )
