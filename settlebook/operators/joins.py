@@ -20,6 +20,7 @@ def lookup(
     spread_by: list[str],
     condition: Column | None = None,
     key_source: DataFrame | None = None,
+    rows_per_key: str | None = None,
 ) -> DataFrame:
     """Join `rows` to `table`, which has only a few rows for any value of `keys`.
 
@@ -27,18 +28,24 @@ def lookup(
     by a hash of the columns `spread_by`, and only its table rows are repeated for each slice.
     `how` is inner, left, left_semi or left_anti; `condition` further restricts the matches.
     Hot keys are counted in `key_source` if that has them too and is cheaper to read than `rows`.
+    Nothing is counted if the column `rows_per_key` of `table` already says how many rows a key has.
     """
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, condition)
 
     # Going by a hash of the keys also spreads a hot key that has a null in it.
     key_hash = F.xxhash64(*(F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys))
-    counts = (rows if key_source is None else key_source).groupBy(key_hash.alias("_key")).count()
+    if rows_per_key:
+        counts = table.select(key_hash.alias("_key"), F.col(rows_per_key).alias("count"))
+    else:
+        counted = rows if key_source is None else key_source
+        counts = counted.groupBy(key_hash.alias("_key")).count()
     slice_rows = counts.select(F.greatest(F.sum("count") * MIN_SLICE_SHARE, F.lit(ROWS_PER_TASK)))
     hot_keys = F.broadcast(
-        counts.select("_key", F.ceil(F.col("count") / slice_rows.scalar()).alias("_slices")).where(
-            F.col("_slices") > 1
-        )
+        counts.select("_key", F.ceil(F.col("count") / slice_rows.scalar()).alias("_slices"))
+        .where(F.col("_slices") > 1)
+        .groupBy("_key")
+        .agg(F.max("_slices").alias("_slices"))
     )
     slices = F.coalesce("_slices", F.lit(1))
 

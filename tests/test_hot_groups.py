@@ -46,6 +46,14 @@ def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark, as_if_large, skewed):
     assert sum(task_sizes) == 200 and max(task_sizes) < 70
 
 
+def test_a_table_that_knows_its_keys_counts_spreads_them_as_well(as_if_large, skewed):
+    sizes = skewed.groupBy("key").agg(F.count("*").alias("size"))
+    twice = sizes.union(sizes)
+    found = lookup(skewed, twice, ["key"], spread_by=["row"], rows_per_key="size")
+    assert tuples(found) == tuples(skewed.join(twice, "key"))
+    assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 140
+
+
 def test_slices_grow_with_the_table_to_keep_hot_keys_few(spark, as_if_large, skewed, monkeypatch):
     monkeypatch.setattr(joins, "MIN_SLICE_SHARE", 0.4)
     found = lookup(skewed, frame(spark, key=[1], value=[7]), ["key"], spread_by=["row"])
