@@ -5,7 +5,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -119,19 +118,23 @@ def pack_pieces(
     waves = tasks * math.ceil(needed / tasks)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bins, first_id = OpenBins(max_tokens, open_bins), TaskContext.get().partitionId() << 40
+        bins = OpenBins(max_tokens, open_bins)
         for batch in batches:
             placed = [bins.place(length) for length in batch["length"].to_numpy().tolist()]
             numbers, offsets = np.array(placed, np.int64).reshape(-1, 2).T
-            numbered = batch.append_column("sequence_id", pa.array(first_id + numbers))
+            numbered = batch.append_column("sequence_id", pa.array(numbers))
             yield numbered.append_column("offset", pa.array(offsets))
 
     wave = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(waves)).cast("int")
+    task = wave % tasks
+    # The number of the running task would not do: a later coalesce gives several the same one.
+    first_id = F.shiftleft(task.cast("long"), 40)
     schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
     return (
-        pieces.repartitionById(tasks, wave)
+        pieces.repartitionById(tasks, task)
         .sortWithinPartitions(wave, F.desc("length"), "doc_id", "piece")
         .mapInArrow(pack, schema)
+        .withColumn("sequence_id", first_id + F.col("sequence_id"))
     )
 
 

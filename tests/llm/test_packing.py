@@ -81,6 +81,13 @@ def test_the_packing_is_tight_and_does_not_depend_on_the_order_of_rows(spark):
     assert max(lengths) <= 100 and sum(lengths) > 0.98 * 100 * len(lengths)
 
 
+def test_sequences_stay_apart_when_the_result_is_coalesced(spark):
+    pieces = spark.range(2000).selectExpr("id AS doc_id", "0 AS piece", "1 + id % 60 AS length")
+    packed = pack_pieces(pieces, max_tokens=64, open_bins=16)
+    assert max(sequence_lengths(packed.coalesce(1))) == 64
+    assert tuples(packed.coalesce(1)) == tuples(packed)
+
+
 def test_repeated_rows_and_rows_without_id_are_all_packed(spark):
     packed = pack_pieces(cut_pieces(documents(spark, ["a b"] * 3, [7, 7, None])))
     assert tuples(packed, "offset", "length") == [(0, 3), (3, 3), (6, 3)]
