@@ -1,11 +1,12 @@
 """Finding benchmark text in a corpus by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
 Of the word k-grams in each window, both sides keep the one with the lowest hash. Equal windows
-keep the same k-gram, so joining the fingerprints misses none. Each match is then extended over
-the words themselves, which also rules out hash collisions.
+keep the same k-gram, so joining the fingerprints misses none. Each match is then extended to the
+windows that chose it, whose words are looked up among those of the items. That rules out hash
+collisions, and a document that merely shares a stock phrase with many items meets none of them.
 
-The benchmark may be of any size: only a bitmap of bounded size is broadcast, which keeps nearly
-all fingerprints of the corpus out of the join.
+The benchmark may be of any size. A bitmap of bounded size keeps nearly all fingerprints of the
+corpus out of the joins, and these are salted where the benchmark is too large to broadcast.
 """
 
 import string
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from settlebook.llm.batches import map_texts, struct_array
 from settlebook.llm.hashing import mix, run_hashes
 from settlebook.llm.ragged import Ragged
-from settlebook.llm.words import Words, folded_words
+from settlebook.llm.words import folded_words
+from settlebook.operators.joins import lookup
 from settlebook.sources.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -27,17 +29,18 @@ GRAM_WORDS = 7
 
 # Every ASCII character but the letters and digits ends a word.
 _SEPARATORS = bytes(set(range(128)) - set((string.ascii_letters + string.digits).encode()))
-_BITMAP_CELLS_PER_FINGERPRINT = 32
+_BITMAP_CELLS_PER_WINDOW = 12
 _MAX_BITMAP_CELLS = 2**22
 
-_SCAN = """struct<n_words: long, seeds: array<struct<
-    fingerprint: long, window: long, place: long, before: string, onward: string>>>"""
+_SCAN = """struct<n_words: long,
+    seeds: array<struct<fingerprint: long, window: long, start: long, words: string>>>"""
 
 
-def winnow(words: Ragged, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places and hashes of the `gram`-word runs that are lowest in some `window` words.
+def winnow(words: Ragged, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the `gram`-word runs that are lowest in some `window` words.
 
-    Of equal runs the last is taken. Places count through all rows of word hashes.
+    With each come the start and the end of the consecutive windows that chose it, counted through
+    all rows of word hashes. Of equal runs a window takes the last.
     """
     hashes = mix(run_hashes(words.values, gram), window)
     starts = Ragged.of_ranges(words.bounds[:-1], np.maximum(words.lengths - window + 1, 0)).values
@@ -46,8 +49,9 @@ def winnow(words: Ragged, window: int, gram: int) -> tuple[np.ndarray, np.ndarra
         np.copyto(shifts[:-shift], shift, where=hashes[shift:] <= lowest[:-shift])
         np.minimum(lowest[:-shift], hashes[shift:], out=lowest[:-shift])
     chosen = starts + shifts[starts]
-    places = chosen[np.diff(chosen, prepend=-1) > 0]
-    return places, hashes[places].view(np.int64)
+    is_first = np.diff(chosen, prepend=-1) > 0
+    ends = starts[np.roll(is_first, -1)] + window
+    return hashes[chosen[is_first]].view(np.int64), starts[is_first], ends
 
 
 def benchmark_overlap(
@@ -63,26 +67,23 @@ def benchmark_overlap(
     but is not listed. Each row gets its own result, even if its doc_id is null or repeated.
     Further columns are ignored.
     """
-    scanned, matches = _matches(docs, benchmark, window, gram)
-    in_order = Window.partitionBy("key").orderBy("start", "end")
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    hits = (
-        matches.withColumn("opens_span", F.coalesce(F.col("start") > reach, F.lit(True)))
-        .withColumn("span", F.count_if("opens_span").over(in_order))
-        .groupBy("key", "span")
-        .agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            F.collect_set("item_id").alias("item_ids"),
-        )
+    tests = _item_windows(benchmark, window, gram)
+    scanned = _scan_corpus(docs, tests, window, gram)
+    # The windows of a passage mostly have the same owners, which a document then fetches once.
+    owned = materialize(
+        tests.groupBy("phrase")
+        .agg(_item_ids())
+        .withColumn("owners", F.unhex(F.sha2(F.to_json("item_ids"), 256)))
+    )
+    hits = materialize(_merge_into_spans(_quoted(scanned, tests, owned.drop("item_ids"))))
+    quoting = hits.select("key", F.explode("all_owners").alias("owners"))
+    items = (
+        lookup(quoting, owned.drop("phrase").distinct(), ["owners"], spread_by=["key"])
+        .select("key", F.explode("item_ids").alias("item_id"))
         .groupBy("key")
-        .agg(
-            F.sum(F.col("end") - F.col("start")).alias("n_hit"),
-            F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
-        )
+        .agg(_item_ids())
     )
-    return scanned.join(hits, "key", "left").select(
+    return scanned.join(hits.join(items, "key", "left"), "key", "left").select(
         "key.doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
@@ -94,8 +95,9 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, *, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS
 ) -> DataFrame:
     """The rows, with all their columns, in which `benchmark_overlap` finds no hit."""
-    _, matches = _matches(docs, benchmark, window, gram)
-    hit = materialize(matches.select("key").distinct())
+    tests = _item_windows(benchmark, window, gram)
+    scanned, phrases = _scan_corpus(docs, tests, window, gram), tests.select("phrase").distinct()
+    hit = materialize(_quoted(scanned, tests, phrases).select("key").distinct())
     keyed = docs.select(_row_key(), F.struct("*").alias("row"))
     return keyed.join(hit, "key", "left_anti").select("row.*")
 
@@ -104,13 +106,26 @@ def _row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
 
 
-def _matches(
-    docs: DataFrame, benchmark: DataFrame, window: int, gram: int
-) -> tuple[DataFrame, DataFrame]:
-    """Every row's key and n_words; and key, start, end and item_id of each extended match."""
+def _item_ids() -> Column:
+    return F.sort_array(F.collect_set("item_id")).alias("item_ids")
+
+
+def _item_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
+    """item_id, fingerprint, window and phrase of every window; a shorter item is one window."""
     if min(window, gram) < 1:
         raise ValueError("window and gram must be at least one word")
-    tests = materialize(_item_seeds(benchmark, window, gram))
+
+    def scan(texts: pa.StringArray) -> pa.Array:
+        windows = np.clip(folded_words(texts, _SEPARATORS).codes.lengths, 1, window)
+        parts = [_scan(texts.filter(windows == n), [n], gram) for n in np.unique(windows).tolist()]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(windows, kind="stable")))
+
+    seeds = benchmark.select("item_id", F.inline(map_texts(scan, _SCAN)["seeds"]))
+    return materialize(_extend(seeds).drop("start"))
+
+
+def _scan_corpus(docs: DataFrame, tests: DataFrame, window: int, gram: int) -> DataFrame:
+    """Every row's key and n_words, and those of its seeds that pass the bitmap."""
     windows = sorted(row.window for row in tests.select("window").distinct().collect())
     bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(tests))
 
@@ -119,31 +134,7 @@ def _matches(
         return (cells[(hashes >> 6) & (len(cells) - 1)] >> (hashes & 63) & 1).astype(bool)
 
     scan = map_texts(lambda texts: _scan(texts, windows or [window], gram, may_match), _SCAN)
-    scanned = materialize(docs.select(_row_key(), scan.alias("scan")).select("key", "scan.*"))
-    before, onward = _equal_words("before", F.reverse), _equal_words("onward", lambda words: words)
-    matches = (
-        scanned.select("key", F.inline("seeds"))
-        .join(tests, ["fingerprint", "window"])
-        .withColumns({"start": F.col("place") - before, "end": F.col("place") + onward})
-        .where(F.col("end") - F.col("start") >= F.col("window"))
-    )
-    return scanned.drop("seeds"), matches.select("key", "start", "end", "item_id")
-
-
-def _item_seeds(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
-    """The seeds of each item for its own window, which is shorter if the item is."""
-
-    def scan(texts: pa.StringArray) -> pa.Array:
-        windows = np.clip(folded_words(texts, _SEPARATORS).codes.lengths, 1, window)
-        parts = [_scan(texts.filter(windows == n), [n], gram) for n in np.unique(windows).tolist()]
-        return pa.concat_arrays(parts).take(np.argsort(np.argsort(windows, kind="stable")))
-
-    return (
-        benchmark.select("item_id", F.inline(map_texts(scan, _SCAN)["seeds"]))
-        .drop("place")
-        .withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
-        .distinct()
-    )
+    return materialize(docs.select(_row_key(), scan.alias("scan")).select("key", "scan.*"))
 
 
 def _scan(
@@ -152,41 +143,76 @@ def _scan(
     gram: int,
     may_match: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> pa.StructArray:
-    """The number of words in each text and its seeds: fingerprints with the words around them."""
+    """The number of words in each text and its seeds: fingerprints with their windows' words."""
     words = folded_words(texts, _SEPARATORS)
-    word_hashes, all_places, seeds = words.hashes(), [], []
+    word_hashes, bounds, all_starts, seeds = words.hashes(), words.codes.bounds, [], []
     for window in windows:
-        places, hashes = winnow(word_hashes, window, min(gram, window))
-        wanted = may_match(hashes) if may_match else slice(None)
-        all_places.append(places[wanted])
-        seeds.append(_seeds(words, places[wanted], hashes[wanted], window, min(gram, window)))
-    places = np.concatenate(all_places)
-    order = np.argsort(places, kind="stable")
-    by_text = Ragged(order, np.searchsorted(places[order], words.codes.bounds))
+        found = winnow(word_hashes, window, min(gram, window))
+        wanted = may_match(found[0]) if may_match else slice(None)
+        hashes, starts, ends = (column[wanted] for column in found)
+        all_starts.append(starts)
+        seeds.append(
+            struct_array(
+                fingerprint=hashes,
+                window=np.full(len(starts), window),
+                start=starts - bounds[np.searchsorted(bounds, starts, side="right") - 1],
+                words=words.phrases(starts, ends),
+            )
+        )
+    starts = np.concatenate(all_starts)
+    order = np.argsort(starts, kind="stable")
+    by_text = Ragged(order, np.searchsorted(starts[order], bounds))
     return struct_array(
         n_words=words.codes.lengths, seeds=by_text.to_lists(pa.concat_arrays(seeds).take(order))
     )
 
 
-def _seeds(
-    words: Words, places: np.ndarray, hashes: np.ndarray, window: int, gram: int
-) -> pa.StructArray:
-    """Each fingerprint with the words of all windows that contain its k-gram."""
-    bounds = words.codes.bounds
-    following = np.searchsorted(bounds, places, side="right")
-    first, beyond = bounds[following - 1], bounds[following]
-    return struct_array(
-        fingerprint=hashes,
-        window=np.full(len(places), window),
-        place=places - first,
-        before=words.phrases(np.maximum(places - (window - gram), first), places),
-        onward=words.phrases(places, np.minimum(places + window, beyond)),
+def _extend(seeds: DataFrame) -> DataFrame:
+    """A row for each window of each seed, with its own start and its words as `phrase`."""
+    shift, window = F.col("shift"), F.col("window")
+    phrase = F.array_join(F.slice("words", shift + 1, window), " ")
+    return (
+        seeds.withColumn("words", F.split("words", " "))
+        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("words") - window)))
+        .withColumns({"start": F.col("start") + shift, "phrase": phrase})
+        .drop("words", "shift")
+    )
+
+
+def _quoted(scanned: DataFrame, tests: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The windows of the corpus that are among the distinct `phrases` of the items."""
+    seeds, place = scanned.select("key", F.inline("seeds")), ["key", "start"]
+    fingerprints = tests.select("fingerprint").distinct()
+    matches = lookup(seeds, fingerprints, ["fingerprint"], "left_semi", spread_by=place)
+    return lookup(_extend(matches), phrases, ["phrase"], spread_by=place)
+
+
+def _merge_into_spans(quoted: DataFrame) -> DataFrame:
+    """Per key: n_hit, the `spans` that its windows cover, and all_owners of those windows."""
+    in_order = Window.partitionBy("key").orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        quoted.withColumn("end", F.col("start") + F.col("window"))
+        .withColumn("opens_span", F.coalesce(F.col("start") > reach, F.lit(True)))
+        .withColumn("span", F.count_if("opens_span").over(in_order))
+        .groupBy("key", "span")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.collect_set("owners").alias("owners"),
+        )
+        .groupBy("key")
+        .agg(
+            F.sum(F.col("end") - F.col("start")).alias("n_hit"),
+            F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
+            F.array_distinct(F.flatten(F.collect_list("owners"))).alias("all_owners"),
+        )
     )
 
 
 def _bitmap(tests: DataFrame) -> np.ndarray:
     """64-bit cells, at most _MAX_BITMAP_CELLS, with one bit set for each fingerprint."""
-    size = min(2 ** (tests.count() * _BITMAP_CELLS_PER_FINGERPRINT).bit_length(), _MAX_BITMAP_CELLS)
+    size = min(2 ** (tests.count() * _BITMAP_CELLS_PER_WINDOW).bit_length(), _MAX_BITMAP_CELLS)
     filled = (
         tests.groupBy(F.shiftright("fingerprint", 6).bitwiseAND(size - 1).alias("cell"))
         .agg(F.expr("bit_or(shiftleft(1L, int(fingerprint & 63))) AS bits"))
@@ -195,10 +221,3 @@ def _bitmap(tests: DataFrame) -> np.ndarray:
     cells = np.zeros(size, np.int64)
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
     return cells
-
-
-def _equal_words(side: str, outwards: Callable[[Column], Column]) -> Column:
-    """For how many words document and item agree, going outwards from the fingerprint."""
-    own, item = (outwards(F.split(name, " ")) for name in (side, f"item_{side}"))
-    agree = F.zip_with(own, item, lambda a, b: a.eqNullSafe(b) & (a != ""))
-    return F.array_position(F.array_append(agree, False), False) - 1

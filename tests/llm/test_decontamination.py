@@ -44,8 +44,9 @@ def overlap(spark, texts, items, **options):
 
 def test_winnowing_keeps_one_fingerprint_of_every_window_and_few_in_all():
     hashes = Ragged(mix(np.arange(10_000, dtype=np.uint64)), np.array([0, 10_000]))
-    places, _ = winnow(hashes, window=10, gram=5)
-    assert np.diff(places).max() <= 6 and len(places) == pytest.approx(10_000 * 2 / 7, rel=0.05)
+    _, starts, ends = winnow(hashes, window=10, gram=5)
+    assert np.diff(starts).max() <= 6 and len(starts) == pytest.approx(10_000 * 2 / 7, rel=0.05)
+    assert Ragged.of_ranges(starts, ends - starts - 9).values.tolist() == list(range(9_991))
 
 
 def test_ten_words_are_a_hit_and_nine_are_not(spark):
@@ -79,6 +80,22 @@ def test_a_saturated_bitmap_changes_no_result(spark, monkeypatch):
     assert overlap(spark, texts, items) == list(by_every_window(texts, items))
 
 
+def test_a_phrase_of_many_items_is_matched_once_and_still_names_them_all(spark, monkeypatch):
+    matched, quoted = [], decontamination._quoted
+
+    def counting(*tables):
+        matched.append(quoted(*tables).count())
+        return quoted(*tables)
+
+    monkeypatch.setattr(decontamination, "_quoted", counting)
+    items = [" ".join([*ITEM[:12], f"answer{n}"]) for n in range(500)]
+    texts = [" ".join([*ITEM[: 9 if n % 2 else 12], f"other{n}"]) for n in range(200)]
+    assert overlap(spark, texts, items) == [
+        (n, 10, 0, []) if n % 2 else (n, 13, 12, list(range(500))) for n in range(200)
+    ]
+    assert matched == [100 * 3]
+
+
 def test_each_row_is_judged_by_its_own_text(spark):
     leak = " ".join(ITEM)
     docs = documents(spark, [leak, leak, "clean", leak, None], [1, 1, 1, None, None], key=[0] * 5)
