@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.llm.hashing import mix
+from settlebook.operators.joins import lookup
 from settlebook.sources.scratch import Keep
 
 EDGES_PER_TASK = 250_000
@@ -32,7 +33,8 @@ def smallest_reachable(edges: DataFrame, keep: Keep) -> DataFrame:
 
     In a round, every task contracts a bounded share of the edges completely, and each node joins
     the best-ranked node that any task connected it with. Ranks are random, so any graph shrinks
-    by a constant factor. Edges are dealt without a key, so a hub burdens no task.
+    by a constant factor. Edges are dealt without a key and joins are salted, so a hub burdens
+    no task.
     """
     merged = edges.toDF("node", "root").limit(0)
     for seed in count():
@@ -44,13 +46,13 @@ def smallest_reachable(edges: DataFrame, keep: Keep) -> DataFrame:
         if tasks <= 1:
             break
         edges = (
-            _renamed(_renamed(edges, "a", roots), "b", roots)
+            _renamed(keep(_renamed(edges, "a", roots)), "b", roots)
             .where(F.col("a") != F.col("b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
         )
     names = keep(merged.groupBy("root").agg(F.min("node").alias("component")))
-    return keep(merged.join(names, "root").select("node", "component"))
+    return keep(lookup(merged, names, ["root"], spread_by=["node"]).select("node", "component"))
 
 
 def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
@@ -76,5 +78,5 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    joined = rows.join(roots.toDF(column, "into"), column, "left")
+    joined = lookup(rows, roots.toDF(column, "into"), [column], "left", spread_by=rows.columns)
     return joined.withColumn(column, F.coalesce("into", column)).select(*rows.columns)

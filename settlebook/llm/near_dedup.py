@@ -9,7 +9,7 @@
    narrowed by an exact prefix filter. Those left outside its main component are then compared,
    tile by tile, with all others that are left. No bucket is capped or skipped.
 
-Joins are between stored tables, so that Spark can split their hot keys.
+Every join on a digest, bucket, leader or shingle is a `lookup`, which salts hot keys.
 """
 
 import numpy as np
@@ -23,6 +23,7 @@ from settlebook.llm.components import smallest_reachable
 from settlebook.llm.ragged import Ragged
 from settlebook.llm.similarity import Similarity, links_within_tiles
 from settlebook.llm.sketches import band_keys, shingle_sets, similarity_sketches
+from settlebook.operators.joins import lookup
 from settlebook.sources.scratch import Keep, materialize, scratch_tables
 
 # A block holds about this many shingles, or four documents if those are longer.
@@ -49,16 +50,17 @@ def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
         distinct = keep(
             sketched.where((F.col("size") > 0) & F.isnotnull("doc_id"))
             .groupBy("digest", "size", "buckets")
-            .agg(F.min("doc_id").alias("doc_id"))
+            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         )
         components = _components(_band_neighbourhoods(distinct, keep), docs, similarity, keep)
-        component = F.when(F.isnotnull("doc_id"), F.coalesce("component", "node", "doc_id"))
-        nodes = distinct.select("digest", F.col("doc_id").alias("node"))
+        copied = keep(
+            distinct.join(components.toDF("doc_id", "component"), "doc_id", "left")
+            .where(F.isnotnull("component") | (F.col("copies") > 1))
+            .select("digest", F.coalesce("component", "doc_id").alias("component"))
+        )
+        component = F.when(F.isnotnull("doc_id"), F.coalesce("component", "doc_id"))
         return materialize(
-            sketched.join(nodes, "digest", "left")
-            .withColumn("node", F.coalesce("node", "doc_id"))
-            .join(components, "node", "left")
-            .select(
+            _look_up(sketched, copied, "digest", "left").select(
                 "doc_id",
                 F.col("size").alias("n_shingles"),
                 component.alias("component_id"),
@@ -68,11 +70,20 @@ def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows, with all their columns, that `group_near_copies` marks as kept."""
+    """The rows, with all their columns, that `group_near_copies` marks as kept.
+
+    An id that comes with different texts goes with all of them if one is a near copy.
+    """
     copies = materialize(group_near_copies(docs, similarity).where(~F.col("kept")).select("doc_id"))
     return docs.join(copies, "doc_id", "left_anti").select(docs["*"])
 
 
+def _look_up(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", counts: str | None = None
+) -> DataFrame:
+    return lookup(rows, table, [key], how, spread_by=["doc_id"], rows_per_key=counts)
+
+
 def _sketch(similarity: Similarity) -> Column:
     def sketch(texts: pa.StringArray) -> pa.Array:
         sets, bands = shingle_sets(texts, similarity.words), similarity.bands
@@ -95,7 +106,8 @@ def _band_neighbourhoods(distinct: DataFrame, keep: Keep) -> DataFrame:
         .agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    return keep(banded.join(leaders, "bucket").select("leader", "doc_id", "size").distinct())
+    led = _look_up(banded, leaders, "bucket", counts="members")
+    return keep(led.select("leader", "doc_id", "size").distinct())
 
 
 def _components(
@@ -105,14 +117,15 @@ def _components(
     texts = keep(
         docs.join(keep(members.select("doc_id").distinct()), "doc_id", "left_semi").distinct()
     )
-    blocks = F.ceil(F.sum(_load())).alias("blocks")
-    large = keep(members.groupBy("leader").agg(blocks).where(F.col("blocks") > 1))
+    blocks, count = F.ceil(F.sum(_load())).alias("blocks"), F.count("*").alias("members")
+    large = keep(members.groupBy("leader").agg(blocks, count).where(F.col("blocks") > 1))
     links = links_within_tiles(_overlapping_tiles(members, large), texts, similarity)
     components = smallest_reachable(links, keep)
     if large.isEmpty():
         return components
 
-    unsettled = _in_divided_neighbourhoods(members.join(large, "leader"), components, keep)
+    crowded = _look_up(members, large, "leader", counts="members")
+    unsettled = _in_divided_neighbourhoods(crowded, components, keep)
     doubtful = _prefix_neighbourhoods(unsettled.join(texts, "doc_id"), similarity, keep)
     missed = keep(links_within_tiles(_crossing_tiles(doubtful, keep), texts, similarity))
     return components if missed.isEmpty() else smallest_reachable(missed.union(components), keep)
@@ -135,7 +148,7 @@ def _overlapping_tiles(members: DataFrame, large: DataFrame) -> DataFrame:
     is_shared = _block(F.lit(2**20), draw=1) / 2**20 < _SHARED_DOCUMENTS * _load()
     seats = F.array_compact(F.array(_block(blocks), F.when(is_shared, _block(blocks, draw=2))))
     return (
-        members.join(large, "leader", "left")
+        _look_up(members, large, "leader", "left", counts="members")
         .withColumn("block", F.explode(F.array_distinct(seats)))
         .select(F.xxhash64("leader", "block").alias("tile"), "doc_id")
     )
@@ -153,7 +166,7 @@ def _in_divided_neighbourhoods(members: DataFrame, components: DataFrame, keep:
         )
     )
     divided = keep(placed.groupBy("leader").agg(_is_divided()).where("is_divided"))
-    return placed.join(divided, "leader", "left_semi").drop("leader").distinct()
+    return _look_up(placed, divided, "leader", "left_semi").drop("leader").distinct()
 
 
 def _prefix_neighbourhoods(docs: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
@@ -178,7 +191,7 @@ def _prefix_neighbourhoods(docs: DataFrame, similarity: Similarity, keep: Keep)
     shared = keep(held.groupBy("shingle").count().where(F.col("count") > 1))
     from_the_end = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
     prefixes = keep(
-        held.join(shared, "shingle")
+        _look_up(held, shared, "shingle", counts="count")
         .withColumn("left", F.row_number().over(from_the_end).cast("long"))
         .where(100 * F.col("left") >= similarity.percent * F.col("size"))
     )
@@ -193,7 +206,7 @@ def _prefix_neighbourhoods(docs: DataFrame, similarity: Similarity, keep: Keep)
         .where(F.col("is_divided") & F.isnotnull("leader"))
     )
     return keep(
-        prefixes.join(leaders, "shingle")
+        _look_up(prefixes, leaders, "shingle")
         .where(could_link(F.col("least_size")))
         .select("leader", "doc_id", "size", "component")
         .distinct()
@@ -225,7 +238,7 @@ def _crossing_tiles(members: DataFrame, keep: Keep) -> DataFrame:
     partners = F.when(is_main, outer).otherwise(outer + F.col("main_blocks"))
     tile = F.xxhash64("leader", F.least(own, "partner"), F.greatest(own, "partner"))
     return (
-        members.join(layouts, "leader")
+        _look_up(members, layouts, "leader")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(tile.alias("tile"), "doc_id")
     )
