@@ -20,10 +20,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from settlebook.llm.warc_format import RESPONSE, REVISIT, Record, decode, encode
 from settlebook.operators.frames import shuffle_partitions
+from settlebook.operators.joins import lookup
 from settlebook.operators.rows import rows_of
 from settlebook.sources.filesystem import Location
 from settlebook.sources.raw_files import file_system
-from settlebook.sources.scratch import Keep, scratch_tables
+from settlebook.sources.scratch import Keep, materialize, scratch_tables
 
 _FIELDS = [
     ("page_id", pa.int64()),
@@ -95,7 +96,7 @@ def _records(pages: DataFrame, min_revisit_bytes: int, keep: Keep) -> DataFrame:
         .where(F.col("last_id") > F.col("refers_to"))
     )
     revisits = keep(
-        digests.join(originals, "payload_digest")
+        lookup(digests, originals, ["payload_digest"], spread_by=["page_id"])
         .where(F.col("page_id") > F.col("refers_to"))
         .select(*key, "refers_to")
         .distinct()
@@ -202,9 +203,10 @@ def read_pages(selection: DataFrame, folder: str) -> DataFrame:
         .agg(place)
         .join(selection.select("payload_digest").distinct(), "payload_digest", "left_semi")
     )
-    payloads = read_records(responses.select("place.*"), folder).select("payload_digest", "payload")
-    return (
-        selection.select("page_id", "url", "payload_digest")
-        .join(payloads, "payload_digest")
-        .select("page_id", "url", F.col("payload").cast("string").alias("html"))
+    records = read_records(responses.select("place.*"), folder)
+    # Until they are stored, Spark takes the payloads to be as small as their index rows.
+    payloads = materialize(records.select("payload_digest", "payload"))
+    chosen = selection.select("page_id", "url", "payload_digest")
+    return lookup(chosen, payloads, ["payload_digest"], spread_by=["page_id", "url"]).select(
+        "page_id", "url", F.col("payload").cast("string").alias("html")
     )

@@ -4,13 +4,15 @@ import gzip
 import hashlib
 import re
 from datetime import UTC, datetime
+from random import Random
 
 import pytest
 from pyspark.errors import AnalysisException, PythonException
 
 from settlebook.llm import queries
 from settlebook.llm.warc import coalesce_ranges, read_pages, read_records, write_archive
-from tests.llm.corpus import assert_agrees_with_sql
+from settlebook.session import session_settings
+from tests.llm.corpus import assert_agrees_with_sql, plan_of
 from tests.support.crosscheck import data_folder
 from tests.support.rows import tuples
 
@@ -60,6 +62,16 @@ def test_every_page_is_restored_even_if_only_its_revisit_is_chosen(archive):
     assert tuples(read_pages(index.where("page_id = 2"), str(folder))) == PAGES[1:3]
 
 
+def test_large_payloads_are_not_broadcast_however_small_their_index(spark, tmp_path, capsys):
+    rows = [(n, None, Random(n).randbytes(200_000).hex()) for n in range(10)]
+    index = write_archive(pages(spark, rows).coalesce(1), str(tmp_path))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        # A selection that is too large to be broadcast itself.
+        selection = spark.range(10**6).selectExpr("id % 10 AS page_id").join(index, "page_id")
+        plan = plan_of(read_pages(selection, str(tmp_path)), capsys)
+    assert re.search(r"SortMergeJoin \[payload_digest#.*Inner", plan)
+
+
 def test_the_index_points_at_gzip_members_that_fill_the_files(archive):
     folder, index = archive
     ends, headers = {}, {}
