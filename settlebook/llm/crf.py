@@ -7,6 +7,9 @@ import numpy as np
 
 from settlebook.llm.ragged import Ragged, bounds_of
 
+# A message between blocks is settled once its logarithm moves by no more than this.
+_TOLERANCE = 1e-10
+
 
 def forward_backward(scores: Ragged, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The posterior of each label at each place, and the expected count of each transition.
@@ -46,6 +49,39 @@ def forward_backward(scores: Ragged, transitions: np.ndarray) -> tuple[np.ndarra
     return forward[places], expected * moves
 
 
+def blockwise_posteriors(scores: Ragged, transitions: np.ndarray, block: int = 2048) -> np.ndarray:
+    """The posteriors of `forward_backward`, in far fewer steps if a sequence is long.
+
+    All blocks of a sequence advance together. The forward and backward messages across each seam
+    are then added to the places beside it, and those blocks are redone until no message moves.
+    A chain forgets quickly, so that is usually once.
+    """
+    steps = Ragged.of_ranges(np.zeros_like(scores.lengths), scores.lengths).values
+    starts = np.flatnonzero(steps % block == 0)
+    blocks = Ragged(scores.values.astype(float), np.append(starts, len(steps)))
+    continuing = np.flatnonzero(steps[starts] > 0)
+    after = starts[continuing]
+    moves, messages = np.exp(transitions), np.ones((2, len(after), len(transitions)))
+    posteriors, _ = forward_backward(blocks, transitions)
+    while True:
+        # What a block was told from one side is divided out of what it tells that side.
+        forward, backward = messages
+        told = np.stack(
+            [posteriors[after - 1] / backward @ moves, posteriors[after] / forward @ moves.T]
+        )
+        told /= told.max(axis=2, keepdims=True)
+        change = np.log(told / messages)
+        moved = np.abs(change).max(axis=(0, 2)) > _TOLERANCE
+        if not moved.any():
+            return posteriors
+        messages[:, moved] = told[:, moved]
+        blocks.values[after[moved]] += change[0, moved]
+        blocks.values[after[moved] - 1] += change[1, moved]
+        stale = np.union1d(continuing[moved], continuing[moved] - 1)
+        places = Ragged.of_ranges(starts[stale], blocks.lengths[stale]).values
+        posteriors[places], _ = forward_backward(blocks.take(stale), transitions)
+
+
 @dataclass(frozen=True)
 class ChainModel:
     """`weights` by label and feature, and `transitions` from label to label."""

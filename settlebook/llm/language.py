@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.llm.batches import map_texts, struct_array
-from settlebook.llm.crf import ChainModel, fit_chain, forward_backward
+from settlebook.llm.crf import ChainModel, blockwise_posteriors, fit_chain
 from settlebook.llm.hashing import gram_hashes, mix, string_hashes
 from settlebook.llm.ragged import Ragged
 from settlebook.llm.words import Words, code_points, letter_words, spaced_words
@@ -66,7 +66,7 @@ class LanguageModel:
         has_letter = pc.match_substring_regex(texts, r"\pL")
         words, starts, ends = letter_words(pc.if_else(has_letter, texts, ""))
         potentials = self.chain.potentials(_word_features(words.vocabulary, self.lexicons))
-        posteriors, _ = forward_backward(words.look_up(potentials), self.chain.transitions)
+        posteriors = blockwise_posteriors(words.look_up(potentials), self.chain.transitions)
 
         n_words, names = words.codes.lengths, pa.array([*self.languages, UNDETERMINED])
         shares = words.codes.with_values(posteriors).reduce() / np.maximum(n_words, 1)[:, None]

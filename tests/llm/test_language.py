@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from settlebook.llm import queries
-from settlebook.llm.crf import forward_backward
+from settlebook.llm.crf import blockwise_posteriors, forward_backward
 from settlebook.llm.language import fit_language_model, language
 from settlebook.llm.ragged import Ragged, bounds_of
 from tests.llm.corpus import documents, prose
@@ -36,6 +36,17 @@ def test_forward_backward_equals_summing_over_all_paths():
     assert posteriors == pytest.approx(marginals) and expected == pytest.approx(transitions)
 
 
+@pytest.mark.parametrize("block", [1, 7, 1000])
+@pytest.mark.parametrize("stickiness", [0, 25], ids=["forgetful", "never forgets"])
+def test_blocks_change_no_posterior(block, stickiness):
+    random = np.random.default_rng(block)
+    bounds = bounds_of(np.array([0, 150, 1, 7, 8, 0, 64]))
+    scores = Ragged(random.normal(size=(bounds[-1], 3)), bounds)
+    moves = random.normal(size=(3, 3)) + stickiness * np.eye(3)
+    expected, _ = forward_backward(scores, moves)
+    assert blockwise_posteriors(scores, moves, block) == pytest.approx(expected, abs=1e-9)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     random = Random(2)
