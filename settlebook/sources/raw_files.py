@@ -25,6 +25,9 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BLOCK_BYTES = 4 * 2**20
+# A file that runs on for so long without a line feed, such as the zeros of a failed transfer,
+# is reported as unreadable. Its one line would exhaust a task, and so stop all other files.
+_MAX_LINE_BYTES = 64 * 2**20
 # How packed files begin, and what unpacks them.
 _PACKED = {rb"\x1f\x8b\x08": gzip.open, rb"BZh[1-9]1AY&SY": bz2.open}
 _READ_ERRORS = (OSError, EOFError, zlib.error, pa.ArrowInvalid)
@@ -110,13 +113,20 @@ class RawFolder:
             file, end = (stored, split.end) if split.end else (_unpacked(stored), sys.maxsize)
             if split.start:
                 file.seek(split.start - 1)
-                file.readline()
+                _rest_of_line(file)
             while block := file.read(max(0, min(_BLOCK_BYTES, end - file.tell()))):
                 if not block.endswith(b"\n"):
-                    block += file.readline()
+                    block += _rest_of_line(file)
                 yield block.removesuffix(b"\n")
 
 
+def _rest_of_line(file: io.BufferedIOBase) -> bytes:
+    rest = file.readline(_MAX_LINE_BYTES + 1)
+    if len(rest) > _MAX_LINE_BYTES:
+        raise OSError(f"no line feed within {_MAX_LINE_BYTES} bytes")
+    return rest
+
+
 def _name(info: FileInfo) -> str:
     try:
         return info.base_name

@@ -55,6 +55,15 @@ def test_an_unreadable_file_gives_a_warning_and_none_of_its_lines(spark, tmp_pat
     assert "cut (EOFError" in caplog.text
 
 
+def test_a_file_of_one_endless_line_is_unreadable_and_stops_no_other(spark, tmp_path):
+    # Made up for the test: a small packed file that holds three gigabytes of zeros.
+    (tmp_path / "zeros").write_bytes(gzip.compress(bytes(2**24)) * 192)
+    folder = write_files(tmp_path, {"long": ["x" * 5_000_000]})
+    found = ExtractFiles(name_table(spark, ["long", "zeros"]), folder)
+    assert tuples(found.lines().selectExpr("file_name", "length(line)")) == [("long", 5_000_000)]
+    assert "no line feed" in dict(tuples(found.files()))["zeros"]
+
+
 @pytest.mark.parametrize("job", [extracts.read_extract_summaries, extracts.check_extract_files])
 def test_summaries_and_verdicts_shuffle_no_raw_lines(spark, as_if_large, tmp_path, capsys, job):
     job(spark, write_files(tmp_path, {"a": extract(detail())})).explain("formatted")
