@@ -1,6 +1,9 @@
 """The Spark session and the data folders that the tests share."""
 
+import os
+
 import pytest
+from pyspark import TaskContext
 
 from settlebook.operators import joins
 from settlebook.session import build_session, session_settings
@@ -15,7 +18,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails gets another attempt.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -33,6 +37,28 @@ def as_if_large(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def dying_workers(spark, monkeypatch, tmp_path_factory):
+    """End the process of each first attempt to map a partition, once it has done all its work."""
+    deaths, frame = tmp_path_factory.mktemp("deaths"), type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def map_and_die(rows, function, schema):
+        def dying(batches):
+            yield from function(batches)
+            task = TaskContext.get()
+            if task.attemptNumber() == 0:
+                (deaths / str(task.taskAttemptId())).touch()
+                os._exit(1)
+
+        return map_in_arrow(rows, dying, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", map_and_die)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+    assert any(deaths.iterdir())
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     """A data folder whose tables are full of ties, repeats, nulls and damaged lines."""

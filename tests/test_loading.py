@@ -54,6 +54,14 @@ def test_sound_files_are_loaded_whole_and_others_not_at_all(spark, first_load):
     ]
 
 
+def test_a_load_whose_workers_die_stores_each_entry_once(spark, dying_workers, tmp_path):
+    files = {"a": extract(detail(1), detail(2)), "b": extract(detail(3)), "bad": BAD_FILE}
+    warehouse_dir = str(tmp_path / "warehouse")
+    loading.load_folder(spark, write_files(tmp_path / "input", files), warehouse_dir)
+    assert stored_nsus(spark, warehouse_dir) == [("a", 1), ("a", 2), ("b", 3)]
+    assert statuses(spark, warehouse_dir) == {"a": LOADED, "b": LOADED, "bad": FAILED}
+
+
 def test_entries_are_typed_and_numbered_in_file_order(spark, first_load):
     entries = Tables(spark, first_load[1])[ENTRIES].orderBy("entry_id").collect()
     assert len({row.entry_id for row in entries}) == 4
