@@ -4,11 +4,14 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
 from settlebook.llm.ragged import Ragged, bounds_of
 
 # A message between blocks is settled once its logarithm moves by no more than this.
 _TOLERANCE = 1e-10
+# About this many posteriors are held at a time, however many places and labels there are.
+POSTERIORS_PER_PASS = 2**22
 
 
 def forward_backward(scores: Ragged, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,37 +52,48 @@ def forward_backward(scores: Ragged, transitions: np.ndarray) -> tuple[np.ndarra
     return forward[places], expected * moves
 
 
-def blockwise_posteriors(scores: Ragged, transitions: np.ndarray, block: int = 2048) -> np.ndarray:
-    """The posteriors of `forward_backward`, in far fewer steps if a sequence is long.
+def label_sequences(
+    symbols: Ragged, potentials: np.ndarray, transitions: np.ndarray, block: int = 2048
+) -> tuple[np.ndarray, np.ndarray]:
+    """The likeliest label at each place, and the mean posteriors of each sequence.
 
-    All blocks of a sequence advance together. The forward and backward messages across each seam
-    are then added to the places beside it, and those blocks are redone until no message moves.
-    A chain forgets quickly, so that is usually once.
+    `symbols` number the rows of `potentials`. Sequences are cut into blocks that advance together,
+    so a long one takes few steps and bounded memory. Blocks then pass their forward and backward
+    messages across each seam and are redone until none moves, which gives the posteriors of the
+    whole chain. A chain forgets quickly, so that is usually once.
     """
-    steps = Ragged.of_ranges(np.zeros_like(scores.lengths), scores.lengths).values
+    steps = Ragged.of_ranges(np.zeros_like(symbols.lengths), symbols.lengths).values
     starts = np.flatnonzero(steps % block == 0)
-    blocks = Ragged(scores.values.astype(float), np.append(starts, len(steps)))
-    continuing = np.flatnonzero(steps[starts] > 0)
-    after = starts[continuing]
-    moves, messages = np.exp(transitions), np.ones((2, len(after), len(transitions)))
-    posteriors, _ = forward_backward(blocks, transitions)
-    while True:
+    lengths, right = np.diff(starts, append=len(steps)), np.flatnonzero(steps[starts] > 0)
+    left, moves, best = right - 1, np.exp(transitions), np.zeros_like(steps)
+    first, last, sums = np.zeros((3, len(starts), len(moves)))
+    forward, backward = np.ones((2, len(starts), len(moves)))
+
+    def solve(blocks: np.ndarray) -> None:
+        places = Ragged.of_ranges(starts[blocks], lengths[blocks])
+        heads, tails = places.bounds[:-1], places.bounds[1:] - 1
+        scores = potentials[symbols.values[places.values]].astype(float)
+        scores[heads] += np.log(forward[blocks])
+        scores[tails] += np.log(backward[blocks])
+        posteriors, _ = forward_backward(places.with_values(scores), transitions)
+        best[places.values] = posteriors.argmax(axis=1)
+        first[blocks], last[blocks] = posteriors[heads], posteriors[tails]
+        sums[blocks] = places.with_values(posteriors).reduce()
+
+    stale = np.arange(len(starts))
+    while len(stale):
+        passes = bounds_of(lengths[stale])[:-1] * len(moves) // POSTERIORS_PER_PASS
+        for blocks in np.split(stale, np.flatnonzero(np.diff(passes)) + 1):
+            solve(blocks)
         # What a block was told from one side is divided out of what it tells that side.
-        forward, backward = messages
-        told = np.stack(
-            [posteriors[after - 1] / backward @ moves, posteriors[after] / forward @ moves.T]
-        )
+        heard = np.stack([forward[right], backward[left]])
+        told = np.stack([last[left] / heard[1] @ moves, first[right] / heard[0] @ moves.T])
         told /= told.max(axis=2, keepdims=True)
-        change = np.log(told / messages)
-        moved = np.abs(change).max(axis=(0, 2)) > _TOLERANCE
-        if not moved.any():
-            return posteriors
-        messages[:, moved] = told[:, moved]
-        blocks.values[after[moved]] += change[0, moved]
-        blocks.values[after[moved] - 1] += change[1, moved]
-        stale = np.union1d(continuing[moved], continuing[moved] - 1)
-        places = Ragged.of_ranges(starts[stale], blocks.lengths[stale]).values
-        posteriors[places], _ = forward_backward(blocks.take(stale), transitions)
+        moved = np.abs(np.log(told / heard)).max(axis=(0, 2)) > _TOLERANCE
+        forward[right[moved]], backward[left[moved]] = told[:, moved]
+        stale = np.union1d(left[moved], right[moved])
+    totals = Ragged(sums, np.searchsorted(starts, symbols.bounds)).reduce()
+    return best, totals / np.maximum(symbols.lengths, 1)[:, None]
 
 
 @dataclass(frozen=True)
@@ -112,11 +126,15 @@ def fit_chain(
     parameters = model.weights, model.transitions
     squares = [np.ones_like(values) for values in parameters]
     for features, labels in batches:
-        for values, square, rate, slope in zip(
-            parameters, squares, learning_rates, likelihood_gradient(model, features, labels)
+        # A step moves only the weights of the features that its batch has.
+        numbers, present = pd.factorize(features.values)
+        narrow = ChainModel(model.weights.take(present, axis=1), model.transitions)
+        slopes = likelihood_gradient(narrow, features.with_values(numbers), labels)
+        for values, square, rate, slope, columns in zip(
+            parameters, squares, learning_rates, slopes, (present, slice(None))
         ):
-            square += slope**2
-            values += rate * slope / np.sqrt(square)
+            square[:, columns] += slope**2
+            values[:, columns] += rate * slope / np.sqrt(square[:, columns])
     return model
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.llm.batches import map_texts, struct_array
-from settlebook.llm.crf import ChainModel, blockwise_posteriors, fit_chain
+from settlebook.llm.crf import ChainModel, fit_chain, label_sequences
 from settlebook.llm.hashing import gram_hashes, mix, string_hashes
 from settlebook.llm.ragged import Ragged
 from settlebook.llm.words import Words, code_points, letter_words, spaced_words
@@ -66,11 +66,10 @@ class LanguageModel:
         has_letter = pc.match_substring_regex(texts, r"\pL")
         words, starts, ends = letter_words(pc.if_else(has_letter, texts, ""))
         potentials = self.chain.potentials(_word_features(words.vocabulary, self.lexicons))
-        posteriors = blockwise_posteriors(words.look_up(potentials), self.chain.transitions)
+        best, shares = label_sequences(words.codes, potentials, self.chain.transitions)
 
         n_words, names = words.codes.lengths, pa.array([*self.languages, UNDETERMINED])
-        shares = words.codes.with_values(posteriors).reduce() / np.maximum(n_words, 1)[:, None]
-        labels = words.codes.with_values(posteriors.argmax(axis=1))
+        labels = words.codes.with_values(best)
         is_first = labels.run_starts()
         runs = labels.where(is_first)
         spans = struct_array(
@@ -97,14 +96,20 @@ def language(model: LanguageModel, text: Column | str = "text") -> Column:
 
 
 def fit_language_model(
-    docs: DataFrame, *, max_documents: int = 16_000, excerpt_words: int = 48, steps: int = 200
+    docs: DataFrame,
+    *,
+    max_documents: int = 16_000,
+    max_languages: int = 256,
+    excerpt_words: int = 48,
+    steps: int = 200,
 ) -> LanguageModel:
     """Learn from `text` and `lang` of at most `max_documents`, shared equally among the languages.
 
     Each gives up to `excerpt_words` from a place chosen by hash, and copies count once. Rows
-    without lang or without words are ignored. More languages than `max_documents` raise ValueError.
+    without lang or without words are ignored. Every task gets the model, which takes 1 MB for each
+    language, so more than `max_languages` of them, or than `max_documents`, raise ValueError.
     """
-    sample = _excerpts(docs.where(F.isnotnull("lang")), max_documents, excerpt_words)
+    sample = _excerpts(docs.where(F.isnotnull("lang")), max_documents, max_languages, excerpt_words)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     excerpts = spaced_words(pa.array(sample["excerpt"].to_numpy(), pa.string()))
     hashes, word_labels = excerpts.hashes().values, labels[excerpts.codes.owners]
@@ -115,11 +120,13 @@ def fit_language_model(
     return LanguageModel(languages.tolist(), lexicons, chain)
 
 
-def _excerpts(labelled: DataFrame, max_documents: int, excerpt_words: int) -> pa.Table:
+def _excerpts(
+    labelled: DataFrame, max_documents: int, max_languages: int, excerpt_words: int
+) -> pa.Table:
     sizes = materialize(labelled.groupBy("lang").count())
     n_languages = sizes.count()
-    if n_languages > max_documents:
-        raise ValueError(f"{n_languages} languages need more than {max_documents} documents")
+    if n_languages > min(max_languages, max_documents):
+        raise ValueError(f"{n_languages} languages exceed max_languages or max_documents")
     each = max_documents // max(n_languages, 1)
     excerpt = map_texts(lambda texts: _excerpt(texts, excerpt_words), "string")
     by_draw = Window.partitionBy("lang").orderBy("draw", "excerpt")

@@ -1,5 +1,6 @@
 """The conditional random field against enumeration, and languages of held-out texts."""
 
+import tracemalloc
 from itertools import product
 from random import Random
 
@@ -7,11 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from settlebook.llm import queries
-from settlebook.llm.crf import blockwise_posteriors, forward_backward
+from settlebook.llm import crf, queries
+from settlebook.llm.crf import forward_backward, label_sequences
 from settlebook.llm.language import fit_language_model, language
 from settlebook.llm.ragged import Ragged, bounds_of
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, words
 from tests.support.crosscheck import data_folder
 from tests.support.rows import tuples
 
@@ -38,13 +39,19 @@ def test_forward_backward_equals_summing_over_all_paths():
 
 @pytest.mark.parametrize("block", [1, 7, 1000])
 @pytest.mark.parametrize("stickiness", [0, 25], ids=["forgetful", "never forgets"])
-def test_blocks_change_no_posterior(block, stickiness):
+@pytest.mark.parametrize("per_pass", [60, 10_000])
+def test_blocks_change_no_label_and_no_share(monkeypatch, block, stickiness, per_pass):
+    monkeypatch.setattr(crf, "POSTERIORS_PER_PASS", per_pass)
     random = np.random.default_rng(block)
     bounds = bounds_of(np.array([0, 150, 1, 7, 8, 0, 64]))
     scores = Ragged(random.normal(size=(bounds[-1], 3)), bounds)
     moves = random.normal(size=(3, 3)) + stickiness * np.eye(3)
     expected, _ = forward_backward(scores, moves)
-    assert blockwise_posteriors(scores, moves, block) == pytest.approx(expected, abs=1e-9)
+    symbols = scores.with_values(np.arange(bounds[-1]))
+    best, shares = label_sequences(symbols, scores.values, moves, block)
+    assert best.tolist() == expected.argmax(axis=1).tolist()
+    for share, row in zip(shares, scores.with_values(expected).rows(), strict=True):
+        assert share == pytest.approx(row.sum(axis=0) / max(len(row), 1), abs=1e-9)
 
 
 @pytest.fixture(scope="module")
@@ -84,6 +91,28 @@ def test_the_whole_of_a_long_text_decides(spark, model):
     assert (found.lang, found.score) == ("cc", pytest.approx(0.75, abs=0.01))
 
 
+def test_many_languages_are_told_apart_in_little_memory(spark):
+    random = Random(4)
+    vocabularies = {f"l{n}": words(random, 50) for n in range(60)}
+    langs = list(vocabularies) * 25
+    texts = [" ".join(random.choices(vocabularies[lang], k=200)) for lang in langs]
+    many = fit_language_model(documents(spark, texts[:300], lang=langs[:300]), steps=10)
+    tracemalloc.start()
+    try:
+        found = many.identify(pa.array([*texts[300:], f"{texts[-1]} " * 600]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found.field("lang").to_pylist() == [*langs[300:], langs[-1]]
+    assert peak < 250 * 2**20
+
+
+def test_a_model_too_large_to_send_to_the_tasks_is_refused(spark):
+    docs = spark.range(600).selectExpr("'abc' AS text", "string(id) AS lang")
+    with pytest.raises(ValueError, match="600 languages"):
+        fit_language_model(docs, steps=0)
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     texts = [None, "", " ", "12 + 3", "😀", "\u0301"]
     assert identified(spark, model, texts) == [("und", 0, [])] * len(texts)
