@@ -7,7 +7,7 @@ which covers mounted folders, HDFS, S3, GCS and Azure.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, groupby
 from uuid import uuid4
@@ -39,6 +39,8 @@ _INDEX = pa.schema(_FIELDS + _PLACE)
 _RECORDS = pa.schema([*_FIELDS, ("payload", pa.binary())])
 # A file's index rows wait in memory until its name is known.
 _MAX_RECORDS_PER_FILE = 100_000
+# A read may unpack to a thousand times its size, so its payloads leave in batches of about this.
+_PAYLOAD_BYTES_PER_BATCH = 8 * 2**20
 
 
 def write_archive(
@@ -140,7 +142,7 @@ def _write_file(
 
 
 def coalesce_ranges(
-    ranges: list[tuple[int, int]], max_gap: int, max_read: int
+    ranges: Iterable[tuple[int, int]], max_gap: int, max_read: int
 ) -> Iterator[list[tuple[int, int]]]:
     """Group sorted byte ranges (start, end) into reads; only a single range exceeds `max_read`."""
     read: list[tuple[int, int]] = []
@@ -167,10 +169,10 @@ def read_records(
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = file_system(folder)
         for name, wanted in groupby(rows_of(batches), lambda row: row[0]):
-            ranges = [(offset, offset + length) for _, offset, length in wanted]
+            ranges = ((offset, offset + length) for _, offset, length in wanted)
             with files.open_input_file(f"{path}/{name}") as file:
                 for together in coalesce_ranges(ranges, max_gap, max_read):
-                    yield _read_together(file, together)
+                    yield from _in_batches(_read_together(file, together))
 
     return (
         selection.select("file", "offset", "length")
@@ -180,17 +182,29 @@ def read_records(
     )
 
 
-def _read_together(file: pa.NativeFile, ranges: list[tuple[int, int]]) -> pa.RecordBatch:
+def _read_together(file: pa.NativeFile, ranges: list[tuple[int, int]]) -> Iterator[Record]:
     first = ranges[0][0]
     data = memoryview(file.read_at(ranges[-1][1] - first, first))
-    records = [decode(data[start - first : end - first]) for start, end in ranges]
-    for record in records:
+    for start, end in ranges:
+        record = decode(data[start - first : end - first])
         is_whole = record.payload is None or (
             hashlib.sha256(record.payload).hexdigest() == record.payload_digest
         )
         if not is_whole:
             raise ValueError(f"the payload of {record.record_id} does not match its digest")
-    return pa.RecordBatch.from_pylist([record._asdict() for record in records], _RECORDS)
+        yield record
+
+
+def _in_batches(records: Iterator[Record]) -> Iterator[pa.RecordBatch]:
+    pending, size = [], 0
+    for record in records:
+        pending.append(record._asdict())
+        size += len(record.payload or b"")
+        if size >= _PAYLOAD_BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(pending, _RECORDS)
+            pending, size = [], 0
+    if pending:
+        yield pa.RecordBatch.from_pylist(pending, _RECORDS)
 
 
 def read_pages(selection: DataFrame, folder: str) -> DataFrame:

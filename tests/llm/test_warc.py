@@ -6,6 +6,7 @@ import re
 from datetime import UTC, datetime
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException, PythonException
 
@@ -96,6 +97,26 @@ def test_near_ranges_are_read_together_up_to_a_limit():
     ]
 
 
+def test_pages_that_compress_well_are_unpacked_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    blank = spark.range(0, 100, 1, 1).selectExpr(
+        "id AS page_id", "'' AS url", "concat(id, space(1000000)) AS html"
+    )
+    index = write_archive(blank, str(tmp_path))
+    map_in_arrow = type(index).mapInArrow
+
+    def batch_sizes(rows, read, _):
+        def measured(batches):
+            for batch in read(batches):
+                yield pa.record_batch({"rows": [batch.num_rows], "bytes": [batch.nbytes]})
+
+        return map_in_arrow(rows, measured, "rows long, bytes long")
+
+    monkeypatch.setattr(type(index), "mapInArrow", batch_sizes)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        rows, sizes = zip(*read_records(index, str(tmp_path)).collect())
+    assert sum(rows) == 100 and max(sizes) < 20 * 2**20
+
+
 def test_a_repeated_write_gives_the_same_files_and_overwrites_no_index(spark, tmp_path):
     captured_at = datetime(2024, 5, 1, tzinfo=UTC)
     first, second = (
@@ -107,6 +128,12 @@ def test_a_repeated_write_gives_the_same_files_and_overwrites_no_index(spark, tm
         write_archive(pages(spark), f"{tmp_path}/first")
 
 
+def test_workers_that_die_after_writing_leave_each_record_once(spark, dying_workers, tmp_path):
+    index = write_archive(pages(spark, PAGES[5:8]).coalesce(2), str(tmp_path), max_file_bytes=1)
+    assert tuples(read_pages(index, str(tmp_path))) == PAGES[5:8]
+    assert tuples(index, "file") == sorted((file.name,) for file in tmp_path.glob("*.warc.gz"))
+
+
 def test_damage_fails_only_reads_of_the_damaged_record(spark, as_if_large, tmp_path):
     index = write_archive(pages(spark, PAGES[5:8]), str(tmp_path))
     victim = index.where("page_id = 7").first()
