@@ -108,6 +108,12 @@ def test_a_hot_family_and_a_common_passage_cost_only_a_few_seats_each(spark, mon
     assert seats[0] < 12 * 6000 and seats[1:] == [0]
 
 
+def test_no_link_is_lost_when_workers_die(spark, dying_workers):
+    random = Random(5)
+    texts = [edited(random, text, 1) for text in [prose(random, 70) for _ in range(10)] * 4]
+    assert tuples(group_near_copies(documents(spark, texts))) == by_all_pairs(texts)
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = documents(spark, ["same text"] * 5, [3, 3, 8, 8, None], kept=list("abcde"))
     assert tuples(group_near_copies(docs), "doc_id", "component_id", "kept") == [

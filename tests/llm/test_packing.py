@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from settlebook.llm import queries
 from settlebook.llm.bpe import tokenizer_file
 from settlebook.llm.packing import TOKEN_ID, OpenBins, assemble_sequences, cut_pieces, pack_pieces
+from settlebook.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support.crosscheck import data_folder
 from tests.support.rows import tuples
@@ -88,6 +89,13 @@ def test_sequences_stay_apart_when_the_result_is_coalesced(spark):
     assert tuples(packed.coalesce(1)) == tuples(packed)
 
 
+def test_every_piece_gets_one_gapless_place_although_workers_die(spark, dying_workers):
+    pieces = spark.range(30_000).selectExpr("id AS doc_id", "0 AS piece", "1 + id % 60 AS length")
+    packed = materialize(pack_pieces(pieces, max_tokens=64, open_bins=16))
+    assert tuples(packed, "doc_id") == list(zip(range(30_000)))
+    assert max(sequence_lengths(packed)) == 64
+
+
 def test_repeated_rows_and_rows_without_id_are_all_packed(spark):
     packed = pack_pieces(cut_pieces(documents(spark, ["a b"] * 3, [7, 7, None])))
     assert tuples(packed, "offset", "length") == [(0, 3), (3, 3), (6, 3)]
