@@ -8,6 +8,11 @@ from settlebook.sources.scratch import materialize
 
 STORE_ATTRIBUTES = ["sale_merchant", "pay_merchant", "pay_tax_id"]
 STORE_FIELDS = ["store_id", *STORE_ATTRIBUTES]
+# What the rows of the other three dimensions are made from.
+LABEL_FIELDS = ["txn_date", "product", "brand", "txn_type"]
+
+# More than the files of a batch, whose places are counted in 32 bits.
+_PLACES_PER_DAY = 2**31
 
 
 def date_rows(details: DataFrame) -> DataFrame:
@@ -32,6 +37,22 @@ def store_rows(details: DataFrame) -> DataFrame:
     )
 
 
+def first_files_of_stores(entries: DataFrame, files: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """Those `files` of a batch that have the earliest issued entry of a store not yet known.
+
+    `files` has file_id, generated_on and the file's `place` in the order of names.
+    """
+    # As one number, the order can be aggregated without sorting the entries.
+    issued = F.unix_date("generated_on").cast("bigint") * _PLACES_PER_DAY + F.col("place")
+    first_files = (
+        entries.join(F.broadcast(files.select("file_id", issued.alias("issued"))), "file_id")
+        .groupBy("store_id")
+        .agg(F.min_by("file_id", "issued").alias("file_id"))
+    )
+    wanted = missing_rows(first_files, dim_store).select("file_id").distinct()
+    return files.join(F.broadcast(wanted), "file_id", "left_semi")
+
+
 def product_rows(details: DataFrame) -> DataFrame:
     """One row per product. The extracts describe a product by nothing but its label."""
     return details.select("product").distinct().withColumn("description", F.col("product"))

@@ -23,38 +23,40 @@ _FEW_FIELDS = 5
 # uncompiled. A lambda keeps a projection out of the fusion, which makes it twice as fast.
 _UNFUSED_LINE_NO = "transform(array(line_no), same -> same)[0] AS line_no"
 
+_PRINTABLE_ASCII = "[ -~]*"
+# Spark makes this cast once for a row, whereas it copies a binary column for every field it cuts.
+_PLAIN_BYTES = "CAST(plain_line AS BINARY)"
+
 
 def _matches(text: str, pattern: str) -> str:
     return f"({text} RLIKE {sql_literal(anchored(pattern))})"
 
 
-def _with_plain_bytes(lines: DataFrame) -> DataFrame:
-    """Add plain_bytes: the line if a byte's position in it is its character's, else null.
+def _with_plain_line(lines: DataFrame) -> DataFrame:
+    """Add plain_line: the line if a byte's position in it is its character's, else null.
 
     Slicing text means counting characters from the start of the line again for every field,
-    which is many times slower than slicing bytes. A line is plain if it is ASCII outside its
-    free text, which is then not to be read from the bytes, and has no white space but spaces.
+    which is many times slower than slicing bytes. A line is plain if it is printable ASCII outside
+    its free text. That is blanked, unless the line `is_printable` throughout.
     """
     blanked = f"overlay(line PLACING space({_FREE_TEXT.width}) FROM {_FREE_TEXT.start + 1})"
-    has_control_space = " OR ".join(
-        f"contains(line, {sql_literal(char)})" for char in WHITE_SPACE if char < " "
-    )
     plain = f"""CASE
-        WHEN {has_control_space} THEN NULL
-        WHEN length(line) = octet_length(line) THEN line
-        WHEN length({blanked}) = octet_length({blanked}) THEN {blanked} END"""
-    return lines.selectExpr("*", f"CAST({plain} AS BINARY) AS plain_bytes")
+        WHEN is_printable THEN line
+        WHEN {_matches(blanked, _PRINTABLE_ASCII)} THEN {blanked} END"""
+    tested = lines.selectExpr("*", f"{_matches('line', _PRINTABLE_ASCII)} AS is_printable")
+    return tested.selectExpr("*", f"{plain} AS plain_line")
 
 
-def _trimmed_slice(position: int | str, width: int | str, from_bytes: bool) -> str:
+def _trimmed_slice(position: int | str, width: int | str, line_bytes: str | None) -> str:
     of_text = f"btrim(trim(substring(line, {position}, {width})), {sql_literal(WHITE_SPACE)})"
-    of_bytes = f"trim(CAST(substring(plain_bytes, {position}, {width}) AS STRING))"
-    return f"coalesce({of_bytes}, {of_text})" if from_bytes else of_text
+    of_bytes = f"trim(CAST(substring({line_bytes}, {position}, {width}) AS STRING))"
+    return f"coalesce({of_bytes}, {of_text})" if line_bytes else of_text
 
 
 def _value(field: Field, from_bytes: bool) -> str:
     """The text of a field: sliced, trimmed and, if so marked, zero-filled."""
-    text = _trimmed_slice(field.start + 1, field.width, from_bytes and field is not _FREE_TEXT)
+    line_bytes = f"IF(is_printable, {_PLAIN_BYTES}, NULL)" if field is _FREE_TEXT else _PLAIN_BYTES
+    text = _trimmed_slice(field.start + 1, field.width, line_bytes if from_bytes else None)
     return f"lpad({text}, {field.width}, '0')" if field.zero_filled else text
 
 
@@ -96,7 +98,7 @@ def parse_fields(lines: DataFrame, names: Iterable[str] = FIELDS) -> DataFrame:
         if column != "line"
     ]
     return (
-        (_with_plain_bytes(lines) if is_wide else lines)
+        (_with_plain_line(lines) if is_wide else lines)
         .selectExpr(*kept, *(f"{_value(field, is_wide)} AS {field.name}" for field in fields))
         .selectExpr(*kept, *(f"{_parsed(field)} AS {field.name}" for field in fields))
     )
@@ -128,10 +130,10 @@ def with_faults(lines: DataFrame, names: Iterable[str] = FIELDS) -> DataFrame:
         f" {field.zero_filled} AS is_filled, '{letters[field.rule.pattern]}' AS letter)"
         for field in fields
     )
-    text = _trimmed_slice("field.position", "field.width", from_bytes=True)
+    text = _trimmed_slice("field.position", "field.width", _PLAIN_BYTES)
     value = f"IF(field.is_filled, lpad({text}, field.width, '0'), {text})"
     is_valid = _matches(f"concat(field.letter, {value})", all_rules)
     faults = f"""transform(
         filter(array({layout}), field -> NOT {is_valid}),
         field -> (field.name AS field_name, {value} AS value))"""
-    return _with_plain_bytes(lines).selectExpr(*lines.columns, f"{faults} AS faults")
+    return _with_plain_line(lines).selectExpr(*lines.columns, f"{faults} AS faults")

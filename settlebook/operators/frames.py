@@ -5,6 +5,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 
+# More than one, so that a core which is done early finds further work.
+_TASKS_PER_CORE = 2
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all `frames`, with columns matched by name and null where a frame lacks one."""
@@ -28,3 +31,13 @@ def spread_over_tasks(rows: DataFrame, *keys: Column | str) -> DataFrame:
     Left to itself, Spark would go by the size of the rows and give them to just a few tasks.
     """
     return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def spread_over_cores(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Like `spread_over_tasks`, with no more tasks than it takes to keep the cores busy.
+
+    For steps that stream their rows and run once per batch: the number of shuffle tasks is chosen
+    for the whole input, and every batch would pay for starting them all.
+    """
+    enough = _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(shuffle_partitions(rows), enough), *keys)

@@ -212,9 +212,12 @@ def _typed(details: DataFrame) -> DataFrame:
 
 
 def typed_details(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The details of the accepted `files` in warehouse form, with the columns of `files`."""
+    """The details of the accepted `files` in warehouse form, with the columns of `files`.
+
+    The files are those of one batch. They are broadcast, so the text is never shuffled.
+    """
     details = lines.where(is_record(layout.DETAIL))
-    return _typed(lookup(details, files, ["file_name"], spread_by=["line_no"], key_source=lines))
+    return _typed(details.join(F.broadcast(files), "file_name"))
 
 
 def clean_details(details: DataFrame, violations: DataFrame) -> DataFrame:

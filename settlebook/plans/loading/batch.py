@@ -1,4 +1,4 @@
-"""Loading one batch of extract files into the star schema.
+"""Loading batches of extract files into the star schema.
 
 Everything here only stages changes in a `TableStore`. The caller publishes them, so that a
 file's entries, its dimension rows and its control row appear together or not at all.
@@ -6,11 +6,13 @@ file's entries, its dimension rows and its control row appear together or not at
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from enum import Enum, auto
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from settlebook.operators.frames import union_all
 from settlebook.operators.sales import fee_totals
 from settlebook.operators.validation import NO_HEADER, OK, ExpectedHeader
 from settlebook.plans.loading import upkeep
-from settlebook.session import run_together
+from settlebook.session import run_ahead, run_together
 from settlebook.sources.extract_files import ExtractFiles
 from settlebook.sources.schemas import ENTRIES, FILE_LOG, QUARANTINE
 from settlebook.sources.scratch import Keep, materialize, scratch_tables
@@ -31,7 +33,7 @@ from settlebook.sources.store import Folders, TableStore
 
 log = logging.getLogger(__name__)
 
-# Bounds the names that one task numbers, and the work lost if a job is stopped.
+# Bounds the names that one task numbers or a join broadcasts, and the work lost if a job stops.
 FILES_PER_BATCH = 50_000
 
 UNREADABLE = "unreadable"
@@ -69,6 +71,24 @@ def in_batches(files: DataFrame, size: int, keep: Keep) -> Iterator[DataFrame]:
         yield from (numbered.where(F.col("batch") == batch) for batch in range(batches))
 
 
+class PreparedBatch(NamedTuple):
+    """What a batch adds to a warehouse: written, but in none of its tables yet."""
+
+    attempts: DataFrame
+    new_entries: Folders
+    stores: DataFrame
+    labels: DataFrame
+    last_ids: dict[str, int]
+
+
+class _Known(NamedTuple):
+    """The warehouse as a batch finds it, and the highest ids of all batches before that one."""
+
+    file_log: DataFrame
+    stores: DataFrame
+    last_ids: dict[str, int]
+
+
 @dataclass(frozen=True)
 class BatchLoader:
     """Stages batches of the files of a folder in a warehouse."""
@@ -78,30 +98,41 @@ class BatchLoader:
     expected: ExpectedHeader
     earlier: Earlier = Earlier.REPLACE_IF_LOADED
 
-    def load(self, names: DataFrame, keep: Keep = materialize) -> DataFrame:
-        """Validate the named files, load the sound ones and log them all.
+    def prepare(
+        self, batches: Iterable[DataFrame], keep: Keep = materialize
+    ) -> AbstractContextManager[Iterator[PreparedBatch]]:
+        """Validate batches of named files and write the sound ones, to `load` them in this order.
+
+        No name may be in two batches. Two are worked on at a time, so that the many small steps
+        of one do not leave the cores idle.
+        """
+
+        def preparations() -> Iterator[Callable[[], PreparedBatch]]:
+            read, last_ids, previous = self.warehouse.read, None, None
+            for names in batches:
+                last_ids = _ids_after(last_ids, previous.count()) if last_ids else self._last_ids()
+                known = _Known(read(FILE_LOG), read("dim_store"), last_ids)
+                yield partial(self._prepare, names, known, keep)
+                previous = names
+
+        return run_ahead(self.warehouse.spark, preparations())
+
+    def load(self, batch: PreparedBatch, keep: Keep = materialize) -> DataFrame:
+        """Add the sound files of a batch to the tables, and log all its files.
 
         A file that is empty or missing fails for want of a header, and one that cannot be read as
         `unreadable`. Returns one row per file in the form of OUTCOME_SCHEMA, which can be read
-        for as long as the tables of `keep` last.
+        for as long as the tables of `keep` last, here and in `prepare`.
         """
-        spark = self.warehouse.spark
-        with scratch_tables(spark) as scratch:
-            found, last_ids = run_together(
-                spark, partial(ExtractFiles, names, self.folder, scratch), self._last_ids
-            )
-            # Storing the lines makes sure that what is loaded is what was validated.
-            lines = scratch(found.lines())
-            attempts = keep(self._new_attempts(_with_ids(found.files(), last_ids), lines))
-            accepted = attempts.where(has_status(LOADED))
-            # Each step has tables of its own; the new entries join theirs once the old are out.
-            new_entries, removed, *_ = run_together(
-                spark,
-                partial(self._write_entries, lines, accepted),
-                partial(upkeep.remove_entries, self.warehouse, self._superseded(attempts), keep),
-                partial(self._add_stores, lines, accepted),
-                partial(self._record, attempts, last_ids),
-            )
+        attempts, new_entries, stores, labels, last_ids = batch
+        # Each step has tables of its own; the new entries join theirs once the old are out.
+        removed, *_ = run_together(
+            self.warehouse.spark,
+            partial(upkeep.remove_entries, self.warehouse, self._superseded(attempts), keep),
+            partial(upkeep.extend_dimension, self.warehouse, "dim_store", stores),
+            partial(upkeep.extend_label_dimensions, self.warehouse, labels),
+            partial(self._record, attempts, last_ids),
+        )
         self.warehouse.attach(ENTRIES, new_entries)
         upkeep.merge_crowded_tables(self.warehouse)
 
@@ -114,6 +145,25 @@ class BatchLoader:
             .fillna(0)
         )
 
+    def _prepare(self, names: DataFrame, known: _Known, keep: Keep) -> PreparedBatch:
+        spark = self.warehouse.spark
+        with scratch_tables(spark) as scratch:
+            found = ExtractFiles(names, self.folder, scratch)
+            # Storing the lines makes sure that what is loaded is what was validated.
+            lines = scratch(found.lines())
+            files = _with_ids(found.files(), known.last_ids)
+            attempts = keep(self._new_attempts(files, lines, known.file_log))
+            accepted = attempts.where(has_status(LOADED))
+            new_entries = self._write_entries(lines, accepted)
+            entries = self.warehouse.read_folders(ENTRIES, new_entries)
+            first_files = dimensions.first_files_of_stores(entries, accepted, known.stores)
+            stores, labels = run_together(
+                spark,
+                partial(keep, _stores_in(first_files, lines)),
+                partial(keep, entries.select(*dimensions.LABEL_FIELDS).distinct()),
+            )
+        return PreparedBatch(attempts, new_entries, stores, labels, known.last_ids)
+
     def _last_ids(self) -> dict[str, int]:
         """The highest ids in use. Entries count too, as some may have lost their control row."""
         if _LAST_IDS in self.warehouse.notes:
@@ -123,7 +173,7 @@ class BatchLoader:
         highest = (F.greatest(F.max(name), F.lit(0)).alias(name) for name in used.columns)
         return used.agg(*highest).first().asDict()
 
-    def _new_attempts(self, files: DataFrame, lines: DataFrame) -> DataFrame:
+    def _new_attempts(self, files: DataFrame, lines: DataFrame, file_log: DataFrame) -> DataFrame:
         """The control row of each file, with its entry_id_base and its reason for failing."""
         now = wall_clock(datetime.now(UTC))
         read_error = F.concat(F.lit(f"{UNREADABLE}: "), "read_error")
@@ -131,7 +181,7 @@ class BatchLoader:
         verdict = F.coalesce("verdict", unread)
         no_lines = F.when(F.isnull("verdict"), f"{NO_HEADER}: the file is empty or missing")
         last_tries = (
-            control.attempts_of(self.warehouse.read(FILE_LOG), files)
+            control.attempts_of(file_log, files)
             .groupBy("file_name")
             .agg(F.max("processed_at").alias("last_try"))
         )
@@ -165,14 +215,11 @@ class BatchLoader:
             upkeep.remove_attempts(self.warehouse, attempts.where(F.col("has_lines")))
         self.warehouse.append(FILE_LOG, attempts)
         accepted, tried = attempts.agg(F.count_if(has_status(LOADED)), F.count("*")).first()
-        self.warehouse.notes[_LAST_IDS] = {
-            "file_id": last_ids["file_id"] + tried,
-            "entry_id": last_ids["entry_id"] + tried * _ENTRY_IDS_PER_FILE,
-        }
+        self.warehouse.notes[_LAST_IDS] = _ids_after(last_ids, tried)
         log.info("%d files accepted, %d rejected", accepted, tried - accepted)
 
     def _write_entries(self, lines: DataFrame, accepted: DataFrame) -> Folders:
-        """Write the entries of the accepted files, and add the dates and labels new in them.
+        """Write the entries of the accepted files to new folders.
 
         An entry's id follows from its file and line, so a task that is run again repeats it.
         """
@@ -182,23 +229,31 @@ class BatchLoader:
             (F.col("entry_id_base") + F.col("line_no")).alias("entry_id"),
             F.col("processed_at").alias("loaded_at"),
         )
-        written = self.warehouse.write(ENTRIES, rows, upkeep.file_range(), upkeep.ENTRY_LAYOUT)
-        entries = self.warehouse.read_folders(ENTRIES, written)
-        upkeep.extend_label_dimensions(self.warehouse, entries)
-        return written
+        return self.warehouse.write(ENTRIES, rows, upkeep.file_range(), upkeep.ENTRY_LAYOUT)
+
+
+def _stores_in(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Entries do not keep a store's merchant codes, so these come from the lines of `files`."""
+    issued = F.broadcast(files.select("file_name", "generated_on"))
+    their_lines = lines.join(issued, "file_name", "left_semi")
+    seen = validation.field_combinations(their_lines, issued, dimensions.STORE_FIELDS)
+    return dimensions.store_rows(seen)
+
 
-    def _add_stores(self, lines: DataFrame, accepted: DataFrame) -> None:
-        """Entries do not keep a store's merchant codes, so these come from the lines."""
-        files = accepted.select("file_name", "generated_on")
-        seen = validation.field_combinations(lines, files, dimensions.STORE_FIELDS)
-        upkeep.extend_dimension(self.warehouse, "dim_store", dimensions.store_rows(seen))
+def _ids_after(last_ids: dict[str, int], files: int) -> dict[str, int]:
+    """The highest ids in use once so many more files have got theirs."""
+    return {
+        "file_id": last_ids["file_id"] + files,
+        "entry_id": last_ids["entry_id"] + files * _ENTRY_IDS_PER_FILE,
+    }
 
 
 def _with_ids(files: DataFrame, last_ids: dict[str, int]) -> DataFrame:
-    """Give each file of a batch a new file_id, and an entry_id_base to add line numbers to."""
+    """Give each file its place in the batch, a file_id, and an entry_id_base for its lines."""
     place = F.row_number().over(Window.orderBy("file_name")).cast("bigint")
     return files.withColumns(
         {
+            "place": place,
             "file_id": last_ids["file_id"] + place,
             "entry_id_base": last_ids["entry_id"] + (place - 1) * _ENTRY_IDS_PER_FILE,
         }

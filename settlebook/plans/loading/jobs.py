@@ -225,9 +225,12 @@ def _load_in_batches(loader: BatchLoader, files: DataFrame, files_per_batch: int
     """Load the named `files` in name order, publishing after each batch."""
     warehouse = loader.warehouse
     outcomes = [empty_table(warehouse.spark, OUTCOME_SCHEMA)]
-    with scratch_tables(warehouse.spark) as keep:
-        for names in in_batches(files, files_per_batch, keep):
-            outcomes.append(loader.load(names))
+    with (
+        scratch_tables(warehouse.spark) as keep,
+        loader.prepare(in_batches(files, files_per_batch, keep)) as batches,
+    ):
+        for batch in batches:
+            outcomes.append(loader.load(batch))
             warehouse.publish()
             if len(outcomes) > _MAX_LAZY_OUTCOMES:
                 outcomes = [materialize(union_all(outcomes))]

@@ -1,8 +1,9 @@
 """Spark session set-up and small helpers for running work on a session."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import chain, pairwise
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -50,3 +51,14 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+@contextmanager
+def run_ahead(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> Iterator[Iterator]:
+    """Gives the results of Spark actions in order, each while the following one is running.
+
+    The block does not end before the actions that were started have.
+    """
+    with ThreadPoolExecutor(2) as pool:
+        running = (pool.submit(inheritable_thread_target(spark)(action)) for action in actions)
+        yield (future.result() for future, _ in pairwise(chain(running, [None])))

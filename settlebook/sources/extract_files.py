@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from settlebook.operators.frames import spread_over_tasks
+from settlebook.operators.frames import spread_over_cores, spread_over_tasks
 from settlebook.operators.rows import map_rows, rows_of
 from settlebook.sources.filesystem import Location
 from settlebook.sources.raw_files import RawFolder, Split
@@ -99,13 +99,13 @@ class ExtractFiles:
         self._uri, split_bytes = Location(names.sparkSession, folder).uri, SPLIT_BYTES
         split_ddl = "file_name string, start bigint, end bigint"
         splits = _in_folder(
-            spread_over_tasks(names.select("file_name"), "file_name"),
+            spread_over_cores(names.select("file_name"), "file_name"),
             self._uri,
             lambda raw, name: raw.splits(name, split_bytes),
             split_ddl,
         )
         measured = _in_folder(
-            spread_over_tasks(splits, "file_name", "start"),
+            spread_over_cores(splits, "file_name", "start"),
             self._uri,
             lambda raw, *split: [(*split, *raw.measure(Split(*split)))],
             f"{split_ddl}, line_count bigint, read_error string",
@@ -133,7 +133,7 @@ class ExtractFiles:
 
         readable = self._splits.where(F.isnull("read_error")).drop("read_error")
         return (
-            spread_over_tasks(readable, "file_name", "start")
+            spread_over_cores(readable, "file_name", "start")
             .sortWithinPartitions("file_name", "start")
             .mapInArrow(read, SCHEMAS["extract_lines"].ddl)
         )

@@ -32,9 +32,12 @@ def ingest_extracts(
     def load(listing: DataFrame, _: int) -> None:
         warehouse.catch_up()
         arrived = control.undecided(listing, warehouse.read(FILE_LOG))
-        with scratch_tables(spark) as keep:
-            for names in in_batches(arrived, files_per_batch, keep):
-                loader.load(names, keep)
+        with (
+            scratch_tables(spark) as keep,
+            loader.prepare(in_batches(arrived, files_per_batch, keep), keep) as batches,
+        ):
+            for batch in batches:
+                loader.load(batch, keep)
                 warehouse.publish()
 
     run_micro_batches(stream_listings(spark, input_dir), warehouse, "arrivals", load, follow)

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from settlebook.plans import control, extracts
+from settlebook.session import session_settings
 from settlebook.sources import extract_files
 from settlebook.sources.extract_files import ExtractFiles, folder_lines, list_places, name_table
 from tests.support.files import detail, extract, line_rows, write_files
@@ -33,6 +34,14 @@ def test_a_file_read_in_splits_keeps_its_line_numbers(spark, tmp_path, monkeypat
     assert tuples(folder_lines(spark, write_files(tmp_path, files))) == sorted(line_rows(files))
 
 
+def test_the_tasks_that_read_files_do_not_grow_with_the_shuffle_tasks(spark, tmp_path):
+    cores, files = spark.sparkContext.defaultParallelism, {"a": ["one"], "b": ["two"]}
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(10 * cores)}):
+        lines = folder_lines(spark, write_files(tmp_path, files))
+        assert cores <= lines.rdd.getNumPartitions() <= 2 * cores
+        assert tuples(lines) == line_rows(files)
+
+
 def test_packed_files_and_a_last_line_without_its_end_are_read(spark, tmp_path):
     (tmp_path / "packed.gz").write_bytes(gzip.compress("um\nação\n".encode("latin-1")))
     (tmp_path / "squeezed").write_bytes(bz2.compress(b"dois\n"))

@@ -2,19 +2,22 @@
 
 import gzip
 import logging
+import re
 from datetime import date, datetime
 from decimal import Decimal
+from threading import Barrier
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from settlebook.functions.terms import FAILED, INTERRUPTED, LOADED
+from settlebook.operators import validation
 from settlebook.plans import audits, control, loading
 from settlebook.sources.schemas import ENTRIES, FILE_LOG
 from settlebook.sources.store import TableStore
 from settlebook.sources.tables import Tables
-from tests.support.files import detail, extract, write_files
-from tests.support.rows import attempt, entry, tuples, write_table, write_tables
+from tests.support.files import detail, extract, line_rows, write_files
+from tests.support.rows import attempt, entry, table, tuples, write_table, write_tables
 
 # Made up for the tests: one good detail does not save a file that also has a bad one.
 BAD_FILE = extract(detail(90), detail(91, txn_date="20240231"))
@@ -125,6 +128,68 @@ def test_a_stopped_load_shows_whole_batches_and_can_be_started_again(spark, tmp_
     assert all(len(compacted.folders(name)) == 1 for name in counts)
 
 
+def test_two_batches_are_written_at_the_same_time(spark, tmp_path, monkeypatch):
+    write, both_writing = TableStore.write, Barrier(2, timeout=120)
+
+    def write_with_the_other(store, name, *args):
+        if name == ENTRIES:
+            both_writing.wait()
+        return write(store, name, *args)
+
+    monkeypatch.setattr(TableStore, "write", write_with_the_other)
+    input_dir = write_files(tmp_path / "input", {"a": extract(detail(1)), "b": extract(detail(2))})
+    loading.load_folder(spark, input_dir, f"{tmp_path}/warehouse", files_per_batch=1)
+    assert stored_nsus(spark, f"{tmp_path}/warehouse") == [("a", 1), ("b", 2)]
+
+
+def test_batches_share_neither_ids_nor_dimension_rows(spark, tmp_path):
+    files = {
+        "a": extract(detail(1)),
+        "b": extract(detail(2, pay_merchant="300000000")),
+        "bad": BAD_FILE,
+        "c": extract(detail(3)),
+    }
+    input_dir, warehouse_dir = write_files(tmp_path / "input", files), f"{tmp_path}/warehouse"
+    loading.load_folder(spark, input_dir, warehouse_dir, files_per_batch=1)
+    tables = Tables(spark, warehouse_dir)
+    assert tuples(tables[FILE_LOG], "file_id", "file_name") == list(enumerate(files, start=1))
+    assert tuples(tables[ENTRIES], "txn_nsu", "file_id") == [(1, 1), (2, 2), (3, 4)]
+    assert tuples(tables["dim_store"], "pay_merchant") == [("200000007",)]
+    keys = audits.audit_duplicate_keys(spark, warehouse_dir).collect()
+    assert not any(key.surplus_rows for key in keys)
+
+
+def test_store_codes_are_sought_only_in_the_first_file_of_a_new_store(spark, tmp_path, monkeypatch):
+    combinations, searched = validation.field_combinations, set()
+
+    def note_and_combine(lines, *args):
+        searched.update(tuples(lines, "file_name"))
+        return combinations(lines, *args)
+
+    monkeypatch.setattr(validation, "field_combinations", note_and_combine)
+    files = {
+        "a": extract(detail()),
+        "b": extract(detail(pay_merchant="300000000"), detail(), day="20240305"),
+        "c": extract(detail(), day="20240305"),
+        "known": extract(detail(store_id="090000002000105")),
+    }
+    warehouse_dir = write_tables(tmp_path / "store", dim_store=[("090000002000105", "1", "1", "")])
+    loading.load_folder(spark, write_files(tmp_path / "input", files), warehouse_dir)
+    assert tuples(Tables(spark, warehouse_dir)["dim_store"], "store_id", "pay_merchant") == [
+        ("090000001000151", "300000000"),
+        ("090000002000105", "1"),
+    ]
+    assert searched == {("b",)}
+
+
+def test_details_meet_their_files_without_a_shuffle(spark, as_if_large, capsys):
+    lines = table(spark, "extract_lines", line_rows({"a": extract(detail(1)), "bad": BAD_FILE}))
+    details = validation.typed_details(lines, table(spark, FILE_LOG, [attempt(7, "a")]))
+    details.explain("formatted")
+    assert not re.search(r"\) Exchange\n", capsys.readouterr().out)
+    assert tuples(details, "file_id", "txn_nsu") == [(7, 1)]
+
+
 def test_the_daily_run_loads_what_is_pending_and_reports_what_is_missing(spark, tmp_path):
     archive = {
         "EXTRATO_new": extract(detail(1)),
