@@ -15,6 +15,7 @@ from settlebook.functions.terms import (
     paid_amount,
     txn_month,
 )
+from settlebook.operators.gathering import IS_HOT, gather, mark_hot_keys
 from settlebook.operators.receivables import latest_sides
 from settlebook.sources.scratch import materialize
 
@@ -54,11 +55,28 @@ def monthly_close(entries: DataFrame) -> DataFrame:
 
 
 def _movements(entries: DataFrame) -> DataFrame:
+    """What moved, per store and month.
+
+    An ordinary store goes to one task, which both pairs and sums its entries. A hot store is
+    spread by receivable instead, and its copies combine before the shuffle.
+    """
+    early_fee = F.when(is_early(), F.col("prepay_fee_amt")).otherwise(0)
+    payment = {"paid": paid_amount(), "early_fee": early_fee, "entry_date": F.col("entry_date")}
+    figures = entries.select(
+        *RECEIVABLE,
+        *ENTRY_ORDER,
+        "entry_type",
+        due_amount().alias("due"),
+        *(F.when(~is_forecast(), value).alias(name) for name, value in payment.items()),
+    )
+    marked, is_hot = mark_hot_keys(figures, "store_id"), F.col(IS_HOT)
+    ordinary, hot = gather(marked.where(~is_hot), "store_id"), marked.where(is_hot)
+    return _monthly_sums(ordinary).unionByName(_monthly_sums(hot))
+
+
+def _monthly_sums(figures: DataFrame) -> DataFrame:
     """A receivable is booked in the month of its sale and cleared in that of its settlement."""
-    due = due_amount().alias("due")
-    early_fee = F.when(is_early(), F.col("prepay_fee_amt")).otherwise(0).alias("early_fee")
-    payment = ["entry_date", paid_amount().alias("paid"), early_fee]
-    sides = latest_sides(entries, [due], [due, *payment])
+    sides = latest_sides(figures, ["due"], ["due", "entry_date", "paid", "early_fee"])
     booked = F.coalesce("forecast.due", "settlement.due")
     paid, fee, zero = F.col("settlement.paid"), F.col("settlement.early_fee"), F.lit(0)
     booking = [txn_month(), *map(as_total, (booked, zero, zero, zero))]

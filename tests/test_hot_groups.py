@@ -8,8 +8,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from settlebook.operators import joins
+from settlebook.operators import gathering, joins
 from settlebook.operators.frames import fits_broadcast
+from settlebook.operators.gathering import IS_HOT, mark_hot_keys
 from settlebook.operators.graphs import connected_components, follow_chains
 from settlebook.operators.joins import lookup
 from settlebook.operators.ordering import BLOCK, in_blocks, with_exact_median, with_running_total
@@ -61,6 +62,16 @@ def test_slices_grow_with_the_table_to_keep_hot_keys_few(spark, as_if_large, ske
     assert found.select(F.spark_partition_id()).distinct().count() in (2, 3)
 
 
+@pytest.mark.parametrize("max_buckets", [50, 100_000])
+def test_hot_keys_are_marked_on_all_their_rows(spark, monkeypatch, max_buckets):
+    monkeypatch.setattr(gathering, "_MAX_BUCKETS", max_buckets)
+    keys = [1] * 1_000 + [None] * 1_000 + [*range(2, 1_502)] * 2
+    marked = tuples(mark_hot_keys(frame(spark, key=keys), "key"), "key", IS_HOT)
+    hot = {key for key, is_hot in marked if is_hot}
+    assert len(marked) == len(keys) and len(set(marked)) == len(set(keys))
+    assert {1, None} <= hot and len(hot) < 100
+
+
 def test_running_totals_carry_over_from_block_to_block(as_if_large, skewed):
     blocks = in_blocks(skewed.where("key = 1"), ["key"], ["row"])
     assert blocks.select(BLOCK).distinct().count() > 4

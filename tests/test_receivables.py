@@ -7,9 +7,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from settlebook.functions.terms import EARLY_SETTLEMENT
-from settlebook.operators import receivables
+from settlebook.operators import ledger, receivables
 from settlebook.plans import cash
-from tests.support.rows import entry, settlement, tuples, write_tables
+from settlebook.sources.schemas import ENTRIES
+from tests.support.plans import shuffle_keys
+from tests.support.rows import entry, settlement, table, tuples, write_tables
 
 AS_OF, SOLD, DUE = date(2024, 12, 31), date(2024, 3, 5), date(2024, 4, 4)
 MARCH, APRIL, MAY = date(2024, 3, 1), date(2024, 4, 1), date(2024, 5, 1)
@@ -118,6 +120,41 @@ def test_the_close_rolls_through_quiet_months_to_the_last_of_any_store(report):
     ]
 
 
+def small_stores():
+    """So many stores of one entry each that a store with a dozen is not hot among them."""
+    return [entry(store_id=f"small {number}") for number in range(4_000)]
+
+
+def test_ordinary_stores_are_paired_and_summed_after_one_shuffle(spark):
+    moved = ledger._movements(table(spark, ENTRIES, small_stores()))
+    assert shuffle_keys(moved, having="store_id") == [{"store_id"}]
+
+
+def test_a_hot_store_is_still_spread_by_receivable(spark):
+    entries = [*small_stores(), *(entry(txn_nsu=nsu % 500) for nsu in range(1_000))]
+    moved = ledger._movements(table(spark, ENTRIES, entries))
+    assert len(shuffle_keys(moved, having="txn_nsu")) == 1
+    assert tuples(moved, "booked_amt") == [(98,)] * 4_000 + [(98 * 500,)]
+
+
+@pytest.mark.parametrize("others", [list, small_stores], ids=["hot", "ordinary"])
+def test_the_close_takes_nulls_and_repeated_ids(report, others):
+    entries = [entry(store_id=None, txn_date=APRIL), entry(store_id="no type", entry_type=None)]
+    entries += [entry(txn_nsu=None), settlement(txn_nsu=None, net_amt=90)] * 2
+    entries += [settlement(txn_nsu=2, txn_date=None, net_amt=5), entry(txn_nsu=3, net_amt=None)]
+    entries += [settlement(txn_nsu=4, entry_date=None, net_amt=20), advance(2, None, txn_nsu=5)]
+    tied = {"entry_id": 0, "txn_nsu": 6, "net_amt": 10}
+    entries += [advance(1, 9, entry_date=MAY, **tied), settlement(**tied)]
+    closed = report(cash.close_monthly_receivables, entries + others())
+    assert [row for row in closed if row[0] in ("S1", "no type", None)] == [
+        ("S1", MARCH, 0, 226, 0, 0, 0, 226),
+        ("S1", APRIL, 226, 0, 95, 2, 8, 121),
+        ("S1", MAY, 121, 0, 9, 1, 0, 111),
+        *(("no type", month, 0, 0, 0, 0, 0, 0) for month in (MARCH, APRIL, MAY)),
+        *((None, month, 0, 0, 0, 0, 0, 0) for month in (APRIL, MAY)),
+    ]
+
+
 def test_the_latest_entry_tells_whether_a_receivable_is_pledged(report):
     pledge = {"recv_op_type": "G", "recv_op_no": "77", "recv_op_amt": 60}
     entries = [entry(**pledge), settlement(**pledge), entry(txn_nsu=2, **pledge)]
