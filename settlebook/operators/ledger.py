@@ -1,6 +1,6 @@
 """Receivables as the books show them: monthly balances, and what is pledged to others."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.functions.money import TOTAL, as_total, total
@@ -25,35 +25,37 @@ _MOVEMENTS = ["booked_amt", "received_amt", "early_fee_amt", "adjustment_amt"]
 def monthly_close(entries: DataFrame) -> DataFrame:
     """Per store and month: what the acquirer owed at its start and end, and what moved between.
 
-    Every store has all months from its first movement to the last of any store.
+    Every store has all months from its first movement to the last of any store. Entries without
+    a store give such months too, but no amounts.
     """
     moved = materialize(_movements(entries))
     last_month = moved.select(F.max("close_month")).scalar()
-    steps = F.sequence(F.lit(0), F.months_between(last_month, "first_month").cast("int"))
-    all_months = (
-        moved.groupBy("store_id")
-        .agg(F.min("close_month").alias("first_month"))
-        .withColumn("steps", steps)
-        .withColumn("step", F.explode("steps"))
-        .select("store_id", F.add_months("first_month", "step").alias("close_month"))
-    )
+    # The window has one row per month.
+    months = Window.partitionBy("store_id").orderBy("close_month")
+    quiet_until = F.coalesce(F.add_months(F.lead("close_month").over(months), -1), last_month)
+    # Step 0 is the month that moved; the others are the quiet months that follow it.
+    steps = F.sequence(F.lit(0), F.months_between(quiet_until, "close_month").cast("int"))
     booked, *cleared = map(F.col, _MOVEMENTS)
     change = (booked - sum(cleared)).cast(TOTAL)
-    # The window has one row per month.
-    closing = F.sum(change).over(Window.partitionBy("store_id").orderBy("close_month"))
     return (
-        all_months.join(moved, ["store_id", "close_month"], "left")
-        .fillna(0)
+        moved.withColumns(_zero_unless(F.isnotnull("store_id")))
+        .withColumns({"closing_amt": F.sum(change).over(months).cast(TOTAL), "steps": steps})
+        .withColumn("step", F.explode("steps"))
+        .withColumns(_zero_unless(F.col("step") == 0))
         .select(
             "store_id",
-            "close_month",
-            (closing - change).cast(TOTAL).alias("opening_amt"),
+            F.add_months("close_month", "step").alias("close_month"),
+            (F.col("closing_amt") - change).cast(TOTAL).alias("opening_amt"),
             *_MOVEMENTS,
-            closing.cast(TOTAL).alias("closing_amt"),
+            "closing_amt",
         )
     )
 
 
+def _zero_unless(condition: Column) -> dict[str, Column]:
+    return {name: as_total(F.when(condition, F.col(name))) for name in _MOVEMENTS}
+
+
 def _movements(entries: DataFrame) -> DataFrame:
     """What moved, per store and month.
 

@@ -120,6 +120,13 @@ def test_the_close_rolls_through_quiet_months_to_the_last_of_any_store(report):
     ]
 
 
+def test_quiet_months_and_balances_share_one_shuffle(spark, as_if_large):
+    entries = [entry(txn_date=date(2023, 11, 30)), settlement(txn_nsu=2), entry(store_id="S2")]
+    closed = ledger.monthly_close(table(spark, ENTRIES, entries))
+    assert shuffle_keys(closed, having="store_id") == [{"store_id"}]
+    assert [row[-1] for row in tuples(closed)] == [98, 98, 98, 98, 196, 98] + [98, 98]
+
+
 def small_stores():
     """So many stores of one entry each that a store with a dozen is not hot among them."""
     return [entry(store_id=f"small {number}") for number in range(4_000)]
