Rule out cards without close charges after one shuffle

Symptom: possible_double_charges shuffled 58 MB for 0.05 GB of entries, to return 832 rows.
Evidence: Every charge went through three shuffles, by transaction number (20 MB), by second (16 MB) and by hour (21 MB), although hardly any has a neighbour.
Fix: Shuffle once by store, card and amount, and drop those that never have two transaction numbers within the time limit; 1,668 charges go on to the existing search. Hot cards go straight to that search and stay spread out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 271 -> 292 s, shuffle 0.61 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.31 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 84 -> 118 MB; at 6 GB of input CPU 655 -> 626 s, shuffle 3.78 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.84 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 235 -> 202 MB; with hot keys, at 1 GB of input CPU 274 -> 282 s, shuffle 0.76 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.31 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 101 -> 118 MB.

@@ -3,7 +3,7 @@
 That suits only keys which are small against a task. The others are marked, to be kept spread out.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.operators.frames import shuffle_partitions
@@ -32,7 +32,7 @@ def mark_hot_keys(rows: DataFrame, *keys: str) -> DataFrame:
     return bucketed.join(F.broadcast(marks), "_bucket").drop("_bucket")
 
 
-def gather(rows: DataFrame, *keys: str) -> DataFrame:
+def gather(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition by `keys`, which must not be hot. Groupings that include them then shuffle nothing.
 
     Unlike the rows of an aggregation these arrive uncombined, so they get twice the usual tasks.

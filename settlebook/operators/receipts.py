@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.dates import epoch_microsecond, epoch_second, from_epoch_second
 from settlebook.functions.money import TOTAL
+from settlebook.operators.gathering import IS_HOT, gather, mark_hot_keys
 from settlebook.operators.joins import lookup
 
 _MICROS_PER_SECOND = 1_000_000
@@ -14,6 +15,8 @@ _MICROS_PER_SECOND = 1_000_000
 _SLOT_SECONDS = 3_600
 # The NSUs of a burst differ only in this many low bits, so it has at most 16,384 of them.
 _BURST_BITS = 14
+# What the acquirer writes when it does not know the time of a sale.
+_UNKNOWN_TIME = "000000"
 
 _PRICE = ["store_id", "amount"]
 _CHARGE = ["store_id", "card_no", "gross_amt"]
@@ -127,12 +130,40 @@ def _neighbouring_charges(receipts: DataFrame, charges: DataFrame, max_seconds:
     )
 
 
-def _bursts(entries: DataFrame) -> DataFrame:
+def _suspects(entries: DataFrame, max_seconds: int) -> DataFrame:
+    """The NSU and `second` of the entries whose store, card and amount may hold a double charge.
+
+    Most such keys never have two NSUs within `max_seconds`, and one shuffle rules them out. Hot
+    keys skip that shuffle and pass unexamined. Keys with a missing NSU pass as well.
+    """
+    nsu, second, is_hot = F.col("txn_nsu"), F.col("second"), F.col(IS_HOT)
+    timed = (
+        mark_hot_keys(entries.where(F.col("gross_amt") > 0), *_CHARGE)
+        .where(F.col("txn_time") != _UNKNOWN_TIME)
+        .withColumn("second", epoch_second("txn_date", "txn_time"))
+    )
+    # One number sorts faster than three columns, and keys that share it only let more rows pass.
+    key_hash = F.xxhash64(*_CHARGE)
+    same_key = Window.partitionBy("key_hash")
+    timeline = same_key.orderBy("second")
+    gap = second - F.lag(second).over(timeline)
+    is_close = (gap <= max_seconds) & (nsu != F.lag(nsu).over(timeline))
+    examined = (
+        gather(timed.where(~is_hot), key_hash)
+        .withColumn("key_hash", key_hash)
+        .withColumn("is_suspect", is_close | nsu.isNull())
+        .withColumn("has_suspect", F.bool_or("is_suspect").over(same_key))
+        .where(F.col("has_suspect"))
+    )
+    columns = [*_CHARGE, nsu, second]
+    return examined.select(columns).unionByName(timed.where(is_hot).select(columns))
+
+
+def _bursts(timed: DataFrame) -> DataFrame:
     """The charges of one store, card, amount and second, as sorted lists of neighbouring `nsus`."""
     return (
-        entries.where(F.col("gross_amt") > 0)
-        .groupBy(*_CHARGE, "txn_nsu")
-        .agg(F.min(epoch_second("txn_date", "txn_time")).alias("second"))
+        timed.groupBy(*_CHARGE, "txn_nsu")
+        .agg(F.min("second").alias("second"))
         .dropna(subset="second")
         .groupBy("second", *_CHARGE, F.shiftright("txn_nsu", _BURST_BITS).alias("burst"))
         .agg(F.sort_array(F.collect_list("txn_nsu")).alias("nsus"))
@@ -154,7 +185,7 @@ def double_charges(entries: DataFrame, max_seconds: int) -> DataFrame:
         lambda nsu, previous: F.struct(nsu.alias("txn_nsu"), previous.alias("previous_nsu")),
     )
     return (
-        _bursts(entries)
+        _bursts(_suspects(entries, max_seconds))
         .withColumn("slot", F.explode(F.sequence(_slot(second), _slot(second + max_seconds))))
         .withColumns({"last_before": last_before, "gap": second - F.lag(second).over(timeline)})
         .where(F.col("slot") == _slot(second))

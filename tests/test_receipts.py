@@ -1,10 +1,18 @@
 """Searches in time, at the edges of their slots and of their reach."""
 
 from datetime import date, datetime
+from random import Random
 
-from settlebook.operators.receipts import double_charges, match_without_nsu
+import pytest
+
+from settlebook.operators.receipts import _suspects, double_charges, match_without_nsu
+from settlebook.plans.cash import possible_double_charges
+from settlebook.plans.crosscheck import statement_of
+from settlebook.session import session_settings
 from settlebook.sources.schemas import ENTRIES
-from tests.support.rows import entry, settlement, table, tuples
+from tests.support.crosscheck import assert_matches_sql
+from tests.support.plans import shuffle_keys
+from tests.support.rows import entry, settlement, table, tuples, write_tables
 
 NEXT_DAY = date(2024, 3, 6)
 
@@ -25,6 +33,62 @@ def test_double_charges_are_found_across_midnight_and_within_a_second(spark):
     assert tuples(found, "txn_nsu", "previous_nsu", "seconds_apart") == [(2, 1, 300), *at_once]
 
 
+def single_charges():
+    """So many cards charged once that a card with a dozen entries is not hot among them."""
+    return [entry(card_no=f"card {number}") for number in range(4_000)]
+
+
+def test_only_cards_with_close_charges_get_past_the_first_shuffle(spark):
+    rows = [*single_charges(), entry(), settlement(), entry(txn_nsu=2, txn_time="120501")]
+    rows += [entry(card_no="twice", txn_nsu=nsu) for nsu in (3, 4)]
+    entries = table(spark, ENTRIES, rows)
+    *_, first_shuffle = shuffle_keys(double_charges(entries, max_seconds=300), having="card_no")
+    assert first_shuffle == {"store_id", "card_no", "gross_amt"}
+    suspects = _suspects(entries, max_seconds=300)
+    assert not shuffle_keys(suspects, having="key_hash")
+    assert tuples(suspects, "txn_nsu") == [(3,), (4,)]
+
+
+@pytest.mark.parametrize("nsus", [range(1_000), [1] * 1_000], ids=["flood", "copies"])
+def test_a_hot_card_is_not_gathered_into_one_task(spark, nsus):
+    entries = table(spark, ENTRIES, [entry(txn_nsu=nsu) for nsu in nsus])
+    assert not shuffle_keys(_suspects(entries, max_seconds=300), having="card_no")
+    assert double_charges(entries, max_seconds=300).count() == len(set(nsus)) - 1
+
+
+@pytest.mark.parametrize("others", [list, single_charges], ids=["hot", "ordinary"])
+def test_double_charges_take_nulls_copies_and_reused_nsus(spark, others):
+    def pair(nsu, **values):
+        return [entry(txn_nsu=nsu, **values), entry(txn_nsu=nsu + 1, txn_time="120500", **values)]
+
+    entries = pair(10, store_id=None) + pair(20, card_no=None, entry_id=None) + pair(30) * 2
+    entries += pair(40, gross_amt=None) + pair(50, gross_amt=0) + pair(60, txn_date=None)
+    entries += [*pair(70, card_no="reused"), entry(txn_nsu=70, card_no="reused", txn_time="080000")]
+    entries += [entry(txn_nsu=80, txn_time=time) for time in (None, "", "120060")]
+    entries += [entry(txn_nsu=nsu, card_no="no NSU") for nsu in (None, 90)]
+    # In ANSI mode, a charge without an NSU is an error.
+    with session_settings(spark, {"spark.sql.ansi.enabled": "false"}):
+        found = double_charges(table(spark, ENTRIES, entries + others()), max_seconds=300)
+        pairs = tuples(found, "txn_nsu", "previous_nsu", "seconds_apart")
+    assert pairs == [(11, 10, 300), (21, 20, 300), (31, 30, 300), (90, None, 0)]
+
+
+def test_ruling_out_cards_loses_no_double_charge(spark, tmp_path):
+    random = Random(7)
+    entries = [
+        entry(
+            card_no=f"card {max(0, random.randrange(-200, 800))}",
+            txn_nsu=random.randrange(4),
+            txn_time=f"{random.choice([11, 12])}{random.randrange(60):02}00",
+        )
+        for _ in range(5_000)
+    ]
+    data_dir = write_tables(tmp_path, settlement_entries=entries)
+    found = possible_double_charges(spark, data_dir)
+    assert_matches_sql(found, statement_of(possible_double_charges), data_dir)
+    assert found.count() > 100
+
+
 def test_a_receipt_is_matched_by_its_code_or_else_by_the_nearest_time(spark):
     entries = [
         entry(txn_nsu=1, txn_time="235800", auth_code="0000AB"),
